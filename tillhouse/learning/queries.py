@@ -1 +1,58 @@
-"""Ready-to-run models."""
+"""Ready-to-run models over the order history in a data folder, each with its test period."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.analytics.customers import CHURN_DAYS, attributed
+from tillhouse.learning import churn, clusters, forecast, profit, recommendations
+from tillhouse.learning.holdout import cutoff_date
+from tillhouse.model.inputs import cleaned_orders, stored_orders
+from tillhouse.model.silver import DEFAULTS, one_per_order, parse_values
+from tillhouse.sources import tables
+from tillhouse.storage.lake import Lake
+from tillhouse.storage.workspace import checkpoint, materialize
+
+logger = logging.getLogger(__name__)
+
+TEST_DAYS = 90
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn five customer segments from buying behaviour, in place of fixed bounds on one order."""
+    return clusters.cluster_customers(clusters.behaviour(cleaned_orders(spark, data_dir)))
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each customer's probability of not ordering for 90 days, and test it on the latest 90."""
+    orders = attributed(stored_orders(spark, data_dir, "customer_id", "order_date"))
+    predictions = churn.predict_churn(orders, cutoff_date(orders, CHURN_DAYS))
+    stored = Lake.scratch(spark).table("gold", "churn_predictions").write(predictions)
+    logger.info("churn model on the test period: %s", churn.churn_quality(stored))
+    return stored
+
+
+def regional_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each region's daily sales four weeks ahead, beside the real latest four weeks."""
+    daily = checkpoint(forecast.daily_sales(cleaned_orders(spark, data_dir)))
+    return forecast.with_actuals(forecast.forecast_sales(daily, cutoff_date(daily, forecast.HORIZON_DAYS)), daily)
+
+
+def profit_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the profit of orders that lack one, and of the latest 90 days' orders as a test."""
+    parsed = parse_values(one_per_order(tables.order_records(spark, data_dir))).fillna({"sales": DEFAULTS["sales"]})
+    orders = materialize(parsed.select("order_id", "product_id", "category", "order_date", "sales", "profit"))
+    is_recent, has_profit = F.col("order_date") > cutoff_date(orders, TEST_DAYS), F.col("profit").isNotNull()
+    estimates = profit.estimate_profit(orders.where(has_profit & ~is_recent), orders.where(~has_profit | is_recent))
+    return estimates.select("order_id", "sales", "profit", "estimated_profit")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn five products to offer each customer, and test them on the latest 90 days."""
+    orders = stored_orders(spark, data_dir, "customer_id", "product_id", "order_date").dropna()
+    is_recent = F.col("order_date") > cutoff_date(orders, TEST_DAYS)
+    outcomes = recommendations.with_outcomes(recommendations.recommend(orders.where(~is_recent)), orders.where(is_recent))
+    stored = Lake.scratch(spark).table("gold", "recommendations").write(outcomes)
+    logger.info("share of customers who bought a recommendation: %s", recommendations.hit_rate(stored))
+    return stored
