@@ -4,12 +4,15 @@ import os
 
 import pytest
 
+from tests import awkward_data
+from tests.support import SPREAD_OUT
 from tillhouse.session import create_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,6 +28,22 @@ def shop_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A small data folder with hot keys and every kind of odd value."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_data.write_awkward(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    awkward_data.write_empty(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -43,4 +62,4 @@ def settings(spark):
 @pytest.fixture
 def spread_out(settings):
     """Keep tiny inputs in many partitions and forbid automatic broadcasts, as at full scale."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings(SPREAD_OUT)

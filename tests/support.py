@@ -13,6 +13,12 @@ from tillhouse.schemas import ORDER_RECORDS, ORDER_UPDATES
 
 RAW_TABLES = ("order_records", "order_feed", "order_updates", "order_csv_lines", "branch_csv_lines")
 
+SPREAD_OUT = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 PLAIN_ORDER = {
     "order_id": 1,
     "customer_id": "C1",

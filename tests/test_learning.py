@@ -145,7 +145,7 @@ def test_unseen_products_fall_back_on_their_category_and_then_on_all_orders(spar
         {"product_id": None, "category": None},
         {"sales": 0.0},
     )
-    estimates = profit.estimate_profit(records(spark, *garden, *kitchen), unseen)
+    estimates = profit.fit_profit_model(records(spark, *garden, *kitchen)).estimate(unseen)
     kitchen_estimate, unknown_estimate, free_estimate = (row[1] for row in tuples(estimates, "order_id", "estimated_profit"))
     assert kitchen_estimate == pytest.approx(30, abs=2)
     assert 10 <= unknown_estimate <= 30

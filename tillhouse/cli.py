@@ -95,13 +95,14 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     orders = sample_orders(spark, arguments.rows, arguments.seed)
     # In CSV files, a line's place gives the arrival order.
-    Table(spark, arguments.output, arguments.format).write(orders.select(*ORDER_FIELDS) if arguments.format == "csv" else orders)
+    columns = ORDER_FIELDS if arguments.format == "csv" else orders.columns
+    Table(spark, arguments.output, arguments.format).create(orders.select(*columns))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rows = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
-        Table(spark, arguments.output, arguments.format).write(rows)
+        Table(spark, arguments.output, arguments.format).create(rows)
     else:
         _show(rows)
 
@@ -152,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     generate = command("generate", _generate, "write sample orders to try the jobs on")
-    generate.add_argument("--output", required=True)
+    generate.add_argument("--output", required=True, help="a new folder")
     generate.add_argument("--format", choices=FORMATS, default="parquet")
     generate.add_argument("--rows", type=int, default=1500)
     generate.add_argument("--seed", type=int, default=0)
@@ -160,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the raw Parquet tables")
-    query.add_argument("--output", help="write the result here instead of showing its first rows")
+    query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
     query.add_argument("--format", choices=FORMATS, default="parquet")
 
     command("list", None, "list the ready-made queries")

@@ -12,7 +12,7 @@ from tillhouse.incremental.orders import winning_changes
 from tillhouse.model.silver import ORDER_KEY, clean, one_per_order, to_silver
 from tillhouse.operators.joins import join_on_keys, restrict
 from tillhouse.schemas import FACT_COLUMNS, order_schema
-from tillhouse.storage.tables import Table, among
+from tillhouse.storage.tables import Table, among_dates
 from tillhouse.storage.workspace import materialize
 
 _SCHEMA = order_schema(*FACT_COLUMNS, update_seq=LongType(), month=DateType())
@@ -25,8 +25,8 @@ class MonthlyFact:
     new ones. Running an interrupted backfill again completes it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._table = Table(spark, f"{root}/fact_sales")
 
     def load(self, records: DataFrame) -> None:
         """Replace the whole fact with the raw order history."""
@@ -43,7 +43,7 @@ class MonthlyFact:
         months = F.array("month", F.when(F.col("replaced").isNull(), F.col("month")).otherwise(F.col("replaced.month")))
         touched = {row[0] for row in changes.select(F.explode(months)).distinct().collect()}
         if touched:
-            kept = join_on_keys(stored.where(among("month", touched)), changes.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+            kept = join_on_keys(stored.where(among_dates("month", touched)), changes.select(*ORDER_KEY), ORDER_KEY, "left_anti")
             self._table.replace_dates(kept.unionByName(changes.drop("replaced")), "month", touched)
         return touched
 

@@ -1,7 +1,6 @@
 """Ready-to-run jobs that store a data folder's order history and then apply its update messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.incremental import restatements
 from tillhouse.incremental.kpis import DailyKpis
@@ -11,7 +10,7 @@ from tillhouse.incremental.products import ProductDimension
 from tillhouse.model.inputs import cleaned_orders
 from tillhouse.model.silver import clean, one_per_order
 from tillhouse.sources.tables import order_records, order_updates
-from tillhouse.storage.tables import among
+from tillhouse.storage.tables import among_dates
 from tillhouse.storage.workspace import new_folder
 
 
@@ -44,7 +43,7 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = MonthlyFact(spark, new_folder(spark, "monthly-fact"))
     fact.load(order_records(spark, data_dir))
     touched = fact.backfill(order_updates(spark, data_dir))
-    return fact.monthly_totals().withColumn("touched", F.coalesce(among("month", touched), F.lit(False)))
+    return fact.monthly_totals().withColumn("touched", among_dates("month", touched))
 
 
 def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ already known, and is then applied to them as they stand at the cutoff.
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +39,11 @@ def predict_churn(orders: DataFrame, cutoff: dt.date, horizon_days: int = CHURN_
 
     known, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churned < known:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples.withColumn("features", _features()))
+        # Logistic regression by Newton steps, which needs a few passes where L-BFGS needs dozens.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10, tol=0.01)
+        model = regression.fit(examples.withColumn("features", _features()))
         customers = model.transform(customers.withColumn("features", _features()))
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.col("prediction")
     else:
         # With only one outcome on record, the smoothed base rate is all there is to learn.
         probability = F.lit((churned + 1) / (known + 2))

@@ -1,13 +1,12 @@
 """An order's profit, estimated from its product's usual margin and the discount in its price.
 
 A product with few orders leans on its category's margin, and a category on the overall one, so
-unseen and null products and categories get an estimate too.
+unseen and null products and categories get an estimate too. How much margin a discount costs is a
+least-squares slope within products, pooled over all of them. Everything is fitted by aggregation.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,49 +19,54 @@ from tillhouse.storage.workspace import materialize
 MARGIN_QUANTILES = (0.01, 0.99)
 # How many orders' worth of weight the broader margin has against a group's own.
 PRIOR_ORDERS = 3
+# A price further than this from the product's usual one, in log terms, is not taken as a discount.
+MAX_PRICE_GAP = 1.0
 
 
 @dataclass(frozen=True)
-class MarginProfile:
-    """The usual margins and prices in the training orders."""
+class ProfitModel:
+    """The margins that the training orders had, overall, per category and per product."""
 
-    overall: float
+    lowest: float
+    median: float
+    highest: float
+    price_slope: float
     categories: DataFrame
     products: DataFrame
 
-    def describe(self, orders: DataFrame) -> DataFrame:
-        """Add the model's ``features``: the category's margin, the product's, and the price's gap to its usual one."""
-        tables = {"category": self.categories, "product_id": self.products}
-        category = _shrunk("category", F.lit(self.overall))
-        gap = _clip(F.zeroifnull(_log_price() - F.col("usual_log_price")), -1, 1)
-        features = array_to_vector(F.array(category, _shrunk("product", category), gap))
-        return lookup(orders, tables, spread_by="order_id").select(*orders.columns, features.alias("features"))
-
-
-def estimate_profit(training: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``estimated_profit`` to the orders, learned from training orders that have a real profit.
-
-    Both inputs are read several times. With nothing to learn from, the estimate is 0.
-    """
-    margins = training.withColumn("label", finite(F.try_divide("profit", "sales"))).where("label IS NOT NULL")
-    bounds = margins.agg(F.percentile_approx("label", [MARGIN_QUANTILES[0], 0.5, MARGIN_QUANTILES[1]], 1000)).first()[0]
-    if bounds is None:
-        return orders.withColumn("estimated_profit", F.lit(0.0))
-    lowest, median, highest = bounds
-    examples = margins.withColumn("label", _clip(F.col("label"), lowest, highest))
-
-    groups = [
-        examples.groupBy("category").agg(*_margin_sums("category")),
-        examples.groupBy("product_id").agg(*_margin_sums("product"), F.avg(_log_price()).alias("usual_log_price")),
-    ]
-    profile = MarginProfile(median, *in_parallel(orders.sparkSession, materialize, groups))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(profile.describe(examples))
-    estimate = F.zeroifnull(finite(F.col("sales") * _clip(F.col("prediction"), lowest, highest)))
-    return model.transform(profile.describe(orders)).select(*orders.columns, estimate.alias("estimated_profit"))
+    def estimate(self, orders: DataFrame) -> DataFrame:
+        """Add ``estimated_profit``, which depends on an order's product, category and sales only."""
+        usual = _shrunk("product", _shrunk("category", F.lit(self.median)))
+        gap = _clip(F.zeroifnull(_log_price() - F.col("usual_log_price")), -MAX_PRICE_GAP, MAX_PRICE_GAP)
+        margin = _clip(usual + self.price_slope * gap, self.lowest, self.highest)
+        described = lookup(orders, {"category": self.categories, "product_id": self.products}, spread_by="order_id")
+        return described.select(*orders.columns, F.zeroifnull(finite(F.col("sales") * margin)).alias("estimated_profit"))
+
+
+def fit_profit_model(training: DataFrame) -> ProfitModel:
+    """Learn from stored orders that have a real profit. With nothing to learn from, every margin is 0."""
+    margins = training.withColumn("margin", finite(F.try_divide("profit", "sales"))).where("margin IS NOT NULL")
+    low, high = MARGIN_QUANTILES
+    lowest, median, highest = margins.agg(F.percentile_approx("margin", [low, 0.5, high], 1000)).first()[0] or [0.0] * 3
+    examples = margins.withColumn("margin", _clip(F.col("margin"), lowest, highest))
+
+    margin, price = F.col("margin"), _log_price()
+    per_product = examples.groupBy("product_id").agg(
+        *_margin_sums("product"),
+        F.avg(price).alias("usual_log_price"),
+        F.regr_sxx(margin, price).alias("price_spread"),
+        F.regr_sxy(margin, price).alias("joint_spread"),
+    )
+    per_category = examples.groupBy("category").agg(*_margin_sums("category"))
+    categories, products = in_parallel(training.sparkSession, materialize, [per_category, per_product])
+
+    # The 1 keeps the slope near 0 where prices hardly vary.
+    slope = products.agg(F.zeroifnull(F.sum("joint_spread") / (F.sum("price_spread") + 1))).first()[0]
+    return ProfitModel(lowest, median, highest, slope, categories, products.drop("price_spread", "joint_spread"))
 
 
 def _margin_sums(group: str) -> list[Column]:
-    return [F.sum("label").alias(f"{group}_sum"), F.count("*").alias(f"{group}_orders")]
+    return [F.sum("margin").alias(f"{group}_sum"), F.count("*").alias(f"{group}_orders")]
 
 
 def _shrunk(group: str, prior: Column) -> Column:

@@ -44,8 +44,8 @@ def profit_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_values(one_per_order(tables.order_records(spark, data_dir))).fillna({"sales": DEFAULTS["sales"]})
     orders = materialize(parsed.select("order_id", "product_id", "category", "order_date", "sales", "profit"))
     is_recent, has_profit = F.col("order_date") > cutoff_date(orders, TEST_DAYS), F.col("profit").isNotNull()
-    estimates = profit.estimate_profit(orders.where(has_profit & ~is_recent), orders.where(~has_profit | is_recent))
-    return estimates.select("order_id", "sales", "profit", "estimated_profit")
+    model = profit.fit_profit_model(orders.where(has_profit & ~is_recent))
+    return model.estimate(orders.where(~has_profit | is_recent)).select("order_id", "sales", "profit", "estimated_profit")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ lists them all. Only the first two are unique on their key and therefore safe to
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import value_segment
@@ -25,6 +25,9 @@ _REGION_ORDERS = {"alphabetical": "region", "first_seen": "first_seq"}
 
 def dim_customer(silver: DataFrame, policy: Policy = "last") -> DataFrame:
     """Customers with their value segment."""
+    if policy == "last":
+        # Picking a number instead of its label keeps this a hash aggregation, without a sort.
+        return silver.groupBy("customer_id").agg(_last_segment())
     return _dimension(silver, "customer_id", ["customer_segment"], policy)
 
 
@@ -72,7 +75,7 @@ def customer_history(silver: DataFrame) -> DataFrame:
     days = (
         silver.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("customer_id", F.col("order_date").alias("valid_from"))
-        .agg(value_segment(F.max_by("sales", "ingest_seq")).alias("customer_segment"))
+        .agg(_last_segment())
     )
     by_date = Window.partitionBy("customer_id").orderBy("valid_from")
     changed = ~F.col("customer_segment").eqNullSafe(F.lag("customer_segment").over(by_date))
@@ -86,9 +89,14 @@ def customer_history(silver: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def _last_segment() -> Column:
+    return value_segment(F.max_by("sales", "ingest_seq")).alias("customer_segment")
+
+
 def _dimension(silver: DataFrame, key: str, attributes: Sequence[str], policy: Policy) -> DataFrame:
     if policy == "last":
-        return keep_last(silver, [key], "ingest_seq").select(key, *attributes)
+        variants = silver.groupBy(key, *attributes).agg(F.max("ingest_seq").alias("last_seq"))
+        return keep_last(variants, [key], "last_seq").drop("last_seq")
     if policy == "any":
         return keep_any(silver.select(key, *attributes), [key])
     if policy == "distinct":

@@ -90,7 +90,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every fact row its dimension attributes in one wide table, with no row multiplied."""
     own = ["order_id", "customer_id", "product_id", "region", "order_date", "sales"]
-    orders = stored_orders(spark, data_dir, *own, "ingest_seq", "customer_segment", *dimensions.PRODUCT_ATTRIBUTES)
+    orders = stored_orders(spark, data_dir, *own, "ingest_seq", *dimensions.PRODUCT_ATTRIBUTES)
     builders = {
         "customer_id": dimensions.dim_customer,
         "product_id": dimensions.dim_product,

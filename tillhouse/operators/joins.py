@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 Key = str | tuple[str, ...]
 
+# At most this many keys per join are salted. Any other key holds under half a percent of the rows.
 MAX_HOT_KEYS = 200
-MIN_HOT_ROWS = 100_000
+# A key with fewer rows is no burden for one task, whatever its share.
+MIN_HOT_ROWS = 20_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,26 +43,27 @@ def lookup(
 ) -> DataFrame:
     """Left-join each table on its key column(s), counting null as a value.
 
-    Spark broadcasts a table whose measured size allows it. Otherwise both sides are shuffled, and
+    A table within Spark's broadcast threshold is broadcast. A larger one needs a shuffle, in which
     a walk-in account or a best seller would put all its rows in one task. So the rows of hot keys
-    are salted by ``spread_by``, which should vary within a key, and only those keys' table rows
-    are repeated for each salt.
+    are salted by ``spread_by``, which should vary within a key, and only those keys' table rows are
+    repeated for each salt.
 
     Finding the hot keys takes one pass over the key columns of ``census``, by default ``rows``.
     Pass a stored table with the same hot keys if ``rows`` is costly to compute.
     """
-    keys = [_columns(key) for key in tables]
+    by_columns = {_columns(key): table for key, table in tables.items()}
+    large = [key for key, table in by_columns.items() if not _fits_broadcast(table)]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_keys(rows if census is None else census, keys, salts, min_hot_rows)
-    for key, table, hot in zip(keys, tables.values(), hot_keys):
-        if hot:
-            is_hot = F.xxhash64(*key).isin(hot)
+    hot_keys = _hot_keys(rows if census is None else census, large, salts, min_hot_rows) if large else {}
+    for key, table in by_columns.items():
+        if hot_keys.get(key):
+            is_hot = F.xxhash64(*key).isin(hot_keys[key])
             salt = F.when(is_hot, F.pmod(F.hash(*_columns(spread_by)), F.lit(salts))).otherwise(0)
             every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
             salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
             rows = join_on_keys(salted, repeated, [*key, "_salt"], "left").drop("_salt")
         else:
-            rows = join_on_keys(rows, table, key, "left")
+            rows = join_on_keys(rows, table if key in large else F.broadcast(table), key, "left")
     return rows
 
 
@@ -68,12 +71,19 @@ def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
 
 
-def _hot_keys(rows: DataFrame, keys: list[tuple[str, ...]], partitions: int, min_rows: int) -> list[list[int]]:
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The size check that Spark itself makes; PySpark offers neither figure as a number."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return float(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[Key], partitions: int, min_rows: int) -> dict[Key, list[int]]:
     """Per key, the hashes of the values that alone would fill half a shuffle partition."""
     row_count, *heaviest = rows.agg(F.count("*"), *[_heaviest(key) for key in keys]).first()
     threshold = max(min_rows, row_count / partitions / 2)
-    return [[item for item, count in items or [] if count > threshold] for items in heaviest]
+    return {key: [item for item, count in items or [] if count > threshold] for key, items in zip(keys, heaviest)}
 
 
-def _heaviest(key: tuple[str, ...]) -> Column:
-    return F.call_function("approx_top_k", F.xxhash64(*key), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
+def _heaviest(key: Key) -> Column:
+    counters = 10 * MAX_HOT_KEYS
+    return F.call_function("approx_top_k", F.xxhash64(*_columns(key)), F.lit(MAX_HOT_KEYS), F.lit(counters))

@@ -77,7 +77,7 @@ def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> Dat
         for name, amount in amounts.items()
     ]
     sums_type = blocks.agg(sums).schema[0].dataType
-    return _with_carry(blocks, carried, sums_type).select(*rows.columns, *totals)
+    return _by_block(_with_carry(blocks, carried, sums_type)).select(*rows.columns, *totals)
 
 
 def with_previous(rows: DataFrame, order: Order, columns: Sequence[str], name: str = "previous") -> DataFrame:
@@ -88,7 +88,7 @@ def with_previous(rows: DataFrame, order: Order, columns: Sequence[str], name: s
     carried = dict(zip(last, [None, *(row.asDict() for row in last.values())]))
     previous = F.coalesce(F.lag(values).over(Window.partitionBy("_block").orderBy("_row")), "_carry")
     values_type = struct_of(**{column: rows.schema[column].dataType for column in columns})
-    return _with_carry(blocks, carried, values_type).select(*rows.columns, previous.alias(name))
+    return _by_block(_with_carry(blocks, carried, values_type)).select(*rows.columns, previous.alias(name))
 
 
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
@@ -107,5 +107,10 @@ def _with_carry(blocks: DataFrame, carried: dict, data_type: DataType) -> DataFr
     return blocks.join(F.broadcast(literal_rows(blocks.sparkSession, carried.items(), schema)), "_block")
 
 
+def _by_block(blocks: DataFrame) -> DataFrame:
+    """One block per task. Left to the window, hashing would give some tasks several and others none."""
+    return blocks.repartitionById(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+
+
 def _add(left, right):
     return right if left is None else left if right is None else left + right

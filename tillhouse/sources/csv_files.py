@@ -7,8 +7,7 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import with_running_totals
-from tillhouse.storage.workspace import checkpoint
+from tillhouse.storage.workspace import materialize
 
 LINES_PER_PIECE = 500_000
 _TEXT_SCHEMA = "line string"
@@ -24,10 +23,10 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """
     text = spark.read.schema(_TEXT_SCHEMA).text(folder, lineSep=line_end, recursiveFileLookup=True)
     rows = _with_row_ids(_with_split(text))
-    splits = with_running_totals(
-        checkpoint(_splits(rows)), ["file_name", "_first_line", *_SPLIT], _seq_end=F.col("_lines")
-    )
-    ingest_seq = F.expr("_seq_end - _lines + _id - _first_id + 1").alias("ingest_seq")
+    # This window sees one row per file split, a list that Spark already holds to plan the scan.
+    in_order = Window.orderBy("file_name", "_first_line", *_SPLIT)
+    splits = materialize(_splits(rows).withColumn("_first_seq", F.sum("_lines").over(in_order) - F.col("_lines") + 1))
+    ingest_seq = F.expr("_first_seq + _id - _first_id").alias("ingest_seq")
     return rows.join(splits, _SPLIT).select(ingest_seq, "file_name", _line_no(), "line")
 
 
@@ -43,7 +42,7 @@ def watch_lines(
 def number_lines(batch: DataFrame) -> DataFrame:
     """Give a micro-batch of ``watch_lines`` its ``file_name`` and ``line_no``."""
     rows = _with_row_ids(batch)
-    return rows.join(checkpoint(_splits(rows)), _SPLIT).select("file_name", _line_no(), "line")
+    return rows.join(materialize(_splits(rows)), _SPLIT).select("file_name", _line_no(), "line")
 
 
 def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -14,6 +14,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import TEXT_ORDER, TYPED_ORDER
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
+# From narrow to wide.
+INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def text_records(lines: DataFrame, schema: StructType = TEXT_ORDER) -> DataFrame:
@@ -94,15 +96,21 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("index", "value"))
         .where(value != "")
     )
+    bigint, double, string = range(len(INFERRED_TYPES))
+    # No number starts with a character above the digits, which spares most text both patterns.
+    narrowest = (
+        F.when(F.ascii(value) > ord("9"), string)
+        .when(parse_integer(value).isNotNull(), bigint)
+        .when(parse_number(value).isNotNull(), double)
+        .otherwise(string)
+    )
     evidence = values.groupBy("file_name", "width", "index").agg(
-        F.count("*").alias("filled"),
-        F.bool_and(parse_integer(value).isNotNull()).alias("integers"),
-        F.bool_and(parse_number(value).isNotNull()).alias("numbers"),
+        F.count("*").alias("filled"), F.max(narrowest).alias("widest")
     )
     columns = headers(lines).select(
         "file_name", F.size("names").alias("width"), F.posexplode("names").alias("index", "column_name")
     )
-    inferred = F.when(F.col("integers"), "bigint").when(F.col("numbers"), "double").otherwise("string")
+    inferred = F.lit(list(INFERRED_TYPES))[F.coalesce("widest", F.lit(string))]
     return columns.join(evidence, ["file_name", "width", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("position"),

@@ -16,7 +16,7 @@ from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import join_on_keys, restrict
 from tillhouse.operators.literals import literal_rows
 from tillhouse.storage import files
-from tillhouse.storage.releases import Releases
+from tillhouse.storage.releases import Release, Releases
 from tillhouse.storage.tables import Table
 
 COMPACT_EVERY = 64
@@ -88,7 +88,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, which must be unique on the key, and return them."""
         stored = self._batches.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        if len(self._parts()[1]) >= self.compact_every:
+        if len(self._later_batches()) >= self.compact_every:
             self.compact()
         return stored.drop("_batch")
 
@@ -106,19 +106,20 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the committed batches into a snapshot. Their folders stay, as the table's history."""
-        later = self._parts()[1]
+        later = self._later_batches()
         if later:
             snapshot = self._snapshots.stage(str(later[-1]))
             snapshot.write("rows", self._current())
             self._snapshots.commit(snapshot)
 
+    def _later_batches(self) -> list[int]:
+        return _after_base(self._snapshots.live(), self.log.committed())
+
     def _parts(self) -> tuple[DataFrame, list[int]]:
         """The base rows and the numbers of the batches after them."""
-        committed, snapshot = self.log.committed(), self._snapshots.live()
-        if snapshot is None:
-            return self._batches.read(committed[:1]), committed[1:]
-        later = [batch for batch in committed if batch > int(snapshot.load_id)]
-        return snapshot.read("rows", self._batches.schema), later
+        snapshot, committed = self._snapshots.live(), self.log.committed()
+        base = snapshot.read("rows", self._batches.schema) if snapshot else self._batches.read(committed[:1])
+        return base, _after_base(snapshot, committed)
 
     def _current(self) -> DataFrame:
         base, later = self._parts()
@@ -127,3 +128,8 @@ class KeyedTable:
         changes = self._batches.read(later)
         unchanged = join_on_keys(base, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(keep_last(changes, self.keys, "_batch") if len(later) > 1 else changes)
+
+
+def _after_base(snapshot: Release | None, committed: list[int]) -> list[int]:
+    # A snapshot is named after the last batch in it.
+    return [batch for batch in committed if batch > int(snapshot.load_id)] if snapshot else committed[1:]

@@ -30,10 +30,13 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def among(column: str, values: Collection) -> Column:
-    """True where the column holds one of the values, which may include None."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+def among_dates(column: str, dates: Collection[dt.date | None]) -> Column:
+    """Whether a date column holds one of the dates, which may include None. Never null."""
+    listed = ", ".join(f"DATE'{date.isoformat()}'" for date in dates if date)
+    tests = [f"`{column}` IS NOT NULL AND `{column}` IN ({listed})"] if listed else []
+    if None in dates:
+        tests.append(f"`{column}` IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,10 @@ class Table:
         self._save(rows, self.path, partition_by, "static")
         return self.read(rows.schema).select(rows.columns)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the rows to a folder that must not exist yet."""
+        rows.write.save(self.path, self.file_format, "errorifexists", **FORMAT_OPTIONS[self.file_format])
+
     def replace_dates(self, rows: DataFrame, column: str, dates: Collection[dt.date | None]) -> None:
         """Replace the given partitions of a table stored by a date column; others stay untouched.
 

@@ -39,5 +39,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once as Parquet, so that later steps prune columns and plan with the true size."""
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    # Dictionaries cost a third of the writing time and don't pay off for a table that is read a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_UPDATES, SILVER_COLUMNS, order_schema
 from tillhouse.storage.batches import AppendTable, KeyedTable
-from tillhouse.storage.tables import among
+from tillhouse.storage.tables import among_dates
 from tillhouse.storage.workspace import checkpoint
 from tillhouse.streaming.job import StreamJob, unseen_messages
 
@@ -41,14 +41,14 @@ class GatedDeliveries(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         received = self._inbox.write(unseen_messages(rows, self._inbox), batch)
         days = [row.batch_date for row in received.select("batch_date").distinct().collect()]
-        messages = received.unionByName(self._inbox.read().where(among("batch_date", days)))
+        messages = received.unionByName(self._inbox.read().where(among_dates("batch_date", days)))
         messages = messages.withColumn("judged_in", F.lit(batch))
         orders = clean(keep_first(messages, ["batch_date", *ORDER_KEY], "update_seq"))
 
         counts = messages.groupBy("batch_date", "judged_in").agg(F.count("*").alias("messages"))
         measured = counts.join(orders.groupBy("batch_date").agg(*self._gates.measures()), "batch_date")
         verdicts = self._verdicts.upsert(measured.withColumn("passed", self._gates.passed()), batch)
-        passed = among("batch_date", [row.batch_date for row in verdicts.where("passed").collect()])
+        passed = among_dates("batch_date", [row.batch_date for row in verdicts.where("passed").collect()])
         self.write_together(batch, (self._accepted, orders.where(passed)), (self._quarantine, messages.where(~passed)))
 
     def read(self) -> DataFrame:

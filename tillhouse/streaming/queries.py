@@ -43,7 +43,7 @@ def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the history's customer and product dimensions to each message as it arrives."""
     keys = ["ingest_seq", "order_id", "customer_id", "product_id"]
-    orders = stored_orders(spark, data_dir, *keys, "customer_segment", *PRODUCT_ATTRIBUTES)
+    orders = stored_orders(spark, data_dir, *keys, "sales", *PRODUCT_ATTRIBUTES)
     customers, products = in_parallel(spark, lambda build: materialize(build(orders)), [dim_customer, dim_product])
     return _replay_updates(EnrichedOrders(spark, new_folder(spark, "stream"), customers, products, orders), data_dir)
 
