@@ -24,14 +24,19 @@ TABLE_SCHEMAS = {
     "branch_csv_lines": schemas.FILE_LINES,
 }
 
-ODD_LABELS = [None, "", " ", "west", "West ", "Île", "île", "～", "\U0001f600", "NA", "null", "#1", 'a"b', "a,b", "a\\"]
+ODD_LABELS = [None, "", " ", "west", "West ", "Île", "île", "～", "\U0001f600", "NA", "null", "#1"]
+ODD_LABELS += ['a"b', "a,b", "a\\"]
 ODD_MULTILINE = ["two\nlines", "cr\r\nlf", '"' + "x," * 3000]
-ODD_DATES = [None, "", "2025-02-30", "2025-1-05", " 2025-01-05", "2025-01-05\n", "2025-01-05T00", "0000-01-01", "2024-02-29"]
-ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -40.0, 500.0, 500.01, 1000.0, 1000.01, 1.15, 1.005, 0.125]
+ODD_DATES = [None, "", "2025-02-30", "2025-1-05", " 2025-01-05", "2025-01-05\n", "2025-01-05T00"]
+ODD_DATES += ["0000-01-01", "2024-02-29"]
+ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -40.0, 500.0, 500.01, 1000.0, 1000.01]
+ODD_AMOUNTS += [1.15, 1.005, 0.125]
 ODD_QUANTITIES = [None, math.nan, 0.0, -1.0, 0.5, 1.5, 2.5, 1e16]
-ODD_NUMBER_TEXT = ["", " 12.50 ", "+5", ".5", "5.", "1e2", "1e999", "12d", "1_000", "0x10", "NaN", "1,250.00", "\t7", "٣", "-"]
+ODD_NUMBER_TEXT = ["", " 12.50 ", "+5", ".5", "5.", "1e2", "1e999", "12d", "1_000", "0x10", "NaN"]
+ODD_NUMBER_TEXT += ["1,250.00", "\t7", "٣", "-"]
 ODD_ID_TEXT = ["", "0017", "17", "17 ", "+17", "W-17", "9223372036854775807", "9223372036854775808", "1.0"]
-BROKEN_LINES = [None, "", " ", "-- page break --", '1,"open', ",,,,,,,,,", ",,,,,,,,,,", 'a"b,,,,,,,,,', '"a"b,,,,,,,,,']
+BROKEN_LINES = [None, "", " ", "-- page break --", '1,"open', ",,,,,,,,,", ",,,,,,,,,,"]
+BROKEN_LINES += ['a"b,,,,,,,,,', '"a"b,,,,,,,,,']
 FILE_NAMES = ["a.csv", "B.csv", "a b+c%20.csv", "größe=1.csv", "_x/y.csv", "10.csv", "9.csv"]
 
 
@@ -44,16 +49,17 @@ def write_empty(folder: Path) -> None:
 def write_awkward(folder: Path, seed: int = 0) -> None:
     """All raw tables, with enough orders to pass the gates."""
     draw = random.Random(seed)
-    _write(folder, "order_records", [{"ingest_seq": seq, **_order(draw)} for seq in draw.sample(range(-50, 10**6), 2400)])
+    history = [{"ingest_seq": seq, **_order(draw)} for seq in draw.sample(range(-50, 10**6), 2400)]
+    _write(folder, "order_records", history)
     _write(folder, "order_feed", [{"ingest_seq": seq, **_text_order(draw)} for seq in draw.sample(range(10**6), 2400)])
     updates = [_message(draw, seq) for seq in draw.sample(range(10**6), 900)]
     _write(folder, "order_updates", updates + draw.choices(updates, k=60))
     _write(folder, "order_csv_lines", _files(draw, dict.fromkeys(FILE_NAMES, schemas.ORDER_FIELDS), 400))
 
     fields = schemas.ORDER_FIELDS
-    headers = [fields, fields[::-1], (" Sales ", "till", "SALES", "", "region"), ("order_id",), ('bad"header', "x"), (), fields]
-    branches = _files(draw, dict(zip(FILE_NAMES, headers)), 30) + [{"file_name": "bare.csv", "line_no": 1, "line": "a,b"}]
-    _write(folder, "branch_csv_lines", branches)
+    odd_headers = [(" Sales ", "till", "SALES", "", "region"), ("order_id",), ('bad"header', "x"), ()]
+    branches = _files(draw, dict(zip(FILE_NAMES, [fields, fields[::-1], *odd_headers, fields])), 30)
+    _write(folder, "branch_csv_lines", [*branches, {"file_name": "bare.csv", "line_no": 1, "line": "a,b"}])
 
 
 def _order(draw: random.Random, multiline: bool = True) -> dict:

@@ -82,9 +82,10 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     nulls = [value is None for value in row]
-    rounded = [(math.isnan(value), 0 if math.isnan(value) else round(value, 4)) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    rounded = [(True, 0) if math.isnan(value) else (False, round(value, 4)) for value in doubles]
     return nulls, exact, rounded
 
 

@@ -146,10 +146,10 @@ def test_unseen_products_fall_back_on_their_category_and_then_on_all_orders(spar
         {"sales": 0.0},
     )
     estimates = profit.fit_profit_model(records(spark, *garden, *kitchen)).estimate(unseen)
-    kitchen_estimate, unknown_estimate, free_estimate = (row[1] for row in tuples(estimates, "order_id", "estimated_profit"))
-    assert kitchen_estimate == pytest.approx(30, abs=2)
-    assert 10 <= unknown_estimate <= 30
-    assert free_estimate == 0
+    in_kitchen, unknown, free = (row[1] for row in tuples(estimates, "order_id", "estimated_profit"))
+    assert in_kitchen == pytest.approx(30, abs=2)
+    assert 10 <= unknown <= 30
+    assert free == 0
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop_dir, orders):

@@ -62,7 +62,8 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     merits = {"r_score": F.unix_date("last"), "f_score": F.col("orders"), "m_score": F.col("spend")}
     stacked = customers.unpivot("customer_id", [merit.alias(name) for name, merit in merits.items()], "score", "merit")
     fifths = {f"cut_{step}": Fraction(step, SCORE_LEVELS) for step in range(1, SCORE_LEVELS)}
-    cutoffs = {name: cuts for name, *cuts in exact_quantiles(stacked, "score", "merit", "customer_id", **fifths).collect()}
+    per_score = exact_quantiles(stacked, "score", "merit", "customer_id", **fifths)
+    cutoffs = {name: cuts for name, *cuts in per_score.collect()}
     scores = [
         sum(((merit > cut).cast("int") for cut in cutoffs.get(name, ())), F.lit(1)).alias(name)
         for name, merit in merits.items()
@@ -102,7 +103,8 @@ def segment_transitions(orders: DataFrame) -> DataFrame:
     )
     moves = (
         sequenced.where("previous.customer_id = customer_id")
-        .groupBy(F.col("previous.customer_segment").alias("from_segment"), F.col("customer_segment").alias("to_segment"))
+        .withColumns({"from_segment": F.col("previous.customer_segment"), "to_segment": F.col("customer_segment")})
+        .groupBy("from_segment", "to_segment")
         .agg(
             F.count("*").alias("transitions"),
             F.avg(F.date_diff("order_date", "previous.order_date")).alias("avg_gap_days"),

@@ -88,6 +88,18 @@ def regional_profitability(orders: DataFrame) -> DataFrame:
     )
 
 
+def refund_rates(orders: DataFrame, by: Grouping = ()) -> DataFrame:
+    """Refunds, which are orders with negative sales, beside the gross sales that the totals net them against."""
+    sales = F.col("sales")
+    groups = orders.groupBy(*by).agg(
+        F.count("*").alias("orders"),
+        F.count_if(sales < 0).alias("refunds"),
+        total("sales", sales > 0).alias("gross_sales"),
+        F.abs(total("sales", sales < 0)).alias("refunded_sales"),
+    )
+    return groups.withColumn("refund_rate", ratio(F.col("refunded_sales"), F.col("gross_sales")))
+
+
 def headline_kpis(orders: DataFrame) -> DataFrame:
     """The six company-wide figures in one row. ``orders`` is read once for each."""
     at_risk_pct = 100 * ratio(F.count_if("at_risk"), F.count("at_risk"))
@@ -99,4 +111,5 @@ def headline_kpis(orders: DataFrame) -> DataFrame:
         "top_product_margin": product_margins(orders).agg(F.max("margin")),
         "churn_risk_pct": churn_risk(orders).agg(at_risk_pct),
     }
-    return orders.sparkSession.range(0, 1, 1, 1).select([figure.scalar().alias(name) for name, figure in figures.items()])
+    one_row = orders.sparkSession.range(0, 1, 1, 1)
+    return one_row.select([figure.scalar().alias(name) for name, figure in figures.items()])

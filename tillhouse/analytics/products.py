@@ -63,7 +63,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     gain = F.when(profit > 0, profit)
     pool = F.lit(products.agg(F.sum(gain)).first()[0])
     ranked = with_running_totals(products, [profit.desc(), "product_id"], position=F.lit(1), cumulative=gain)
-    classes = [F.when((gain.isNotNull()) & ((cumulative - profit) * 100 < pool * bound), name) for name, bound in ABC_BOUNDS]
+    classes = [F.when((cumulative - gain) * 100 < pool * bound, name) for name, bound in ABC_BOUNDS]
     return ranked.select(
         "product_id",
         profit.cast("double").alias("total_profit"),

@@ -42,11 +42,21 @@ def regional_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.regional_profitability(cleaned_orders(spark, data_dir))
 
 
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's gross sales is refunded, per calendar year."""
+    return kpis.refund_rates(cleaned_orders(spark, data_dir), by=["category", order_year()])
+
+
 def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change in sales for each region."""
     return trends.monthly_growth(cleaned_orders(spark, data_dir))
 
 
+def regional_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each region's monthly change in sales by new, returning, retained and lost customers."""
+    return trends.growth_bridge(cleaned_orders(spark, data_dir))
+
+
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per region on a gap-free calendar, with 7-day mean, year to date and a year ago."""
     return trends.daily_trend(cleaned_orders(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import order_month
 from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import join_on_keys
 
 # 2^14 HyperLogLog buckets: at most 16 KB per summary, with a standard error near 0.8%.
@@ -47,22 +48,13 @@ def sales_percentiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def dominant_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
-    """The non-null values that hold about ``min_share`` of all rows or more, per column.
-
-    One pass fills a frequent-items sketch for each column; no key is shuffled.
-    """
+    """The non-null values that hold about ``min_share`` of all rows or more, per column."""
     # Twice as many as can really reach the share, which leaves room for the sketch's error.
     listed = 2 * math.ceil(1 / min_share)
-    tracked = max(TRACKED_KEYS, 10 * listed)
-    tops = [
-        F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked))
-        .cast("array<struct<key_value: string, estimated_rows: bigint>>")
-        .alias(name)
-        for name in columns
-    ]
+    tops = heavy_hitters(rows, {name: F.col(name) for name in columns}, listed, max(TRACKED_KEYS, 10 * listed))
+    as_text = "array<struct<key_value: string, estimated_rows: bigint>>"
     return (
-        rows.agg(F.count("*").alias("total_rows"), *tops)
-        .unpivot("total_rows", list(columns), "column_name", "top")
+        tops.unpivot("total_rows", [F.col(name).cast(as_text).alias(name) for name in columns], "column_name", "top")
         .select("column_name", F.inline("top"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * min_share))
     )

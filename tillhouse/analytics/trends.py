@@ -5,7 +5,7 @@ Every window here runs over days or months that were summed up first, so the cal
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import in_cents, money_ratio, rounded_total
@@ -21,9 +21,21 @@ def placed_and_dated(orders: DataFrame) -> DataFrame:
     return orders.where("region IS NOT NULL AND order_date IS NOT NULL")
 
 
+def with_idle_days(trading_days: DataFrame, amount: str, until: Column | None = None) -> DataFrame:
+    """Each region's every ``day``, from its first ``order_date`` to its last or to ``until``. Added days count 0."""
+    next_day = F.lead("order_date").over(Window.partitionBy("region").orderBy("order_date"))
+    last_day = F.coalesce(next_day - 1, F.col("order_date") if until is None else until)
+    return (
+        trading_days.withColumn("idle_days", F.date_diff(last_day, "order_date"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .selectExpr("region", "date_add(order_date, offset) AS day", f"if(offset = 0, {amount}, 0) AS {amount}")
+    )
+
+
 def monthly_growth(orders: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
     """Monthly sales and their percent change; null if the previous calendar month is absent or 0."""
-    months = orders.dropna(subset=[*by, "order_date"]).groupBy(*by, order_month()).agg(rounded_total("sales").alias("sales"))
+    dated = orders.dropna(subset=[*by, "order_date"])
+    months = dated.groupBy(*by, order_month()).agg(rounded_total("sales").alias("sales"))
     in_order = Window.partitionBy(*by).orderBy("month")
     previous = F.when(F.lag("month").over(in_order) == F.add_months("month", -1), F.lag("sales").over(in_order))
     return months.select(
@@ -34,18 +46,41 @@ def monthly_growth(orders: DataFrame, by: Sequence[str] = ("region",)) -> DataFr
     )
 
 
+def growth_bridge(orders: DataFrame) -> DataFrame:
+    """Split each region's change in sales from the previous calendar month by the customers behind it.
+
+    The change is ``new_sales`` (first month in the region) plus ``returning_sales`` (back after a
+    gap) plus ``retained_change`` (there in both months) minus ``lost_sales`` (what those who stayed
+    away had bought the month before). Orders without a customer count as one customer.
+    """
+    months = placed_and_dated(orders).groupBy("region", "customer_id", order_month())
+    in_order = Window.partitionBy("region", "customer_id").orderBy("month")
+    visits = months.agg(F.sum(in_cents("sales")).alias("cents")).withColumns(
+        {
+            "gap": F.months_between("month", F.lag("month").over(in_order)),
+            "before": F.lag("cents").over(in_order),
+            "stays": F.lead("month").over(in_order).eqNullSafe(F.add_months("month", 1)),
+        }
+    )
+    parts = {
+        "total_sales": "cents",
+        "new_sales": "if(gap IS NULL, cents, 0)",
+        "returning_sales": "if(gap > 1, cents, 0)",
+        "retained_change": "if(gap = 1, cents - before, 0)",
+        "leaving": "if(stays, 0, cents)",
+    }
+    sums = [F.expr(f"sum({part}) / 100").alias(name) for name, part in parts.items()]
+    by_month = Window.partitionBy("region").orderBy("month")
+    lost = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("leaving").over(by_month))
+    return visits.groupBy("region", "month").agg(*sums).withColumn("lost_sales", F.zeroifnull(lost)).drop("leaving")
+
+
 def daily_trend(orders: DataFrame) -> DataFrame:
     """Each region's sales per calendar day, with a 7-day mean, the year to date and a year ago."""
     trading_days = placed_and_dated(orders).groupBy("region", "order_date").agg(F.sum(in_cents("sales")).alias("cents"))
-    next_day = F.lead("order_date").over(Window.partitionBy("region").orderBy("order_date"))
-    calendar = (
-        trading_days.withColumn("span", F.coalesce(F.date_diff(next_day, "order_date"), F.lit(1)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .selectExpr("region", "date_add(order_date, offset) AS day", "if(offset = 0, cents, 0) AS cents")
-    )
     by_day = Window.partitionBy("region").orderBy("day")
     this_year = Window.partitionBy("region", F.year("day")).orderBy("day")
-    return calendar.select(
+    return with_idle_days(trading_days, "cents").select(
         "region",
         "day",
         (F.col("cents") / 100).alias("total_sales"),

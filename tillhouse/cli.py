@@ -15,7 +15,7 @@ from tillhouse.catalog import all_queries
 from tillhouse.model.dimensions import Policy, RegionOrder
 from tillhouse.model.silver import Keep
 from tillhouse.plans.csv_build import read_csv_orders
-from tillhouse.plans.publishing import export_small_tables, publish_tables
+from tillhouse.plans.publishing import SMALL_TABLES, export_small_tables, publish_tables
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_FIELDS
@@ -57,7 +57,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     lake = Lake(spark, arguments.output, arguments.format)
-    raw = read_csv_orders(arguments.input, lake) if arguments.input_format == "csv" else read_raw(spark, arguments.input)
+    if arguments.input_format == "csv":
+        raw = read_csv_orders(arguments.input, lake, arguments.by_position)
+    else:
+        raw = read_raw(spark, arguments.input)
     star = star_tables(arguments.dimension_policy, arguments.region_order, arguments.padded_dates)
     result = StarBuild(
         raw,
@@ -82,7 +85,11 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for name in export_small_tables(Lake(spark, arguments.lake).silver.read(), arguments.output):
+    live = Lake(spark, arguments.lake).gold.live()
+    if live is None:
+        sys.exit(f"{arguments.lake} has no live gold tables")
+    gold = {name: live.read(name) for name in SMALL_TABLES if live.has(name)}
+    for name in export_small_tables(spark, gold, arguments.output):
         print(f"{arguments.output}/{name}/{name}.csv")
 
 
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, f"build bronze, silver and gold; exits with {GATE_FAILED} if a gate fails")
     build.add_argument("--input", required=True, help="a Parquet table of raw orders or a folder of CSV files")
     build.add_argument("--input-format", choices=FORMATS, default="parquet")
+    build.add_argument("--by-position", action="store_true", help="ignore the names in the CSV files' headers")
     build.add_argument("--output", required=True, help="the lake's root folder")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the layers")
     build.add_argument("--no-dimensions", action="store_true", help="write only the fact and the KPI table to gold")

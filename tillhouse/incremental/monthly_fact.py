@@ -43,7 +43,8 @@ class MonthlyFact:
         months = F.array("month", F.when(F.col("replaced").isNull(), F.col("month")).otherwise(F.col("replaced.month")))
         touched = {row[0] for row in changes.select(F.explode(months)).distinct().collect()}
         if touched:
-            kept = join_on_keys(stored.where(among_dates("month", touched)), changes.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+            rewritten = stored.where(among_dates("month", touched))
+            kept = join_on_keys(rewritten, changes.select(*ORDER_KEY), ORDER_KEY, "left_anti")
             self._table.replace_dates(kept.unionByName(changes.drop("replaced")), "month", touched)
         return touched
 

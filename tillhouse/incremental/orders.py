@@ -5,12 +5,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from tillhouse.model.silver import ORDER_KEY, clean, one_per_order, to_silver
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import absent_from, join_on_keys
-from tillhouse.schemas import FACT_COLUMNS, SILVER_COLUMNS, order_schema
+from tillhouse.schemas import FACT_COLUMNS, SILVER_COLUMNS, extended, order_schema
 from tillhouse.storage.batches import AppendTable, BatchLog, KeyedTable
 
 Winner = Literal["first", "last"]
@@ -39,10 +39,10 @@ class OrderVersions:
     """One current version per order, in a table of a batch log. Each change keeps what it replaced."""
 
     def __init__(self, log: BatchLog, name: str, fields: StructType, winner: Winner = "last") -> None:
-        version = StructType([*fields, StructField("update_seq", LongType())])
+        version = extended(fields, update_seq=LongType())
         self.columns, self.winner = version.names, winner
         self._nothing_replaced = F.lit(None).cast(version)
-        self.table = KeyedTable(log, name, StructType([*version, StructField("replaced", version)]), ORDER_KEY)
+        self.table = KeyedTable(log, name, extended(version, replaced=version), ORDER_KEY)
 
     def load(self, orders: DataFrame, batch: int) -> DataFrame:
         """Store the cleaned order history, and return it as changes that replace nothing."""

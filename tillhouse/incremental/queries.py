@@ -7,8 +7,7 @@ from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
-from tillhouse.model.inputs import cleaned_orders
-from tillhouse.model.silver import clean, one_per_order
+from tillhouse.model.inputs import cleaned_orders, updated_orders
 from tillhouse.sources.tables import order_records, order_updates
 from tillhouse.storage.tables import among_dates
 from tillhouse.storage.workspace import new_folder
@@ -56,13 +55,9 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that the updates really add or change, so that restated figures can be explained."""
-    return restatements.change_log(cleaned_orders(spark, data_dir), _latest_messages(spark, data_dir))
+    return restatements.change_log(cleaned_orders(spark, data_dir), updated_orders(spark, data_dir))
 
 
 def point_in_time_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report incoming sales under each product's category on the order's date, beside its current one."""
-    return restatements.sales_by_category_then_and_now(cleaned_orders(spark, data_dir), _latest_messages(spark, data_dir))
-
-
-def _latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(one_per_order(order_updates(spark, data_dir), "last", "update_seq"))
+    return restatements.sales_by_category_then_and_now(cleaned_orders(spark, data_dir), updated_orders(spark, data_dir))

@@ -37,7 +37,8 @@ def sales_by_category_then_and_now(history: DataFrame, orders: DataFrame) -> Dat
     laid on one timeline, so a best seller's window is bounded by the calendar.
     """
     day = ["product_id", "order_date"]
-    categories = history.dropna(subset=[*day, "category"]).groupBy(*day).agg(F.max_by("category", "ingest_seq").alias("category"))
+    labelled = history.dropna(subset=[*day, "category"])
+    categories = labelled.groupBy(*day).agg(F.max_by("category", "ingest_seq").alias("category"))
     sold = orders.groupBy(*day).agg(F.count("*").alias("orders"), F.sum(in_cents("sales")).alias("cents"))
 
     # Undated orders come first and see no category; on any day, the category precedes the orders.

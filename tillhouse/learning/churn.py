@@ -34,7 +34,7 @@ def predict_churn(orders: DataFrame, cutoff: dt.date, horizon_days: int = CHURN_
     """
     earlier = cutoff - dt.timedelta(days=horizon_days)
     history = orders.where(F.col("order_date") <= cutoff)
-    examples = checkpoint(_snapshot(history, earlier, horizon_days).withColumn("label", F.col("churned").cast("double")))
+    examples = checkpoint(_labelled(_snapshot(history, earlier, horizon_days)))
     customers = _snapshot(orders, cutoff, horizon_days)
 
     known, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
@@ -52,7 +52,7 @@ def predict_churn(orders: DataFrame, cutoff: dt.date, horizon_days: int = CHURN_
 
 def churn_quality(predictions: DataFrame) -> ChurnQuality | None:
     """Score stored predictions against their outcomes; None unless both outcomes occur."""
-    scored = predictions.withColumn("label", F.col("churned").cast("double"))
+    scored = _labelled(predictions)
     mean_probability, churned_share = scored.agg(F.avg("churn_probability"), F.avg("label")).first()
     if churned_share in (None, 0, 1):
         return None
@@ -85,6 +85,10 @@ def _snapshot(orders: DataFrame, as_of: dt.date, horizon_days: int) -> DataFrame
     )
 
 
+def _labelled(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("label", F.col("churned").cast("double"))
+
+
 def _features() -> Column:
     # How many orders the customer's own pace would have brought during their current silence.
     missed_orders = F.col("recency_days") * F.col("orders") / (F.col("tenure_days") - F.col("recency_days") + 30)

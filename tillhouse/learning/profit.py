@@ -40,7 +40,8 @@ class ProfitModel:
         gap = _clip(F.zeroifnull(_log_price() - F.col("usual_log_price")), -MAX_PRICE_GAP, MAX_PRICE_GAP)
         margin = _clip(usual + self.price_slope * gap, self.lowest, self.highest)
         described = lookup(orders, {"category": self.categories, "product_id": self.products}, spread_by="order_id")
-        return described.select(*orders.columns, F.zeroifnull(finite(F.col("sales") * margin)).alias("estimated_profit"))
+        estimate = F.zeroifnull(finite(F.col("sales") * margin))
+        return described.select(*orders.columns, estimate.alias("estimated_profit"))
 
 
 def fit_profit_model(training: DataFrame) -> ProfitModel:

@@ -45,14 +45,15 @@ def profit_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = materialize(parsed.select("order_id", "product_id", "category", "order_date", "sales", "profit"))
     is_recent, has_profit = F.col("order_date") > cutoff_date(orders, TEST_DAYS), F.col("profit").isNotNull()
     model = profit.fit_profit_model(orders.where(has_profit & ~is_recent))
-    return model.estimate(orders.where(~has_profit | is_recent)).select("order_id", "sales", "profit", "estimated_profit")
+    return model.estimate(orders.where(~has_profit | is_recent)).drop("product_id", "category", "order_date")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five products to offer each customer, and test them on the latest 90 days."""
     orders = stored_orders(spark, data_dir, "customer_id", "product_id", "order_date").dropna()
     is_recent = F.col("order_date") > cutoff_date(orders, TEST_DAYS)
-    outcomes = recommendations.with_outcomes(recommendations.recommend(orders.where(~is_recent)), orders.where(is_recent))
+    offers = recommendations.recommend(orders.where(~is_recent))
+    outcomes = recommendations.with_outcomes(offers, orders.where(is_recent))
     stored = Lake.scratch(spark).table("gold", "recommendations").write(outcomes)
     logger.info("share of customers who bought a recommendation: %s", recommendations.hit_rate(stored))
     return stored

@@ -67,7 +67,8 @@ def _tastes(owned: DataFrame) -> DataFrame:
     liking = F.col("orders") * -F.ln("share")
     favourites = top_per_key(owned, ["customer_id"], [liking.desc(), "rank"], FAVOURITES)
     breadth = owned.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-    return favourites.groupBy("customer_id").agg(F.collect_list("rank").alias("favourites")).join(breadth, "customer_id")
+    listed = favourites.groupBy("customer_id").agg(F.collect_list("rank").alias("favourites"))
+    return listed.join(breadth, "customer_id")
 
 
 def _companion_offers(owned: DataFrame, tastes: DataFrame) -> DataFrame:

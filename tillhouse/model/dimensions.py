@@ -27,7 +27,7 @@ def dim_customer(silver: DataFrame, policy: Policy = "last") -> DataFrame:
     """Customers with their value segment."""
     if policy == "last":
         # Picking a number instead of its label keeps this a hash aggregation, without a sort.
-        return silver.groupBy("customer_id").agg(_last_segment())
+        return silver.groupBy("customer_id").agg(_last_segment().alias("customer_segment"))
     return _dimension(silver, "customer_id", ["customer_segment"], policy)
 
 
@@ -67,32 +67,38 @@ def key_table(silver: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def customer_history(silver: DataFrame) -> DataFrame:
-    """Each customer's segments over time, as versions valid from one date up to, not on, the next.
+    """Each customer's segments over time, as versions valid from one date up to, not on, the next."""
+    return _history(silver, "customer_id", "customer_segment", _last_segment())
 
-    A day's last order decides its segment. Reducing to days first bounds the window of even the
-    largest account by the calendar.
-    """
+
+def product_history(silver: DataFrame) -> DataFrame:
+    """Each product's categories over time, in the same form. An order without a category has no say."""
+    return _history(silver.where("category IS NOT NULL"), "product_id", "category", F.max_by("category", "ingest_seq"))
+
+
+def _last_segment() -> Column:
+    return value_segment(F.max_by("sales", "ingest_seq"))
+
+
+def _history(silver: DataFrame, key: str, attribute: str, last_of_day: Column) -> DataFrame:
+    """A day's last order decides. Reducing to days first bounds even the largest member's window by the calendar."""
     days = (
-        silver.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("customer_id", F.col("order_date").alias("valid_from"))
-        .agg(_last_segment())
+        silver.dropna(subset=[key, "order_date"])
+        .groupBy(key, F.col("order_date").alias("valid_from"))
+        .agg(last_of_day.alias(attribute))
     )
-    by_date = Window.partitionBy("customer_id").orderBy("valid_from")
-    changed = ~F.col("customer_segment").eqNullSafe(F.lag("customer_segment").over(by_date))
+    by_date = Window.partitionBy(key).orderBy("valid_from")
+    changed = ~F.col(attribute).eqNullSafe(F.lag(attribute).over(by_date))
     versions = days.withColumn("changed", changed).where("changed")
     return versions.select(
-        "customer_id",
+        key,
         F.row_number().over(by_date).alias("version"),
-        "customer_segment",
+        attribute,
         "valid_from",
         F.lead("valid_from").over(by_date).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def _last_segment() -> Column:
-    return value_segment(F.max_by("sales", "ingest_seq")).alias("customer_segment")
-
-
 def _dimension(silver: DataFrame, key: str, attributes: Sequence[str], policy: Policy) -> DataFrame:
     if policy == "last":
         variants = silver.groupBy(key, *attributes).agg(F.max("ingest_seq").alias("last_seq"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.silver import to_silver
+from tillhouse.model.silver import clean, one_per_order, to_silver
 from tillhouse.sources import tables
 from tillhouse.storage.workspace import materialize
 
@@ -15,3 +15,8 @@ def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some silver columns, stored first, for work that would otherwise deduplicate several times."""
     return materialize(cleaned_orders(spark, data_dir).select(*columns))
+
+
+def updated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest update message of each order, cleaned."""
+    return clean(one_per_order(tables.order_updates(spark, data_dir), "last", "update_seq"))

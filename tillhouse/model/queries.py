@@ -70,6 +70,11 @@ def dim_product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_product(cleaned_orders(spark, data_dir), "distinct")
 
 
+def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of each product's category, with validity dates."""
+    return _write_gold("dim_product_history", dimensions.product_history(cleaned_orders(spark, data_dir)))
+
+
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the region dimension with consecutive ids, in alphabetical and in first-seen order."""
     orders = cleaned_orders(spark, data_dir)

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.heavy_hitters import heavy_hitters
+
 Key = str | tuple[str, ...]
 
 # At most this many keys per join are salted. Any other key holds under half a percent of the rows.
@@ -79,11 +81,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[Key], partitions: int, min_rows: int) -> dict[Key, list[int]]:
     """Per key, the hashes of the values that alone would fill half a shuffle partition."""
-    row_count, *heaviest = rows.agg(F.count("*"), *[_heaviest(key) for key in keys]).first()
+    hashes = {f"key_{index}": F.xxhash64(*key) for index, key in enumerate(keys)}
+    row_count, *heaviest = heavy_hitters(rows, hashes, MAX_HOT_KEYS, counters=10 * MAX_HOT_KEYS).first() or [0]
     threshold = max(min_rows, row_count / partitions / 2)
-    return {key: [item for item, count in items or [] if count > threshold] for key, items in zip(keys, heaviest)}
-
-
-def _heaviest(key: Key) -> Column:
-    counters = 10 * MAX_HOT_KEYS
-    return F.call_function("approx_top_k", F.xxhash64(*_columns(key)), F.lit(MAX_HOT_KEYS), F.lit(counters))
+    return {key: [item for item, count in items if count > threshold] for key, items in zip(keys, heaviest)}

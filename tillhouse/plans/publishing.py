@@ -1,14 +1,12 @@
 """Hand the layers to their readers: as catalog tables for SQL, and as single CSV files for BI tools."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.kpis import kpi_dashboard
-from tillhouse.functions.parsing import blank_to_null
+from tillhouse.functions.parsing import finite
 from tillhouse.model.bronze import to_bronze
-from tillhouse.model.dimensions import dim_date, dim_region
 from tillhouse.model.silver import to_silver
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.operators.parallel import in_parallel
@@ -19,11 +17,8 @@ from tillhouse.storage.workspace import checkpoint
 
 # What a spreadsheet can open, and little enough for the one task that writes a single file.
 MAX_EXPORT_ROWS = 1_000_000
-_EXPORTS = {
-    "kpi_dashboard": (kpi_dashboard, "region"),
-    "dim_region": (dim_region, "region_id"),
-    "dim_date": (dim_date, "order_date"),
-}
+# The gold tables that don't grow with the orders, each with the column that its file is sorted by.
+SMALL_TABLES = {"kpi_dashboard": "region", "dim_region": "region_id", "dim_date": "order_date"}
 
 
 def publish_tables(raw: DataFrame, database: str, location: str | None = None) -> dict[str, DataFrame]:
@@ -45,16 +40,11 @@ def publish_tables(raw: DataFrame, database: str, location: str | None = None) -
     return {"retail_sales": bronze, "silver_sales": silver, **dict(zip(FACT_AND_KPIS, gold))}
 
 
-def export_small_tables(silver: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Export the KPI table and the region and date dimensions, and return the files as read back."""
-    # CSV can't tell empty text from null, so the two must not be different regions.
-    orders = silver.withColumn("region", blank_to_null(F.col("region")))
-
-    def export(name: str) -> DataFrame:
-        build, key = _EXPORTS[name]
-        return export_csv_file(build(orders), folder, name, [key])
-
-    return dict(zip(_EXPORTS, in_parallel(silver.sparkSession, export, _EXPORTS)))
+def export_small_tables(spark: SparkSession, gold: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Export those of the gold tables that are small as one file each, and return the files as read back."""
+    names = [name for name in SMALL_TABLES if name in gold]
+    exported = in_parallel(spark, lambda name: export_csv_file(gold[name], folder, name, [SMALL_TABLES[name]]), names)
+    return dict(zip(names, exported))
 
 
 def export_csv_file(
@@ -67,12 +57,19 @@ def export_csv_file(
         raise ValueError(f"{name} has {count} rows, too many for one file; write it as a CSV table instead")
 
     table = Table(spark, f"{folder}/{name}", "csv")
-    table.write(rows.coalesce(1).sortWithinPartitions(*nulls_last(*order)))
+    doubles = {name: _without_exponent(name) for name, data_type in rows.dtypes if data_type == "double"}
+    table.write(rows.coalesce(1).sortWithinPartitions(*nulls_last(*order)).withColumns(doubles))
     (part,) = [file for file in files.list_names(spark, table.path) if file.startswith("part-")]
-    files.rename(spark, f"{table.path}/{part}", f"{table.path}/{name}.csv")
+    files.rename(spark, f"{table.path}/{part}", f"{table.path}/{table.single_file}")
     # One task reads the file from its start, so the ids count its records.
     return table.read(rows.schema).select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
+def _without_exponent(name: str) -> Column:
+    """A double as text with all its digits. Spark would write ten million as 1.0E7."""
+    plain = F.expr(f"format_number(`{name}`, '0.0##########')")
+    return F.when(F.abs(finite(F.col(name))) >= 1e7, plain).otherwise(F.col(name).cast("string"))
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

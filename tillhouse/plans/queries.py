@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import blank_to_null
 from tillhouse.model.inputs import stored_orders
 from tillhouse.model.silver import clean, to_silver
 from tillhouse.operators.literals import literal_rows
@@ -42,12 +43,12 @@ def csv_to_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     land_lines(tables.order_csv_lines(spark, data_dir), landing)
 
     gold_tables = {name: star_tables()[name] for name in [*DIMENSION_KEYS, "fact_sales"]}
-    raw = read_csv_orders(landing, lake, line_end="\n")
+    raw = read_csv_orders(landing, lake, by_position=True, line_end="\n")
     result = StarBuild(raw, lake, gold_tables, Gates(regional_sales_only=False)).run()
     if result.passed:
         return sales_through_star(result.gold)
-    columns = "region_id int, customer_segment string, category string, region string, orders bigint, total_sales double"
-    return literal_rows(spark, [], columns)
+    attributes = "region_id int, customer_segment string, category string, region string"
+    return literal_rows(spark, [], f"{attributes}, orders bigint, total_sales double")
 
 
 def star_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,10 @@ def publish_managed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the small gold tables as single, sorted CSV files, and return the KPI file as read back."""
     orders = stored_orders(spark, data_dir, "ingest_seq", "customer_id", "region", "order_date", "sales", "profit")
-    return publishing.export_small_tables(orders, new_folder(spark, "exports"))["kpi_dashboard"]
+    # CSV can't tell empty text from null, so the two must not be different regions.
+    orders = orders.withColumn("region", blank_to_null(F.col("region")))
+    gold = {name: star_tables()[name](orders) for name in publishing.SMALL_TABLES}
+    return publishing.export_small_tables(spark, gold, new_folder(spark, "exports"))["kpi_dashboard"]
 
 
 def silver_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

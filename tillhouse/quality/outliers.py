@@ -1,13 +1,17 @@
-"""Orders whose figures are far from what is usual."""
+"""Orders and trading days whose figures are far from what is usual."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.trends import placed_and_dated, with_idle_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import exact_quantiles
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import checkpoint, materialize
+
+# A day is compared with the same weekday of this many weeks before it, if the region traded on half of them.
+USUAL_WEEKS = 8
 
 
 def margin_outliers(orders: DataFrame, fence: float = 3) -> DataFrame:
@@ -23,3 +27,27 @@ def margin_outliers(orders: DataFrame, fence: float = 3) -> DataFrame:
     return lookup(margins, {"category": materialize(quartiles)}, spread_by="order_id").where(
         (margin < q1 - fence * (q3 - q1)) | (margin > q3 + fence * (q3 - q1))
     )
+
+
+def volume_alerts(orders: DataFrame, factor: float = 2, deviations: float = 4) -> DataFrame:
+    """Days on which a region was ``silent``, ``low`` or ``high`` in orders, as after an outage or a double load.
+
+    The count must differ from the usual one, a median, by more than ``factor``. It must also differ
+    by more than ``deviations`` square roots of it, which spares small regions alerts by mere chance.
+    Every region is watched up to the latest date of any, so one that has stopped sending shows up.
+    """
+    counts = checkpoint(placed_and_dated(orders).groupBy("region", "order_date").agg(F.count("*").alias("orders")))
+    days = with_idle_days(counts, "orders", until=counts.agg(F.max("order_date")).scalar())
+
+    weeks_before = Window.partitionBy("region", F.weekday("day")).orderBy("day").rowsBetween(-USUAL_WEEKS, -1)
+    count, usual = F.col("orders"), F.col("usual_orders")
+    # Silent days don't set the standard, or reopening after a closure would look like a surge.
+    traded = F.nullifzero(count)
+    is_known = F.count(traded).over(weeks_before) >= USUAL_WEEKS / 2
+    is_far = (count * factor < usual) | (count > usual * factor)
+    is_beyond_chance = F.abs(count - usual) > deviations * F.sqrt(usual + 1)
+    return (
+        days.withColumn("usual_orders", F.when(is_known, F.percentile(traded, 0.5).over(weeks_before)))
+        .where(is_far & is_beyond_chance)
+        .withColumn("alert", F.when(count == 0, "silent").when(count < usual, "low").otherwise("high"))
+    )

@@ -1,15 +1,18 @@
 """Ready-to-run checks and audits of the raw orders in a data folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.model.dimensions import PRODUCT_ATTRIBUTES
-from tillhouse.model.inputs import stored_orders
+from tillhouse.model.inputs import cleaned_orders, stored_orders, updated_orders
 from tillhouse.model.silver import one_per_order, parse_values, to_silver
 from tillhouse.quality import duplicates, outliers, totals, values
 from tillhouse.quality.gates import Gates
 from tillhouse.sources import tables
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.workspace import materialize
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,12 @@ def label_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.label_mapping(one_per_order(tables.order_records(spark, data_dir)))
 
 
+def standardized_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional KPIs with each region's spelling variants merged into one row."""
+    orders = stored_orders(spark, data_dir, "order_id", "customer_id", "region", "sales", "profit")
+    return kpi_dashboard(values.standardize_labels(orders, values.label_mapping(orders, ["region"]), ["region"]))
+
+
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which orders were sent more than once, and in which fields their copies disagree."""
     return duplicates.repeated_orders(tables.order_records(spark, data_dir))
@@ -52,12 +61,26 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far totals would be inflated by joining dimensions that aren't unique on their key."""
-    orders = stored_orders(spark, data_dir, "customer_id", "customer_segment", "product_id", *PRODUCT_ATTRIBUTES, "sales")
+    columns = ["customer_id", "customer_segment", "product_id", *PRODUCT_ATTRIBUTES, "sales"]
+    orders = stored_orders(spark, data_dir, *columns)
     return totals.join_fanout(orders, "dim_customer", "customer_id", ["customer_segment"]).unionByName(
         totals.join_fanout(orders, "dim_product", "product_id", PRODUCT_ATTRIBUTES)
     )
 
 
+def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the updated orders that the history's dimensions have no member for, per key."""
+    keys = ["customer_id", "product_id", "region", "order_date"]
+    history = stored_orders(spark, data_dir, *keys)
+    updated = materialize(updated_orders(spark, data_dir).select(*keys, "sales"))
+    return reduce(DataFrame.union, [totals.orphan_keys(updated, history.select(key).distinct(), key) for key in keys])
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a region sent no orders, or far fewer or more than on that weekday before."""
+    return outliers.volume_alerts(cleaned_orders(spark, data_dir))
+
+
 def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List orders whose margin is far from what is usual in their category."""
     return outliers.margin_outliers(parse_values(one_per_order(tables.order_records(spark, data_dir))))

@@ -1,4 +1,4 @@
-"""Why totals differ between layers, and how far a careless join would inflate them."""
+"""Why totals differ between layers, and how far a careless join would inflate or shrink them."""
 
 import math
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import in_cents, total
 from tillhouse.functions.parsing import finite
+from tillhouse.operators.joins import absent_from
 from tillhouse.operators.literals import literal_rows
 
 # Each line on the left must equal the sum of the two on the right.
@@ -60,6 +61,15 @@ def join_fanout(orders: DataFrame, dimension: str, key: str, attributes: Sequenc
     return figures.fillna(0).select(F.lit(dimension).alias("dimension"), "*")
 
 
+def orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """One row on the fact's keys that a dimension lacks: the orders and sales that an inner join would lose."""
+    per_key = fact.groupBy(key).agg(F.count("*").alias("orders"), F.sum(in_cents("sales")).alias("cents"))
+    figures = absent_from(per_key, dimension, [key]).selectExpr(
+        "count(*) AS missing_keys", "sum(orders) AS orphan_orders", "sum(cents) / 100 AS orphan_sales"
+    )
+    return figures.fillna(0).select(F.lit(key).alias("key_column"), "*")
+
+
 def _figures(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*"), total("sales"))
 

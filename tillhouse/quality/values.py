@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import blank_to_null, fold_label, parse_date, parse_number
 from tillhouse.model.silver import DEFAULTS, blanks_to_null, one_per_order
-from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import MEASURES, ORDER_FIELDS
-from tillhouse.storage.workspace import checkpoint
+from tillhouse.storage.workspace import checkpoint, materialize
 
 LABEL_COLUMNS = ("region", "category", "sub_category")
 _PARSERS = {**dict.fromkeys(MEASURES, parse_number), "order_date": parse_date}
@@ -22,7 +22,8 @@ def column_profile(feed: DataFrame) -> DataFrame:
     Equal values are counted first, so each distinct one is parsed and measured only once.
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
-    counts = feed.unpivot([], list(ORDER_FIELDS), "column_name", "text").groupBy(name, blank_to_null(F.col("text")).alias("value")).count()
+    texts = feed.unpivot([], list(ORDER_FIELDS), "column_name", "text")
+    counts = texts.groupBy(name, blank_to_null(F.col("text")).alias("value")).count()
     # Gives every field a row even if the feed is empty.
     fields = literal_rows(feed.sparkSession, [(field, None, 0) for field in ORDER_FIELDS], counts.schema)
 
@@ -74,3 +75,14 @@ def label_mapping(orders: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
     commonest = F.min_by("raw_value", F.struct(-F.col("orders"), "raw_value"))
     standards = labels.groupBy(*variants).agg(commonest.alias("standard_value"))
     return join_on_keys(labels, standards, variants).drop("folded")
+
+
+def standardize_labels(orders: DataFrame, mapping: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Replace the labels that a ``label_mapping`` knows with their standard spelling; others stay."""
+    respelled = materialize(mapping.where("raw_value != standard_value"))
+    spellings = {
+        name: respelled.where(F.col("column_name") == name).select("raw_value", "standard_value").toDF(name, f"_{name}")
+        for name in columns
+    }
+    standards = {name: F.coalesce(f"_{name}", name) for name in columns}
+    return lookup(orders, spellings, spread_by="order_id").withColumns(standards).select(orders.columns)

@@ -50,12 +50,15 @@ TYPED_ORDER = struct_of(**_TYPED_FIELDS)
 
 ORDER_FEED = struct_of(ingest_seq=LongType(), **_TEXT_FIELDS)
 ORDER_RECORDS = struct_of(ingest_seq=LongType(), **_TYPED_FIELDS)
-ORDER_UPDATES = struct_of(
-    update_seq=LongType(), batch_date=DateType(), sent_at=TimestampType(), **_TYPED_FIELDS
-)
+ORDER_UPDATES = struct_of(update_seq=LongType(), batch_date=DateType(), sent_at=TimestampType(), **_TYPED_FIELDS)
 FILE_LINES = struct_of(file_name=StringType(), line_no=IntegerType(), line=StringType())
 
 
+def extended(schema: StructType, **extra: DataType) -> StructType:
+    """A schema followed by some more fields."""
+    return StructType([*schema, *struct_of(**extra)])
+
+
 def order_schema(*columns: str, **extra: DataType) -> StructType:
     """The named silver columns with their cleaned types, followed by any extra fields."""
     return struct_of(**{name: _SILVER_FIELDS[name] for name in columns}, **extra)

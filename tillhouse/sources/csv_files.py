@@ -7,7 +7,8 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.tables import Table
+from tillhouse.storage.workspace import materialize, new_folder
 
 LINES_PER_PIECE = 500_000
 _TEXT_SCHEMA = "line string"
@@ -22,7 +23,8 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     unless ``line_end`` says otherwise.
     """
     text = spark.read.schema(_TEXT_SCHEMA).text(folder, lineSep=line_end, recursiveFileLookup=True)
-    rows = _with_row_ids(_with_split(text))
+    # Spark cuts files by the cores that it has at the time, so a second scan could number differently.
+    rows = Table(spark, new_folder(spark, "lines")).write(_with_row_ids(_with_split(text)))
     # This window sees one row per file split, a list that Spark already holds to plan the scan.
     in_order = Window.orderBy("file_name", "_first_line", *_SPLIT)
     splits = materialize(_splits(rows).withColumn("_first_seq", F.sum("_lines").over(in_order) - F.col("_lines") + 1))
@@ -40,7 +42,7 @@ def watch_lines(
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
-    """Give a micro-batch of ``watch_lines`` its ``file_name`` and ``line_no``."""
+    """Give a micro-batch of ``watch_lines``, whose splits are fixed, its ``file_name`` and ``line_no``."""
     rows = _with_row_ids(batch)
     return rows.join(materialize(_splits(rows)), _SPLIT).select("file_name", _line_no(), "line")
 
@@ -64,7 +66,7 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:
-    # Taken straight from the scan, the ids of a split are consecutive and the same on every read.
+    # Taken straight from the scan, the ids of a split are consecutive, also when a task is run again.
     return rows.withColumn("_id", F.monotonically_increasing_id())
 
 

@@ -64,7 +64,7 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
 
     The leftmost column wins if a name repeats, and a field that the header lacks is null. ``fits``
     is false, and ``raw_line`` keeps the text, for a line that is malformed, differs in width from
-    its header or has no usable header.
+    its header or has no usable header. Other columns are kept.
     """
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
     layouts = headers(lines).select("file_name", F.size("names").alias("_width"), positions.alias("_at"))
@@ -77,9 +77,8 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
         F.when(F.col("fits"), field_value(F.expr(f"get(_fields, _at[{index}])"))).alias(name)
         for index, name in enumerate(schema.names)
     ]
-    return split.withColumn("fits", fits).select(
-        "file_name", "line_no", *values, "fits", F.when(~F.col("fits"), line).alias("raw_line")
-    )
+    raw_line = F.when(~F.col("fits"), line).alias("raw_line")
+    return split.withColumn("fits", fits).select(*lines.drop("line").columns, *values, "fits", raw_line)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

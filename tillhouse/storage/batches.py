@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import join_on_keys, restrict
 from tillhouse.operators.literals import literal_rows
+from tillhouse.schemas import extended
 from tillhouse.storage import files
 from tillhouse.storage.releases import Release, Releases
 from tillhouse.storage.tables import Table
@@ -82,7 +83,7 @@ class KeyedTable:
         self, log: BatchLog, name: str, schema: StructType, keys: Sequence[str], compact_every: int = COMPACT_EVERY
     ) -> None:
         self.log, self.keys, self.compact_every = log, list(keys), compact_every
-        self._batches = AppendTable(log, name, StructType([*schema, StructField("_batch", LongType())]))
+        self._batches = AppendTable(log, name, extended(schema, _batch=LongType()))
         self._snapshots = Releases(log.spark, f"{log.root}/{name}_snapshots")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:

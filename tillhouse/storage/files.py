@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, patterns: Sequence[str]) -> bool:
+    """Whether every name in a folder matches one of the glob patterns. An absent folder has no names."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return True
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(patterns) + "}")
+    return len(file_system.listStatus(location, matching)) == len(file_system.listStatus(location))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)

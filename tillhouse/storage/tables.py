@@ -28,6 +28,8 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What a table's folder holds: data files, partition folders, markers and checksums.
+_TABLE_CONTENT = ("part-*", "*=*", "_*", ".*.crc", ".spark-staging-*")
 
 
 def among_dates(column: str, dates: Collection[dt.date | None]) -> Column:
@@ -51,13 +53,20 @@ class Table:
         if self.file_format not in FORMAT_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}")
 
+    @property
+    def single_file(self) -> str:
+        """The name of the table's only file, if it is exported as one."""
+        return f"{self.path.rstrip('/').rpartition('/')[2]}.{self.file_format}"
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. CSV columns are text unless a schema is declared."""
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return (reader.schema(schema) if schema else reader).load(self.path)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the folder's content and return the rows as stored."""
+        """Replace the table and return the rows as stored. A folder that holds anything else is refused."""
+        if not files.holds_only(self.spark, self.path, [*_TABLE_CONTENT, self.single_file]):
+            raise FileExistsError(f"{self.path} holds files that are not part of a table")
         self._save(rows, self.path, partition_by, "static")
         return self.read(rows.schema).select(rows.columns)
 

@@ -101,13 +101,9 @@ class LiveCustomers(StreamJob):
         self._customers.upsert(summary, batch)
 
     def read(self) -> DataFrame:
-        return (
-            self._customers.read()
-            .where("orders > 0")
-            .selectExpr(
-                "customer_id", "customer_segment", "orders", "double(sales) AS total_sales", "order_date AS last_order_date"
-            )
-        )
+        renamed = ["double(sales) AS total_sales", "order_date AS last_order_date"]
+        customers = self._customers.read().where("orders > 0")
+        return customers.selectExpr("customer_id", "customer_segment", "orders", *renamed)
 
     def _recounted(self, earlier: DataFrame, losers: DataFrame, changes: DataFrame) -> DataFrame:
         """A latest date or segment can't be taken back, so customers who lost an order start afresh.

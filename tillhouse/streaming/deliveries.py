@@ -4,12 +4,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from tillhouse.model.silver import ORDER_KEY, clean
 from tillhouse.operators.dedup import keep_first
 from tillhouse.quality.gates import Gates
-from tillhouse.schemas import ORDER_UPDATES, SILVER_COLUMNS, order_schema
+from tillhouse.schemas import ORDER_UPDATES, SILVER_COLUMNS, extended, order_schema
 from tillhouse.storage.batches import AppendTable, KeyedTable
 from tillhouse.storage.tables import among_dates
 from tillhouse.storage.workspace import checkpoint
@@ -18,7 +18,7 @@ from tillhouse.streaming.job import StreamJob, unseen_messages
 DAILY_GATES = Gates(min_orders=100)
 ALLOWED_DELAY = dt.timedelta(hours=24)
 
-_JUDGED_IN = StructField("judged_in", LongType())
+_VERDICT = "batch_date date, messages bigint, orders bigint, total_sales double, passed boolean, judged_in bigint"
 
 
 class GatedDeliveries(StreamJob):
@@ -30,13 +30,12 @@ class GatedDeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, gates: Gates = DAILY_GATES) -> None:
         super().__init__(spark, root)
-        verdicts = StructType.fromDDL("batch_date date, messages bigint, orders bigint, total_sales double, passed boolean")
-        orders = order_schema(*SILVER_COLUMNS, update_seq=LongType(), batch_date=DateType())
+        orders = order_schema(*SILVER_COLUMNS, update_seq=LongType(), batch_date=DateType(), judged_in=LongType())
         self._gates = gates
         self._inbox = AppendTable(self.log, "inbox", ORDER_UPDATES)
-        self._verdicts = KeyedTable(self.log, "gate_log", StructType([*verdicts, _JUDGED_IN]), ["batch_date"])
-        self._accepted = AppendTable(self.log, "accepted", StructType([*orders, _JUDGED_IN]))
-        self._quarantine = AppendTable(self.log, "quarantine", StructType([*ORDER_UPDATES, _JUDGED_IN]))
+        self._verdicts = KeyedTable(self.log, "gate_log", StructType.fromDDL(_VERDICT), ["batch_date"])
+        self._accepted = AppendTable(self.log, "accepted", orders)
+        self._quarantine = AppendTable(self.log, "quarantine", extended(ORDER_UPDATES, judged_in=LongType()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         received = self._inbox.write(unseen_messages(rows, self._inbox), batch)
@@ -82,7 +81,7 @@ class LateMessages(StreamJob):
         self._allowed_micros = allowed_delay // dt.timedelta(microseconds=1)
         self._marks = AppendTable(self.log, "high_marks", StructType.fromDDL("batch_date date, latest timestamp"))
         self.on_time = AppendTable(self.log, "on_time", ORDER_UPDATES)
-        self.late = AppendTable(self.log, "late", StructType([*ORDER_UPDATES, StructField("seconds_behind", LongType())]))
+        self.late = AppendTable(self.log, "late", extended(ORDER_UPDATES, seconds_behind=LongType()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         marks = self._marks.write(rows.groupBy("batch_date").agg(F.max("sent_at").alias("latest")), batch)

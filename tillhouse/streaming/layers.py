@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 from tillhouse.model.dimensions import PRODUCT_ATTRIBUTES
 from tillhouse.model.silver import ORDER_KEY, clean
 from tillhouse.operators.joins import lookup, restrict
-from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, TEXT_ORDER, order_schema, struct_of
+from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, order_schema, struct_of
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.csv_records import malformed_lines, text_records
 from tillhouse.storage.batches import AppendTable, KeyedTable
@@ -23,9 +23,9 @@ class BronzeIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        records = StructType([*struct_of(file_name=StringType()), *TEXT_ORDER, *struct_of(ingestion_ts=TimestampType())])
+        text = dict.fromkeys(["file_name", *ORDER_FIELDS], StringType())
         lines = struct_of(file_name=StringType(), line_no=LongType(), line=StringType())
-        self.bronze = AppendTable(self.log, "retail_sales", records)
+        self.bronze = AppendTable(self.log, "retail_sales", struct_of(**text, ingestion_ts=TimestampType()))
         self.malformed = AppendTable(self.log, "malformed_lines", lines)
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -49,8 +49,7 @@ class SilverDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = StructType([*struct_of(update_seq=LongType()), *order_schema(*SILVER_COLUMNS)])
-        self.silver = KeyedTable(self.log, "cleaned_sales", schema, ORDER_KEY)
+        self.silver = KeyedTable(self.log, "cleaned_sales", _with_update_seq(order_schema(*SILVER_COLUMNS)), ORDER_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = F.min_by(F.struct("update_seq", *ORDER_FIELDS), "update_seq").alias("earliest")
@@ -78,7 +77,7 @@ class EnrichedOrders(StreamJob):
         columns = order_schema(
             "order_id", "customer_id", "product_id", "customer_segment", *PRODUCT_ATTRIBUTES, known_order=BooleanType()
         )
-        self.enriched = AppendTable(self.log, "enriched_orders", StructType([*struct_of(update_seq=LongType()), *columns]))
+        self.enriched = AppendTable(self.log, "enriched_orders", _with_update_seq(columns))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         messages = materialize(unseen_messages(rows.select("update_seq", *self._sources), self.enriched))
@@ -87,3 +86,7 @@ class EnrichedOrders(StreamJob):
 
     def read(self) -> DataFrame:
         return self.enriched.read()
+
+
+def _with_update_seq(schema: StructType) -> StructType:
+    return StructType([*struct_of(update_seq=LongType()), *schema])
