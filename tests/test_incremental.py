@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, messages, records, run_sql, tuples
+from tillhouse import cli
 from tillhouse.catalog import defining_sql
 from tillhouse.incremental import queries
 from tillhouse.incremental.kpis import DailyKpis
@@ -24,21 +25,19 @@ def data_files(folder: Path) -> set[Path]:
 
 
 @pytest.mark.parametrize(
-    ("query", "table_type", "take_in", "parts"),
+    ("query", "table_type", "parts"),
     [
-        (queries.silver_incremental_append, AppendOnlySilver, AppendOnlySilver.add, BY_DAY),
-        (queries.fact_upsert_corrections, CorrectedFact, CorrectedFact.merge, BY_NUMBER[::-1]),
-        (queries.kpi_incremental_refresh, DailyKpis, DailyKpis.refresh, BY_DAY),
-        (queries.dim_product_upsert, ProductDimension, ProductDimension.merge, BY_NUMBER),
+        (queries.silver_incremental_append, AppendOnlySilver, BY_DAY),
+        (queries.fact_upsert_corrections, CorrectedFact, BY_NUMBER[::-1]),
+        (queries.kpi_incremental_refresh, DailyKpis, BY_DAY),
+        (queries.dim_product_upsert, ProductDimension, BY_NUMBER),
     ],
 )
-def test_updates_in_parts_with_a_replay_equal_a_full_rebuild(
-    spark, awkward_dir, tmp_path, query, table_type, take_in, parts
-):
+def test_updates_in_parts_with_a_replay_equal_a_full_rebuild(spark, awkward_dir, tmp_path, query, table_type, parts):
     table_type(spark, str(tmp_path)).load(order_records(spark, awkward_dir))
     loaded = data_files(tmp_path)
     for part in [parts[0], parts[1], parts[0], parts[2]]:
-        take_in(table_type(spark, str(tmp_path)), order_updates(spark, awkward_dir).where(part))
+        table_type(spark, str(tmp_path)).update(order_updates(spark, awkward_dir).where(part))
     assert_same_rows(table_type(spark, str(tmp_path)).read(), run_sql(awkward_dir, defining_sql(query)))
     assert loaded < data_files(tmp_path)
 
@@ -48,9 +47,9 @@ def test_a_merge_that_fails_leaves_the_earlier_fact_readable(spark, tmp_path):
     fact.load(records(spark, {}))
     correction = messages(spark, {"order_id": 1, "sales": 7.0})
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        fact.merge(correction.withColumn("region", F.raise_error(F.col("region")).cast("string")))
+        fact.update(correction.withColumn("region", F.raise_error(F.col("region")).cast("string")))
     assert tuples(fact.read(), "sales", "update_seq") == [(100, None)]
-    fact.merge(correction)
+    fact.update(correction)
     assert tuples(fact.read(), "sales", "update_seq") == [(7, 1)]
 
 
@@ -58,7 +57,7 @@ def test_a_correction_takes_its_customer_out_of_the_old_region(spark, tmp_path):
     kpis = DailyKpis(spark, str(tmp_path))
     kpis.load(records(spark, {}, {"customer_id": "C2"}, {"region": "North"}))
     corrections = [{"order_id": 2, "customer_id": "C2", "region": "East"}, {"order_id": 3, "region": None}]
-    kpis.refresh(messages(spark, *corrections))
+    kpis.update(messages(spark, *corrections))
     assert tuples(kpis.read(), "region", "total_sales", "unique_customers") == [("East", 100, 1), ("West", 100, 1)]
 
 
@@ -69,8 +68,19 @@ def test_a_backfill_rewrites_only_the_touched_months(spark, tmp_path):
     untouched = data_files(march)
 
     moves = messages(spark, {"order_id": 1, "order_date": "2026-02-01"}, {"order_id": 9, "order_date": "unknown"})
-    assert fact.backfill(moves) == {dt.date(2026, 1, 1), dt.date(2026, 2, 1), None}
-    assert fact.backfill(moves) == set()
+    assert fact.update(moves) == {dt.date(2026, 1, 1), dt.date(2026, 2, 1), None}
+    assert fact.update(moves) == set()
     orders_by_month = dict(tuples(fact.monthly_totals(), "month", "orders"))
     assert orders_by_month == {dt.date(2026, 2, 1): 2, dt.date(2026, 3, 1): 1, None: 1}
     assert data_files(march) == untouched
+
+
+@pytest.mark.parametrize("kind", ["fact", "monthly-fact"])
+def test_the_command_line_loads_the_history_once_and_keeps_earlier_updates(spark, tmp_path, kind):
+    records(spark, {}, {}).write.parquet(str(tmp_path / "history"))
+    command = ["update", kind, "--output", str(tmp_path / "table"), "--history", str(tmp_path / "history")]
+    for number in (1, 2):
+        batch = str(tmp_path / f"batch-{number}")
+        messages(spark, {"update_seq": number, "order_id": number, "sales": 7.0}).write.parquet(batch)
+        assert cli.main([*command, "--messages", batch]) == 0
+    assert tuples(cli.UPDATED_TABLES[kind](spark, str(tmp_path / "table")).read(), "sales") == [(7,), (7,)]

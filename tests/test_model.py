@@ -14,7 +14,7 @@ from tillhouse.model.bronze import to_bronze
 from tillhouse.model.silver import to_silver
 from tillhouse.operators.literals import literal_rows
 from tillhouse.quality.gates import Gates
-from tillhouse.schemas import ORDER_FEED
+from tillhouse.schemas import ORDER_FEED, ORDER_RECORDS
 from tillhouse.sources import tables
 
 FEED = [
@@ -40,6 +40,23 @@ def silver(feed):
     return to_silver(feed)
 
 
+def test_four_clean_orders_give_the_expected_silver_rows_and_kpis(spark):
+    orders = [
+        (1, 1001, "C001", "P101", "West", "2026-01-01", 2, 500, 80, "Furniture", "Chair"),
+        (2, 1002, "C002", "P102", "South", "2026-01-02", 1, 1200, 220, "Technology", "Laptop"),
+        (3, 1003, "C001", "P103", "West", "2026-01-03", 3, 300, 45, "Office Supplies", "Paper"),
+        (4, 1004, "C003", "P101", "North", "2026-01-04", 2, 700, 110, "Furniture", "Chair"),
+    ]
+    silver = to_silver(literal_rows(spark, orders, ORDER_RECORDS))
+    assert tuples(silver, "order_id", "revenue", "customer_segment") == [
+        (1001, 1000, "Low Value"),
+        (1002, 1200, "High Value"),
+        (1003, 900, "Low Value"),
+        (1004, 1400, "Medium Value"),
+    ]
+    assert tuples(kpi_dashboard(silver)) == [("North", 700, 110, 1), ("South", 1200, 220, 1), ("West", 800, 62.5, 1)]
+
+
 def test_bronze_keeps_every_value_and_stamps_one_time(feed):
     before = dt.datetime.now(dt.UTC)
     bronze = to_bronze(feed)

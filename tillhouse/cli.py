@@ -12,6 +12,10 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
+from tillhouse.incremental.kpis import DailyKpis
+from tillhouse.incremental.monthly_fact import MonthlyFact
+from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
+from tillhouse.incremental.products import ProductDimension
 from tillhouse.model.dimensions import Policy, RegionOrder
 from tillhouse.model.silver import Keep
 from tillhouse.plans.csv_build import read_csv_orders
@@ -22,7 +26,7 @@ from tillhouse.schemas import ORDER_FIELDS
 from tillhouse.session import create_session
 from tillhouse.sources.csv_files import watch_lines
 from tillhouse.sources.synthetic import sample_orders
-from tillhouse.sources.tables import read_raw
+from tillhouse.sources.tables import read_messages, read_raw
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.tables import FORMAT_OPTIONS, Table
 from tillhouse.streaming.aggregates import HourlySales, LiveCustomers, LiveKpis
@@ -32,6 +36,13 @@ from tillhouse.streaming.layers import BronzeIngest, SilverDedup
 
 GATE_FAILED = 3
 FORMATS = sorted(FORMAT_OPTIONS)
+UPDATED_TABLES = {
+    "silver": AppendOnlySilver,
+    "fact": CorrectedFact,
+    "monthly-fact": MonthlyFact,
+    "kpis": DailyKpis,
+    "products": ProductDimension,
+}
 STREAMS = {
     "bronze": (BronzeIngest, watch_lines),
     "silver": (SilverDedup, watch_messages),
@@ -93,6 +104,12 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{arguments.output}/{name}/{name}.csv")
 
 
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = UPDATED_TABLES[arguments.table](spark, arguments.output)
+    table.load(read_raw(spark, arguments.history))
+    table.update(read_messages(spark, arguments.messages))
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, watch = STREAMS[arguments.job]
     stream = watch(spark, arguments.landing, files_per_batch=arguments.files_per_batch)
@@ -153,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--lake", required=True, help="the root folder of a Parquet lake")
     export.add_argument("--output", required=True)
 
+    update = command("update", _update, "apply update messages to a stored table, without a rebuild")
+    update.add_argument("table", choices=UPDATED_TABLES)
+    update.add_argument("--history", required=True, help="a Parquet table of raw orders, loaded on the first run only")
+    update.add_argument("--messages", required=True, help="a Parquet table of update messages")
+    update.add_argument("--output", required=True, help="the table's folder")
+
     stream = command("stream", _stream, "run a streaming job on the files that land in a folder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="CSV files for bronze, else Parquet files of messages")

@@ -18,7 +18,11 @@ _FIELD_BODY = rf'\G"?+((?<="){_QUOTED_BODY}|[^",]*+)"?+,'
 def is_record(line: Column, width: int | None = None) -> Column:
     """True for a non-empty, well-formed line, of exactly ``width`` fields if given. Never null."""
     repeat = "*+" if width is None else f"{{{width - 1}}}+"
-    return F.coalesce(line.rlike(rf"\A(?!\z){_FIELD}(?:,{_FIELD}){repeat}\z"), F.lit(False))
+    follows_grammar = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeat}\z")
+    # Most lines have no quotes, and for those it is enough to count the commas.
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    has_width = F.lit(True) if width is None else commas == width - 1
+    return F.when(line.contains('"'), follows_grammar).when(line != "", has_width).otherwise(False)
 
 
 def split_fields(line: Column) -> Column:

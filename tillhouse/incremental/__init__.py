@@ -1 +1,5 @@
-"""Keep stored tables current with batches of new, resent and corrected orders, without a rebuild."""
+"""Keep stored tables current with batches of new, resent and corrected orders, without a rebuild.
+
+Every table takes its order history through ``load``, which does nothing the second time, and then
+raw messages through ``update``. ``read`` returns what is stored.
+"""

@@ -29,11 +29,11 @@ class MonthlyFact:
         self._table = Table(spark, f"{root}/fact_sales")
 
     def load(self, records: DataFrame) -> None:
-        """Replace the whole fact with the raw order history."""
+        """Store the initial fact from raw records, unless it is there already."""
         history = to_silver(records).withColumn("update_seq", F.lit(None).cast("bigint"))
-        self._table.write(_with_month(history), partition_by=["month"])
+        self._table.write_once(_with_month(history), "history", partition_by=["month"])
 
-    def backfill(self, messages: DataFrame) -> set[dt.date | None]:
+    def update(self, messages: DataFrame) -> set[dt.date | None]:
         """Let each order's latest message replace it, and return the months that were rewritten."""
         stored = self.read()
         incoming = _with_month(clean(one_per_order(messages, "last", "update_seq")))

@@ -74,7 +74,7 @@ class CorrectedFact:
         """Store the initial fact from raw records, unless it is there already."""
         self._log.apply(lambda batch: self._orders.load(to_silver(records), batch), batch=0)
 
-    def merge(self, messages: DataFrame) -> None:
+    def update(self, messages: DataFrame) -> None:
         """Merge raw messages. Repeated or outdated ones change nothing, nor does a merge that stops."""
         self._log.apply(lambda batch: self._orders.merge(messages, batch))
 
@@ -95,7 +95,7 @@ class AppendOnlySilver:
         history = to_silver(records).withColumn("loaded_batch", F.lit(None).cast("date"))
         self._log.apply(lambda batch: self._orders.write(history, batch), batch=0)
 
-    def add(self, messages: DataFrame) -> None:
+    def update(self, messages: DataFrame) -> None:
         """Add the new orders of one daily batch, or of several at once with one look at the stored ids."""
         earliest = keep_first(messages, ORDER_KEY, "batch_date", "update_seq")
         new = clean(absent_from(earliest, self.read(), ORDER_KEY)).withColumnRenamed("batch_date", "loaded_batch")

@@ -34,7 +34,7 @@ class ProductDimension:
 
         self._log.apply(write_tables, batch=0)
 
-    def merge(self, messages: DataFrame) -> None:
+    def update(self, messages: DataFrame) -> None:
         """Take in the next messages. Unknown products are numbered on, in the order of their first sale."""
 
         def write_tables(batch: int) -> None:

@@ -17,7 +17,7 @@ def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the daily batches' new orders to the stored silver table; known orders stay as they are."""
     silver = AppendOnlySilver(spark, new_folder(spark, "silver"))
     silver.load(order_records(spark, data_dir))
-    silver.add(order_updates(spark, data_dir))
+    silver.update(order_updates(spark, data_dir))
     return silver.read()
 
 
@@ -25,7 +25,7 @@ def fact_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and corrected orders into the stored fact, so that the latest message wins."""
     fact = CorrectedFact(spark, new_folder(spark, "fact"))
     fact.load(order_records(spark, data_dir))
-    fact.merge(order_updates(spark, data_dir))
+    fact.update(order_updates(spark, data_dir))
     return fact.read()
 
 
@@ -33,7 +33,7 @@ def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the regional KPIs after each daily batch, taking back the old values of corrected orders."""
     kpis = DailyKpis(spark, new_folder(spark, "kpis"))
     kpis.load(order_records(spark, data_dir))
-    kpis.refresh(order_updates(spark, data_dir))
+    kpis.update(order_updates(spark, data_dir))
     return kpis.read()
 
 
@@ -41,7 +41,7 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, rewrite the months that updates touch, and total each month."""
     fact = MonthlyFact(spark, new_folder(spark, "monthly-fact"))
     fact.load(order_records(spark, data_dir))
-    touched = fact.backfill(order_updates(spark, data_dir))
+    touched = fact.update(order_updates(spark, data_dir))
     return fact.monthly_totals().withColumn("touched", among_dates("month", touched))
 
 
@@ -49,7 +49,7 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge updates into the stored product dimension, numbering new products after the known ones."""
     products = ProductDimension(spark, new_folder(spark, "products"))
     products.load(order_records(spark, data_dir))
-    products.merge(order_updates(spark, data_dir))
+    products.update(order_updates(spark, data_dir))
     return products.read()
 
 

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup
+from tillhouse.model.silver import ORDER_KEY, to_silver
+from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.operators.ordering import nulls_last, top_rows, with_position
 from tillhouse.schemas import FACT_COLUMNS
 
@@ -33,6 +34,8 @@ def ledger(fact: DataFrame) -> DataFrame:
     return numbered.select("position", *fact.columns).sortWithinPartitions("position")
 
 
-def preview(orders: DataFrame, count: int = 10) -> DataFrame:
-    """The orders with the lowest ids, null last."""
-    return top_rows(orders, nulls_last("order_id"), count)
+def preview(raw: DataFrame, count: int = 10) -> DataFrame:
+    """The fact rows that raw orders would give for their lowest ids, null last. Only the ids are shuffled in full."""
+    by_id = nulls_last(*ORDER_KEY)
+    lowest = raw.select(*ORDER_KEY).distinct().orderBy(*by_id).limit(count)
+    return top_rows(fact_sales(to_silver(join_on_keys(raw, lowest, ORDER_KEY, "left_semi"))), by_id, count)

@@ -129,7 +129,7 @@ def fact_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of the fact in key order."""
-    return fact.preview(fact.fact_sales(cleaned_orders(spark, data_dir)))
+    return fact.preview(tables.order_records(spark, data_dir))
 
 
 def _write_gold(name: str, rows: DataFrame) -> DataFrame:

@@ -28,13 +28,14 @@ def frequent_pairs(members: DataFrame, min_count: int, wide_basket: int = WIDE_B
     """
     wide = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide_basket)
     sized = lookup(members, {"basket": materialize(wide)}, spread_by="item")
-    items = materialize(_frequent_items(sized, min_count))
+    # Pairs are counted by number, which is much faster than by text. Storing the items fixes their numbers.
+    items = materialize(_frequent_items(sized, min_count).withColumn("code", F.monotonically_increasing_id()))
     entries = (
         lookup(sized, {"item": items}, spread_by="basket", census=members)
         .where("count IS NOT NULL")
         .select(
             "basket",
-            "item",
+            "code",
             F.array_contains("set_aside", F.col("basket")).alias("is_set_aside"),
             F.size("set_aside").alias("slack"),
             F.ceil(F.coalesce("width", F.lit(1)) / wide_basket).alias("slices"),
@@ -42,12 +43,13 @@ def frequent_pairs(members: DataFrame, min_count: int, wide_basket: int = WIDE_B
     )
     candidates = checkpoint(_candidate_pairs(materialize(entries), min_count))
 
-    sides = {f"item_{side}": items.toDF(*[f"{name}_{side}" for name in items.columns]) for side in "ab"}
-    together = F.col("paired") + F.size(F.array_intersect("set_aside_a", "set_aside_b"))
+    sides = {f"code_{side}": items.selectExpr(f"code AS code_{side}", f"struct(*) AS {side}") for side in "xy"}
     return (
-        lookup(candidates, sides, spread_by=("item_a", "item_b"))
-        .select("item_a", "item_b", together.alias("together"), "count_a", "count_b")
+        lookup(candidates, sides, spread_by=tuple(sides))
+        .withColumn("together", F.col("paired") + F.size(F.array_intersect("x.set_aside", "y.set_aside")))
         .where(F.col("together") >= min_count)
+        .selectExpr("if(x.item < y.item, x, y) AS a", "if(x.item < y.item, y, x) AS b", "together")
+        .selectExpr("a.item AS item_a", "b.item AS item_b", "together", "a.count AS count_a", "b.count AS count_b")
     )
 
 
@@ -63,11 +65,11 @@ def _candidate_pairs(entries: DataFrame, min_count: int) -> DataFrame:
     """Pairs that their set-aside baskets could still lift to ``min_count``, with their count so far."""
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     probes = entries.where("NOT is_set_aside").withColumn("slice", every_slice).alias("x")
-    partners = entries.withColumn("slice", F.pmod(F.xxhash64("item"), "slices")).alias("y")
+    partners = entries.withColumn("slice", F.pmod(F.xxhash64("code"), "slices")).alias("y")
     return (
         probes.join(partners, ["basket", "slice"])
-        .where("y.is_set_aside OR x.item < y.item")
-        .groupBy(F.least("x.item", "y.item").alias("item_a"), F.greatest("x.item", "y.item").alias("item_b"))
+        .where("y.is_set_aside OR x.code < y.code")
+        .groupBy(F.least("x.code", "y.code").alias("code_x"), F.greatest("x.code", "y.code").alias("code_y"))
         .agg(F.count("*").alias("paired"), F.min(F.least("x.slack", "y.slack")).alias("slack"))
         .where(F.col("paired") + F.col("slack") >= min_count)
         .drop("slack")

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, IntegerType, LongType
 
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import struct_of
-from tillhouse.storage.workspace import checkpoint
+from tillhouse.storage.workspace import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -56,7 +56,8 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, tie_break: str, **f
         )
         for name, part in fractions.items()
     ]
-    found = ranked.join(extents.select(F.inline(F.array(*targets))), "position")
+    # Stored first, so that Spark sees how few the targets are and doesn't shuffle the rows again.
+    found = ranked.join(materialize(extents.select(F.inline(F.array(*targets)))), "position")
     return found.groupBy(group).agg(
         *[F.max(F.when(F.col("quantile") == name, F.col(value))).alias(name) for name in fractions]
     )

@@ -7,7 +7,7 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import NULL_PARTITION, Table
 from tillhouse.storage.workspace import materialize, new_folder
 
 LINES_PER_PIECE = 500_000
@@ -75,9 +75,8 @@ def _splits(rows: DataFrame) -> DataFrame:
     path = F.col("_path")
     piece_start = F.regexp_extract(path, _PIECE_PATH, 2).try_cast("bigint")
     # A name in a folder is escaped twice: as a partition value, then as part of a URI.
-    name = F.when(piece_start.isNotNull(), _unescape(F.regexp_extract(path, _PIECE_PATH, 1))).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+    piece_name = F.replace(_unescape(F.regexp_extract(path, _PIECE_PATH, 1)), F.lit(NULL_PARTITION))
+    name = F.when(piece_start.isNotNull(), piece_name).otherwise(F.substring_index(path, "/", -1))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     first_line = F.coalesce(piece_start, F.lit(1)) + F.zeroifnull(F.sum("_lines").over(earlier))
     sizes = rows.groupBy(*_SPLIT).agg(F.min("_id").alias("_first_id"), F.count("*").alias("_lines"))

@@ -12,6 +12,7 @@ from tillhouse.functions.csv_fields import field_value, is_record, split_fields
 from tillhouse.functions.parsing import fold_label, parse_integer, parse_number
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import TEXT_ORDER, TYPED_ORDER
+from tillhouse.storage.workspace import materialize
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
 # From narrow to wide.
@@ -67,7 +68,7 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
     its header or has no usable header. Other columns are kept.
     """
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in schema.names])
-    layouts = headers(lines).select("file_name", F.size("names").alias("_width"), positions.alias("_at"))
+    layouts = materialize(headers(lines).select("file_name", F.size("names").alias("_width"), positions.alias("_at")))
     line = F.col("line")
     split = lookup(_body(lines), {"file_name": layouts}, spread_by="line_no").withColumn(
         "_fields", F.when(is_record(line), split_fields(line))
@@ -88,11 +89,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     joined line by line.
     """
     line, value = F.col("line"), F.col("value")
+    # For a plain explode, Spark would add a filter that splits every line twice more.
     values = (
         _body(lines)
         .where(is_record(line))
         .select("file_name", split_fields(line).alias("fields"))
-        .select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("index", "value"))
+        .select("file_name", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("index", "value"))
         .where(value != "")
     )
     bigint, double, string = range(len(INFERRED_TYPES))

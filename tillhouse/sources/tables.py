@@ -22,6 +22,12 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER_FEED if is_text else schemas.ORDER_RECORDS).parquet(path)
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of update messages, after checking its fields."""
+    require_fields(spark.read.parquet(path).schema, schemas.ORDER_UPDATES)
+    return spark.read.schema(schemas.ORDER_UPDATES).parquet(path)
+
+
 def require_fields(actual: StructType, expected: StructType) -> None:
     """Fail, naming them, if any expected fields are absent."""
     missing = [name for name in expected.names if name not in actual.names]

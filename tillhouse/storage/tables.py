@@ -98,7 +98,7 @@ class Table:
         """Whether the folder holds the complete output of this load."""
         return files.exists(self.spark, self._marker(load_id))
 
-    def write_once(self, rows: DataFrame, load_id: str) -> DataFrame:
+    def write_once(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows unless this load already did, and return them as stored.
 
         The marker is created after the write has committed and lies inside the folder, so partial
@@ -106,7 +106,7 @@ class Table:
         """
         if self.holds(load_id):
             return self.read(rows.schema)
-        stored = self.write(rows)
+        stored = self.write(rows, partition_by)
         files.create_marker(self.spark, self._marker(load_id))
         return stored
 
