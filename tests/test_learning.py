@@ -1,4 +1,8 @@
-"""The models beat their plain baselines on held-back orders and never learn from those orders."""
+"""The models beat their plain baselines on held-back orders and never learn from those orders.
+
+The awkward orders are random, so there is nothing to learn from them. On those, only the rows and
+the figures that are not learned are checked.
+"""
 
 import datetime as dt
 
@@ -13,13 +17,23 @@ from tillhouse.learning import churn, clusters, forecast, profit, queries, recom
 from tillhouse.model.silver import to_silver
 
 
+@pytest.fixture(scope="module", params=["shop_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def orders(shop_dir) -> pd.DataFrame:
+def has_patterns(data_dir, shop_dir):
+    return data_dir == shop_dir
+
+
+@pytest.fixture(scope="module")
+def orders(data_dir) -> pd.DataFrame:
     statement = """
         SELECT o.order_id, o.customer_id, o.product_id, o.region, o.order_date::TIMESTAMP AS order_date,
           o.quantity, o.sales, p.profit
         FROM history_orders o JOIN parsed_rows p USING (ingest_seq)"""
-    return run_sql(shop_dir, with_shared_definitions(statement)).to_pandas()
+    return run_sql(data_dir, with_shared_definitions(statement)).to_pandas()
 
 
 def split(orders: pd.DataFrame, days: int) -> tuple[pd.Timestamp, pd.DataFrame, pd.DataFrame]:
@@ -47,8 +61,8 @@ def converged_cost(points: np.ndarray, seed: int) -> float:
     return ((points - cluster_means(points, labels)[labels]) ** 2).sum()
 
 
-def test_clusters_are_nearly_as_tight_as_the_best_of_ten_converged_runs(spark, shop_dir, orders):
-    result = queries.customer_clusters(spark, shop_dir).toPandas().set_index("customer_id").sort_index()
+def test_clusters_are_nearly_as_tight_as_the_best_of_ten_converged_runs(spark, data_dir, orders):
+    result = queries.customer_clusters(spark, data_dir).toPandas().set_index("customer_id").sort_index()
 
     dated = orders.dropna(subset=["customer_id", "order_date"])
     customers = dated.groupby("customer_id")
@@ -71,8 +85,8 @@ def test_each_distinct_kind_of_customer_gets_a_cluster_when_there_are_few(spark,
     assert len(set(tuples(result, "cluster"))) == len(set(tuples(result, "cluster", "avg_sales"))) == kinds
 
 
-def test_churn_probabilities_rank_at_least_as_well_as_recency_and_are_calibrated(spark, shop_dir, orders):
-    predictions = queries.churn_model(spark, shop_dir)
+def test_churn_probabilities_rank_as_well_as_recency_and_are_calibrated(spark, data_dir, orders, has_patterns):
+    predictions = queries.churn_model(spark, data_dir)
     result = predictions.toPandas().set_index("customer_id").sort_index()
 
     cutoff, before, after = split(orders.dropna(subset=["customer_id"]), 90)
@@ -82,9 +96,10 @@ def test_churn_probabilities_rank_at_least_as_well_as_recency_and_are_calibrated
 
     area = area_under_roc(result.churn_probability, result.churned)
     assert result.churn_probability.between(0, 1).all()
-    assert area >= area_under_roc(result.recency_days, result.churned)
-    assert abs(result.churn_probability.mean() - result.churned.mean()) < 0.05
     assert churn.churn_quality(predictions).area_under_roc == pytest.approx(area, abs=0.005)
+    if has_patterns:
+        assert area >= area_under_roc(result.recency_days, result.churned)
+        assert abs(result.churn_probability.mean() - result.churned.mean()) < 0.05
 
 
 def test_orders_after_the_cutoff_do_not_influence_churn_probabilities(spark):
@@ -99,8 +114,8 @@ def test_orders_after_the_cutoff_do_not_influence_churn_probabilities(spark):
     assert_same_rows(*(churn.predict_churn(rows, cutoff).drop("churned") for rows in (everything, known)))
 
 
-def test_forecast_beats_repeating_the_last_week(spark, shop_dir, orders):
-    result = queries.regional_sales_forecast(spark, shop_dir).toPandas()
+def test_forecast_beats_repeating_the_last_week(spark, data_dir, orders, has_patterns):
+    result = queries.regional_sales_forecast(spark, data_dir).toPandas()
 
     placed = orders.dropna(subset=["region", "order_date"])
     cutoff, before, _ = split(placed, 28)
@@ -108,8 +123,10 @@ def test_forecast_beats_repeating_the_last_week(spark, shop_dir, orders):
     actual, last_week = daily[daily.index > cutoff], daily[daily.index <= cutoff].tail(7)
 
     np.testing.assert_allclose(result.pivot(index="day", columns="region", values="actual_sales"), actual, atol=1e-6)
-    naive_error = np.abs(np.tile(last_week, (4, 1)) - actual.to_numpy()).sum()
-    assert (result.forecast_sales - result.actual_sales).abs().sum() < 0.9 * naive_error
+    assert np.isfinite(result.forecast_sales).all()
+    if has_patterns:
+        naive_error = np.abs(np.tile(last_week, (4, 1)) - actual.to_numpy()).sum()
+        assert (result.forecast_sales - result.actual_sales).abs().sum() < 0.9 * naive_error
 
 
 def test_forecast_follows_the_week_and_ignores_later_days_and_one_huge_order(spark):
@@ -123,17 +140,18 @@ def test_forecast_follows_the_week_and_ignores_later_days_and_one_huge_order(spa
         assert sales == pytest.approx(300 if day.weekday() == 5 else 100, rel=0.01)
 
 
-def test_profit_estimates_beat_one_overall_margin(spark, shop_dir, orders):
-    result = queries.profit_estimator(spark, shop_dir).toPandas()
+def test_profit_estimates_beat_one_overall_margin(spark, data_dir, orders, has_patterns):
+    result = queries.profit_estimator(spark, data_dir).toPandas()
 
     cutoff, before, _ = split(orders, 90)
     wanted = orders[orders.profit.isna() | (orders.order_date > cutoff)]
     assert sorted(result.order_id.fillna(-1)) == sorted(wanted.order_id.fillna(-1))
     assert np.isfinite(result.estimated_profit).all()
 
-    training, tested = before.dropna(subset=["profit"]), result.dropna(subset=["profit"])
-    flat_error = (tested.profit - tested.sales * training.profit.sum() / training.sales.sum()).abs().sum()
-    assert (tested.profit - tested.estimated_profit).abs().sum() < 0.5 * flat_error
+    if has_patterns:
+        training, tested = before.dropna(subset=["profit"]), result.dropna(subset=["profit"])
+        flat_error = (tested.profit - tested.sales * training.profit.sum() / training.sales.sum()).abs().sum()
+        assert (tested.profit - tested.estimated_profit).abs().sum() < 0.5 * flat_error
 
 
 def test_unseen_products_fall_back_on_their_category_and_then_on_all_orders(spark):
@@ -152,8 +170,8 @@ def test_unseen_products_fall_back_on_their_category_and_then_on_all_orders(spar
     assert free == 0
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop_dir, orders):
-    outcomes = queries.product_recommendations(spark, shop_dir)
+def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, data_dir, orders, has_patterns):
+    outcomes = queries.product_recommendations(spark, data_dir)
     result = outcomes.toPandas().sort_values("position")
 
     _, before, after = split(orders.dropna(subset=["customer_id", "product_id"]), 90)
@@ -169,8 +187,20 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop
         assert len(set(offers) & set(eligible)) == len(offers) == min(5, len(eligible))
         hits += bool(set(offers) & later.get(customer, set()))
         popular_hits += bool(set(eligible[:5]) & later.get(customer, set()))
-    assert hits == result[result.bought_later].customer_id.nunique() > 1.2 * popular_hits
+    assert hits == result[result.bought_later].customer_id.nunique()
     assert recommendations.hit_rate(outcomes) == pytest.approx(hits / len(offered))
+    if has_patterns:
+        assert hits > 1.2 * popular_hits
+
+
+def test_customers_are_offered_the_held_back_product_of_their_own_circle(spark):
+    # Circles of 30 customers share six products each, and every customer has yet to buy one of them.
+    def product(customer: int, turn: int) -> str:
+        return f"P{customer // 30}-{(customer + turn) % 6}"
+
+    bought = [{"customer_id": f"C{who}", "product_id": product(who, turn)} for who in range(120) for turn in range(5)]
+    offers = recommendations.recommend(records(spark, *bought), count=1)
+    assert dict(tuples(offers, "customer_id", "product_id")) == {f"C{who}": product(who, 5) for who in range(120)}
 
 
 def test_an_account_that_bought_nearly_everything_is_offered_the_little_that_is_left(spark, spread_out):

@@ -81,8 +81,11 @@ def test_restrict_and_absent_from_match_null_keys(spark, rows):
     assert tuples(joins.absent_from(batch, rows, ["key"])) == [("new",)]
 
 
-def test_positions_follow_the_order_without_gaps(rows):
+@pytest.mark.parametrize("max_blocks", [2, ordering.MAX_BLOCKS])
+def test_positions_follow_the_order_without_gaps(rows, monkeypatch, max_blocks):
+    monkeypatch.setattr(ordering, "MAX_BLOCKS", max_blocks)
     numbered = ordering.with_position(rows, ordering.nulls_last("key", "seq"))
+    assert 1 < numbered.select(F.spark_partition_id()).distinct().count() <= max_blocks
     expected = sorted(VALUES, key=lambda row: (row[1] is None, row[1], row[0]))
     assert tuples(numbered, "position", "seq") == [(place, row[0]) for place, row in enumerate(expected, 1)]
 

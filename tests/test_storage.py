@@ -108,11 +108,13 @@ def test_a_keyed_table_holds_each_keys_latest_row_before_and_after_compaction(sp
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
+    shared = workspace.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

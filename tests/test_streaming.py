@@ -1,13 +1,16 @@
 """Streaming jobs give the same tables however the stream is cut, repeated or interrupted."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, messages, run_sql, tuples
+from tests.support import assert_same_rows, messages, records, run_sql, tuples
 from tillhouse import cli
 from tillhouse.catalog import defining_sql, with_shared_definitions
+from tillhouse.model.dimensions import dim_customer, dim_product
+from tillhouse.model.silver import to_silver
 from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_FIELDS
 from tillhouse.sources.tables import order_updates
@@ -16,7 +19,7 @@ from tillhouse.streaming import queries
 from tillhouse.streaming.aggregates import HourlySales, LiveCustomers, LiveKpis
 from tillhouse.streaming.deliveries import GatedDeliveries, LateMessages
 from tillhouse.streaming.job import watch_messages
-from tillhouse.streaming.layers import BronzeIngest, SilverDedup
+from tillhouse.streaming.layers import BronzeIngest, EnrichedOrders, SilverDedup
 
 # Later messages come first, every delivery is cut up, and some messages come again in another batch.
 SCRAMBLED = ["update_seq > 600000", "update_seq NOT BETWEEN 300000 AND 900000", "update_seq BETWEEN 250000 AND 600000"]
@@ -85,6 +88,20 @@ def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, root, de
     assert row["sales" if job_type is SilverDedup else "total_sales"] == 1
 
 
+def test_a_message_is_enriched_once_and_null_ids_match_nothing(spark, root, deliver):
+    history = to_silver(records(spark, {"sales": 600.0}, {"order_id": None, "customer_id": None, "product_id": None}))
+    nameless = {"update_seq": 5, "order_id": None, "customer_id": None, "product_id": None}
+    for arrivals in ([nameless, nameless], [{"update_seq": 1}, nameless, {"update_seq": 9, "order_id": 7}]):
+        job = EnrichedOrders(spark, root, dim_customer(history), dim_product(history), history)
+        deliver(job, messages(spark, *arrivals))
+    assert set(tuples(job.read(), "update_seq", "customer_segment", "category", "known_order")) == {
+        (1, "Medium Value", "Garden", True),
+        (5, None, None, False),
+        (9, "Medium Value", "Garden", False),
+    }
+    assert job.read().count() == 3
+
+
 def test_a_short_delivery_is_quarantined_until_the_rest_of_it_comes(spark, root, deliver):
     job = GatedDeliveries(spark, root, Gates(min_orders=2))
     deliver(job, messages(spark, {}, {}))
@@ -113,12 +130,13 @@ def test_streamed_bronze_holds_every_record_once(spark, awkward_dir):
     assert bronze.where("ingestion_ts IS NULL").isEmpty()
 
 
-def test_the_command_line_ingests_only_new_files_on_each_run(spark, root, tmp_path):
+def test_the_command_line_ingests_only_new_files_on_each_run_however_old_they_look(spark, root, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name in ("monday.csv", "tuesday.csv"):
+    for name, modified in [("monday.csv", 1.7e9), ("tuesday.csv", 1e9)]:
         # The last line is cut short on purpose.
         (landing / name).write_text(",".join(ORDER_FIELDS) + "\n" + "1,C1,P1,West,,1,5,1,a,b\n" * 2 + "1,C1\n")
+        os.utime(landing / name, (modified, modified))
         assert cli.main(["stream", "bronze", "--landing", str(landing), "--output", root]) == 0
     job = BronzeIngest(spark, root)
     assert tuples(job.read(), "file_name") == [("monday.csv",)] * 2 + [("tuesday.csv",)] * 2

@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     update = command("update", _update, "apply update messages to a stored table, without a rebuild")
     update.add_argument("table", choices=UPDATED_TABLES)
-    update.add_argument("--history", required=True, help="a Parquet table of raw orders, loaded on the first run only")
+    update.add_argument("--history", required=True, help="a Parquet table of typed raw orders, loaded only once")
     update.add_argument("--messages", required=True, help="a Parquet table of update messages")
     update.add_argument("--output", required=True, help="the table's folder")
 

@@ -1,8 +1,8 @@
 """Row numbers, running totals and neighbours over a whole table, without a single-task window.
 
 The rows are sorted into range partitions ("blocks") and checkpointed. Each block then needs only
-one value from the blocks before it. Those values, one per shuffle partition, are all that is
-collected. The sort order must be unique, or ties fall in no particular order.
+one value from the blocks before it. Those values, at most ``MAX_BLOCKS``, are all that is
+collected and broadcast. The sort order must be unique, or ties fall in no particular order.
 """
 
 from collections.abc import Sequence
@@ -19,8 +19,11 @@ from tillhouse.storage.workspace import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
+# Also the most files that Spark's five-digit part numbers keep in order by name.
+MAX_BLOCKS = 100_000
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def nulls_last(*columns: str) -> list[Column]:
@@ -95,7 +98,16 @@ def with_previous(rows: DataFrame, order: Order, columns: Sequence[str], name: s
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored before anything counts on them.
     place = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    return checkpoint(rows.orderBy(*order).withColumns(place))
+    if _shuffle_partitions(rows) > MAX_BLOCKS:
+        in_order = rows.repartitionByRange(MAX_BLOCKS, *order).sortWithinPartitions(*order)
+    else:
+        in_order = rows.orderBy(*order)
+    return checkpoint(in_order.withColumns(place))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get
+    return int(setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))
 
 
 def _per_block(blocks: DataFrame, summary: Column) -> dict:
@@ -104,13 +116,13 @@ def _per_block(blocks: DataFrame, summary: Column) -> dict:
 
 def _with_carry(blocks: DataFrame, carried: dict, data_type: DataType) -> DataFrame:
     schema = struct_of(_block=IntegerType(), _carry=data_type)
-    # One row per shuffle partition, whatever the size of the data.
+    # One row per block, whatever the size of the data.
     return blocks.join(F.broadcast(literal_rows(blocks.sparkSession, carried.items(), schema)), "_block")
 
 
 def _by_block(blocks: DataFrame) -> DataFrame:
     """One block per task. Left to the window, hashing would give some tasks several and others none."""
-    return blocks.repartitionById(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+    return blocks.repartitionById(min(_shuffle_partitions(blocks), MAX_BLOCKS), "_block")
 
 
 def _add(left, right):

@@ -7,27 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.model.fact import star_join
-from tillhouse.schemas import FILE_LINES
 from tillhouse.sources.csv_files import read_lines
-from tillhouse.sources.csv_records import malformed_lines, records_by_header, text_records
+from tillhouse.sources.csv_records import records_and_rejects
 from tillhouse.storage.lake import Lake
 
 DIMENSION_KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_region": "region"}
 
 
 def read_csv_orders(folder: str, lake: Lake, by_position: bool = False, line_end: str | None = None) -> DataFrame:
-    """The folder's records as raw text orders, in file and line order. Malformed lines go to quarantine.
-
-    Fields are found by the names in each file's header, or ``by_position`` in their standard order.
-    """
-    lines = read_lines(lake.spark, folder, line_end)
-    if by_position:
-        records, malformed = text_records(lines), malformed_lines(lines)
-    else:
-        parsed = records_by_header(lines)
-        records = parsed.where("fits").drop("fits", "raw_line")
-        malformed = parsed.where("NOT fits").withColumnRenamed("raw_line", "line")
-    lake.table("quarantine", "malformed_lines").write(malformed.select(FILE_LINES.names))
+    """The folder's records as raw text orders, in file and line order. Malformed lines go to quarantine."""
+    records, rejects = records_and_rejects(read_lines(lake.spark, folder, line_end), by_position)
+    lake.table("quarantine", "malformed_lines").write(rejects)
     return records
 
 

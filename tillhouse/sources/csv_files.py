@@ -7,6 +7,7 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.tables import NULL_PARTITION, Table
 from tillhouse.storage.workspace import materialize, new_folder
 
@@ -36,8 +37,7 @@ def watch_lines(
     spark: SparkSession, folder: str, line_end: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the lines of each new file. Pass every micro-batch through ``number_lines``."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**pace)
+    reader = landing_reader(spark, _TEXT_SCHEMA, files_per_batch)
     return _with_split(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 from tillhouse.functions.csv_fields import field_value, is_record, split_fields
 from tillhouse.functions.parsing import fold_label, parse_integer, parse_number
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import TEXT_ORDER, TYPED_ORDER
+from tillhouse.schemas import FILE_LINES, TEXT_ORDER, TYPED_ORDER
 from tillhouse.storage.workspace import materialize
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
@@ -82,6 +82,18 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
     return split.withColumn("fits", fits).select(*lines.drop("line").columns, *values, "fits", raw_line)
 
 
+def records_and_rejects(lines: DataFrame, by_position: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The text records, and the lines after the header that give none.
+
+    Fields are found by the names in each file's header, or ``by_position`` in their standard order.
+    """
+    if by_position:
+        return text_records(lines), malformed_lines(lines).select(FILE_LINES.names)
+    parsed = records_by_header(lines)
+    rejects = parsed.where("NOT fits").withColumnRenamed("raw_line", "line")
+    return parsed.where("fits").drop("fits", "raw_line"), rejects.select(FILE_LINES.names)
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header position, the narrowest of bigint, double and string that fits all values.
 

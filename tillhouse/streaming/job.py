@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.schemas import ORDER_UPDATES
+from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.batches import AppendTable, BatchLog
 
 
 def watch_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the order messages in the Parquet files that land in a folder."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ORDER_UPDATES).options(**pace).parquet(folder)
+    return landing_reader(spark, ORDER_UPDATES, files_per_batch).parquet(folder)
 
 
 class StreamJob(ABC):

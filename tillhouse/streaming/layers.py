@@ -9,7 +9,7 @@ from tillhouse.model.silver import ORDER_KEY, clean
 from tillhouse.operators.joins import lookup, restrict
 from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, order_schema, struct_of
 from tillhouse.sources.csv_files import number_lines
-from tillhouse.sources.csv_records import malformed_lines, text_records
+from tillhouse.sources.csv_records import records_and_rejects
 from tillhouse.storage.batches import AppendTable, KeyedTable
 from tillhouse.storage.workspace import materialize
 from tillhouse.streaming.job import StreamJob, unseen_messages
@@ -18,20 +18,21 @@ from tillhouse.streaming.job import StreamJob, unseen_messages
 class BronzeIngest(StreamJob):
     """Appends each line of the landing CSV files once: records to bronze, the rest to ``malformed``.
 
-    Its stream comes from ``csv_files.watch_lines``.
+    Its stream comes from ``csv_files.watch_lines``. Fields are found by each file's header, or ``by_position``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, by_position: bool = False) -> None:
         super().__init__(spark, root)
+        self._by_position = by_position
         text = dict.fromkeys(["file_name", *ORDER_FIELDS], StringType())
         lines = struct_of(file_name=StringType(), line_no=LongType(), line=StringType())
         self.bronze = AppendTable(self.log, "retail_sales", struct_of(**text, ingestion_ts=TimestampType()))
         self.malformed = AppendTable(self.log, "malformed_lines", lines)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = number_lines(rows)
-        records = text_records(lines).withColumn("ingestion_ts", F.current_timestamp())
-        self.write_together(batch, (self.bronze, records), (self.malformed, malformed_lines(lines)))
+        records, rejects = records_and_rejects(number_lines(rows), self._by_position)
+        stamped = records.withColumn("ingestion_ts", F.current_timestamp())
+        self.write_together(batch, (self.bronze, stamped), (self.malformed, rejects))
 
     def read(self) -> DataFrame:
         return self.bronze.read()

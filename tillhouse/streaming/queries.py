@@ -16,7 +16,7 @@ from tillhouse.streaming.replay import replay_files, replay_messages
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV order files into bronze as they land, each line exactly once."""
-    job = BronzeIngest(spark, new_folder(spark, "stream"))
+    job = BronzeIngest(spark, new_folder(spark, "stream"), by_position=True)
     return replay_files(job, tables.order_csv_lines(spark, data_dir), new_folder(spark, "landing"))
 
 
