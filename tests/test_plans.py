@@ -93,6 +93,14 @@ def test_published_tables_are_managed_typed_and_replaced(spark, tmp_path):
     assert {("order_date", "date"), ("revenue", "decimal(18,2)")} <= set(stored.dtypes)
 
 
+def test_views_follow_the_live_release_and_stay_put_after_a_failed_gate(spark, lake, tmp_path):
+    for orders, live_orders in [(1200, 1200), (1100, 1100), (5, 1100), (1000, 1000)]:
+        raw = str(tmp_path / f"raw-{orders}")
+        sample_orders(spark, orders).write.parquet(raw)
+        cli.main(["build", "--input", raw, "--output", lake.root, "--no-dimensions", "--database", "live_test"])
+        assert spark.table("live_test.fact_sales").count() == live_orders
+
+
 def test_exports_are_single_sorted_files_that_any_csv_reader_understands(spark, tmp_path):
     regions = ["b", ' a "x", é ', None, "B"]
     silver = to_silver(records(spark, *({"region": region, "sales": 26_491_731.07} for region in regions)))

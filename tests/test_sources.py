@@ -35,7 +35,8 @@ def test_lines_keep_their_order_when_files_are_cut_into_many_splits(spark, tmp_p
 def test_landed_pieces_read_back_as_the_same_lines(spark, tmp_path):
     names = ["", "a.csv", "größe=1 +%20.csv", "_x/y.csv"]
     archive = [(name, number, f' "{number}",\r\\' * (number % 3)) for name in names for number in range(1, 12)]
-    land_lines(literal_rows(spark, archive, FILE_LINES).repartition(3), str(tmp_path), lines_per_piece=4)
+    land_lines(literal_rows(spark, archive, FILE_LINES).repartition(3), str(tmp_path), min_piece_lines=4)
+    assert len(list(tmp_path.rglob("part-*"))) == 3 * len(names)
     assert tuples(read_lines(spark, str(tmp_path), line_end="\n"), "file_name", "line_no", "line") == sorted(archive)
 
 

@@ -19,7 +19,7 @@ from tillhouse.incremental.products import ProductDimension
 from tillhouse.model.dimensions import Policy, RegionOrder
 from tillhouse.model.silver import Keep
 from tillhouse.plans.csv_build import read_csv_orders
-from tillhouse.plans.publishing import SMALL_TABLES, export_small_tables, publish_tables
+from tillhouse.plans.publishing import SMALL_TABLES, export_small_tables, point_views_at, publish_tables
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_FIELDS
@@ -67,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    if arguments.database and arguments.format != "parquet":
+        sys.exit("--database needs layers in Parquet")
     lake = Lake(spark, arguments.output, arguments.format)
     if arguments.input_format == "csv":
         raw = read_csv_orders(arguments.input, lake, arguments.by_position)
@@ -83,6 +85,8 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
         ingestion_ts=arguments.ingestion_ts,
         load_id=arguments.load_id or uuid.uuid4().hex,
     ).run()
+    if result.passed and arguments.database:
+        point_views_at(lake.gold.live(), result.gold, arguments.database)
     _show(result.inventory())
     for gate in result.gates:
         if not gate.passed:
@@ -159,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--date-format", help="the Spark datetime pattern of order_date, if not yyyy-MM-dd")
     build.add_argument("--min-orders", type=int, default=Gates().min_orders)
     build.add_argument("--ingestion-ts", type=dt.datetime.fromisoformat, help="the load time, by default now")
+    build.add_argument("--database", help="a catalog database whose views follow the live gold tables")
     build.add_argument("--load-id", help="give a stopped build's id to resume it")
 
     publish = command("publish", _publish, "save bronze, silver, the fact and the KPIs as catalog tables")

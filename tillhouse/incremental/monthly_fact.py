@@ -21,8 +21,10 @@ _SCHEMA = order_schema(*FACT_COLUMNS, update_seq=LongType(), month=DateType())
 class MonthlyFact:
     """A plain partitioned table that any engine can read. Orders without a date share the null month.
 
-    Months are swapped one after another, so a reader during a backfill can see a mix of old and
-    new ones. Running an interrupted backfill again completes it.
+    Spark swaps the months one after another, each by a removal and a rename. A reader can see a mix
+    of old and new ones, and a backfill that stopped between two months is completed by running it
+    again. If the application dies in the middle of a swap, that month must be restored from Spark's
+    staging folder. ``CorrectedFact`` has no such gap.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

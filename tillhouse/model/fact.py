@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.model.silver import ORDER_KEY, to_silver
 from tillhouse.operators.joins import join_on_keys, lookup
@@ -37,5 +38,5 @@ def ledger(fact: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, count: int = 10) -> DataFrame:
     """The fact rows that raw orders would give for their lowest ids, null last. Only the ids are shuffled in full."""
     by_id = nulls_last(*ORDER_KEY)
-    lowest = raw.select(*ORDER_KEY).distinct().orderBy(*by_id).limit(count)
+    lowest = F.broadcast(raw.select(*ORDER_KEY).distinct().orderBy(*by_id).limit(count))
     return top_rows(fact_sales(to_silver(join_on_keys(raw, lowest, ORDER_KEY, "left_semi"))), by_id, count)

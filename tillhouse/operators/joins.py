@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.heavy_hitters import heavy_hitters
+from tillhouse.operators.parallel import shuffle_partitions
 
 Key = str | tuple[str, ...]
 
@@ -55,7 +56,7 @@ def lookup(
     """
     by_columns = {_columns(key): table for key, table in tables.items()}
     large = [key for key, table in by_columns.items() if not _fits_broadcast(table)]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     hot_keys = _hot_keys(rows if census is None else census, large, salts, min_hot_rows) if large else {}
     for key, table in by_columns.items():
         if hot_keys.get(key):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType
 
 from tillhouse.operators.literals import literal_rows
+from tillhouse.operators.parallel import shuffle_partitions
 from tillhouse.schemas import struct_of
 from tillhouse.storage.workspace import checkpoint, materialize
 
@@ -23,7 +24,6 @@ Order = Sequence[Column | str]
 MAX_BLOCKS = 100_000
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
-_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def nulls_last(*columns: str) -> list[Column]:
@@ -98,18 +98,13 @@ def with_previous(rows: DataFrame, order: Order, columns: Sequence[str], name: s
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored before anything counts on them.
     place = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    if _shuffle_partitions(rows) > MAX_BLOCKS:
+    if shuffle_partitions(rows.sparkSession) > MAX_BLOCKS:
         in_order = rows.repartitionByRange(MAX_BLOCKS, *order).sortWithinPartitions(*order)
     else:
         in_order = rows.orderBy(*order)
     return checkpoint(in_order.withColumns(place))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get
-    return int(setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))
-
-
 def _per_block(blocks: DataFrame, summary: Column) -> dict:
     return dict(sorted(blocks.groupBy("_block").agg(summary).collect(), key=lambda row: row[0]))
 
@@ -122,7 +117,7 @@ def _with_carry(blocks: DataFrame, carried: dict, data_type: DataType) -> DataFr
 
 def _by_block(blocks: DataFrame) -> DataFrame:
     """One block per task. Left to the window, hashing would give some tasks several and others none."""
-    return blocks.repartitionById(min(_shuffle_partitions(blocks), MAX_BLOCKS), "_block")
+    return blocks.repartitionById(min(shuffle_partitions(blocks.sparkSession), MAX_BLOCKS), "_block")
 
 
 def _add(left, right):

@@ -1,4 +1,4 @@
-"""Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+"""How widely work is spread: over a shuffle's partitions, and over actions that run side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,8 +7,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call the action on each item and return the results in order. All calls end before an error is raised."""
+    """Call the action on all items at once, so that small jobs don't leave the cluster idle.
+
+    The results come back in the items' order. All calls end before an error is raised.
+    """
     with ThreadPoolExecutor() as pool:
         # Each thread gets its own copy of the caller's job group and scheduler pool.
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -1,6 +1,6 @@
 """Hand the layers to their readers: as catalog tables for SQL, and as single CSV files for BI tools."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tillhouse.operators.ordering import nulls_last
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.star_build import FACT_AND_KPIS
 from tillhouse.storage import files
+from tillhouse.storage.releases import Release
 from tillhouse.storage.tables import Table
 from tillhouse.storage.workspace import checkpoint
 
@@ -27,8 +28,7 @@ def publish_tables(raw: DataFrame, database: str, location: str | None = None) -
     The database is created if it is absent, at ``location`` or else in the session's warehouse.
     """
     spark = raw.sparkSession
-    quoted = "`" + database.replace("`", "``") + "`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}" + (f" LOCATION {_sql_text(location)}" if location else ""))
+    quoted = _ensure_database(spark, database, location)
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         rows.write.saveAsTable(f"{quoted}.{name}", format="parquet", mode="overwrite")
@@ -40,6 +40,16 @@ def publish_tables(raw: DataFrame, database: str, location: str | None = None) -
     return {"retail_sales": bronze, "silver_sales": silver, **dict(zip(FACT_AND_KPIS, gold))}
 
 
+def point_views_at(release: Release, names: Iterable[str], database: str) -> None:
+    """Give a release's Parquet tables lasting names in the catalog, as views that copy no data."""
+    if release.file_format != "parquet":
+        raise ValueError("only Parquet tables carry the types that a view needs")
+    quoted = _ensure_database(release.spark, database)
+    for name in names:
+        source = f"parquet.{_sql_name(release.table(name).path)}"
+        release.spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{_sql_name(name)} AS SELECT * FROM {source}")
+
+
 def export_small_tables(spark: SparkSession, gold: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Export those of the gold tables that are small as one file each, and return the files as read back."""
     names = [name for name in SMALL_TABLES if name in gold]
@@ -71,5 +81,16 @@ def _without_exponent(name: str) -> Column:
     return F.when(F.abs(finite(F.col(name))) >= 1e7, plain).otherwise(F.col(name).cast("string"))
 
 
+def _ensure_database(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Create the database if it is absent, and return its name quoted for SQL."""
+    place = f"LOCATION {_sql_text(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_name(database)} {place}")
+    return _sql_name(database)
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

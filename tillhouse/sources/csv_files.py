@@ -7,11 +7,13 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.parallel import shuffle_partitions
 from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.tables import NULL_PARTITION, Table
 from tillhouse.storage.workspace import materialize, new_folder
 
-LINES_PER_PIECE = 500_000
+# Files up to this length are never cut into pieces.
+MIN_PIECE_LINES = 10_000
 _TEXT_SCHEMA = "line string"
 _PIECE_PATH = r"/file_name=([^/]*)/first_line=(-?[0-9]+)/[^/]*\z"
 _SPLIT = ["_path", "_start"]
@@ -47,8 +49,12 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return rows.join(materialize(_splits(rows)), _SPLIT).select("file_name", _line_no(), "line")
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add archived lines to a landing folder as files, unchanged and in order, ended by LF."""
+def land_lines(lines: DataFrame, folder: str, min_piece_lines: int = MIN_PIECE_LINES) -> None:
+    """Add archived lines to a landing folder as files, unchanged and in order, ended by LF.
+
+    A file is cut so that no piece is more than a quarter of one task's share of the lines.
+    """
+    lines_per_piece = max(min_piece_lines, lines.count() // (4 * shuffle_partitions(lines.sparkSession)))
     piece = Window.partitionBy("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
     (
         lines.withColumn("first_line", F.min("line_no").over(piece))

@@ -68,6 +68,10 @@ class AppendTable:
             return literal_rows(self.log.spark, [], self.schema)
         return self.log.spark.read.schema(self.schema).parquet(*folders)
 
+    def latest(self) -> DataFrame:
+        """The rows of the last committed batch, for a small table that every batch writes in full."""
+        return self.read(self.log.committed()[-1:])
+
     def _folder(self, batch: int) -> str:
         return f"{self.log.root}/{self.name}/batch={batch}"
 

@@ -12,8 +12,7 @@ from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_UPDATES, SILVER_COLUMNS, extended, order_schema
 from tillhouse.storage.batches import AppendTable, KeyedTable
 from tillhouse.storage.tables import among_dates
-from tillhouse.storage.workspace import checkpoint
-from tillhouse.streaming.job import StreamJob, unseen_messages
+from tillhouse.streaming.job import MessageJob
 
 DAILY_GATES = Gates(min_orders=100)
 ALLOWED_DELAY = dt.timedelta(hours=24)
@@ -21,7 +20,7 @@ ALLOWED_DELAY = dt.timedelta(hours=24)
 _VERDICT = "batch_date date, messages bigint, orders bigint, total_sales double, passed boolean, judged_in bigint"
 
 
-class GatedDeliveries(StreamJob):
+class GatedDeliveries(MessageJob):
     """Judges each ``batch_date`` alone: its orders are accepted, or its messages quarantined whole.
 
     If more of a delivery comes in a later micro-batch, it is judged again as a whole, and only the
@@ -38,10 +37,7 @@ class GatedDeliveries(StreamJob):
         self._quarantine = AppendTable(self.log, "quarantine", extended(ORDER_UPDATES, judged_in=LongType()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        received = self._inbox.write(unseen_messages(rows, self._inbox), batch)
-        days = [row.batch_date for row in received.select("batch_date").distinct().collect()]
-        messages = received.unionByName(self._inbox.read().where(among_dates("batch_date", days)))
-        messages = messages.withColumn("judged_in", F.lit(batch))
+        messages = self._whole_deliveries(self._inbox.write(rows, batch)).withColumn("judged_in", F.lit(batch))
         orders = clean(keep_first(messages, ["batch_date", *ORDER_KEY], "update_seq"))
 
         counts = messages.groupBy("batch_date", "judged_in").agg(F.count("*").alias("messages"))
@@ -63,13 +59,20 @@ class GatedDeliveries(StreamJob):
         """The raw messages of the deliveries that failed."""
         return self._latest_judgement(self._quarantine)
 
+    def _whole_deliveries(self, received: DataFrame) -> DataFrame:
+        """The new messages, with the earlier ones of any delivery that they continue."""
+        continued = [row.batch_date for row in self._verdicts.matching(received).collect()]
+        if not continued:
+            return received
+        return received.unionByName(self._inbox.read().where(among_dates("batch_date", continued)))
+
     def _latest_judgement(self, table: AppendTable) -> DataFrame:
         # The gate log has one row per calendar day.
         verdicts = F.broadcast(self._verdicts.read())
         return table.read().join(verdicts, ["batch_date", "judged_in"], "left_semi").drop("judged_in")
 
 
-class LateMessages(StreamJob):
+class LateMessages(MessageJob):
     """Splits messages into ``late`` and ``on_time`` ones, for deliveries that come in date order.
 
     A message is late if it was sent more than ``allowed_delay`` before its delivery's high mark,
@@ -84,17 +87,15 @@ class LateMessages(StreamJob):
         self.late = AppendTable(self.log, "late", extended(ORDER_UPDATES, seconds_behind=LongType()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        marks = self._marks.write(rows.groupBy("batch_date").agg(F.max("sent_at").alias("latest")), batch)
-        days = marks.unionByName(self._marks.read()).groupBy("batch_date").agg(F.max("latest").alias("latest"))
+        received = self.stage(rows)
+        times = received.selectExpr("batch_date", "sent_at AS latest").unionByName(self._marks.latest())
+        days = self._marks.write(times.groupBy("batch_date").agg(F.max("latest").alias("latest")), batch)
         earlier = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
         # One row per calendar day.
         high_marks = F.broadcast(days.select("batch_date", F.max("latest").over(earlier).alias("high_mark")))
 
-        messages = checkpoint(
-            unseen_messages(rows, self.late, self.on_time)
-            .join(high_marks, "batch_date")
-            .withColumn("behind", F.unix_micros("high_mark") - F.unix_micros("sent_at"))
-        )
+        behind = F.unix_micros("high_mark") - F.unix_micros("sent_at")
+        messages = received.join(high_marks, "batch_date").withColumn("behind", behind)
         is_late = F.coalesce(F.col("behind") > self._allowed_micros, F.lit(False))
         late = messages.where(is_late).withColumn("seconds_behind", F.expr("behind div 1000000"))
         self.write_together(batch, (self.late, late), (self.on_time, messages.where(~is_late)))

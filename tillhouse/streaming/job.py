@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.parallel import in_parallel
+from tillhouse.operators.parallel import in_parallel, shuffle_partitions
 from tillhouse.schemas import ORDER_UPDATES
 from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.batches import AppendTable, BatchLog
+from tillhouse.storage.tables import Table
 
 
 def watch_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,16 +64,19 @@ class StreamJob(ABC):
         in_parallel(self.spark, lambda output: output[0].write(output[1], batch), outputs)
 
 
-def unseen_messages(messages: DataFrame, *stores: AppendTable) -> DataFrame:
-    """One copy of each message that none of the tables holds yet.
+class MessageJob(StreamJob):
+    """A job that gets each message once, however often and however late it is delivered.
 
-    Message numbers rise over time, so the batch's range of numbers lets Parquet skip almost all
-    stored rows. Unlike a watermark, this never drops a message for being late.
+    The numbers of the messages seen live in Spark's state store. No watermark lets them expire,
+    because that would also drop late messages.
     """
-    unseen = messages.dropDuplicates(["update_seq"])
-    if stores[0].log.committed():
-        lowest, highest = messages.agg(F.min("update_seq"), F.max("update_seq")).first()
-        for store in stores:
-            nearby = store.read().where(F.col("update_seq").between(lowest, highest))
-            unseen = unseen.join(nearby.select("update_seq"), "update_seq", "left_anti")
-    return unseen
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A stream's dropDuplicates sends all copies to one task, so a salted pass thins them out first.
+        salt = F.floor(F.rand() * shuffle_partitions(self.spark))
+        thinned = stream.withColumn("_salt", salt).dropDuplicates(["update_seq", "_salt"])
+        return thinned.drop("_salt").dropDuplicates(["update_seq"])
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """A micro-batch in a form that can be read many times without running the stateful step again."""
+        return Table(self.spark, f"{self.log.root}/staged_messages").write(rows)

@@ -11,8 +11,7 @@ from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, order_schema, struct
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.csv_records import records_and_rejects
 from tillhouse.storage.batches import AppendTable, KeyedTable
-from tillhouse.storage.workspace import materialize
-from tillhouse.streaming.job import StreamJob, unseen_messages
+from tillhouse.streaming.job import MessageJob, StreamJob
 
 
 class BronzeIngest(StreamJob):
@@ -42,8 +41,7 @@ class SilverDedup(StreamJob):
     """Keeps each order's earliest message, cleaned, however late that message comes.
 
     ``dropDuplicates`` would keep the first to arrive instead. The earliest so far lives in Spark's
-    state store, so a batch costs the same however large silver has grown. No order ever expires;
-    use the RocksDB state store for long histories.
+    state store, so a batch costs the same however large silver has grown. No order ever expires.
     """
 
     output_mode = "update"
@@ -63,7 +61,7 @@ class SilverDedup(StreamJob):
         return self.silver.read()
 
 
-class EnrichedOrders(StreamJob):
+class EnrichedOrders(MessageJob):
     """Appends each message once, with its dimension attributes and whether the fact knows its order.
 
     A null id stands for many unrelated things here, so it matches nothing.
@@ -80,8 +78,11 @@ class EnrichedOrders(StreamJob):
         )
         self.enriched = AppendTable(self.log, "enriched_orders", _with_update_seq(columns))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream.select("update_seq", *self._sources))
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        messages = materialize(unseen_messages(rows.select("update_seq", *self._sources), self.enriched))
+        messages = self.stage(rows)
         needed = {key: restrict(table.dropna(subset=key), messages, [key]) for key, table in self._sources.items()}
         self.enriched.write(lookup(messages, needed, spread_by="update_seq").fillna({"known_order": False}), batch)
 
