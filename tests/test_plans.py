@@ -15,7 +15,7 @@ from tillhouse.plans import publishing
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
 from tillhouse.quality.totals import UnbalancedLayersError, reconcile_layers
-from tillhouse.schemas import ORDER_FIELDS
+from tillhouse.schemas import CSV_BRONZE, ORDER_FIELDS
 from tillhouse.sources.synthetic import sample_orders
 from tillhouse.storage.lake import Lake
 
@@ -146,6 +146,18 @@ def test_the_command_line_builds_from_csv_files_in_name_order_and_by_their_heade
     assert tuples(lake.table("quarantine", "malformed_lines").read()) == [("1.csv", 3, "2,C1")]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_resumed_csv_build_does_not_read_the_files_again(spark, tmp_path, file_format):
+    lake, landing = Lake(spark, str(tmp_path / "lake"), file_format), str(tmp_path / "landing")
+    cli.main(["generate", "--output", landing, "--format", "csv", "--rows", "30"])
+    build = ["build", "--input-format", "csv", "--output", lake.root, "--format", file_format, "--load-id", "monday"]
+
+    assert cli.main([*build, "--input", landing, "--ingestion-ts", "2026-04-01"]) == cli.GATE_FAILED
+    assert cli.main([*build, "--input", str(tmp_path / "absent"), "--min-orders", "30", "--no-dimensions"]) == 0
+    assert lake.gold.live().read("fact_sales").count() == 30
+    assert set(tuples(lake.bronze.read(CSV_BRONZE), "ingestion_ts")) == {(dt.datetime(2026, 4, 1, tzinfo=dt.UTC),)}
+
+
 def test_the_command_line_generates_builds_exports_and_queries(spark, lake, tmp_path, capsys):
     raw = str(tmp_path / "order_records.parquet")
     assert cli.main(["generate", "--output", raw, "--rows", str(Gates().min_orders)]) == 0

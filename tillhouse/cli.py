@@ -22,18 +22,21 @@ from tillhouse.plans.csv_build import read_csv_orders
 from tillhouse.plans.publishing import SMALL_TABLES, export_small_tables, point_views_at, publish_tables
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
-from tillhouse.schemas import ORDER_FIELDS
+from tillhouse.schemas import CSV_BRONZE, ORDER_FIELDS
 from tillhouse.session import create_session
 from tillhouse.sources.csv_files import watch_lines
 from tillhouse.sources.synthetic import sample_orders
 from tillhouse.sources.tables import read_messages, read_raw
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.releases import check_load_id
 from tillhouse.storage.tables import FORMAT_OPTIONS, Table
 from tillhouse.streaming.aggregates import HourlySales, LiveCustomers, LiveKpis
 from tillhouse.streaming.deliveries import GatedDeliveries, LateMessages
 from tillhouse.streaming.job import watch_messages
 from tillhouse.streaming.layers import BronzeIngest, SilverDedup
 
+logger = logging.getLogger(__name__)
+
 GATE_FAILED = 3
 FORMATS = sorted(FORMAT_OPTIONS)
 UPDATED_TABLES = {
@@ -70,10 +73,14 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.database and arguments.format != "parquet":
         sys.exit("--database needs layers in Parquet")
     lake = Lake(spark, arguments.output, arguments.format)
-    if arguments.input_format == "csv":
-        raw = read_csv_orders(arguments.input, lake, arguments.by_position)
-    else:
+    load_id = check_load_id(arguments.load_id or uuid.uuid4().hex)
+    logger.info("starting load %s", load_id)
+    if arguments.input_format == "parquet":
         raw = read_raw(spark, arguments.input)
+    elif lake.bronze.holds(load_id):
+        raw = lake.bronze.read(CSV_BRONZE)
+    else:
+        raw = read_csv_orders(arguments.input, lake, arguments.by_position)
     star = star_tables(arguments.dimension_policy, arguments.region_order, arguments.padded_dates)
     result = StarBuild(
         raw,
@@ -83,7 +90,7 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
         keep=arguments.keep,
         date_format=arguments.date_format,
         ingestion_ts=arguments.ingestion_ts,
-        load_id=arguments.load_id or uuid.uuid4().hex,
+        load_id=load_id,
     ).run()
     if result.passed and arguments.database:
         point_views_at(lake.gold.live(), result.gold, arguments.database)
@@ -139,6 +146,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 
 
+def _moment(text: str) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Turn raw retail orders into reporting tables.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -162,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--padded-dates", action="store_true", help="add zero-padded text parts to the date dimension")
     build.add_argument("--date-format", help="the Spark datetime pattern of order_date, if not yyyy-MM-dd")
     build.add_argument("--min-orders", type=int, default=Gates().min_orders)
-    build.add_argument("--ingestion-ts", type=dt.datetime.fromisoformat, help="the load time, by default now")
+    build.add_argument("--ingestion-ts", type=_moment, help="the load time, in UTC unless it says otherwise")
     build.add_argument("--database", help="a catalog database whose views follow the live gold tables")
     build.add_argument("--load-id", help="give a stopped build's id to resume it")
 

@@ -51,6 +51,9 @@ TYPED_ORDER = struct_of(**_TYPED_FIELDS)
 ORDER_FEED = struct_of(ingest_seq=LongType(), **_TEXT_FIELDS)
 ORDER_RECORDS = struct_of(ingest_seq=LongType(), **_TYPED_FIELDS)
 ORDER_UPDATES = struct_of(update_seq=LongType(), batch_date=DateType(), sent_at=TimestampType(), **_TYPED_FIELDS)
+CSV_BRONZE = struct_of(
+    ingest_seq=LongType(), file_name=StringType(), line_no=LongType(), **_TEXT_FIELDS, ingestion_ts=TimestampType()
+)
 FILE_LINES = struct_of(file_name=StringType(), line_no=IntegerType(), line=StringType())
 
 
