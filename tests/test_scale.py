@@ -1,10 +1,11 @@
-"""Plans keep the shape that large inputs need: pruned scans, few shuffles and early limits."""
+"""What large inputs need: pruned scans, few shuffles, early limits and results that outlive executors."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.analytics import queries
 from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.model.inputs import cleaned_orders
@@ -68,3 +69,15 @@ def test_a_filter_on_the_month_prunes_the_stored_fact(spark, awkward_dir, tmp_pa
     fact = MonthlyFact(spark, str(tmp_path))
     fact.load(tables.order_records(spark, awkward_dir))
     assert re.search(r"PartitionFilters: \[[^]]*month", plan(fact.read().where("month = DATE'2025-03-01'")))
+
+
+@pytest.mark.parametrize("query", [queries.segment_transitions, queries.product_abc_classes, queries.product_affinity])
+def test_a_result_is_rebuilt_alike_after_all_executor_storage_is_lost(spark, awkward_dir, spread_out, query):
+    result = query(spark, awkward_dir)
+    before = set(result.collect())
+
+    context = spark.sparkContext._jsc.sc()
+    context.dagScheduler().workerRemoved("worker", context.env().blockManager().blockManagerId().host(), "lost")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert set(result.collect()) == before
