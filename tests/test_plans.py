@@ -85,7 +85,9 @@ def test_a_restart_reuses_finished_tables_and_redoes_a_half_written_one(spark, l
 
 def test_published_tables_are_managed_typed_and_replaced(spark, tmp_path):
     for rows in (40, 20):
-        publishing.publish_tables(sample_orders(spark, rows), "shop_test", str(tmp_path / "it's here"))
+        raw, location = str(tmp_path / f"raw-{rows}"), str(tmp_path / "it's here")
+        sample_orders(spark, rows).write.parquet(raw)
+        assert cli.main(["publish", "--input", raw, "--database", "shop_test", "--location", location]) == 0
     listed = {table.name: table.tableType for table in spark.catalog.listTables("shop_test")}
     assert listed == dict.fromkeys(["retail_sales", "silver_sales", "fact_sales", "kpi_dashboard"], "MANAGED")
     stored = spark.table("shop_test.fact_sales")

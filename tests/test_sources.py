@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, records, tuples
+from tests.support import PLAIN_ORDER, assert_same_rows, records, tuples
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import FILE_LINES, ORDER_FIELDS, ORDER_RECORDS
 from tillhouse.sources import csv_records, queries, synthetic, tables
@@ -92,6 +94,17 @@ def test_a_table_that_lacks_a_field_is_refused(spark, tmp_path):
         tables.read_raw(spark, str(tmp_path / "raw"))
 
 
+def test_a_plain_table_gets_its_types_and_its_arrival_order_from_its_files(spark, tmp_path):
+    for name, ids in {"b.parquet": [7, 3, 9], "a.parquet": [8, 1], "empty.parquet": []}.items():
+        rows = [{**PLAIN_ORDER, "order_id": number, "sales": 5, "order_date": dt.date(2026, 1, 5)} for number in ids]
+        schema = pa.Table.from_pylist([{**PLAIN_ORDER, "sales": 5, "order_date": dt.date.min}]).schema
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / name, row_group_size=2)
+    raw = tables.read_raw(spark, str(tmp_path))
+    assert raw.dtypes == records(spark).dtypes
+    assert tuples(raw, "ingest_seq", "order_id") == list(enumerate([8, 1, 7, 3, 9], 1))
+    assert set(tuples(raw, "order_date", "sales")) == {("2026-01-05", 5.0)}
+
+
 def test_sample_orders_cycle_their_keys_and_keep_to_their_ranges(spark):
     orders = synthetic.sample_orders(spark)
     assert orders.dtypes == [(field.name, field.dataType.simpleString()) for field in ORDER_RECORDS]

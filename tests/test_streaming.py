@@ -123,6 +123,23 @@ def test_late_means_more_than_a_day_behind_earlier_deliveries_and_no_message_is_
     assert tuples(job.on_time.read(), "update_seq") == [(1,), (2,), (3,), (5,), (6,)]
 
 
+def test_a_running_job_takes_files_one_by_one_as_they_land(spark, root, tmp_path):
+    landing, job = str(tmp_path / "landing"), LiveKpis(spark, root)
+    for seq in (1, 2):
+        messages(spark, {"update_seq": seq, "order_id": seq}).write.mode("append").parquet(landing)
+    query = job.start(watch_messages(spark, landing, files_per_batch=1), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.read(), "region", "total_sales") == [("West", 200)]
+        assert job.log.committed() == [0, 1]
+
+        messages(spark, {"update_seq": 3, "order_id": 1, "region": "East"}).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        assert tuples(job.read(), "region", "total_sales") == [("East", 100), ("West", 100)]
+    finally:
+        query.stop()
+
+
 def test_streamed_bronze_holds_every_record_once(spark, awkward_dir):
     bronze = queries.stream_bronze_ingest(spark, awkward_dir)
     expected = run_sql(awkward_dir, with_shared_definitions("SELECT * EXCLUDE (line_no) FROM csv_records"))

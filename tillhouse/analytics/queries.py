@@ -137,7 +137,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of order value per category, to judge the fixed segment bounds."""
+    """Approximate percentiles of order value per category, to set beside the fixed segment bounds."""
     return sketches.sales_percentiles(cleaned_orders(spark, data_dir))
 
 

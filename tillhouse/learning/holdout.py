@@ -1,4 +1,4 @@
-"""Hold the latest days back, so that a model is judged on orders that it has never seen."""
+"""Hold the latest days back, so that a model is scored on orders that it has never seen."""
 
 import datetime as dt
 

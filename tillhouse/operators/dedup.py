@@ -35,9 +35,8 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *sequence: str) -> DataFrame
 
 def keep_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key; which one may differ between runs."""
-    # What dropDuplicates does, spelled out: Spark 4.1 fails to plan exceptAll on that method's result.
-    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*others).select(rows.columns) if others else rows.distinct()
+    # Faster than dropDuplicates, on whose result Spark 4.1 also fails to plan an exceptAll.
+    return rows.groupBy(*keys).agg(F.first(F.struct(*rows.columns)).alias("_any")).select("_any.*")
 
 
 def keep_last_counted(rows: DataFrame, keys: Sequence[str], sequence: str, name: str) -> DataFrame:

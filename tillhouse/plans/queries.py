@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import blank_to_null
 from tillhouse.model.inputs import stored_orders
-from tillhouse.model.silver import clean, to_silver
+from tillhouse.model.silver import to_silver
 from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import publishing
 from tillhouse.plans.csv_build import DIMENSION_KEYS, read_csv_orders, sales_through_star
@@ -96,9 +96,9 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a CSV export that still holds every resend with the cleaned orders, and read it back."""
+    """Replace a CSV export of the raw amounts, resends included, with the cleaned orders, and read it back."""
     records, export = tables.order_records(spark, data_dir), Lake.scratch(spark, "csv").silver
-    export.write(clean(records).select(*SILVER_COLUMNS))
+    export.write(records.select("order_id", "sales"))
     return export.write(to_silver(records).select(*SILVER_COLUMNS))
 
 

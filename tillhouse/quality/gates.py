@@ -30,7 +30,7 @@ class Gates:
     regional_sales_only: bool = True
 
     def measures(self) -> list[Column]:
-        """Aggregates over cleaned orders: the ``orders`` and ``total_sales`` that are judged."""
+        """Aggregates over cleaned orders: the ``orders`` and ``total_sales`` that the gates look at."""
         counted = F.col("region").isNotNull() if self.regional_sales_only else None
         return [F.count("*").alias("orders"), total("sales", counted).alias("total_sales")]
 

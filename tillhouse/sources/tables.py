@@ -1,9 +1,13 @@
-"""Readers of the raw Parquet tables in a data folder. Each declares its schema."""
+"""Readers of raw Parquet tables. Each brings its table to a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import with_running_totals
+from tillhouse.storage.workspace import checkpoint, materialize
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,14 +16,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of raw orders, with text or typed measures, after checking its fields.
+    """Read a table of raw orders after checking its fields. Text stays text, and numbers are widened.
 
-    A declared schema alone would turn a missing field into nulls without a word.
+    Without an ``ingest_seq`` column, the rows are taken to have arrived in the order of their files' paths.
     """
-    stored = spark.read.parquet(path).schema
-    require_fields(stored, schemas.ORDER_FEED)
-    is_text = stored["sales"].dataType == schemas.ORDER_FEED["sales"].dataType
-    return spark.read.schema(schemas.ORDER_FEED if is_text else schemas.ORDER_RECORDS).parquet(path)
+    rows = spark.read.parquet(path)
+    # A declared schema alone would turn a missing field into nulls without a word.
+    require_fields(rows.schema, schemas.TEXT_ORDER)
+    text = {field.name: field for field in schemas.TEXT_ORDER if (field.name, "string") in rows.dtypes}
+    declared = StructType([text.get(field.name, field) for field in schemas.TYPED_ORDER])
+    numbered = rows if "ingest_seq" in rows.columns else _in_file_order(rows)
+    return numbered.to(StructType([schemas.ORDER_FEED["ingest_seq"], *declared]))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -60,5 +67,13 @@ def branch_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "branch_csv_lines", schemas.FILE_LINES)
 
 
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    placed = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
+    sizes = checkpoint(placed.groupBy("_path").agg(F.count("*").alias("_size")))
+    ends = materialize(with_running_totals(sizes, ["_path"], _end=F.col("_size")))
+    numbered = lookup(placed, {"_path": ends}, spread_by="_index")
+    return numbered.withColumn("ingest_seq", F.expr("_end - _size + _index + 1"))
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -17,59 +17,59 @@ from tillhouse.streaming.job import MessageJob
 DAILY_GATES = Gates(min_orders=100)
 ALLOWED_DELAY = dt.timedelta(hours=24)
 
-_VERDICT = "batch_date date, messages bigint, orders bigint, total_sales double, passed boolean, judged_in bigint"
+_GATE_LOG = "batch_date date, messages bigint, orders bigint, total_sales double, passed boolean, checked_in bigint"
 
 
 class GatedDeliveries(MessageJob):
-    """Judges each ``batch_date`` alone: its orders are accepted, or its messages quarantined whole.
+    """Checks each ``batch_date`` alone: its orders are accepted, or its messages quarantined whole.
 
-    If more of a delivery comes in a later micro-batch, it is judged again as a whole, and only the
-    rows of the latest judgement count.
+    If more of a delivery comes in a later micro-batch, it is checked again as a whole, and only the
+    rows of the latest check count.
     """
 
     def __init__(self, spark: SparkSession, root: str, gates: Gates = DAILY_GATES) -> None:
         super().__init__(spark, root)
-        orders = order_schema(*SILVER_COLUMNS, update_seq=LongType(), batch_date=DateType(), judged_in=LongType())
+        orders = order_schema(*SILVER_COLUMNS, update_seq=LongType(), batch_date=DateType(), checked_in=LongType())
         self._gates = gates
         self._inbox = AppendTable(self.log, "inbox", ORDER_UPDATES)
-        self._verdicts = KeyedTable(self.log, "gate_log", StructType.fromDDL(_VERDICT), ["batch_date"])
+        self._gate_log = KeyedTable(self.log, "gate_log", StructType.fromDDL(_GATE_LOG), ["batch_date"])
         self._accepted = AppendTable(self.log, "accepted", orders)
-        self._quarantine = AppendTable(self.log, "quarantine", extended(ORDER_UPDATES, judged_in=LongType()))
+        self._quarantine = AppendTable(self.log, "quarantine", extended(ORDER_UPDATES, checked_in=LongType()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        messages = self._whole_deliveries(self._inbox.write(rows, batch)).withColumn("judged_in", F.lit(batch))
+        messages = self._whole_deliveries(self._inbox.write(rows, batch)).withColumn("checked_in", F.lit(batch))
         orders = clean(keep_first(messages, ["batch_date", *ORDER_KEY], "update_seq"))
 
-        counts = messages.groupBy("batch_date", "judged_in").agg(F.count("*").alias("messages"))
+        counts = messages.groupBy("batch_date", "checked_in").agg(F.count("*").alias("messages"))
         measured = counts.join(orders.groupBy("batch_date").agg(*self._gates.measures()), "batch_date")
-        verdicts = self._verdicts.upsert(measured.withColumn("passed", self._gates.passed()), batch)
-        passed = among_dates("batch_date", [row.batch_date for row in verdicts.where("passed").collect()])
+        results = self._gate_log.upsert(measured.withColumn("passed", self._gates.passed()), batch)
+        passed = among_dates("batch_date", [row.batch_date for row in results.where("passed").collect()])
         self.write_together(batch, (self._accepted, orders.where(passed)), (self._quarantine, messages.where(~passed)))
 
     def read(self) -> DataFrame:
         """The gate log: one row per delivery, with the orders accepted up to and including it."""
         accepted = F.sum(F.when(F.col("passed"), F.col("orders")).otherwise(0)).over(Window.orderBy("batch_date"))
-        return self._verdicts.read().drop("judged_in").withColumn("accepted_so_far", accepted)
+        return self._gate_log.read().drop("checked_in").withColumn("accepted_so_far", accepted)
 
     def accepted(self) -> DataFrame:
         """The cleaned orders of the deliveries that passed."""
-        return self._latest_judgement(self._accepted)
+        return self._from_latest_check(self._accepted)
 
     def quarantined(self) -> DataFrame:
         """The raw messages of the deliveries that failed."""
-        return self._latest_judgement(self._quarantine)
+        return self._from_latest_check(self._quarantine)
 
     def _whole_deliveries(self, received: DataFrame) -> DataFrame:
         """The new messages, with the earlier ones of any delivery that they continue."""
-        continued = [row.batch_date for row in self._verdicts.matching(received).collect()]
+        continued = [row.batch_date for row in self._gate_log.matching(received).collect()]
         if not continued:
             return received
         return received.unionByName(self._inbox.read().where(among_dates("batch_date", continued)))
 
-    def _latest_judgement(self, table: AppendTable) -> DataFrame:
+    def _from_latest_check(self, table: AppendTable) -> DataFrame:
         # The gate log has one row per calendar day.
-        verdicts = F.broadcast(self._verdicts.read())
-        return table.read().join(verdicts, ["batch_date", "judged_in"], "left_semi").drop("judged_in")
+        checks = F.broadcast(self._gate_log.read())
+        return table.read().join(checks, ["batch_date", "checked_in"], "left_semi").drop("checked_in")
 
 
 class LateMessages(MessageJob):
