@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import queries
 from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.incremental.monthly_fact import MonthlyFact
+from tillhouse.incremental.queries import fact_change_log
 from tillhouse.model.inputs import cleaned_orders
 from tillhouse.model.silver import to_silver
 from tillhouse.operators import joins, ordering
@@ -35,6 +36,10 @@ def test_the_dashboard_reads_only_its_columns_and_shuffles_the_orders_once(spark
     assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["region", "region", "order_id"]
 
 
+def test_the_change_log_shuffles_each_of_its_tables_once(spark, shop_dir, plan):
+    assert plan(fact_change_log(spark, shop_dir)).count("Exchange") == 2
+
+
 def test_copies_of_an_order_are_dropped_before_the_shuffle(spark, shop_dir, plan):
     after_shuffle, before_shuffle = plan(to_silver(tables.order_feed(spark, shop_dir))).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)

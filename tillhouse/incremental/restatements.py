@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import in_cents
 from tillhouse.functions.orders import names_where
 from tillhouse.model.silver import ORDER_KEY
-from tillhouse.operators.joins import join_on_keys
 from tillhouse.schemas import MEASURES
 
 COMPARED_FIELDS = ("customer_id", "product_id", "region", "order_date", *MEASURES)
 
 
 def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cleaned orders in ``new`` that are inserts or real updates, with the fields that differ."""
-    before = old.select(*ORDER_KEY, F.struct(*COMPARED_FIELDS).alias("old"))
+    """The cleaned orders in ``new`` that are inserts or real updates, with the fields that differ.
+
+    An order's two versions meet in a window. That reuses the shuffle of their deduplication, which
+    a join in which null matches null would not.
+    """
+    old, new = (rows.select(*ORDER_KEY, *COMPARED_FIELDS) for rows in (old, new))
+    versions = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    before = F.lag(F.struct(*COMPARED_FIELDS)).over(Window.partitionBy(*ORDER_KEY).orderBy("is_new"))
     is_update = F.col("old").isNotNull()
     differing = names_where({name: F.expr(f"NOT `{name}` <=> old.`{name}`") for name in COMPARED_FIELDS})
     return (
-        join_on_keys(new, before, ORDER_KEY, "left")
+        versions.withColumn("old", before)
+        .where("is_new")
         .select(
             "order_id",
             F.when(is_update, "update").otherwise("insert").alias("change"),
