@@ -268,7 +268,8 @@ fsfap           copying and distribution of this file with or without modificati
 cc0-1.0         waived all copyright and related or neighbou?ring rights
 ofl             font software may be bundled redistributed and or sold with any software
 classpath       linking this library statically or dynamically with other modules is making a combined work
-proprietary     unauthori[sz]ed (?:copying|reproduction|distribution)(?: [^ ]+){0,8}? (?:strictly )?prohibited
+proprietary     unauthorized (?:copying|reproduction|distribution)(?: [^ ]+){0,8}? (?:strictly )?prohibited
+proprietary     unauthorised (?:copying|reproduction|distribution)(?: [^ ]+){0,8}? (?:strictly )?prohibited
 """
 
 
