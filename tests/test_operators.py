@@ -14,6 +14,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.literals import literal_rows
+from tillhouse.operators.quantiles import approx_quantiles
 from tillhouse.operators.parallel import in_parallel
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -53,9 +54,19 @@ def test_any_row_is_a_real_one(rows):
     assert Counter(row[1] for row in kept) == Counter({row[1] for row in VALUES})
 
 
-def test_a_rank_that_spark_would_not_limit_before_the_shuffle_is_refused(rows):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        dedup.top_per_key(rows, ["key"], ["seq"], 5000)
+@pytest.mark.parametrize("count", [200, 2000])
+def test_a_long_top_list_is_picked_in_two_levels(spark, count):
+    numbers = spark.range(0, 9000, 1, 6).withColumn("key", F.col("id") % 3 == 0)
+    top = dedup.top_per_key(numbers, ["key"], [F.desc("id")], count)
+    assert tuples(top.where("key"), "position", "id") == [(rank, 9000 - 3 * rank) for rank in range(1, count + 1)]
+    assert top.count() == 2 * count
+    assert "_group" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quantiles_of_unequal_partitions_are_merged_by_weight(spark):
+    numbers = spark.range(0, 100, 1, 3).union(spark.range(100, 100_000, 1, 2))
+    ((count, (low, median)),) = approx_quantiles(numbers, [], "id", [0.01, 0.5]).collect()
+    assert count == 100_000 and abs(low - 1000) < 100 and abs(median - 50_000) < 100
 
 
 @pytest.mark.parametrize("min_hot_rows", [10, 10**6])

@@ -40,10 +40,7 @@ def affinity_groups(
     ``min_overlap`` of those who buy either. A product without links is a family of one.
     """
     purchases = _purchases(orders)
-    either = F.col("count_a") + F.col("count_b") - F.col("together")
-    links = frequent_pairs(purchases, min_customers).where(
-        F.col("together") * min_overlap.denominator >= either * min_overlap.numerator
-    )
+    links = frequent_pairs(purchases, min_customers, min_overlap=min_overlap)
     families = connected_components(links.selectExpr("item_a AS a", "item_b AS b"))
     return (
         purchases.selectExpr("item AS node")

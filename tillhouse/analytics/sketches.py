@@ -10,12 +10,11 @@ from tillhouse.functions.orders import order_month
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import join_on_keys
+from tillhouse.operators.quantiles import approx_quantiles
 
 # 2^14 HyperLogLog buckets: at most 16 KB per summary, with a standard error near 0.8%.
 SKETCH_BITS = 14
 PERCENTILES = (25, 50, 75, 90, 99)
-# A percentile's rank is off by at most the number of orders divided by this.
-PERCENTILE_ACCURACY = 5000
 # With this many counters, a frequent key's count is off by less than 0.05% of all rows.
 TRACKED_KEYS = 10_000
 
@@ -40,9 +39,8 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 
 def sales_percentiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of order value per category. Each is the value of a real order."""
-    values = F.percentile_approx("sales", [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
-    categories = orders.groupBy("category").agg(F.count("*").alias("orders"), values.alias("values"))
-    return categories.select("category", "orders", F.posexplode("values").alias("at", "sales_value")).select(
+    categories = approx_quantiles(orders, ["category"], "sales", [percentile / 100 for percentile in percentiles])
+    return categories.selectExpr("category", "count AS orders", "posexplode(quantiles) AS (at, sales_value)").select(
         "category", F.lit(list(percentiles))[F.col("at")].alias("percentile"), "orders", "sales_value"
     )
 

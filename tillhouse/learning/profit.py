@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import finite
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.quantiles import approx_quantiles
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.storage.workspace import materialize
 
@@ -48,7 +49,8 @@ def fit_profit_model(training: DataFrame) -> ProfitModel:
     """Learn from stored orders that have a real profit. With nothing to learn from, every margin is 0."""
     margins = training.withColumn("margin", finite(F.try_divide("profit", "sales"))).where("margin IS NOT NULL")
     low, high = MARGIN_QUANTILES
-    lowest, median, highest = margins.agg(F.percentile_approx("margin", [low, 0.5, high], 1000)).first()[0] or [0.0] * 3
+    summary = approx_quantiles(margins, [], "margin", [low, 0.5, high]).first()
+    lowest, median, highest = summary.quantiles if summary else [0.0] * 3
     examples = margins.withColumn("margin", _clip(F.col("margin"), lowest, highest))
 
     margin, price = F.col("margin"), _log_price()

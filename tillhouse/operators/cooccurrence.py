@@ -8,7 +8,9 @@ frequent pair still turns up in some other basket, and the skipped baskets are a
 afterwards by intersecting two short lists.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
@@ -18,13 +20,18 @@ from tillhouse.storage.workspace import checkpoint, materialize
 WIDE_BASKET = 64
 
 
-def frequent_pairs(members: DataFrame, min_count: int, wide_basket: int = WIDE_BASKET) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_count: int, wide_basket: int = WIDE_BASKET, min_overlap: Fraction = Fraction(0)
+) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_count`` baskets.
 
     ``members`` holds distinct, non-null ``basket`` and ``item`` values and is read several times.
     The result has the shared count in ``together`` and each item's own in ``count_a`` and
     ``count_b``. Baskets with more than ``wide_basket`` items may be set aside, and are cut into
     slices of that size where they are not; the setting never changes the result.
+
+    With ``min_overlap``, the shared baskets must also be that share of those that hold either item.
+    Items whose counts are too unequal for that are never paired.
     """
     wide = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide_basket)
     sized = lookup(members, {"basket": materialize(wide)}, spread_by="item")
@@ -36,18 +43,20 @@ def frequent_pairs(members: DataFrame, min_count: int, wide_basket: int = WIDE_B
         .select(
             "basket",
             "code",
+            "count",
             F.array_contains("set_aside", F.col("basket")).alias("is_set_aside"),
             F.size("set_aside").alias("slack"),
             F.ceil(F.coalesce("width", F.lit(1)) / wide_basket).alias("slices"),
         )
     )
-    candidates = checkpoint(_candidate_pairs(materialize(entries), min_count))
+    candidates = checkpoint(_candidate_pairs(materialize(entries), min_count, min_overlap))
 
     sides = {f"code_{side}": items.selectExpr(f"code AS code_{side}", f"struct(*) AS {side}") for side in "xy"}
+    either = F.col("x.count") + F.col("y.count") - F.col("together")
     return (
         lookup(candidates, sides, spread_by=tuple(sides))
         .withColumn("together", F.col("paired") + F.size(F.array_intersect("x.set_aside", "y.set_aside")))
-        .where(F.col("together") >= min_count)
+        .where((F.col("together") >= min_count) & _reaches(F.col("together"), either, min_overlap))
         .selectExpr("if(x.item < y.item, x, y) AS a", "if(x.item < y.item, y, x) AS b", "together")
         .selectExpr("a.item AS item_a", "b.item AS item_b", "together", "a.count AS count_a", "b.count AS count_b")
     )
@@ -61,7 +70,11 @@ def _frequent_items(sized: DataFrame, min_count: int) -> DataFrame:
     return counts.join(set_aside, "item", "left").withColumn("set_aside", F.coalesce("set_aside", F.array()))
 
 
-def _candidate_pairs(entries: DataFrame, min_count: int) -> DataFrame:
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator if share else F.lit(True)
+
+
+def _candidate_pairs(entries: DataFrame, min_count: int, min_overlap: Fraction) -> DataFrame:
     """Pairs that their set-aside baskets could still lift to ``min_count``, with their count so far."""
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     probes = entries.where("NOT is_set_aside").withColumn("slice", every_slice).alias("x")
@@ -69,6 +82,7 @@ def _candidate_pairs(entries: DataFrame, min_count: int) -> DataFrame:
     return (
         probes.join(partners, ["basket", "slice"])
         .where("y.is_set_aside OR x.code < y.code")
+        .where(_reaches(F.least("x.count", "y.count"), F.greatest("x.count", "y.count"), min_overlap))
         .groupBy(F.least("x.code", "y.code").alias("code_x"), F.greatest("x.code", "y.code").alias("code_y"))
         .agg(F.count("*").alias("paired"), F.min(F.least("x.slack", "y.slack")).alias("slack"))
         .where(F.col("paired") + F.col("slack") >= min_count)

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.parallel import MERGE_GROUPS, shuffle_partitions
+
 # Up to this rank, Spark applies a row_number filter before the shuffle as well as after it.
 EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# So few rows from every task are no burden for the one that ranks a key.
+FEW_ROWS = 16
 
 
 def top_per_key(
@@ -15,12 +19,18 @@ def top_per_key(
     """The first ``count`` rows of each key in the given order, ranked from 1 in column ``name``.
 
     Each task passes on at most ``count`` rows per key, so a hot key never gathers in one place.
+    For more than a few rows, groups of tasks pick their best before those are ranked.
     """
-    limit = int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING)) if count > 1 else count
-    if count > limit:
-        raise ValueError(f"to keep {count} rows per key, raise {EARLY_LIMIT_SETTING} from {limit}")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, rank).where(f"`{name}` <= {count}")
+
+    def ranked(candidates: DataFrame, *within: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return candidates.withColumn(name, rank).where(f"`{name}` <= {count}")
+
+    if count > FEW_ROWS:
+        is_limited_early = count <= int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING))
+        groups = MERGE_GROUPS if is_limited_early else shuffle_partitions(rows.sparkSession)
+        rows = ranked(rows.withColumn("_group", F.spark_partition_id() % groups), "_group").drop("_group", name)
+    return ranked(rows)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *sequence: str) -> DataFrame:

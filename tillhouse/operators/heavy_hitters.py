@@ -5,9 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The scan leaves one sketch per task. They are merged in this many groups first, so that the last
-# task doesn't have to read all of them.
-MERGE_GROUPS = 256
+from tillhouse.operators.parallel import MERGE_GROUPS
 
 
 def heavy_hitters(rows: DataFrame, values: Mapping[str, Column], count: int, counters: int) -> DataFrame:

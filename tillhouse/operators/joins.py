@@ -10,8 +10,8 @@ from tillhouse.operators.parallel import shuffle_partitions
 
 Key = str | tuple[str, ...]
 
-# At most this many keys per join are salted. Any other key holds under half a percent of the rows.
-MAX_HOT_KEYS = 200
+# Spark's sketch of frequent values has no more counters than this.
+MAX_COUNTERS = 1_000_000
 # A key with fewer rows is no burden for one task, whatever its share.
 MIN_HOT_ROWS = 20_000
 
@@ -83,6 +83,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def _hot_keys(rows: DataFrame, keys: Sequence[Key], partitions: int, min_rows: int) -> dict[Key, list[int]]:
     """Per key, the hashes of the values that alone would fill half a shuffle partition."""
     hashes = {f"key_{index}": F.xxhash64(*key) for index, key in enumerate(keys)}
-    row_count, *heaviest = heavy_hitters(rows, hashes, MAX_HOT_KEYS, counters=10 * MAX_HOT_KEYS).first() or [0]
+    # No more values than twice the partitions can each fill half of one.
+    counters = min(max(20 * partitions, 2000), MAX_COUNTERS)
+    row_count, *heaviest = heavy_hitters(rows, hashes, min(2 * partitions, counters), counters).first() or [0]
     threshold = max(min_rows, row_count / partitions / 2)
     return {key: [item for item, count in items if count > threshold] for key, items in zip(keys, heaviest)}

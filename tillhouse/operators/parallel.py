@@ -6,6 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A scan leaves one summary per task. Those are merged in this many groups first, so that the last
+# task doesn't have to read all of them.
+MERGE_GROUPS = 256
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before Spark merges small ones."""

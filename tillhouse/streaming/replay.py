@@ -12,7 +12,8 @@ from tillhouse.streaming.job import StreamJob, watch_messages
 
 def replay_messages(job: StreamJob, messages: DataFrame, landing: str) -> DataFrame:
     """Feed the job all messages, the earlier deliveries first, and return its table."""
-    midway = messages.agg(F.percentile_approx("batch_date", 0.5, 100)).first()[0]
+    days = sorted(row.batch_date for row in messages.select("batch_date").distinct().collect())
+    midway = days[(len(days) - 1) // 2] if days else None
     is_early = F.col("batch_date") <= F.lit(midway)
     for instalment in (is_early, ~is_early):
         messages.where(instalment).write.mode("append").parquet(landing)
