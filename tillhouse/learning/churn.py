@@ -7,13 +7,13 @@ already known, and is then applied to them as they stand at the cutoff.
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import CHURN_DAYS
+from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.storage.workspace import checkpoint
 
@@ -57,15 +57,19 @@ def churn_quality(predictions: DataFrame) -> ChurnQuality | None:
     if churned_share in (None, 0, 1):
         return None
 
-    def area_under_roc(score: str) -> float:
-        # Scores are rounded so that the evaluator sorts a few thousand of them, not one per customer.
-        rounded = scored.select("label", F.round(F.col(score).cast("double"), 4).alias("rawPrediction"))
-        return BinaryClassificationEvaluator().evaluate(rounded)
-
-    areas = in_parallel(predictions.sparkSession, area_under_roc, ["churn_probability", "recency_days"])
+    scores = ["churn_probability", "recency_days"]
+    areas = in_parallel(predictions.sparkSession, lambda score: area_under_roc(predictions, score), scores)
     return ChurnQuality(*areas, mean_probability, churned_share)
 
 
+def area_under_roc(predictions: DataFrame, score: str) -> float:
+    """The exact share of pairs of a churned and a loyal customer that the score puts in order; ties count half."""
+    churned = F.col("churned")
+    ties = predictions.groupBy(score).agg(F.count_if(churned).alias("gone"), F.count_if(~churned).alias("loyal"))
+    ranked = with_running_totals(checkpoint(ties), [score], loyal_so_far=F.col("loyal"))
+    return ranked.selectExpr("sum(gone * (loyal_so_far - loyal / 2)) / sum(gone) / sum(loyal)").first()[0]
+
+
 def _snapshot(orders: DataFrame, as_of: dt.date, horizon_days: int) -> DataFrame:
     """The customers known on a day, as they stood then, and whether they never ordered again."""
     age = F.col("age")

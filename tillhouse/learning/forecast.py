@@ -1,22 +1,24 @@
 """Each region's daily sales for the coming weeks, as its level times a weekday and a season factor.
 
 The factors are learned from company-wide order counts, which are far less noisy than one region's
-sales. The level is a median, so one huge order or a closed day doesn't move it.
+sales. The level is a weighted median, so one huge order or a closed day doesn't move it. Every day
+of the history counts, with a weight that halves as it ages.
 """
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.trends import YEAR_AGO_DAYS, placed_and_dated
+from tillhouse.analytics.trends import YEAR_AGO_DAYS, placed_and_dated, with_idle_days
 from tillhouse.functions.money import total
 from tillhouse.functions.parsing import finite
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 56
-# A day's season is read from the three weeks around it, a year earlier.
+LEVEL_HALF_LIFE_DAYS = 21
+PATTERN_HALF_LIFE_DAYS = 730
+# A day's season is read from the three weeks around it in each earlier year.
 SEASON_RADIUS = 10
 SEASON_LIMITS = (0.5, 2.0)
 # Orders added to both sides of each ratio, which pulls it towards 1 where orders are few.
@@ -33,14 +35,14 @@ def forecast_sales(daily: DataFrame, cutoff: dt.date, horizon_days: int = HORIZO
     """``forecast_sales`` per region and ``day`` after the cutoff, from stored ``daily_sales`` up to it."""
     if not 0 < horizon_days <= YEAR_AGO_DAYS - SEASON_RADIUS:
         raise ValueError(f"the horizon must be 1 to {YEAR_AGO_DAYS - SEASON_RADIUS} days")
-    history = daily.withColumn("offset", F.date_diff("order_date", F.lit(cutoff))).where("offset <= 0")
-    # One row for each of the last 420 days.
-    recent = history.where(F.col("offset") > -YEAR_AGO_DAYS - LEVEL_DAYS)
-    counts = dict(recent.groupBy("offset").agg(F.sum("orders")).collect())
+    history = daily.where(F.col("order_date") <= cutoff)
+    # One row for each day with orders, by its distance from the cutoff.
+    counts = dict(history.groupBy(F.date_diff("order_date", F.lit(cutoff))).agg(F.sum("orders")).collect())
     weekday = _weekday_factors(counts)
-    factors = [weekday[offset % 7] * _season_factor(counts, offset) for offset in range(1, horizon_days + 1)]
+    seasons = _season_factors(counts, horizon_days)
+    factors = [weekday[offset % 7] * season for offset, season in enumerate(seasons, 1)]
 
-    days = _levels(history, weekday).select("*", F.posexplode(F.lit(factors)).alias("index", "factor"))
+    days = _levels(history, cutoff, weekday).select("*", F.posexplode(F.lit(factors)).alias("index", "factor"))
     return days.select(
         "region",
         F.date_add(F.lit(cutoff), F.col("index") + 1).alias("day"),
@@ -56,36 +58,35 @@ def with_actuals(forecast: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _levels(history: DataFrame, weekday: list[float]) -> DataFrame:
-    """Per region, the median recent day with its weekday taken out. Idle days since it opened count 0."""
-    adjusted = F.col("sales") / F.lit(weekday)[F.pmod("offset", F.lit(7))]
-    regions = history.groupBy("region").agg(
-        F.collect_list(F.when(F.col("offset") > -LEVEL_DAYS, adjusted)).alias("busy"),
-        F.least(1 - F.min("offset"), F.lit(LEVEL_DAYS)).alias("days"),
-    )
-    ordered = "sort_array(concat(busy, array_repeat(0d, days - size(busy))))"
-    return regions.selectExpr("region", "days", f"{ordered} AS ordered").selectExpr(
-        "region", "(ordered[int((days - 1) / 2)] + ordered[int(days / 2)]) / 2 AS level"
-    )
+def _levels(history: DataFrame, cutoff: dt.date, weekday: list[float]) -> DataFrame:
+    """Per region, the weighted median day with its weekday taken out. Idle days since it opened count 0."""
+    offset = F.date_diff("day", F.lit(cutoff))
+    adjusted = F.col("sales") / F.lit(weekday)[F.pmod(offset, F.lit(7))]
+    weight = F.ceil(1e12 * F.pow(2, offset / LEVEL_HALF_LIFE_DAYS))
+    days = with_idle_days(history, "sales", until=F.lit(cutoff))
+    return days.groupBy("region").agg(F.percentile(adjusted, 0.5, weight).alias("level"))
 
 
 def _weekday_factors(counts: Mapping[int, int]) -> list[float]:
-    """For each offset from the cutoff modulo 7, its share of orders in whole recent weeks; the mean is 1."""
-    weeks = min(YEAR_AGO_DAYS, 1 - min(counts, default=1)) // 7
-    totals = [_orders(counts, range(day - 7 * weeks + 1, 1, 7)) + PRIOR_ORDERS for day in range(7)]
-    return [7 * totals[(offset - 1) % 7] / sum(totals) for offset in range(7)]
-
-
-def _season_factor(counts: Mapping[int, int], offset: int) -> float:
-    """How a year ago the weeks around this day compared with the weeks that set the level."""
-    baseline_days = range(1 - YEAR_AGO_DAYS - LEVEL_DAYS, 1 - YEAR_AGO_DAYS)
-    if not _orders(counts, baseline_days[:7]):
-        return 1.0
-    around = range(offset - YEAR_AGO_DAYS - SEASON_RADIUS, offset - YEAR_AGO_DAYS + SEASON_RADIUS + 1)
-    expected = _orders(counts, baseline_days) * len(around) / LEVEL_DAYS
+    """For each offset from the cutoff modulo 7, its share of the weighted orders; the mean is 1."""
+    totals = [float(PRIOR_ORDERS)] * 7
+    for offset, orders in counts.items():
+        totals[offset % 7] += orders * 2 ** (offset / PATTERN_HALF_LIFE_DAYS)
+    return [7 * orders / sum(totals) for orders in totals]
+
+
+def _season_factors(counts: Mapping[int, int], horizon_days: int) -> list[float]:
+    """How, in the earlier years, the weeks around each day ahead compared with the level at the cutoff's date."""
+    seen, expected = [float(PRIOR_ORDERS)] * horizon_days, float(PRIOR_ORDERS)
+    first, decay = min(counts, default=0), 2 ** (-1 / LEVEL_HALF_LIFE_DAYS)
+    weighted_orders = weighted_days = 0.0
+    for day in range(first, 0):
+        weighted_orders, weighted_days = weighted_orders * decay + counts.get(day, 0), weighted_days * decay + 1
+        if day % YEAR_AGO_DAYS == 0 and day - first >= LEVEL_HALF_LIFE_DAYS:
+            weight = 2 ** (day / PATTERN_HALF_LIFE_DAYS)
+            expected += weight * (2 * SEASON_RADIUS + 1) * weighted_orders / weighted_days
+            for ahead in range(horizon_days):
+                around = range(day + ahead + 1 - SEASON_RADIUS, day + ahead + 2 + SEASON_RADIUS)
+                seen[ahead] += weight * sum(counts.get(offset, 0) for offset in around)
     lowest, highest = SEASON_LIMITS
-    return min(max((_orders(counts, around) + PRIOR_ORDERS) / (expected + PRIOR_ORDERS), lowest), highest)
-
-
-def _orders(counts: Mapping[int, int], offsets: Iterable[int]) -> int:
-    return sum(counts.get(offset, 0) for offset in offsets)
+    return [min(max(orders / expected, lowest), highest) for orders in seen]

@@ -1,6 +1,7 @@
 """Ready-to-run models over the order history in a data folder, each with its test period."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillhouse.learning import churn, clusters, forecast, profit, recommendation
 from tillhouse.learning.holdout import cutoff_date
 from tillhouse.model.inputs import cleaned_orders, stored_orders
 from tillhouse.model.silver import DEFAULTS, one_per_order, parse_values
+from tillhouse.operators.literals import literal_rows
 from tillhouse.sources import tables
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.workspace import checkpoint, materialize
@@ -28,8 +30,10 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each customer's probability of not ordering for 90 days, and test it on the latest 90."""
     orders = attributed(stored_orders(spark, data_dir, "customer_id", "order_date"))
     predictions = churn.predict_churn(orders, cutoff_date(orders, CHURN_DAYS))
-    stored = Lake.scratch(spark).table("gold", "churn_predictions").write(predictions)
-    logger.info("churn model on the test period: %s", churn.churn_quality(stored))
+    lake = Lake.scratch(spark)
+    stored = lake.table("gold", "churn_predictions").write(predictions)
+    quality = churn.churn_quality(stored)
+    _report(lake, "churn_quality", quality._asdict() if quality else {})
     return stored
 
 
@@ -54,6 +58,14 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     is_recent = F.col("order_date") > cutoff_date(orders, TEST_DAYS)
     offers = recommendations.recommend(orders.where(~is_recent))
     outcomes = recommendations.with_outcomes(offers, orders.where(is_recent))
-    stored = Lake.scratch(spark).table("gold", "recommendations").write(outcomes)
-    logger.info("share of customers who bought a recommendation: %s", recommendations.hit_rate(stored))
+    lake = Lake.scratch(spark)
+    stored = lake.table("gold", "recommendations").write(outcomes)
+    _report(lake, "recommendation_quality", {"hit_rate": recommendations.hit_rate(stored)})
     return stored
+
+
+def _report(lake: Lake, name: str, figures: Mapping[str, float | None]) -> None:
+    """Store a model's quality on the test period as a table beside its predictions."""
+    table = lake.table("gold", name)
+    table.write(literal_rows(lake.spark, figures.items(), "measure string, value double").coalesce(1))
+    logger.info("%s: %s, stored in %s", name, figures, table.path)

@@ -1,9 +1,10 @@
 """Products to offer each customer next.
 
-Every product starts with its share of all buyers as its score. A customer's taste is described by
-a few favourites: products that they order often and others rarely. Each favourite adds to the score
-of its companions, the products that its fans buy more than other customers do. The work is linear
-in the purchases; neither customers nor the products in a basket are ever paired up.
+Customers are put into taste groups by label propagation over all purchases: a customer joins the
+group whose products they like most, and a product goes to the group that buys it most beyond that
+group's size. A product's score for a customer is then the share of their group who have bought it,
+pulled towards its share of all customers. The work is linear in the purchases; neither customers
+nor products are ever paired up, and the best offers by that score are found exactly.
 """
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,10 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.storage.workspace import checkpoint, materialize
 
-# The size of the model: favourites per customer and companions per favourite.
-FAVOURITES = 5
-COMPANIONS = 10
-# How many fans' worth of weight a product's overall share has against what the fans did.
-PRIOR_FANS = 10
-_RANKS_PER_ROW = 10_000
+PROPAGATION_ROUNDS = 2
+# How many members' worth of weight a product's overall share has against what a group did.
+PRIOR_MEMBERS = 10
+_PLACES_PER_ROW = 10_000
 
 
 def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
@@ -28,19 +27,25 @@ def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
     products = materialize(_by_popularity(purchases))
     # From here on, a product goes by its popularity rank.
     owned = materialize(lookup(purchases, {"product_id": products}, spread_by="customer_id").drop("product_id"))
-    tastes = materialize(_tastes(owned))
+    members = _taste_groups(owned)
+
+    bought = lookup(owned, {"customer_id": members}, spread_by="rank").groupBy("taste", "rank", "share").count()
+    score = (F.col("count") + PRIOR_MEMBERS * F.col("share")).alias("score")
+    # Taste 0 is everybody's second list: all products, as scored for a group that has not bought them.
+    unbought = products.select(F.lit(0).alias("taste"), "rank", (PRIOR_MEMBERS * F.col("share")).alias("score"))
+    scores = checkpoint(bought.select("taste", "rank", score).union(unbought))
+    lists = materialize(with_position(scores, ["taste", F.desc("score"), "rank"], "place"))
 
     offers = (
-        _companion_offers(owned, tastes)
-        .unionByName(_popular_offers(tastes, count), allowMissingColumns=True)
+        lookup(_places_to_try(members, lists, count), {"place": lists.drop("taste")}, spread_by="customer_id")
         .unionByName(owned.select("customer_id", "rank", F.lit(True).alias("is_owned")), allowMissingColumns=True)
         .groupBy("customer_id", "rank")
-        .agg(F.zeroifnull(F.sum("gain")).alias("gain"), F.max("is_owned").alias("is_owned"))
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
     )
-    scored = lookup(offers, {"rank": products}, spread_by="customer_id", census=owned).where("product_id IS NOT NULL")
-    best = top_per_key(scored, ["customer_id"], [(F.col("share") + F.col("gain")).desc(), "rank"], count)
-    return best.select("customer_id", "position", "product_id")
+    best = top_per_key(offers, ["customer_id"], [F.desc("score"), "rank"], count)
+    named = lookup(best, {"rank": products}, spread_by="customer_id", census=owned)
+    return named.select("customer_id", "position", "product_id")
 
 
 def with_outcomes(recommendations: DataFrame, later_orders: DataFrame) -> DataFrame:
@@ -62,43 +67,40 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("product_id", "rank", (F.col("count") / customers).alias("share"))
 
 
-def _tastes(owned: DataFrame) -> DataFrame:
-    """Per customer, their ``favourites`` and how many products they have bought."""
-    liking = F.col("orders") * -F.ln("share")
-    favourites = top_per_key(owned, ["customer_id"], [liking.desc(), "rank"], FAVOURITES)
-    breadth = owned.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-    listed = favourites.groupBy("customer_id").agg(F.collect_list("rank").alias("favourites"))
-    return listed.join(breadth, "customer_id")
-
-
-def _companion_offers(owned: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Per customer and favourite, its companions with the ``gain`` in score that each gets."""
-    fans = tastes.select("customer_id", F.explode("favourites").alias("favourite"))
-    fan_counts = fans.groupBy("favourite").agg(F.count("*").alias("fans"))
-    bought_by_fans = (
-        lookup(owned, {"customer_id": tastes}, spread_by="rank")
-        .select(F.explode("favourites").alias("favourite"), "rank", "share")
-        .where("favourite != rank")
-        .groupBy("favourite", "rank", "share")
-        .count()
-        .where("count > 1")
-    )
-    gain = (F.col("count") + PRIOR_FANS * F.col("share")) / (F.col("fans") + PRIOR_FANS) - F.col("share")
-    gains = lookup(bought_by_fans, {"favourite": fan_counts}, spread_by="rank", census=fans).withColumn("gain", gain)
-    strongest = top_per_key(gains.where("gain > 0"), ["favourite"], [F.desc("gain"), "rank"], COMPANIONS)
-    companions = strongest.groupBy("favourite").agg(F.collect_list(F.struct("rank", "gain")).alias("companions"))
-    return lookup(fans, {"favourite": materialize(companions)}, spread_by="customer_id").select(
-        "customer_id", F.inline("companions")
-    )
+def _taste_groups(owned: DataFrame) -> DataFrame:
+    """Per customer, their ``taste`` group and their ``breadth``: how many products they have bought."""
+    members = _groups_liked_most(owned.withColumn("taste", F.col("rank")))
+    for _ in range(PROPAGATION_ROUNDS):
+        # An account that buys everything says little about each product.
+        votes = lookup(owned, {"customer_id": members}, spread_by="rank").groupBy("rank", "taste")
+        votes = materialize(votes.agg(F.sum(F.col("orders") / F.sqrt("breadth")).alias("votes")))
+        totals = {key: votes.groupBy(key).agg(F.sum("votes").alias(f"of_{key}")) for key in ("rank", "taste")}
+        excess = F.col("votes") - F.col("of_rank") * F.col("of_taste") / votes.agg(F.sum("votes")).scalar()
+        compared = lookup(votes, totals, spread_by=("rank", "taste")).withColumn("excess", F.round(excess, 6))
+        homes = top_per_key(compared, ["rank"], [F.desc("excess"), "taste"], 1).select("rank", "taste")
+        members = _groups_liked_most(lookup(owned, {"rank": materialize(homes)}, spread_by="customer_id"))
+    return members
 
 
-def _popular_offers(tastes: DataFrame, count: int) -> DataFrame:
-    """The top ranks that are sure to hold ``count`` products new to the customer, if there are that many.
+def _groups_liked_most(owned: DataFrame) -> DataFrame:
+    """A customer likes the products that they order often and others rarely."""
+    liking = F.round(F.sum(F.col("orders") * -F.ln("share")), 6).alias("liking")
+    per_group = owned.groupBy("customer_id", "taste").agg(liking, F.count("*").alias("products"))
+    best = F.min_by("taste", F.struct(-F.col("liking"), "taste")).alias("taste")
+    return materialize(per_group.groupBy("customer_id").agg(best, F.sum("products").alias("breadth")))
 
-    Any product beyond them that isn't a companion scores lower, so no better offer is missed. For
-    an account that has bought nearly everything, the ranks are spread over tasks in stretches.
+
+def _places_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The top places of a customer's two lists that are sure to hold ``count`` products new to them.
+
+    Anything further down scores lower, so no better offer is missed. For an account that has bought
+    nearly everything, the places are spread over tasks in stretches.
     """
-    last = F.col("breadth") + count
-    stretches = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    return stretches.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
+    extents = materialize(lists.groupBy("taste").agg(F.min("place").alias("top"), F.max("place").alias("bottom")))
+    both = members.withColumn("taste", F.explode(F.array(F.lit(0), "taste")))
+    last = F.least("bottom", F.col("top") + F.col("breadth") + count - 1)
+    stretches = lookup(both, {"taste": extents}, spread_by="customer_id").withColumn(
+        "first", F.explode(F.sequence("top", last, F.lit(_PLACES_PER_ROW)))
+    )
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
+    return stretches.repartition("customer_id", "first").select("customer_id", F.explode(places).alias("place"))
