@@ -67,6 +67,8 @@ def test_revenue_equals_decimal_arithmetic_rounded_half_up(spark):
     draw = random.Random(1)
     pairs = [(1.15, 1.5), (1.005, 1.0), (-0.125, 1.0), (0.0, -2.0), (99_999_999_999.99, 3.0)]
     pairs += [(draw.randrange(-10**6, 10**6) / 100, draw.choice([0.5, 1.0, 1.5, 3.0, 250.0])) for _ in range(2000)]
+    pairs += [(0.15, 0.166666), (1.5, 0.6699999), (1.0049996, 1.0), (1e-30, 1.005e30), (1e300, 0.0)]
+    pairs += [(round(draw.uniform(-9, 9), draw.randint(6, 9)), round(draw.random(), 9)) for _ in range(30_000)]
     result = literal_rows(spark, pairs, "sales double, quantity double").select(money.revenue()).collect()
     exact = [Decimal(str(sales)) * Decimal(str(quantity)) for sales, quantity in pairs]
     assert [row[0] for row in result] == [value.quantize(Decimal("0.01"), ROUND_HALF_UP) for value in exact]

@@ -14,6 +14,7 @@ from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
+from tillhouse.incremental.star import DailyStar
 from tillhouse.sources.tables import order_records, order_updates
 
 BY_DAY = ["batch_date <= '2026-04-01'", "batch_date BETWEEN '2026-04-02' AND '2026-04-04'", "batch_date > '2026-04-04'"]
@@ -61,6 +62,33 @@ def test_a_correction_takes_its_customer_out_of_the_old_region(spark, tmp_path):
     assert tuples(kpis.read(), "region", "total_sales", "unique_customers") == [("East", 100, 1), ("West", 100, 1)]
 
 
+def test_days_delivered_late_or_in_two_files_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
+    kpis = DailyKpis(spark, str(tmp_path))
+    kpis.load(order_records(spark, awkward_dir))
+    for part in [BY_DAY[2], f"NOT {BY_DAY[2]} AND update_seq % 2 = 0", "true"]:
+        kpis.update(order_updates(spark, awkward_dir).where(part))
+    assert_same_rows(kpis.read(), run_sql(awkward_dir, defining_sql(queries.kpi_incremental_refresh)))
+
+
+def test_a_huge_amount_counts_until_it_is_corrected(spark, tmp_path):
+    kpis, days = DailyKpis(spark, str(tmp_path)), [dt.date(2026, 4, day) for day in (1, 2)]
+    kpis.load(records(spark, {}))
+    kpis.update(messages(spark, *({"order_id": 2, "sales": x, "batch_date": day} for x, day in zip([1e32, 5.0], days))))
+    assert tuples(kpis.read(), "batch_date", "total_sales") == list(zip(days, [1e32, 105]))
+
+
+def test_the_star_drops_members_without_orders_and_a_replay_changes_nothing(spark, tmp_path):
+    star = DailyStar(spark, str(tmp_path))
+    star.load(records(spark, {}, {"sales": 2000.0, "region": "East", "product_id": "P2", "order_date": "2026-02-01"}))
+    for _ in range(2):
+        star.update(messages(spark, {"order_id": 2, "customer_id": "C2", "sales": 600.0, "category": None}))
+        tables = {name: tuples(rows) for name, rows in star.read().items()}
+        assert tables["dim_customer"] == [("C1", "Low Value"), ("C2", "Medium Value")]
+        assert (tables["dim_product"], tables["dim_region"]) == ([("P1", None, "Hoses")], [("West", 1)])
+        assert tables["dim_date"] == [(dt.date(2026, 1, 5), 2026, 1, 5, 1)]
+        assert (len(tables["fact_sales"]), tables["kpi_dashboard"]) == (2, [("West", 700, 10, 2)])
+
+
 def test_a_backfill_rewrites_only_the_touched_months(spark, tmp_path):
     fact = MonthlyFact(spark, str(tmp_path))
     fact.load(records(spark, *({"order_date": f"2026-0{month}-15"} for month in (1, 2, 3))))

@@ -4,19 +4,20 @@ import csv
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.steady_shop import steady_orders
 from tests.support import assert_same_rows, records, tuples
 from tillhouse import cli
 from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.model.silver import to_silver
-from tillhouse.plans import publishing
+from tillhouse.plans import erasure, publishing
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
 from tillhouse.quality.totals import UnbalancedLayersError, reconcile_layers
 from tillhouse.schemas import CSV_BRONZE, ORDER_FIELDS
-from tillhouse.sources.synthetic import sample_orders
 from tillhouse.storage.lake import Lake
 
 
@@ -33,28 +34,28 @@ def data_files(folder: str) -> set[Path]:
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_build_writes_eight_tables_and_a_rerun_replaces_them(spark, tmp_path, file_format):
     lake = Lake(spark, str(tmp_path), file_format)
-    StarBuild(sample_orders(spark, 3000, customers=900), lake).run()
-    result = StarBuild(sample_orders(spark), lake).run()
+    StarBuild(steady_orders(spark, 3000, customers=900), lake).run()
+    result = StarBuild(steady_orders(spark), lake).run()
     assert dict(tuples(result.inventory(), "table_name", "row_count")) == {
         "retail_sales": 1500,
         "cleaned_sales": 1500,
-        "dim_customer": 300,
-        "dim_product": 120,
-        "dim_region": 4,
-        "dim_date": 90,
+        "dim_customer": 250,
+        "dim_product": 64,
+        "dim_region": 3,
+        "dim_date": 50,
         "fact_sales": 1500,
-        "kpi_dashboard": 4,
+        "kpi_dashboard": 3,
     }
-    assert lake.gold.live().read("dim_customer").count() == 300
+    assert lake.gold.live().read("dim_customer").count() == 250
     assert result.bronze.select("ingestion_ts").distinct().count() == 1
 
 
 @pytest.mark.parametrize(("orders", "sales", "failed"), [(999, 1.0, "min_rows"), (1000, 0.0, "positive_total")])
 def test_a_failed_gate_is_reported_and_leaves_live_gold_as_it_was(spark, lake, caplog, orders, sales, failed):
-    StarBuild(sample_orders(spark), lake, FACT_AND_KPIS).run()
+    StarBuild(steady_orders(spark), lake, FACT_AND_KPIS).run()
     live, gold_files = lake.gold.live(), data_files(lake.gold.root)
 
-    result = StarBuild(sample_orders(spark, orders).withColumn("sales", F.lit(sales)), lake, FACT_AND_KPIS).run()
+    result = StarBuild(steady_orders(spark, orders).withColumn("sales", F.lit(sales)), lake, FACT_AND_KPIS).run()
     assert [gate.check_name for gate in result.gates if not gate.passed] == [failed]
     assert f"{failed} failed" in caplog.text
     assert (lake.gold.live(), data_files(lake.gold.root)) == (live, gold_files)
@@ -63,7 +64,7 @@ def test_a_failed_gate_is_reported_and_leaves_live_gold_as_it_was(spark, lake, c
 
 
 def test_a_restart_reuses_finished_tables_and_redoes_a_half_written_one(spark, lake):
-    raw = sample_orders(spark)
+    raw = steady_orders(spark)
 
     def failing_kpis(silver):
         return kpi_dashboard(silver).withColumn("region", F.raise_error(F.col("region")).cast("string"))
@@ -86,7 +87,7 @@ def test_a_restart_reuses_finished_tables_and_redoes_a_half_written_one(spark, l
 def test_published_tables_are_managed_typed_and_replaced(spark, tmp_path):
     for rows in (40, 20):
         raw, location = str(tmp_path / f"raw-{rows}"), str(tmp_path / "it's here")
-        sample_orders(spark, rows).write.parquet(raw)
+        steady_orders(spark, rows).write.parquet(raw)
         assert cli.main(["publish", "--input", raw, "--database", "shop_test", "--location", location]) == 0
     listed = {table.name: table.tableType for table in spark.catalog.listTables("shop_test")}
     assert listed == dict.fromkeys(["retail_sales", "silver_sales", "fact_sales", "kpi_dashboard"], "MANAGED")
@@ -98,7 +99,7 @@ def test_published_tables_are_managed_typed_and_replaced(spark, tmp_path):
 def test_views_follow_the_live_release_and_stay_put_after_a_failed_gate(spark, lake, tmp_path):
     for orders, live_orders in [(1200, 1200), (1100, 1100), (5, 1100), (1000, 1000)]:
         raw = str(tmp_path / f"raw-{orders}")
-        sample_orders(spark, orders).write.parquet(raw)
+        steady_orders(spark, orders).write.parquet(raw)
         cli.main(["build", "--input", raw, "--output", lake.root, "--no-dimensions", "--database", "live_test"])
         assert spark.table("live_test.fact_sales").count() == live_orders
 
@@ -117,9 +118,9 @@ def test_exports_are_single_sorted_files_that_any_csv_reader_understands(spark,
     assert lines == [[region, "26491731.07", "10.0", "1"] for region in [' a "x", é ', "B", "b"]]
 
 
-def test_a_large_table_is_not_exported_through_one_task(spark, tmp_path):
-    with pytest.raises(ValueError, match="too many"):
-        publishing.export_csv_file(spark.range(11), str(tmp_path), "numbers", ["id"], max_rows=10)
+def test_an_export_takes_a_table_of_any_size(spark, tmp_path):
+    exported = publishing.export_csv_file(spark.range(1_000_001), str(tmp_path), "numbers", ["id"])
+    assert exported.where("position = id + 1").count() == 1_000_001
 
 
 def test_reconciliation_fails_when_the_dashboard_has_lost_sales(spark):
@@ -151,7 +152,7 @@ def test_the_command_line_builds_from_csv_files_in_name_order_and_by_their_heade
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_resumed_csv_build_does_not_read_the_files_again(spark, tmp_path, file_format):
     lake, landing = Lake(spark, str(tmp_path / "lake"), file_format), str(tmp_path / "landing")
-    cli.main(["generate", "--output", landing, "--format", "csv", "--rows", "30"])
+    steady_orders(spark, 30).drop("ingest_seq").write.csv(landing, header=True)
     build = ["build", "--input-format", "csv", "--output", lake.root, "--format", file_format, "--load-id", "monday"]
 
     assert cli.main([*build, "--input", landing, "--ingestion-ts", "2026-04-01"]) == cli.GATE_FAILED
@@ -160,9 +161,9 @@ def test_a_resumed_csv_build_does_not_read_the_files_again(spark, tmp_path, file
     assert set(tuples(lake.bronze.read(CSV_BRONZE), "ingestion_ts")) == {(dt.datetime(2026, 4, 1, tzinfo=dt.UTC),)}
 
 
-def test_the_command_line_generates_builds_exports_and_queries(spark, lake, tmp_path, capsys):
+def test_the_command_line_builds_exports_and_queries(spark, lake, tmp_path, capsys):
     raw = str(tmp_path / "order_records.parquet")
-    assert cli.main(["generate", "--output", raw, "--rows", str(Gates().min_orders)]) == 0
+    steady_orders(spark, Gates().min_orders).write.parquet(raw)
     assert cli.main(["build", "--input", raw, "--output", lake.root, "--region-order", "first_seen"]) == 0
     assert cli.main(["export", "--lake", lake.root, "--output", str(tmp_path / "bi")]) == 0
     assert cli.main(["query", "kpi_dashboard", "--data", str(tmp_path), "--output", str(tmp_path / "kpis")]) == 0
@@ -172,3 +173,36 @@ def test_the_command_line_generates_builds_exports_and_queries(spark, lake, tmp_
     exported = spark.read.csv(str(tmp_path / "bi" / "dim_region"), "region string, region_id int", header=True)
     assert_same_rows(exported, lake.gold.live().read("dim_region"))
     assert "star_schema_build" in capsys.readouterr().out
+
+
+def test_a_lake_in_csv_is_built_from_records_with_line_breaks_then_published_and_exported(spark, tmp_path):
+    landing, lake = tmp_path / "landing", str(tmp_path / "lake")
+    landing.mkdir()
+    content = '\ufefforder_id,region,order_date,sales,sub_category\r\n1,West,2026-01-05,2.5,"a\r\n2,East,,9,b\n"\r\n'
+    (landing / "1.csv").write_bytes(content.encode())
+    as_csv = ["--input", str(landing), "--input-format", "csv", "--multiline"]
+    assert cli.main(["build", *as_csv, "--output", lake, "--format", "csv", "--min-orders", "1"]) == 0
+    assert cli.main(["export", "--lake", lake, "--format", "csv", "--output", str(tmp_path / "bi")]) == 0
+    assert (tmp_path / "bi/kpi_dashboard/kpi_dashboard.csv").read_text().splitlines()[1:] == ["West,2.5,0.0,0"]
+    for source in (["--lake", lake, "--format", "csv"], as_csv):
+        assert cli.main(["publish", *source, "--database", "csv_test"]) == 0
+        silver = tuples(spark.table("csv_test.silver_sales"), "order_date", "sales", "sub_category")
+        assert silver == [(dt.date(2026, 1, 5), 2.5, "a\r\n2,East,,9,b\n")]
+
+
+def test_an_erased_customer_is_in_no_file_of_the_lake_and_erasing_again_changes_nothing(spark, lake):
+    gone, kept = {"customer_id": "gone", "order_date": "2025-03-31"}, {"order_date": "2025-04-01"}
+    raw = records(spark, gone, kept, {"order_id": 1}, {**gone, "order_id": 2}, {"customer_id": "C9", "order_date": "?"})
+    for _ in range(2):
+        StarBuild(raw, lake, gates=None).run()
+    assert erasure.erase_inactive_customers(lake, dt.date(2026, 4, 1)) == 1
+
+    files = data_files(lake.root)
+    stored = [row for path in files for row in pq.read_table(path).to_pylist()]
+    assert {row["customer_id"] for row in stored if "customer_id" in row} == {"C1", "C9"}
+    assert tuples(lake.bronze.read(), "ingest_seq") == [(2,), (5,)]
+    assert tuples(lake.gold.live().read("kpi_dashboard")) == [("West", 200, 10, 2)]
+    assert cli.main(["erase", "--lake", lake.root, "--as-of", "2026-04-01"]) == 0
+    assert data_files(lake.root) == files
+    with pytest.raises(erasure.IncompleteErasureError, match="raw"):
+        erasure.verify_erased({"raw": raw}, records(spark, gone).select("customer_id"))

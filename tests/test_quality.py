@@ -4,22 +4,37 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.steady_shop import steady_orders
 from tests.support import records, tuples
 from tillhouse.model.silver import to_silver
 from tillhouse.quality import outliers, totals, values
-from tillhouse.sources.synthetic import sample_orders
 
 
 def test_an_outage_a_double_load_and_a_region_that_stops_sending_raise_alerts(spark):
-    orders = to_silver(sample_orders(spark, 40_000, days=70)).where("region IN ('East', 'West')")
-    outage, doubled, last_day = dt.date(2026, 2, 10), dt.date(2026, 2, 20), dt.date(2026, 3, 11)
-    east, day = F.col("region") == "East", F.col("order_date")
-    kept = orders.where(~(east & (day == outage) & (F.col("sales") > 300)) & ~(~east & (day == last_day)))
-    again = orders.where(east & (day == doubled))
+    orders = to_silver(steady_orders(spark, 21_000, days=70))
+    outage, doubled, last_day = dt.date(2025, 10, 10), dt.date(2025, 10, 20), dt.date(2025, 11, 9)
+    harbour, day = F.col("region") == "Harbour", F.col("order_date")
+    kept = orders.where(~(harbour & (day == outage) & (F.col("sales") > 150)))
+    kept = kept.where(~((F.col("region") == "Hillside") & (day == last_day)))
+    again = orders.where(harbour & (day == doubled))
     assert tuples(outliers.volume_alerts(kept.union(again).union(again)), "region", "day", "alert") == [
-        ("East", outage, "low"),
-        ("East", doubled, "high"),
-        ("West", last_day, "silent"),
+        ("Harbour", outage, "low"),
+        ("Harbour", doubled, "high"),
+        ("Hillside", last_day, "silent"),
+    ]
+
+
+def test_a_small_region_is_silent_for_a_whole_closure_and_on_a_day_without_any_orders(spark):
+    # Each depot has five orders a day, so one idle day of its own is chance.
+    orders = to_silver(steady_orders(spark, 3000, days=200))
+    closure = [dt.date(2025, 12, 1) + dt.timedelta(days=offset) for offset in range(60)]
+    blackout, day = dt.date(2025, 11, 3), F.col("order_date")
+    closed = (F.col("region") == "Harbour") & day.isin(*closure, dt.date(2025, 10, 15))
+    mistyped = to_silver(records(spark, {"region": "Harbour", "order_date": "9025-01-01"}))
+    alerts = outliers.volume_alerts(orders.where(~closed & (day != blackout)).union(mistyped))
+    assert tuples(alerts, "region", "day") == [("Harbour", day) for day in [blackout, *closure]] + [
+        ("Hillside", blackout),
+        ("Old Town", blackout),
     ]
 
 
@@ -34,8 +49,9 @@ def test_standardizing_respells_known_variants_only_and_a_second_pass_changes_no
 def test_a_null_key_is_an_orphan_only_if_the_dimension_has_no_null_member(spark):
     fact = records(spark, {}, {"customer_id": None}, {"customer_id": "new"}, {"customer_id": "new"})
     members = records(spark, {}, {"customer_id": None})
-    assert tuples(totals.orphan_keys(fact, members, "customer_id")) == [("customer_id", 1, 2, 200)]
-    assert tuples(totals.orphan_keys(fact, members.dropna(), "customer_id")) == [("customer_id", 2, 3, 300)]
+    new = [(order_id, "customer_id", "new", 100) for order_id in (3, 4)]
+    assert tuples(totals.orphan_keys(fact, members, "customer_id")) == new
+    assert tuples(totals.orphan_keys(fact, members.dropna(), "customer_id")) == [*new, (2, "customer_id", None, 100)]
 
 
 def test_a_margin_on_the_fence_is_not_an_outlier(spark):

@@ -1,4 +1,4 @@
-"""Files are read in order and whole, and sample orders are repeatable. Broken lines are made up for the tests."""
+"""Files are read in order and whole. Broken lines are made up for the tests."""
 
 import datetime as dt
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import PLAIN_ORDER, assert_same_rows, records, tuples
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import FILE_LINES, ORDER_FIELDS, ORDER_RECORDS
-from tillhouse.sources import csv_records, queries, synthetic, tables
-from tillhouse.sources.csv_files import land_lines, read_lines
+from tillhouse.sources import csv_records, queries, tables
+from tillhouse.sources.csv_files import land_lines, read_lines, read_records
 from tillhouse.storage.lake import Lake
 
 HEADER = ",".join(ORDER_FIELDS)
@@ -105,25 +105,22 @@ def test_a_plain_table_gets_its_types_and_its_arrival_order_from_its_files(spark
     assert set(tuples(raw, "order_date", "sales")) == {("2026-01-05", 5.0)}
 
 
-def test_sample_orders_cycle_their_keys_and_keep_to_their_ranges(spark):
-    orders = synthetic.sample_orders(spark)
-    assert orders.dtypes == [(field.name, field.dataType.simpleString()) for field in ORDER_RECORDS]
+def test_a_line_that_holds_a_line_feed_is_landed_as_one(spark, tmp_path):
+    lines = file_lines(spark, HEADER, '1,"a\nb"', "2,c\n3,d", "ÿ")
+    land_lines(lines, str(tmp_path))
+    assert tuples(read_lines(spark, str(tmp_path), "\n"), *FILE_LINES.names) == tuples(lines)
 
-    sample = orders.toPandas()
-    assert list(sample.order_id) == list(range(1001, 2501))
-    assert set(sample.customer_id.value_counts()) == {5}
-    assert set(sample.product_id) == {f"P{number:03d}" for number in range(1, 121)}
-    assert set(sample.order_date) == {str(dt.date(2026, 1, 1) + dt.timedelta(days=day)) for day in range(90)}
-    assert set(sample.region) == set(synthetic.REGIONS)
-    assert set(sample.quantity) == {1, 2, 3, 4, 5}
-    assert sample.sales.between(100, 2000).all()
-    assert (sample.profit / sample.sales).between(0.0799, 0.2201).all()
-    shelves = {(category, shelf) for category, names in synthetic.CATALOG.items() for shelf in names}
-    assert set(zip(sample.category, sample.sub_category)) == shelves
 
+def test_records_with_quoted_line_breaks_stay_whole_across_splits(spark, tmp_path, settings):
+    values = [f'{number},"x""\n{"y" * number}\r\n\n""z"' if number % 3 else f"{number},plain" for number in range(60)]
+    (tmp_path / "a.csv").write_bytes('id,text\n1,"left open\n'.encode())
+    (tmp_path / "b.csv").write_bytes(("\ufeff" + "\r\n".join(values) + "\r\n").encode())
+    settings({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 10})
+    read = [line for _, line in tuples(read_records(spark, str(tmp_path)), "ingest_seq", "line")]
+    assert read == ["id,text", '1,"left open', *values]
 
-def test_sample_orders_depend_on_the_seed_only(spark):
-    def total(rows, seed):
-        return synthetic.sample_orders(spark, rows, seed).where("ingest_seq <= 100").agg(F.sum("sales")).first()
 
-    assert total(100, 1) == total(5000, 1) != total(100, 2)
+def test_a_file_is_read_with_the_types_inferred_from_all_its_values(spark):
+    table = csv_records.inferred_table(file_lines(spark, " Id,Price,Day", "0017,1,2026-01-05", "-2, 2.5e0,", "3,cut"))
+    assert table.dtypes == [("id", "bigint"), ("price", "double"), ("day", "string")]
+    assert tuples(table) == [(17, 1, "2026-01-05"), (-2, 2.5, None)]

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import in_cents, ratio, rounded_total
+from tillhouse.functions.money import in_cents, ratio, rounded_cents
 from tillhouse.functions.orders import order_month
 from tillhouse.operators.ordering import exact_quantiles, with_previous
 from tillhouse.storage.workspace import checkpoint
@@ -57,7 +57,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     customers = checkpoint(
         attributed(orders)
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last"), F.count("*").alias("orders"), rounded_total("sales").alias("spend"))
+        .agg(F.max("order_date").alias("last"), F.count("*").alias("orders"), rounded_cents("sales").alias("spend"))
     )
     merits = {"r_score": F.unix_date("last"), "f_score": F.col("orders"), "m_score": F.col("spend")}
     stacked = customers.unpivot("customer_id", [merit.alias(name) for name, merit in merits.items()], "score", "merit")
@@ -72,7 +72,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         "customer_id",
         F.date_diff(customers.agg(F.max("last")).scalar(), "last").alias("recency_days"),
         "orders",
-        F.col("spend").cast("double").alias("total_sales"),
+        (F.col("spend") / 100).alias("total_sales"),
         *scores,
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import churn_risk, repeat_customers
 from tillhouse.analytics.products import product_margins
 from tillhouse.analytics.trends import monthly_growth
-from tillhouse.functions.money import in_cents, mean, money_ratio, ratio, rounded_total, total
+from tillhouse.functions.money import in_cents, mean, ratio, rounded_cents, total
 from tillhouse.functions.orders import order_year
 from tillhouse.storage.workspace import checkpoint
 
@@ -72,18 +72,18 @@ def regional_profitability(orders: DataFrame) -> DataFrame:
         orders.where("region IS NOT NULL")
         .groupBy("region")
         .agg(
-            rounded_total("sales").alias("sales"),
-            rounded_total("profit").alias("profit"),
+            rounded_cents("sales").alias("sales"),
+            rounded_cents("profit").alias("profit"),
             F.count_if(F.col("profit") < 0).alias("loss_orders"),
         )
     )
     sales, profit = F.col("sales"), F.col("profit")
     return regions.select(
         "region",
-        sales.cast("double").alias("total_sales"),
-        profit.cast("double").alias("total_profit"),
-        money_ratio(profit, sales).alias("margin"),
-        money_ratio(profit, regions.agg(F.sum("profit")).scalar()).alias("profit_share"),
+        (sales / 100).alias("total_sales"),
+        (profit / 100).alias("total_profit"),
+        ratio(profit, sales).alias("margin"),
+        ratio(profit, regions.agg(F.sum("profit")).scalar()).alias("profit_share"),
         "loss_orders",
     )
 
@@ -104,7 +104,7 @@ def headline_kpis(orders: DataFrame) -> DataFrame:
     """The six company-wide figures in one row. ``orders`` is read once for each."""
     at_risk_pct = 100 * ratio(F.count_if("at_risk"), F.count("at_risk"))
     figures = {
-        "total_sales": orders.agg(F.zeroifnull(rounded_total("sales")).cast("double")),
+        "total_sales": orders.agg(rounded_cents("sales") / 100),
         "repeat_customer_pct": repeat_customers(orders).select("repeat_pct"),
         "avg_basket_size": basket_size(orders).select("avg_basket_size"),
         "growth_pct": monthly_growth(orders, by=()).agg(F.max_by("growth_pct", "month")),

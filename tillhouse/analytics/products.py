@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_ratio, rounded_total
+from tillhouse.functions.money import ratio, rounded_cents
 from tillhouse.functions.orders import order_month
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.ordering import top_rows, with_running_totals
@@ -19,13 +19,13 @@ def product_margins(orders: DataFrame) -> DataFrame:
     return (
         orders.where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(rounded_total("sales").alias("sales"), rounded_total("profit").alias("profit"))
+        .agg(rounded_cents("sales").alias("sales"), rounded_cents("profit").alias("profit"))
         .where(sales != 0)
         .select(
             "product_id",
-            sales.cast("double").alias("total_sales"),
-            profit.cast("double").alias("total_profit"),
-            money_ratio(profit, sales).alias("margin"),
+            (sales / 100).alias("total_sales"),
+            (profit / 100).alias("total_profit"),
+            ratio(profit, sales).alias("margin"),
         )
     )
 
@@ -41,7 +41,7 @@ def best_sellers(orders: DataFrame, count: int = 5) -> DataFrame:
     products = checkpoint(
         orders.dropna(subset=["region", "product_id", "order_date"])
         .groupBy("region", order_month(), "product_id")
-        .agg(rounded_total("sales").alias("sales"))
+        .agg(rounded_cents("sales").alias("sales"))
     )
     totals = products.groupBy(*period).agg(F.sum("sales").alias("period_sales"))
     leaders = top_per_key(products, period, [F.desc("sales"), "product_id"], count)
@@ -49,8 +49,8 @@ def best_sellers(orders: DataFrame, count: int = 5) -> DataFrame:
         *period,
         "position",
         "product_id",
-        F.col("sales").cast("double").alias("total_sales"),
-        money_ratio(F.col("sales"), F.col("period_sales")).alias("share"),
+        (F.col("sales") / 100).alias("total_sales"),
+        ratio(F.col("sales"), F.col("period_sales")).alias("share"),
     )
 
 
@@ -58,7 +58,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     """All products ranked by profit and classed by their cumulative share of the positive profits."""
     profit, cumulative = F.col("profit"), F.col("cumulative")
     products = checkpoint(
-        orders.where("product_id IS NOT NULL").groupBy("product_id").agg(rounded_total("profit").alias("profit"))
+        orders.where("product_id IS NOT NULL").groupBy("product_id").agg(rounded_cents("profit").alias("profit"))
     )
     gain = F.when(profit > 0, profit)
     pool = F.lit(products.agg(F.sum(gain)).first()[0])
@@ -66,8 +66,8 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     classes = [F.when((cumulative - gain) * 100 < pool * bound, name) for name, bound in ABC_BOUNDS]
     return ranked.select(
         "product_id",
-        profit.cast("double").alias("total_profit"),
+        (profit / 100).alias("total_profit"),
         "position",
-        F.when(profit > 0, money_ratio(cumulative, pool)).alias("cumulative_share"),
+        F.when(profit > 0, ratio(cumulative, pool)).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import in_cents, money_ratio, rounded_total
+from tillhouse.functions.money import in_cents, ratio, rounded_cents
 from tillhouse.functions.orders import order_month, order_year
 from tillhouse.operators.joins import join_on_keys
+from tillhouse.storage.workspace import checkpoint
 
 # 52 whole weeks, so that a day is compared with the same weekday.
 YEAR_AGO_DAYS = 364
@@ -35,14 +36,14 @@ def with_idle_days(trading_days: DataFrame, amount: str, until: Column | None =
 def monthly_growth(orders: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
     """Monthly sales and their percent change; null if the previous calendar month is absent or 0."""
     dated = orders.dropna(subset=[*by, "order_date"])
-    months = dated.groupBy(*by, order_month()).agg(rounded_total("sales").alias("sales"))
+    months = dated.groupBy(*by, order_month()).agg(rounded_cents("sales").alias("sales"))
     in_order = Window.partitionBy(*by).orderBy("month")
     previous = F.when(F.lag("month").over(in_order) == F.add_months("month", -1), F.lag("sales").over(in_order))
     return months.select(
         *by,
         "month",
-        F.col("sales").cast("double").alias("total_sales"),
-        (100 * money_ratio(F.col("sales") - previous, previous)).alias("growth_pct"),
+        (F.col("sales") / 100).alias("total_sales"),
+        (100 * ratio(F.col("sales") - previous, previous)).alias("growth_pct"),
     )
 
 
@@ -51,7 +52,8 @@ def growth_bridge(orders: DataFrame) -> DataFrame:
 
     The change is ``new_sales`` (first month in the region) plus ``returning_sales`` (back after a
     gap) plus ``retained_change`` (there in both months) minus ``lost_sales`` (what those who stayed
-    away had bought the month before). Orders without a customer count as one customer.
+    away had bought the month before) plus ``anonymous_change`` (orders without a customer). A month
+    without orders has a row if it follows one with orders, up to the latest month of any region.
     """
     months = placed_and_dated(orders).groupBy("region", "customer_id", order_month())
     in_order = Window.partitionBy("region", "customer_id").orderBy("month")
@@ -64,15 +66,20 @@ def growth_bridge(orders: DataFrame) -> DataFrame:
     )
     parts = {
         "total_sales": "cents",
-        "new_sales": "if(gap IS NULL, cents, 0)",
-        "returning_sales": "if(gap > 1, cents, 0)",
-        "retained_change": "if(gap = 1, cents - before, 0)",
-        "leaving": "if(stays, 0, cents)",
+        "new_sales": "if(customer_id IS NOT NULL AND gap IS NULL, cents, 0)",
+        "returning_sales": "if(customer_id IS NOT NULL AND gap > 1, cents, 0)",
+        "retained_change": "if(customer_id IS NOT NULL AND gap = 1, cents - before, 0)",
+        "leaving": "if(customer_id IS NOT NULL AND NOT stays, cents, 0)",
+        "anonymous_change": "if(customer_id IS NULL, cents, 0)",
     }
-    sums = [F.expr(f"sum({part}) / 100").alias(name) for name, part in parts.items()]
-    by_month = Window.partitionBy("region").orderBy("month")
-    lost = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("leaving").over(by_month))
-    return visits.groupBy("region", "month").agg(*sums).withColumn("lost_sales", F.zeroifnull(lost)).drop("leaving")
+    sums = [F.expr(f"sum({part})").alias(name) for name, part in parts.items()]
+    trading = checkpoint(visits.groupBy("region", "month").agg(*sums))
+    following = trading.selectExpr(
+        "region", "add_months(month, 1) AS month", "leaving AS lost_sales", "-anonymous_change AS anonymous_change"
+    ).where(F.col("month") <= trading.agg(F.max("month")).scalar())
+    reported = ["total_sales", "new_sales", "returning_sales", "retained_change", "lost_sales", "anonymous_change"]
+    both = trading.unionByName(following, allowMissingColumns=True)
+    return both.groupBy("region", "month").agg(*[(F.zeroifnull(F.sum(name)) / 100).alias(name) for name in reported])
 
 
 def daily_trend(orders: DataFrame) -> DataFrame:

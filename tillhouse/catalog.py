@@ -30,8 +30,6 @@ def defining_sql(query: Query) -> str | None:
     ``shared_definitions.sql``. It is written for clarity and serves to test the Spark code.
     """
     area = query.__module__.rpartition(".")[0]
-    if not area:
-        return None
     statement = resources.files(area) / "sql" / f"{query.__name__}.sql"
     return with_shared_definitions(statement.read_text("utf-8")) if statement.is_file() else None
 

@@ -16,16 +16,17 @@ from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
+from tillhouse.incremental.star import DailyStar
 from tillhouse.model.dimensions import Policy, RegionOrder
 from tillhouse.model.silver import Keep
 from tillhouse.plans.csv_build import read_csv_orders
-from tillhouse.plans.publishing import SMALL_TABLES, export_small_tables, point_views_at, publish_tables
+from tillhouse.plans.erasure import RETENTION_DAYS, erase_inactive_customers
+from tillhouse.plans.publishing import export_lake, point_views_at, publish_lake, publish_tables
 from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables
 from tillhouse.quality.gates import Gates
-from tillhouse.schemas import CSV_BRONZE, ORDER_FIELDS
+from tillhouse.schemas import CSV_BRONZE
 from tillhouse.session import create_session
 from tillhouse.sources.csv_files import watch_lines
-from tillhouse.sources.synthetic import sample_orders
 from tillhouse.sources.tables import read_messages, read_raw
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.releases import check_load_id
@@ -45,6 +46,7 @@ UPDATED_TABLES = {
     "monthly-fact": MonthlyFact,
     "kpis": DailyKpis,
     "products": ProductDimension,
+    "star": DailyStar,
 }
 STREAMS = {
     "bronze": (BronzeIngest, watch_lines),
@@ -75,12 +77,8 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     lake = Lake(spark, arguments.output, arguments.format)
     load_id = check_load_id(arguments.load_id or uuid.uuid4().hex)
     logger.info("starting load %s", load_id)
-    if arguments.input_format == "parquet":
-        raw = read_raw(spark, arguments.input)
-    elif lake.bronze.holds(load_id):
-        raw = lake.bronze.read(CSV_BRONZE)
-    else:
-        raw = read_csv_orders(arguments.input, lake, arguments.by_position)
+    is_resumed = arguments.input_format == "csv" and lake.bronze.holds(load_id)
+    raw = lake.bronze.read(CSV_BRONZE) if is_resumed else _raw_orders(lake, arguments)
     star = star_tables(arguments.dimension_policy, arguments.region_order, arguments.padded_dates)
     result = StarBuild(
         raw,
@@ -101,20 +99,38 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if result.passed else GATE_FAILED
 
 
+def _raw_orders(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.input_format == "parquet":
+        return read_raw(lake.spark, arguments.input)
+    return read_csv_orders(arguments.input, lake, arguments.by_position, multiline=arguments.multiline)
+
+
+def _built_lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
+    lake = Lake(spark, arguments.lake, arguments.format)
+    if lake.gold.live() is None:
+        sys.exit(f"{arguments.lake} has no live gold tables")
+    return lake
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for name in publish_tables(read_raw(spark, arguments.input), arguments.database, arguments.location):
+    if arguments.lake:
+        published = publish_lake(_built_lake(spark, arguments), arguments.database, arguments.location)
+    else:
+        published = publish_tables(_raw_orders(Lake.scratch(spark), arguments), arguments.database, arguments.location)
+    for name in published:
         print(f"{arguments.database}.{name}")
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    live = Lake(spark, arguments.lake).gold.live()
-    if live is None:
-        sys.exit(f"{arguments.lake} has no live gold tables")
-    gold = {name: live.read(name) for name in SMALL_TABLES if live.has(name)}
-    for name in export_small_tables(spark, gold, arguments.output):
+    for name in export_lake(_built_lake(spark, arguments), arguments.output):
         print(f"{arguments.output}/{name}/{name}.csv")
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    erased = erase_inactive_customers(_built_lake(spark, arguments), arguments.as_of, arguments.retention_days)
+    print(f"erased {erased} customers")
+
+
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = UPDATED_TABLES[arguments.table](spark, arguments.output)
     table.load(read_raw(spark, arguments.history))
@@ -127,13 +143,6 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job(spark, arguments.output).start(stream, arguments.interval).awaitTermination()
 
 
-def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    orders = sample_orders(spark, arguments.rows, arguments.seed)
-    # In CSV files, a line's place gives the arrival order.
-    columns = ORDER_FIELDS if arguments.format == "csv" else orders.columns
-    Table(spark, arguments.output, arguments.format).create(orders.select(*columns))
-
-
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rows = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
@@ -161,12 +170,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def input_options(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--input-format", choices=FORMATS, default="parquet")
+        subparser.add_argument("--by-position", action="store_true", help="ignore the names in the CSV files' headers")
+        subparser.add_argument("--multiline", action="store_true", help="quoted CSV values may hold line breaks")
+
+    def format_option(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the lake's layers")
+
     build = command("build", _build, f"build bronze, silver and gold; exits with {GATE_FAILED} if a gate fails")
     build.add_argument("--input", required=True, help="a Parquet table of raw orders or a folder of CSV files")
-    build.add_argument("--input-format", choices=FORMATS, default="parquet")
-    build.add_argument("--by-position", action="store_true", help="ignore the names in the CSV files' headers")
+    input_options(build)
     build.add_argument("--output", required=True, help="the lake's root folder")
-    build.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the layers")
+    format_option(build)
     build.add_argument("--no-dimensions", action="store_true", help="write only the fact and the KPI table to gold")
     build.add_argument("--keep", choices=get_args(Keep), default="first", help="which copy of an order survives")
     build.add_argument("--dimension-policy", choices=get_args(Policy), default="last")
@@ -179,14 +195,25 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--load-id", help="give a stopped build's id to resume it")
 
     publish = command("publish", _publish, "save bronze, silver, the fact and the KPIs as catalog tables")
-    publish.add_argument("--input", required=True, help="a Parquet table of raw orders")
+    source = publish.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="a Parquet table of raw orders or a folder of CSV files")
+    source.add_argument("--lake", help="the root folder of a built lake")
+    input_options(publish)
+    format_option(publish)
     publish.add_argument("--database", required=True)
     publish.add_argument("--location", help="where to create the database if it is absent")
 
     export = command("export", _export, "write the KPIs and the region and date dimensions as single CSV files")
-    export.add_argument("--lake", required=True, help="the root folder of a Parquet lake")
+    export.add_argument("--lake", required=True, help="the root folder of a built lake")
+    format_option(export)
     export.add_argument("--output", required=True)
 
+    erase = command("erase", _erase, "delete long-inactive customers and their orders from every layer of a lake")
+    erase.add_argument("--lake", required=True, help="the root folder of a built lake")
+    format_option(erase)
+    erase.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
+    erase.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+
     update = command("update", _update, "apply update messages to a stored table, without a rebuild")
     update.add_argument("table", choices=UPDATED_TABLES)
     update.add_argument("--history", required=True, help="a Parquet table of typed raw orders, loaded only once")
@@ -200,12 +227,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int)
 
-    generate = command("generate", _generate, "write sample orders to try the jobs on")
-    generate.add_argument("--output", required=True, help="a new folder")
-    generate.add_argument("--format", choices=FORMATS, default="parquet")
-    generate.add_argument("--rows", type=int, default=1500)
-    generate.add_argument("--seed", type=int, default=0)
-
     query = command("query", _query, "run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the raw Parquet tables")

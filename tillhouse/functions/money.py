@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import REVENUE_TYPE
 
-CENTS_TYPE = "decimal(34,2)"
-BALANCE_TYPE = "decimal(38,8)"
+# A running total: the part that a decimal holds exactly, and whatever is too large or too fine for it.
+BALANCE_TYPE = "struct<exact: decimal(38,8), rest: double>"
 
 
 def in_cents(amount: str) -> Column:
@@ -31,14 +31,31 @@ def mean(amount: str) -> Column:
     return F.avg(in_cents(amount)) / 100
 
 
-def rounded_total(amount: str) -> Column:
-    """Aggregate: each amount rounded half up to cents, then summed exactly as a decimal."""
-    return F.sum(F.col(amount).try_cast(CENTS_TYPE))
+def rounded_cents(amount: str) -> Column:
+    """Aggregate: each amount rounded half up to cents, then summed; in whole cents, as a double.
+
+    The sum is taken as a decimal. Amounts too large to have cents are summed beside it, so none is lost.
+    """
+    has_cents = F.abs(amount) < 1e15
+    exact = F.sum(F.when(has_cents, F.col(amount).try_cast("decimal(18,2)")))
+    return F.zeroifnull(exact * 100).cast("double") + F.zeroifnull(F.sum(F.when(~has_cents, F.col(amount)))) * 100
 
 
 def as_balance(amount: Column) -> Column:
-    """The amount as a decimal, for running totals from which it may later be taken back exactly."""
-    return amount.try_cast(BALANCE_TYPE)
+    """The amount in a form for running totals, from which it can later be taken back."""
+    exact = F.when(F.abs(amount) < 1e24, amount).otherwise(0).cast("decimal(38,8)")
+    return F.struct(exact.alias("exact"), (amount - exact.cast("double")).alias("rest"))
+
+
+def balance_sum(balance: Column | str) -> Column:
+    """Aggregate: the sum of balances, as a balance."""
+    balance = F.col(balance) if isinstance(balance, str) else balance
+    return F.struct(*[F.sum(balance[part]).alias(part) for part in ("exact", "rest")])
+
+
+def balance_value(balance: str) -> Column:
+    """A balance as a plain amount."""
+    return F.col(balance)["exact"].cast("double") + F.col(balance)["rest"]
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -46,27 +63,23 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def money_ratio(numerator: Column, denominator: Column) -> Column:
-    """As ``ratio``, for exact totals. Dividing whole cents makes equal ratios come out equal."""
-    return ratio(numerator * 100, denominator * 100)
-
-
 def revenue(sales: str = "sales", quantity: str = "quantity") -> Column:
     """Sales times quantity, rounded half up to cents; null beyond ``decimal(18,2)``.
 
     A product of doubles can land just under a half cent (1.15 x 1.5) and round the wrong way. The
-    usual case, whole cents times whole units, is exact as an integer. Everything else is multiplied
-    as decimals, and only factors too large for that are left to doubles.
+    usual case, whole cents times whole units, is exact as an integer. Otherwise the 17 decimal digits
+    of both factors are multiplied as integers, because Spark would round a product of fractions.
     """
     price, units, result = f"`{sales}`", f"`{quantity}`", REVENUE_TYPE.simpleString()
     cents = f"rint({price} * 100)"
+    written = [f"format_string('%.16e', {factor})" for factor in (price, units)]
+    digits = " * ".join(f"try_cast(replace(substring_index({text}, 'e', 1), '.') AS decimal(17,0))" for text in written)
+    exponent = " + ".join(f"try_cast(substring_index({text}, 'e', -1) AS int) - 16" for text in written)
     return F.expr(
         f"""CASE
           WHEN {cents} / 100 = {price} AND rint({units}) = {units} AND abs({cents} * {units}) < 1e15
             THEN cast(cast(bigint({cents} * {units}) AS decimal(15,0)) * 0.01 AS {result})
-          WHEN abs({price}) < 1e20 AND abs({units}) < 1e20
-            THEN try_cast(
-              try_multiply(cast({price} AS decimal(38,18)), cast({units} AS decimal(38,18))) AS {result})
-          ELSE try_cast({price} * {units} AS {result})
+          WHEN abs({price} * {units}) < 1e-3 THEN 0
+          ELSE try_cast(concat({digits}, 'E', {exponent}) AS {result})
         END"""
     )

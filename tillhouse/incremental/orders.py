@@ -16,13 +16,15 @@ from tillhouse.storage.batches import AppendTable, BatchLog, KeyedTable
 Winner = Literal["first", "last"]
 
 
-def winning_changes(incoming: DataFrame, stored: DataFrame, winner: Winner = "last") -> DataFrame:
+def winning_changes(
+    incoming: DataFrame, stored: DataFrame, winner: Winner = "last", sequence: str = "update_seq"
+) -> DataFrame:
     """The incoming orders that are new or beat their stored version, which is given as ``replaced``.
 
-    ``update_seq`` decides. A stored order without one comes from the history, before any message.
+    The ``sequence`` decides. A stored order without one comes from the history, before any message.
     """
     versions = stored.select(*ORDER_KEY, F.struct(*stored.columns).alias("replaced"))
-    new, old = F.col("update_seq"), F.col("replaced.update_seq")
+    new, old = F.col(sequence), F.col(f"replaced.{sequence}")
     beats = (old.isNull() | (new > old)) if winner == "last" else new < old
     return join_on_keys(incoming, versions, ORDER_KEY, "left").where(F.col("replaced").isNull() | beats)
 

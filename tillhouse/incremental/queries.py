@@ -1,16 +1,21 @@
 """Ready-to-run jobs that store a data folder's order history and then apply its update messages."""
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.incremental import restatements
 from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
+from tillhouse.incremental.star import DailyStar
 from tillhouse.model.inputs import cleaned_orders, updated_orders
 from tillhouse.sources.tables import order_records, order_updates
 from tillhouse.storage.tables import among_dates
-from tillhouse.storage.workspace import new_folder
+from tillhouse.storage.workspace import materialize, new_folder
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,21 @@ def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.read()
 
 
+def star_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each daily batch to the whole stored star, and report through its dimensions after each."""
+    star, messages = DailyStar(spark, new_folder(spark, "star")), order_updates(spark, data_dir)
+    star.load(order_records(spark, data_dir))
+
+    def report(day: dt.date | None) -> DataFrame:
+        return star.sales_by_segment_and_category().select(F.lit(day).cast("date").alias("batch_date"), "*")
+
+    reports = []
+    for day in sorted(row.batch_date for row in messages.select("batch_date").distinct().collect()):
+        star.update(messages.where(F.col("batch_date") == day))
+        reports.append(materialize(report(day)))
+    return reduce(DataFrame.union, reports) if reports else report(None).limit(0)
+
+
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, rewrite the months that updates touch, and total each month."""
     fact = MonthlyFact(spark, new_folder(spark, "monthly-fact"))

@@ -4,6 +4,7 @@ Duplicates go before cleaning, and ids are compared as they were sent. Casting f
 unreadable ids into null and so merge different orders.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,12 @@ ORDER_KEY = ("order_id",)
 DEFAULTS = {"quantity": 1.0, "sales": 0.0, "profit": 0.0}
 
 
-def to_silver(bronze: DataFrame, keep: Keep = "first", date_format: str | None = None) -> DataFrame:
+def to_silver(
+    bronze: DataFrame, keep: Keep = "first", date_format: str | None = None, key: Sequence[str] = ORDER_KEY
+) -> DataFrame:
     """Deduplicate and clean raw orders whose measures are either text or numbers."""
     rows = blanks_to_null(bronze) if _is_text(bronze, "sales") else bronze
-    return clean(one_per_order(rows, keep), date_format)
+    return clean(one_per_order(rows, keep, key=key), date_format)
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
@@ -34,12 +37,14 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_to_null(F.col(name)) for name in ORDER_FIELDS if _is_text(rows, name)})
 
 
-def one_per_order(rows: DataFrame, keep: Keep = "first", sequence: str = "ingest_seq") -> DataFrame:
+def one_per_order(
+    rows: DataFrame, keep: Keep = "first", sequence: str = "ingest_seq", key: Sequence[str] = ORDER_KEY
+) -> DataFrame:
     """Keep the first, the last or any copy of each order. All null ids count as one order."""
     if keep == "any":
-        return keep_any(rows, ORDER_KEY)
+        return keep_any(rows, key)
     if keep in ("first", "last"):
-        return (keep_first if keep == "first" else keep_last)(rows, ORDER_KEY, sequence)
+        return (keep_first if keep == "first" else keep_last)(rows, key, sequence)
     raise ValueError(f"keep must be first, last or any, not {keep!r}")
 
 

@@ -7,20 +7,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.model.fact import star_join
-from tillhouse.sources.csv_files import read_lines
-from tillhouse.sources.csv_records import records_and_rejects
+from tillhouse.operators.ordering import with_position
+from tillhouse.schemas import ORDER_FIELDS
+from tillhouse.sources.csv_files import read_lines, read_records
+from tillhouse.sources.csv_records import records_and_rejects, with_types
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.workspace import materialize
 
 DIMENSION_KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_region": "region"}
 
 
-def read_csv_orders(folder: str, lake: Lake, by_position: bool = False, line_end: str | None = None) -> DataFrame:
-    """The folder's records as raw text orders, in file and line order. Malformed lines go to quarantine."""
-    records, rejects = records_and_rejects(read_lines(lake.spark, folder, line_end), by_position)
+def read_csv_orders(
+    folder: str, lake: Lake, by_position: bool = False, line_end: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """The folder's records as raw text orders, in file and line order. Malformed lines go to quarantine.
+
+    With ``multiline``, quoted values may hold line breaks.
+    """
+    lines = read_records(lake.spark, folder) if multiline else read_lines(lake.spark, folder, line_end)
+    records, rejects = records_and_rejects(lines, by_position)
     lake.table("quarantine", "malformed_lines").write(rejects)
     return records
 
 
+def numbered_typed_orders(records: DataFrame) -> DataFrame:
+    """Text records with their declared types and a gap-free ``position`` in the order of arrival."""
+    typed = materialize(with_types(records).select("ingest_seq", *ORDER_FIELDS))
+    return with_position(typed, ["ingest_seq"]).select("position", *ORDER_FIELDS)
+
+
 def sales_through_star(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Orders and sales by region, customer segment and product category, as the dimensions give them."""
     wide = star_join(gold["fact_sales"], {key: gold[name] for name, key in DIMENSION_KEYS.items()})

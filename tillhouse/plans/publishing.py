@@ -1,5 +1,6 @@
 """Hand the layers to their readers: as catalog tables for SQL, and as single CSV files for BI tools."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,13 @@ from tillhouse.model.silver import to_silver
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.star_build import FACT_AND_KPIS
+from tillhouse.schemas import CLEANED_TYPES
 from tillhouse.storage import files
+from tillhouse.storage.lake import SILVER_TABLE, Lake
 from tillhouse.storage.releases import Release
 from tillhouse.storage.tables import Table
 from tillhouse.storage.workspace import checkpoint
 
-# What a spreadsheet can open, and little enough for the one task that writes a single file.
-MAX_EXPORT_ROWS = 1_000_000
 # The gold tables that don't grow with the orders, each with the column that its file is sorted by.
 SMALL_TABLES = {"kpi_dashboard": "region", "dim_region": "region_id", "dim_date": "order_date"}
 
@@ -27,17 +28,38 @@ def publish_tables(raw: DataFrame, database: str, location: str | None = None) -
 
     The database is created if it is absent, at ``location`` or else in the session's warehouse.
     """
-    spark = raw.sparkSession
-    quoted = _ensure_database(spark, database, location)
+    quoted = _ensure_database(raw.sparkSession, database, location)
+    bronze = _save(quoted, "retail_sales", to_bronze(raw))
+    silver = _save(quoted, "silver_sales", to_silver(bronze))
+    gold = in_parallel(raw.sparkSession, lambda name: _save(quoted, name, FACT_AND_KPIS[name](silver)), FACT_AND_KPIS)
+    return {"retail_sales": bronze, "silver_sales": silver, **dict(zip(FACT_AND_KPIS, gold))}
 
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.saveAsTable(f"{quoted}.{name}", format="parquet", mode="overwrite")
-        return spark.table(f"{quoted}.{name}")
 
-    bronze = save("retail_sales", to_bronze(raw))
-    silver = save("silver_sales", to_silver(bronze))
-    gold = in_parallel(spark, lambda name: save(name, FACT_AND_KPIS[name](silver)), FACT_AND_KPIS)
-    return {"retail_sales": bronze, "silver_sales": silver, **dict(zip(FACT_AND_KPIS, gold))}
+def publish_lake(lake: Lake, database: str, location: str | None = None) -> dict[str, DataFrame]:
+    """As ``publish_tables``, from the stored layers of a built lake in either format."""
+    if lake.gold.live() is None:
+        raise LookupError(f"{lake.root} has no live gold tables")
+    stored = lake.read_tables(FACT_AND_KPIS)
+    stored["silver_sales"] = stored.pop(SILVER_TABLE)
+    quoted = _ensure_database(lake.spark, database, location)
+    return dict(zip(stored, in_parallel(lake.spark, lambda name: _save(quoted, name, stored[name]), stored)))
+
+
+def export_lake(lake: Lake, folder: str) -> dict[str, DataFrame]:
+    """As ``export_small_tables``, from the live gold tables of a lake in either format."""
+    live = lake.gold.live()
+    if live is None:
+        raise LookupError(f"{lake.root} has no live gold tables")
+    gold = {name: live.table(name).read_typed(CLEANED_TYPES) for name in SMALL_TABLES if live.has(name)}
+    return export_small_tables(lake.spark, gold, folder)
+
+
+def fresh_location(spark: SparkSession, database: str) -> str:
+    """An unused folder in the session's warehouse for a database that the catalog doesn't have yet.
+
+    A catalog that ends with its session leaves its tables' files behind, and Spark refuses to create tables on those.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}-{uuid.uuid4().hex[:8]}.db"
 
 
 def point_views_at(release: Release, names: Iterable[str], database: str) -> None:
@@ -57,15 +79,12 @@ def export_small_tables(spark: SparkSession, gold: Mapping[str, DataFrame], fold
     return dict(zip(names, exported))
 
 
-def export_csv_file(
-    rows: DataFrame, folder: str, name: str, order: Sequence[str], max_rows: int = MAX_EXPORT_ROWS
-) -> DataFrame:
-    """Replace ``<folder>/<name>/<name>.csv`` with the sorted rows, and read it back with each ``position``."""
-    spark, rows = rows.sparkSession, checkpoint(rows)
-    count = rows.count()
-    if count > max_rows:
-        raise ValueError(f"{name} has {count} rows, too many for one file; write it as a CSV table instead")
+def export_csv_file(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
+    """Replace ``<folder>/<name>/<name>.csv`` with the sorted rows, and read it back with each ``position``.
 
+    The rows are computed in parallel, but one task writes the file. Store large tables as CSV folders instead.
+    """
+    spark, rows = rows.sparkSession, checkpoint(rows)
     table = Table(spark, f"{folder}/{name}", "csv")
     doubles = {name: _without_exponent(name) for name, data_type in rows.dtypes if data_type == "double"}
     table.write(rows.coalesce(1).sortWithinPartitions(*nulls_last(*order)).withColumns(doubles))
@@ -75,6 +94,11 @@ def export_csv_file(
     return table.read(rows.schema).select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
+def _save(quoted_database: str, name: str, rows: DataFrame) -> DataFrame:
+    rows.write.saveAsTable(f"{quoted_database}.{name}", format="parquet", mode="overwrite")
+    return rows.sparkSession.table(f"{quoted_database}.{name}")
+
+
 def _without_exponent(name: str) -> Column:
     """A double as text with all its digits. Spark would write ten million as 1.0E7."""
     plain = F.expr(f"format_number(`{name}`, '0.0##########')")

@@ -1,5 +1,6 @@
 """Ready-to-run whole jobs. Each reads a data folder and writes to a new lake in the shared folder."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,22 @@ from tillhouse.model.inputs import stored_orders
 from tillhouse.model.silver import to_silver
 from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import publishing
+from tillhouse.plans.channels import build_channels, channel_kpis
 from tillhouse.plans.csv_build import DIMENSION_KEYS, read_csv_orders, sales_through_star
-from tillhouse.plans.star_build import FACT_AND_KPIS, StarBuild, star_tables, table_totals
+from tillhouse.plans.erasure import erase_inactive_customers
+from tillhouse.plans.star_build import FACT_AND_KPIS, BuildResult, StarBuild, star_tables, table_totals
 from tillhouse.quality.gates import Gates
 from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS
 from tillhouse.sources import tables
 from tillhouse.sources.csv_files import land_lines
 from tillhouse.storage import files
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.workspace import checkpoint, new_folder
 
 DATABASE = "tillhouse"
+CSV_DATABASE = "tillhouse_csv"
+# The day after the order history ends.
+ERASURE_DATE = dt.date(2026, 4, 1)
 _KPI_COLUMNS = "region string, total_sales double, avg_profit double, unique_customers bigint"
 
 
@@ -38,13 +44,8 @@ def fact_kpi_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived CSV files, load them into CSV layers and report through the stored star."""
     lake = Lake.scratch(spark, "csv")
-    landing = lake.path("landing", "orders")
-    files.make_folder(spark, landing)
-    land_lines(tables.order_csv_lines(spark, data_dir), landing)
-
     gold_tables = {name: star_tables()[name] for name in [*DIMENSION_KEYS, "fact_sales"]}
-    raw = read_csv_orders(landing, lake, by_position=True, line_end="\n")
-    result = StarBuild(raw, lake, gold_tables, Gates(regional_sales_only=False)).run()
+    result = StarBuild(_landed_orders(lake, data_dir), lake, gold_tables, Gates(regional_sales_only=False)).run()
     if result.passed:
         return sales_through_star(result.gold)
     attributes = "region_id int, customer_segment string, category string, region string"
@@ -81,7 +82,8 @@ def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_managed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish bronze, silver, the fact and the KPIs in the session catalog, and total each by name."""
-    published = publishing.publish_tables(tables.order_records(spark, data_dir), DATABASE, new_folder(spark, "catalog"))
+    location = publishing.fresh_location(spark, DATABASE)
+    published = publishing.publish_tables(tables.order_records(spark, data_dir), DATABASE, location)
     # Fixed now, because the next publication replaces the tables.
     return checkpoint(reduce(DataFrame.unionByName, [table_totals(name, rows) for name, rows in published.items()]))
 
@@ -102,6 +104,51 @@ def silver_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.write(to_silver(records).select(*SILVER_COLUMNS))
 
 
+def all_channel_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the four order histories into one star, and return its KPIs per channel and over all channels."""
+    typed_or_text = {read.__name__: read(spark, data_dir) for read in (tables.order_records, tables.order_feed)}
+    archives = {read.__name__: read(spark, data_dir) for read in (tables.order_csv_lines, tables.branch_csv_lines)}
+    result = build_channels(Lake.scratch(spark), typed_or_text, archives)
+    return result.gold["kpi_dashboard"] if result.passed else channel_kpis(result.silver.limit(0))
+
+
+def csv_lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake in CSV, publish and export from its stored layers, and report from what was handed over."""
+    lake = Lake.scratch(spark, "csv")
+    gold_tables = {name: star_tables()[name] for name in [*publishing.SMALL_TABLES, "fact_sales"]}
+    if not StarBuild(_landed_orders(lake, data_dir), lake, gold_tables).run().passed:
+        kpis = _KPI_COLUMNS.replace("region string", "region string, position int")
+        return literal_rows(spark, [], f"{kpis}, orders bigint, total_revenue decimal(38,2), last_order_date date")
+    fact = publishing.publish_lake(lake, CSV_DATABASE, publishing.fresh_location(spark, CSV_DATABASE))["fact_sales"]
+    exported = publishing.export_lake(lake, new_folder(spark, "exports"))["kpi_dashboard"]
+    regions = fact.groupBy("region").agg(
+        F.count("*").alias("orders"),
+        F.zeroifnull(F.sum(F.col("revenue").cast("decimal(28,2)"))).cast("decimal(38,2)").alias("total_revenue"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    # Fixed now, because the next publication replaces the tables.
+    return checkpoint(exported.join(regions, "region"))
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str, as_of: dt.date = ERASURE_DATE) -> DataFrame:
+    """Build a lake, erase the customers inactive for over a year from it, and count each table before and after."""
+    lake = Lake.scratch(spark)
+    built = StarBuild(tables.order_records(spark, data_dir), lake, gates=None).run()
+    before = checkpoint(built.inventory().selectExpr("table_name", "row_count AS rows_before"))
+    erase_inactive_customers(lake, as_of)
+    stored = lake.read_tables(star_tables())
+    after = BuildResult(stored.pop(BRONZE_TABLE), stored.pop(SILVER_TABLE), [], stored).inventory()
+    return before.join(after.selectExpr("table_name", "row_count AS rows_after", "total_sales AS sales_after"), "table_name")
+
+
+def _landed_orders(lake: Lake, data_dir: str) -> DataFrame:
+    """Land the archived CSV files in the lake, and read them as raw orders."""
+    landing = lake.path("landing", "orders")
+    files.make_folder(lake.spark, landing)
+    land_lines(tables.order_csv_lines(lake.spark, data_dir), landing)
+    return read_csv_orders(landing, lake, by_position=True, line_end="\n")
+
+
 def _live_totals(lake: Lake) -> tuple[int | None, float | None]:
     """The live fact's rows and the live KPI table's sales."""
     live = lake.gold.live()

@@ -8,7 +8,7 @@ with the same ``load_id`` skips every table that it has already finished.
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 
@@ -21,11 +21,12 @@ from tillhouse.functions.parsing import finite
 from tillhouse.model import dimensions
 from tillhouse.model.bronze import to_bronze
 from tillhouse.model.fact import fact_sales
-from tillhouse.model.silver import Keep, to_silver
+from tillhouse.model.silver import ORDER_KEY, Keep, to_silver
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.quality.gates import GateResult, Gates
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.releases import Release, check_load_id
+from tillhouse.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -80,11 +81,12 @@ class StarBuild:
     raw: DataFrame
     lake: Lake
     gold_tables: GoldTables = field(default_factory=star_tables)
-    gates: Gates = field(default_factory=Gates)
+    gates: Gates | None = field(default_factory=Gates)
     keep: Keep = "first"
     date_format: str | None = None
     ingestion_ts: dt.datetime | None = None
     load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    order_key: Sequence[str] = ORDER_KEY
 
     def __post_init__(self) -> None:
         check_load_id(self.load_id)
@@ -111,11 +113,19 @@ class StarBuild:
 
     @cached_property
     def _silver(self) -> DataFrame:
-        return self.lake.silver.write_once(to_silver(self._bronze, self.keep, self.date_format), self.load_id)
+        cleaned = to_silver(self._bronze, self.keep, self.date_format, self.order_key)
+        if self.lake.file_format == "parquet":
+            return self.lake.silver.write_once(cleaned, self.load_id)
+        # The gates and each gold table would parse the CSV again, so they share a copy in Parquet.
+        if self.lake.silver.holds(self.load_id):
+            return materialize(self.lake.silver.read(cleaned.schema))
+        cleaned = materialize(cleaned)
+        self.lake.silver.write_once(cleaned, self.load_id)
+        return cleaned
 
     @cached_property
     def _gate_results(self) -> list[GateResult]:
-        results = self.gates.check(self._silver)
+        results = self.gates.check(self._silver) if self.gates else []
         for gate in results:
             logger.log(logging.INFO if gate.passed else logging.ERROR, "load %s: gate %s", self.load_id, gate)
         return results

@@ -2,16 +2,18 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.trends import placed_and_dated, with_idle_days
+from tillhouse.analytics.trends import placed_and_dated
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.storage.workspace import checkpoint, materialize
 
 # A day is compared with the same weekday of this many weeks before it, if the region traded on half of them.
 USUAL_WEEKS = 8
+# What a silent day should have brought is the mean of its weekday over this many weeks before the silence.
+LEVEL_WEEKS = 16
 
 
 def margin_outliers(orders: DataFrame, fence: float = 3) -> DataFrame:
@@ -29,25 +31,62 @@ def margin_outliers(orders: DataFrame, fence: float = 3) -> DataFrame:
     )
 
 
-def volume_alerts(orders: DataFrame, factor: float = 2, deviations: float = 4) -> DataFrame:
+def volume_alerts(orders: DataFrame, factor: float = 2, deviations: float = 4, missed_orders: float = 12) -> DataFrame:
     """Days on which a region was ``silent``, ``low`` or ``high`` in orders, as after an outage or a double load.
 
-    The count must differ from the usual one, a median, by more than ``factor``. It must also differ
-    by more than ``deviations`` square roots of it, which spares small regions alerts by mere chance.
-    Every region is watched up to the latest date of any, so one that has stopped sending shows up.
+    A run of silent days is reported whole if it should have brought ``missed_orders`` in all, which
+    chance explains a few times in a million. Such a run of the whole company counts for every region.
+    A trading day must differ from the usual count, a median, by more than ``factor`` and by more than
+    ``deviations`` square roots of it. Regions are watched up to the company's latest date that follows
+    another within a week, so one that has stopped sending shows up and a mistyped year does not.
     """
     counts = checkpoint(placed_and_dated(orders).groupBy("region", "order_date").agg(F.count("*").alias("orders")))
-    days = with_idle_days(counts, "orders", until=counts.agg(F.max("order_date")).scalar())
+    company = counts.groupBy(F.lit("").alias("region"), "order_date").agg(F.sum("orders").alias("orders"))
+    previous = F.lag("order_date").over(Window.partitionBy("region").orderBy("order_date"))
+    in_series = company.withColumn("previous", previous).where("order_date <= previous + 7")
+    until = F.lit(in_series.agg(F.max("order_date")).first()[0]).cast("date")
 
-    weeks_before = Window.partitionBy("region", F.weekday("day")).orderBy("day").rowsBetween(-USUAL_WEEKS, -1)
-    count, usual = F.col("orders"), F.col("usual_orders")
+    # One value per day of the calendar at most.
+    closed = [row.day for row in _silent_days(company, until, missed_orders).select("day").collect()]
+    silent = _silent_days(counts, until, missed_orders, F.lit(closed).cast("array<date>"))
+    return silent.unionByName(_unusual_days(counts, factor, deviations))
+
+
+def _silent_days(counts: DataFrame, until: Column, missed_orders: float, closed: Column | None = None) -> DataFrame:
+    """The days of the gaps between trading days that missed enough orders, and any ``closed`` days in other gaps."""
+    today = F.unix_date("order_date")
+    by_date = Window.partitionBy("region").orderBy(today)
+    recent = by_date.rangeBetween(1 - 7 * LEVEL_WEEKS, 0)
+    weeks = F.least(F.ceil((today - F.min(today).over(by_date) + 1) / 7), F.lit(LEVEL_WEEKS))
+    on_weekday = [F.when(F.weekday("order_date") == day, F.col("orders")).otherwise(0) for day in range(7)]
+    gaps = counts.select(
+        "region",
+        F.date_add("order_date", 1).alias("first"),
+        F.least(F.lead("order_date").over(by_date) - 1, until).alias("last"),
+        F.array(*[F.sum(orders).over(recent) / weeks for orders in on_weekday]).alias("usual"),
+    ).where(until.isNotNull() & (F.col("first") <= F.col("last")))
+
+    days = F.sequence("first", "last")
+    missed = F.aggregate(days, F.lit(0.0), lambda total, day: total + F.col("usual")[F.weekday(day)])
+    reported = F.when(missed >= missed_orders - 1e-9, days)
+    if closed is not None:
+        reported = reported.otherwise(F.filter(closed, lambda day: day.between(F.col("first"), F.col("last"))))
+    return gaps.withColumn("day", F.explode(reported)).selectExpr(
+        "region", "day", "0L AS orders", "usual[weekday(day)] AS usual_orders", "'silent' AS alert"
+    )
+
+
+def _unusual_days(counts: DataFrame, factor: float, deviations: float) -> DataFrame:
+    same_weekday = Window.partitionBy("region", F.weekday("order_date")).orderBy(F.unix_date("order_date"))
     # Silent days don't set the standard, or reopening after a closure would look like a surge.
-    traded = F.nullifzero(count)
-    is_known = F.count(traded).over(weeks_before) >= USUAL_WEEKS / 2
+    weeks_before = same_weekday.rangeBetween(-7 * USUAL_WEEKS, -1)
+    count, usual = F.col("orders"), F.col("usual_orders")
+    is_known = F.count(count).over(weeks_before) >= USUAL_WEEKS / 2
     is_far = (count * factor < usual) | (count > usual * factor)
     is_beyond_chance = F.abs(count - usual) > deviations * F.sqrt(usual + 1)
     return (
-        days.withColumn("usual_orders", F.when(is_known, F.percentile(traded, 0.5).over(weeks_before)))
+        counts.withColumn("usual_orders", F.when(is_known, F.percentile(count, 0.5).over(weeks_before)))
         .where(is_far & is_beyond_chance)
-        .withColumn("alert", F.when(count == 0, "silent").when(count < usual, "low").otherwise("high"))
+        .withColumn("alert", F.when(count < usual, "low").otherwise("high"))
+        .withColumnRenamed("order_date", "day")
     )

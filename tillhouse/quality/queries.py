@@ -69,10 +69,10 @@ def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the updated orders that the history's dimensions have no member for, per key."""
+    """List the updated orders that the history's dimensions have no member for, with each missing key."""
     keys = ["customer_id", "product_id", "region", "order_date"]
     history = stored_orders(spark, data_dir, *keys)
-    updated = materialize(updated_orders(spark, data_dir).select(*keys, "sales"))
+    updated = materialize(updated_orders(spark, data_dir).select("order_id", *keys, "sales"))
     return reduce(DataFrame.union, [totals.orphan_keys(updated, history.select(key).distinct(), key) for key in keys])
 
 

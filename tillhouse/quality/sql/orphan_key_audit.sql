@@ -1,13 +1,7 @@
 WITH keyed AS (
-  SELECT is_update, sales, unnest(['customer_id', 'product_id', 'region', 'order_date']) AS key_column,
+  SELECT is_update, order_id, sales, unnest(['customer_id', 'product_id', 'region', 'order_date']) AS key_column,
     unnest([customer_id, product_id, region, order_date::VARCHAR]) AS key_value
   FROM (SELECT false AS is_update, * FROM history_orders UNION ALL SELECT true, * FROM latest_messages)
-),
-orphans AS (
-  SELECT key_column, count(*) AS orders, sum(sales) AS sales
-  FROM keyed GROUP BY key_column, key_value HAVING bool_and(is_update)
 )
-SELECT key_column, count(orders) AS missing_keys, coalesce(sum(orders), 0)::BIGINT AS orphan_orders,
-  coalesce(sum(sales), 0) AS orphan_sales
-FROM (VALUES ('customer_id'), ('product_id'), ('region'), ('order_date')) AS dimensions(key_column)
-LEFT JOIN orphans USING (key_column) GROUP BY key_column
+SELECT order_id, key_column, key_value, sales FROM keyed
+QUALIFY bool_and(is_update) OVER (PARTITION BY key_column, key_value)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import in_cents, total
 from tillhouse.functions.parsing import finite
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.literals import literal_rows
+from tillhouse.storage.workspace import materialize
 
 # Each line on the left must equal the sum of the two on the right.
 BALANCES = (("bronze", "duplicates", "silver"), ("silver", "no_region", "dashboard"))
@@ -62,12 +63,12 @@ def join_fanout(orders: DataFrame, dimension: str, key: str, attributes: Sequenc
 
 
 def orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row on the fact's keys that a dimension lacks: the orders and sales that an inner join would lose."""
-    per_key = fact.groupBy(key).agg(F.count("*").alias("orders"), F.sum(in_cents("sales")).alias("cents"))
-    figures = absent_from(per_key, dimension, [key]).selectExpr(
-        "count(*) AS missing_keys", "sum(orders) AS orphan_orders", "sum(cents) / 100 AS orphan_sales"
+    """The orders that an inner join to a dimension would lose, each with the key that the dimension lacks."""
+    missing = materialize(absent_from(fact.select(key).distinct(), dimension, [key]).withColumn("_lacks", F.lit(True)))
+    orphans = lookup(fact, {key: missing}, spread_by="order_id").where("_lacks")
+    return orphans.select(
+        "order_id", F.lit(key).alias("key_column"), F.col(key).cast("string").alias("key_value"), "sales"
     )
-    return figures.fillna(0).select(F.lit(key).alias("key_column"), "*")
 
 
 def _figures(rows: DataFrame) -> DataFrame:

@@ -56,6 +56,15 @@ CSV_BRONZE = struct_of(
 )
 FILE_LINES = struct_of(file_name=StringType(), line_no=IntegerType(), line=StringType())
 
+# CSV layers keep no types. These are the ones of the columns that a build adds or converts; the rest are text.
+LOAD_TYPES = {"ingest_seq": LongType(), "line_no": LongType(), "ingestion_ts": TimestampType()}
+CLEANED_TYPES = (
+    LOAD_TYPES
+    | {name: _SILVER_FIELDS[name] for name in ("order_date", *MEASURES, "revenue")}
+    | dict.fromkeys(("region_id", "year", "month", "day", "quarter"), IntegerType())
+    | {"total_sales": DoubleType(), "avg_profit": DoubleType(), "unique_customers": LongType()}
+)
+
 
 def extended(schema: StructType, **extra: DataType) -> StructType:
     """A schema followed by some more fields."""

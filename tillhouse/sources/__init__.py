@@ -1 +1 @@
-"""Ways for raw orders to come in: stored tables, CSV files and a generator."""
+"""Ways for raw orders to come in: stored tables and CSV files."""

@@ -7,16 +7,20 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import with_position
 from tillhouse.operators.parallel import shuffle_partitions
 from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.tables import NULL_PARTITION, Table
-from tillhouse.storage.workspace import materialize, new_folder
+from tillhouse.storage.workspace import checkpoint, materialize, new_folder
 
 # Files up to this length are never cut into pieces.
 MIN_PIECE_LINES = 10_000
 _TEXT_SCHEMA = "line string"
 _PIECE_PATH = r"/file_name=([^/]*)/first_line=(-?[0-9]+)/[^/]*\z"
 _SPLIT = ["_path", "_start"]
+# In a piece, a byte that UTF-8 never uses stands for an LF within a line, which would otherwise end it.
+_INNER_LF = "string(X'FF')"
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -35,6 +39,30 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return rows.join(splits, _SPLIT).select(ingest_seq, "file_name", _line_no(), "line")
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_lines``, for files whose quoted values may hold line breaks. Records end at LF or CRLF.
+
+    The files are still read in splits, by many tasks. Within a file, the lines with an odd number
+    of quotes open and close a record in turn, and only the lines of such records are brought
+    together. A record has the number of its first line. One quote left open by mistake pairs up
+    all later ones of its file wrongly, so use ``read_lines`` where records never span lines.
+    """
+    lines = read_lines(spark, folder, line_end="\n")
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    odd = with_position(checkpoint(lines.where(quotes % 2 == 1).select("ingest_seq", "file_name")), ["ingest_seq"])
+    firsts = materialize(odd.groupBy("file_name").agg(F.min("position").alias("first")))
+    spans = lookup(odd, {"file_name": firsts}, spread_by="position").groupBy("first", F.expr("(position - first) div 2"))
+    spans = spans.agg(F.min("ingest_seq").alias("record"), F.max("ingest_seq").alias("last"))
+    members = materialize(spans.select("record", F.explode(F.sequence("record", "last")).alias("ingest_seq")))
+
+    parts = F.sort_array(F.collect_list(F.struct("ingest_seq", "line")))
+    joined = lines.join(members, "ingest_seq").groupBy(F.col("record").alias("ingest_seq"), "file_name")
+    joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
+    records = lines.join(members, "ingest_seq", "left_anti").unionByName(joined)
+    line = F.col("line")
+    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+
+
 def watch_lines(
     spark: SparkSession, folder: str, line_end: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,7 +87,7 @@ def land_lines(lines: DataFrame, folder: str, min_piece_lines: int = MIN_PIECE_L
     (
         lines.withColumn("first_line", F.min("line_no").over(piece))
         .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", "line")
+        .select("file_name", "first_line", F.replace("line", F.lit("\n"), F.expr(_INNER_LF)).alias("line"))
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("file_name", "first_line")
@@ -68,7 +96,11 @@ def land_lines(lines: DataFrame, folder: str, min_piece_lines: int = MIN_PIECE_L
 
 
 def _with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr("line", "_metadata.file_path AS _path", "_metadata.file_block_start AS _start")
+    is_escaped = F.col("line").contains(F.expr(_INNER_LF)) & F.col("_metadata.file_path").rlike(_PIECE_PATH)
+    line = F.when(is_escaped, F.replace("line", F.expr(_INNER_LF), F.lit("\n"))).otherwise(F.col("line"))
+    return text.withColumn("line", line).selectExpr(
+        "line", "_metadata.file_path AS _path", "_metadata.file_block_start AS _start"
+    )
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

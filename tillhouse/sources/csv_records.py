@@ -16,7 +16,8 @@ from tillhouse.storage.workspace import materialize
 
 OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
 # From narrow to wide.
-INFERRED_TYPES = ("bigint", "double", "string")
+_PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda text: text}
+INFERRED_TYPES = tuple(_PARSERS)
 
 
 def text_records(lines: DataFrame, schema: StructType = TEXT_ORDER) -> DataFrame:
@@ -42,10 +43,7 @@ def typed_records(lines: DataFrame, schema: StructType = TYPED_ORDER) -> DataFra
     text = fields.select(*lines.columns, F.col("_fields").isNull().alias("_malformed"), *_by_position(schema))
 
     numeric = [field for field in schema if field.dataType in (LongType(), DoubleType())]
-    typed = text.withColumns(
-        {f"_text_{field.name}": F.col(field.name) for field in numeric}
-        | {field.name: _convert(F.col(field.name), field.dataType) for field in numeric}
-    )
+    typed = with_types(text.withColumns({f"_text_{field.name}": F.col(field.name) for field in numeric}), schema)
     lost = " OR ".join(f"(`_text_{field.name}` IS NOT NULL AND `{field.name}` IS NULL)" for field in numeric)
     status = F.when(F.col("_malformed"), MALFORMED).when(F.expr(lost or "false"), BAD_VALUE).otherwise(OK)
     return typed.withColumn("status", status).select(
@@ -133,6 +131,40 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_types(records: DataFrame, schema: StructType = TYPED_ORDER) -> DataFrame:
+    """Convert the schema's numeric fields from text. A value that doesn't fit becomes null."""
+    numeric = [field for field in schema if field.dataType in (LongType(), DoubleType())]
+    return records.withColumns({field.name: _convert(F.col(field.name), field.dataType) for field in numeric})
+
+
+def inferred_values(lines: DataFrame) -> DataFrame:
+    """One row per field of each record that fits its header, with the value under its column's inferred type."""
+    columns = F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type")))
+    layouts = materialize(infer_column_types(lines).groupBy("file_name").agg(columns.alias("columns")))
+    records = _body(lines).where(is_record(F.col("line")))
+    records = lookup(records, {"file_name": layouts}, spread_by="line_no").withColumn("field", split_fields(F.col("line")))
+    fitting = F.when(F.size("field") == F.size("columns"), F.arrays_zip("columns", "field"))
+    cells = records.select("file_name", "line_no", F.inline(fitting)).select("file_name", "line_no", "columns.*", "field")
+    values = {
+        f"{name}_value": F.when(F.col("inferred_type") == name, parse(field_value(F.col("field"))))
+        for name, parse in _PARSERS.items()
+    }
+    return cells.withColumns(values).drop("field")
+
+
+def inferred_table(lines: DataFrame) -> DataFrame:
+    """The records of one file, as a table with the names in its header and the types inferred from all values."""
+    if lines.select("file_name").distinct().limit(2).count() > 1:
+        raise ValueError("types are inferred per file, so pass the lines of one")
+    columns = sorted(infer_column_types(lines).collect(), key=lambda column: column.position)
+    if not columns:
+        raise ValueError("the file has no usable header")
+    line = F.col("line")
+    fields = _body(lines).where(is_record(line, len(columns))).select(split_fields(line).alias("fields"))
+    values = [_PARSERS[column.inferred_type](field_value(F.get("fields", at))) for at, column in enumerate(columns)]
+    return fields.select(*(value.alias(column.column_name) for value, column in zip(values, columns)))
+
+
 def _body(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1")
 

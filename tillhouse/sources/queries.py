@@ -27,6 +27,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.infer_column_types(tables.branch_csv_lines(spark, data_dir))
 
 
+def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the branch files without a schema, converting each value to the type inferred for its column."""
+    return csv_records.inferred_values(tables.branch_csv_lines(spark, data_dir))
+
+
 def branch_feed_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring branch files with differing headers into one bronze table, setting unfit lines aside."""
     lake = Lake.scratch(spark)

@@ -1,9 +1,11 @@
 """The folder layout of the bronze, silver and gold layers."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.schemas import CLEANED_TYPES, LOAD_TYPES
 from tillhouse.storage.releases import Releases
 from tillhouse.storage.tables import Table
 from tillhouse.storage.workspace import new_folder
@@ -47,3 +49,10 @@ class Lake:
     def gold(self) -> Releases:
         """The star schema, whose tables are replaced together."""
         return Releases(self.spark, self.path("gold", "star"), self.file_format)
+
+    def read_tables(self, gold_names: Iterable[str]) -> dict[str, DataFrame]:
+        """Bronze, silver and those of the named gold tables that are live, each with its column types."""
+        live = self.gold.live()
+        gold = {name: live.table(name).read_typed(CLEANED_TYPES) for name in gold_names if live and live.has(name)}
+        layers = {BRONZE_TABLE: self.bronze.read_typed(LOAD_TYPES), SILVER_TABLE: self.silver.read_typed(CLEANED_TYPES)}
+        return layers | gold

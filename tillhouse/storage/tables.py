@@ -1,13 +1,14 @@
 """A table as one folder of Parquet or CSV files."""
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
+from tillhouse.schemas import struct_of
 from tillhouse.storage import files
 
 # RFC 4180 in both directions. Spark's own defaults trim spaces, escape with a backslash and cut
@@ -63,6 +64,13 @@ class Table:
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return (reader.schema(schema) if schema else reader).load(self.path)
 
+    def read_typed(self, types: Mapping[str, DataType]) -> DataFrame:
+        """The stored rows. A CSV table has the columns of its header, as text unless ``types`` names them."""
+        rows = self.read()
+        if self.file_format != "csv":
+            return rows
+        return self.read(struct_of(**{name: types.get(name, StringType()) for name in rows.columns}))
+
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return the rows as stored. A folder that holds anything else is refused."""
         if not files.holds_only(self.spark, self.path, [*_TABLE_CONTENT, self.single_file]):

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from tillhouse.functions.money import BALANCE_TYPE, as_balance
+from tillhouse.functions.money import BALANCE_TYPE, as_balance, balance_sum, balance_value
 from tillhouse.incremental.kpis import KPI_FIELDS, KpiLedger
 from tillhouse.incremental.orders import OrderVersions, movements
 from tillhouse.model.silver import ORDER_KEY
-from tillhouse.operators.joins import join_on_keys, restrict
+from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.schemas import order_schema
 from tillhouse.storage.batches import KeyedTable
+from tillhouse.storage.workspace import materialize
 from tillhouse.streaming.job import StreamJob
 
 
@@ -59,11 +60,11 @@ class HourlySales(StreamJob):
             )
         )
         touched = changes.unionByName(self._hours.matching(changes)).groupBy(*self._hours.keys)
-        self._hours.upsert(touched.agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales")), batch)
+        self._hours.upsert(touched.agg(F.sum("orders").alias("orders"), balance_sum("sales").alias("sales")), batch)
 
     def read(self) -> DataFrame:
         hours = self._hours.read().where("orders > 0")
-        return hours.select("region", "hour_start", "orders", F.col("sales").cast("double").alias("total_sales"))
+        return hours.select("region", "hour_start", "orders", balance_value("sales").alias("total_sales"))
 
 
 class LiveCustomers(StreamJob):
@@ -94,24 +95,26 @@ class LiveCustomers(StreamJob):
                 F.max("update_seq").alias("update_seq"),
                 F.max_by("customer_segment", "update_seq").alias("customer_segment"),
                 F.zeroifnull(F.sum("orders")).alias("orders"),
-                F.sum("sales").alias("sales"),
+                balance_sum("sales").alias("sales"),
                 F.max("order_date").alias("order_date"),
             )
         )
         self._customers.upsert(summary, batch)
 
     def read(self) -> DataFrame:
-        renamed = ["double(sales) AS total_sales", "order_date AS last_order_date"]
+        renamed = [balance_value("sales").alias("total_sales"), F.col("order_date").alias("last_order_date")]
         customers = self._customers.read().where("orders > 0")
-        return customers.selectExpr("customer_id", "customer_segment", "orders", *renamed)
+        return customers.select("customer_id", "customer_segment", "orders", *renamed)
 
     def _recounted(self, earlier: DataFrame, losers: DataFrame, changes: DataFrame) -> DataFrame:
         """A latest date or segment can't be taken back, so customers who lost an order start afresh.
 
         Their remaining orders stand in for their summary, beside an empty row in case none remain.
         """
-        key, losers = ["customer_id"], losers.distinct()
-        remaining = restrict(join_on_keys(self._orders.read(), changes, ORDER_KEY, "left_anti"), losers, key)
+        key, losers = ["customer_id"], materialize(losers.distinct())
+        marks = {"customer_id": losers.withColumn("has_lost", F.lit(True))}
+        theirs = lookup(self._orders.read(), marks, spread_by="order_id").where("has_lost")
+        remaining = join_on_keys(theirs, changes, ORDER_KEY, "left_anti")
         unaffected = join_on_keys(earlier, losers, key, "left_anti")
         return unaffected.unionByName(_as_summaries(remaining)).unionByName(losers, allowMissingColumns=True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.parallel import in_parallel, shuffle_partitions
+from tillhouse.operators.parallel import in_parallel
 from tillhouse.schemas import ORDER_UPDATES
 from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.batches import AppendTable, BatchLog
@@ -67,15 +67,20 @@ class StreamJob(ABC):
 class MessageJob(StreamJob):
     """A job that gets each message once, however often and however late it is delivered.
 
-    The numbers of the messages seen live in Spark's state store. No watermark lets them expire,
-    because that would also drop late messages.
+    The messages seen live in Spark's state store. No watermark lets them expire, because that would
+    also drop late messages.
     """
 
+    output_mode = "update"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A stream's dropDuplicates sends all copies to one task, so a salted pass thins them out first.
-        salt = F.floor(F.rand() * shuffle_partitions(self.spark))
-        thinned = stream.withColumn("_salt", salt).dropDuplicates(["update_seq", "_salt"])
-        return thinned.drop("_salt").dropDuplicates(["update_seq"])
+        # Unlike dropDuplicates, an aggregation thins out a message's copies before the shuffle.
+        stamped = stream.withColumn("_batch_time", F.current_timestamp())
+        seen = stamped.groupBy("update_seq").agg(
+            F.first(F.struct(*stream.columns)).alias("message"),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
+        )
+        return seen.where("is_new").select("message.*")
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """A micro-batch in a form that can be read many times without running the stateful step again."""
