@@ -74,7 +74,8 @@ def _probe_keys(max_edits: int, min_chars: int) -> Column:
         (shorter, shift, segment)
         for shorter in range(parts)
         for segment in range(parts)
-        for shift in range(max(-segment, shorter - max_edits + segment), min(segment, shorter + max_edits - segment) + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shift - shorter) <= max_edits - segment
     ]
 
     def key(length: Column, shorter: int, shift: int, segment: int) -> Column:
@@ -99,21 +100,30 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
     probes = probes.select("key", *_PLACE, (F.col("number") < parts).alias("indexed"))
     hits = probes.join(index, "key").where("several OR doc != sole_doc OR line_no != sole_line_no")
     prober = F.struct(*_PLACE, "indexed")
-    sole = F.struct(F.col("sole_doc").alias("doc"), F.col("sole_line_no").alias("line_no"), F.lit(True).alias("indexed"))
-    return stage(hits.select("key", F.inline(F.when(F.col("several"), F.array(prober)).otherwise(F.array(prober, sole)))))
+    sole = F.expr("struct(sole_doc AS doc, sole_line_no AS line_no, true AS indexed)")
+    met = F.when(F.col("several"), F.array(prober)).otherwise(F.array(prober, sole))
+    return stage(hits.select("key", F.inline(met)))
 
 
 def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
-    """The places of lines that have a near line before them. A semi-join stops at the first, and lists no pairs."""
+    """The places of lines that have a near line before them."""
     slices = shared.groupBy("key").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
     per_line = shared.join(slices, "key").groupBy(*_PLACE)
     per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "slices")).alias("segments"))
     texts = sieve(lines.select(*_PLACE, "line"), shared, *_PLACE).join(per_line, list(_PLACE))
     entries = stage(texts.withColumn("parity", bigram_parity(F.col("line"))))
     entries = entries.select(*_PLACE, "line", "parity", F.inline("segments"))
+    dealt = entries.withColumn("slice", F.pmod(F.xxhash64(*_PLACE), F.col("slices")))
 
-    later = entries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("later")
-    earlier = entries.withColumn("slice", F.pmod(F.xxhash64(*_PLACE), F.col("slices"))).alias("earlier")
+    # In a crowd of near lines, most find a match in their own slice. Only the others search all slices.
+    settled = stage(_with_earlier_match(dealt, dealt, max_edits))
+    searching = entries.where("slices > 1").join(settled, list(_PLACE), "left_anti")
+    searching = searching.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return settled.union(_with_earlier_match(searching, dealt.where("slices > 1"), max_edits))
+
+
+def _with_earlier_match(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:
+    """A semi-join, which stops at a line's first match and lists no pairs."""
     meet = F.expr("later.key = earlier.key AND later.slice = earlier.slice")
     may_match = F.expr(
         f"""bit_count(later.parity ^ earlier.parity) <= {4 * max_edits}
@@ -121,7 +131,7 @@ def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFr
         AND (earlier.doc < later.doc OR earlier.doc = later.doc AND earlier.line_no < later.line_no)"""
     )
     matches = F.when(may_match, within_edits(F.col("later.line"), F.col("earlier.line"), max_edits))
-    return later.join(earlier, meet & matches, "left_semi").select(*_PLACE)
+    return later.alias("later").join(earlier.alias("earlier"), meet & matches, "left_semi").select(*_PLACE)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
