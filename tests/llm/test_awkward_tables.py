@@ -1,15 +1,30 @@
 """Every operator and pipeline stage on empty tables, null and repeated ids and clashing columns."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import by_id, prose, with_words_replaced
-from tillhouse.llm import embeddings, licenses, line_dedup, minhash, packing, pieces, quality, repeats, secret_scan
+from tillhouse.llm import (
+    embeddings,
+    frames,
+    licenses,
+    line_dedup,
+    minhash,
+    packing,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+)
 from tillhouse.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from tillhouse.llm.site_style import extract_main_text
 from tillhouse.operators.literals import literal_rows
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["id", "doc", "row", "key", "group", "KEPT", "secrets", "matches", "ids", "n_lines", "_word", "a.b"]
 
@@ -30,7 +45,7 @@ OPERATORS = {
 
 
 def table(spark, rows):
-    rows = literal_rows(spark, [(number, text, None, None, text and len(text)) for number, text in rows], DOCUMENTS)
+    rows = literal_rows(spark, [(number, text, None, None, len(text or "")) for number, text in rows], DOCUMENTS)
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
@@ -43,6 +58,14 @@ def test_every_row_gets_a_result_and_an_empty_table_none(spark, name):
     assert OPERATORS[name](table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("name", ["lines", "licenses"])
+def test_native_operators_start_no_python(spark, name, monkeypatch):
+    plans, store = [], frames.materialize
+    monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(rows) or store(rows))
+    plans.append(OPERATORS[name](table(spark, [(0, prose(1, 60))])))
+    assert not any(re.search("Python|Pandas|Arrow|Cartesian", rows._jdf.queryExecution().toString()) for rows in plans)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     first, second = prose(1, 200), prose(2, 200)
     # The token is made up for the test.

@@ -87,7 +87,8 @@ def test_exactly_the_bytes_in_repeated_windows_go(spark, spread_out, monkeypatch
     passage, long = prose(0, 80), prose(1, 30_000)
     texts = [f"{prose(seed, seed)}{passage[seed : 190 + 6 * seed]}{prose(-seed - 99, 40)}" for seed in range(2, 40)]
     texts += [with_words_replaced(passage, 1, seed) for seed in range(10)]
-    texts += [*ODD_TEXTS, "z" * 200, "y" * 201, "abcdefg" * 30, "w" * 3000, long, long[70_000:70_200], "v" * 199, "v" * 199]
+    texts += [*ODD_TEXTS, "z" * 200, "y" * 201, "abcdefg" * 30, "w" * 3000, "v" * 199, "v" * 199]
+    texts += [long, long[70_000:70_200]]
     data = [(text or "").encode() for text in texts]
     uses = Counter(text[start : start + 200] for text in data for start in range(len(text) - 199))
     for text, row in zip(data, by_id(repeats.remove_repeats(documents(spark, texts))), strict=True):
@@ -109,7 +110,8 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark, spread_out, monke
     variants = [with_words_replaced(prose(2, 100), 1 + seed % 4, seed) for seed in range(30)]
     boilerplate = [f"{prose(3, 80)} {prose(seed, 12)}" for seed in range(10, 25)]
     at_the_limit = [" ".join(map(str, range(count))) for count in (22, 19)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "One\ttwo", "É", "é", *chain, *variants, *boilerplate, *at_the_limit]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "One\ttwo", "É", "é"]
+    texts += [*chain, *variants, *boilerplate, *at_the_limit]
     random.Random(10).shuffle(texts)
 
     lists = [words_of(ascii_lower(text)) for text in texts]
@@ -144,11 +146,13 @@ def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch):
     matrix = centres[np.append(draw.integers(120, size=300), [0] * 80)] + 0.32 * draw.normal(size=(380, 32))
     matrix = np.vstack([matrix, matrix[:5], 1e200 * matrix[5:7]])
     unusable = [None, [], [0.0] * 32, [None, *[1.0] * 31], [math.nan] * 32, [math.inf] * 32, [1.0, 2.0]]
-    rows = literal_rows(spark, enumerate([*matrix.tolist(), *unusable, *unusable[:-1]]), "vec_id long, embedding array<double>")
+    vectors = [*matrix.tolist(), *unusable, *unusable[:-1]]
+    rows = literal_rows(spark, enumerate(vectors), "vec_id long, embedding array<double>")
 
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
     close = np.pad(units @ units.T >= 0.9, (0, 13)) & ~np.eye(len(units) + 13, dtype=bool)
     lowest = lowest_reachable(len(close), lambda a, b: close[a, b])
     found = by_id(embeddings.near_duplicate_vectors(rows, miss_rate=1e-6), "vec_id")
-    assert [tuple(row.values()) for row in found] == [(n, close[n].sum(), low, low == n) for n, low in enumerate(lowest)]
+    expected = [(number, close[number].sum(), low, low == number) for number, low in enumerate(lowest)]
+    assert [tuple(row.values()) for row in found] == expected

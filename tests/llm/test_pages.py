@@ -9,7 +9,8 @@ from tillhouse.operators.literals import literal_rows
 
 
 def pages(spark, rows):
-    return literal_rows(spark, [(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return literal_rows(spark, numbered, "page_id long, url string, html string")
 
 
 def unmarked_page(seed: int) -> str:
@@ -28,7 +29,7 @@ def unmarked_page(seed: int) -> str:
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept', "kept"),
         ('<header>Site</header><nav>n</nav><div class="top-ad">buy</div><p>kept<form>f</form><footer>f', "kept"),
         ('<div class="has-sidebar"><article><header><h1>H</h1></header><p>kept</article></div><p>x', "H kept"),
-        ('<article><p>kept <a href=x>link</a><button>b</button><div id="comments"><article>c</article></div>', "kept link"),
+        ('<article><p>kept <a href=x>link</a><button>b</button><div id="comments"><article>c</article>', "kept link"),
         ("<ul><li><a href=1>One</a><li><a href=2>Two</a></ul><table><tr><td>a<td>b</table><p hidden>h", "a b"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a href='", "deep"),
     ],

@@ -30,7 +30,9 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in transform(batches)), schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     """``applyInArrow`` in the same way. The caller must have bounded the size of the groups."""
     schema, arrow_schema = _schemas(schema)
     _ship_package(rows.sparkSession)

@@ -181,7 +181,8 @@ def _screen(tile: pa.Table, threshold: float) -> Columns:
     bits = queries.shape[1]
     rounding = steps.max() / 2 * math.sqrt(bits) / factors
     floors = threshold - error_bounds(factors, bits, threshold) - rounding
-    left, right = np.nonzero(estimate_cosines(signs, factors, queries.view(np.int8) * steps[:, None]) >= floors[:, None])
+    estimates = estimate_cosines(signs, factors, queries.view(np.int8) * steps[:, None])
+    left, right = np.nonzero(estimates >= floors[:, None])
 
     # Each pair is taken once: in the first table that has it, and in the tile of its two blocks.
     blocks = tile["block"].to_numpy()

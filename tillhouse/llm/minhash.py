@@ -55,7 +55,8 @@ def near_duplicate_groups(
     needed = min_collisions(coordinates, similarity, miss_rate)
     prefixes = stage(_prefix_postings(posted, needed))
     codes = sieve(posted.select("id", F.col("code").alias("payload")), prefixes, "id")
-    clusters = components(link_within_groups(prefixes, codes, partial(_colliding_roots, needed=needed), BLOCK_DOCUMENTS))
+    colliding = partial(_colliding_roots, needed=needed)
+    clusters = components(link_within_groups(prefixes, codes, colliding, BLOCK_DOCUMENTS))
 
     candidates = stage(
         sieve(texts, clusters, "id").join(clusters.hint("shuffle_hash"), "id").select(
@@ -126,7 +127,8 @@ def _prefix_postings(sketches: DataFrame, needed: int) -> DataFrame:
     """Each document under its shortest lists. Lists of one count as part of the prefix, but aren't made."""
     postings = sketches.select("id", F.explode("keys").alias("group"))
     lengths = stage(postings.groupBy("group").agg(F.count("*").alias("length")).where("length > 1"))
-    shared = postings.join(lengths, "group").groupBy("id").agg(F.collect_set(F.struct("length", "group")).alias("lists"))
+    lists = F.collect_set(F.struct("length", "group")).alias("lists")
+    shared = postings.join(lengths, "group").groupBy("id").agg(lists)
     prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - needed + 1)
     return shared.where(F.size("lists") >= needed).select(
         F.explode(prefix["group"]).alias("group"), "id", F.lit(1).cast("long").alias("weight")
