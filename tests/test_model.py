@@ -161,3 +161,10 @@ def test_ledger_files_hold_the_rows_in_order_when_read_by_name(spark, awkward_di
     positions = [position for part in parts for position in pq.read_table(part)["position"].to_pylist()]
     assert len(parts) > 1
     assert positions == list(range(1, ledger.count() + 1))
+
+
+def test_many_regions_are_numbered_as_few_are(spark, monkeypatch):
+    silver = to_silver(records(spark, *({"region": region} for region in ["b", None, "a", "B"])))
+    for few in (1000, 2):
+        monkeypatch.setattr(dimensions, "FEW_REGIONS", few)
+        assert tuples(dimensions.dim_region(silver)) == [("B", 1), ("a", 2), ("b", 3), (None, 4)]

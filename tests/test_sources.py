@@ -124,3 +124,11 @@ def test_a_file_is_read_with_the_types_inferred_from_all_its_values(spark):
     table = csv_records.inferred_table(file_lines(spark, " Id,Price,Day", "0017,1,2026-01-05", "-2, 2.5e0,", "3,cut"))
     assert table.dtypes == [("id", "bigint"), ("price", "double"), ("day", "string")]
     assert tuples(table) == [(17, 1, "2026-01-05"), (-2, 2.5, None)]
+
+
+def test_lines_are_never_numbered_by_counts_that_no_longer_hold(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line\n" * 500)
+    lines = read_lines(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("x\n" * 1250)
+    with pytest.raises(Exception, match="changed after their lines were counted"):
+        lines.collect()

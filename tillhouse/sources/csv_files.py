@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.parallel import shuffle_partitions
 from tillhouse.sources.landing import landing_reader
-from tillhouse.storage.tables import NULL_PARTITION, Table
-from tillhouse.storage.workspace import checkpoint, materialize, new_folder
+from tillhouse.storage.tables import NULL_PARTITION
+from tillhouse.storage.workspace import checkpoint, materialize
 
 # Files up to this length are never cut into pieces.
 MIN_PIECE_LINES = 10_000
 _TEXT_SCHEMA = "line string"
 _PIECE_PATH = r"/file_name=([^/]*)/first_line=(-?[0-9]+)/[^/]*\z"
 _SPLIT = ["_path", "_start"]
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # In a piece, a byte that UTF-8 never uses stands for an LF within a line, which would otherwise end it.
 _INNER_LF = "string(X'FF')"
 
@@ -27,16 +29,18 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """All lines under a folder, with ``file_name``, ``line_no`` and ``ingest_seq``.
 
     ``ingest_seq`` orders the lines by file name and then by line. Lines end at LF, CR or CRLF
-    unless ``line_end`` says otherwise.
+    unless ``line_end`` says otherwise. One pass counts the lines of each split; they are then numbered
+    as they are read, without a copy.
     """
-    text = spark.read.schema(_TEXT_SCHEMA).text(folder, lineSep=line_end, recursiveFileLookup=True)
-    # Spark cuts files by the cores that it has at the time, so a second scan could number differently.
-    rows = Table(spark, new_folder(spark, "lines")).write(_with_row_ids(_with_split(text)))
+    rows = _with_row_ids(_scan_in_fixed_splits(spark, folder, line_end))
     # This window sees one row per file split, a list that Spark already holds to plan the scan.
     in_order = Window.orderBy("file_name", "_first_line", *_SPLIT)
     splits = materialize(_splits(rows).withColumn("_first_seq", F.sum("_lines").over(in_order) - F.col("_lines") + 1))
+    changed = F.raise_error(F.lit("the files changed after their lines were counted"))
+    checked = F.when(F.expr("_id - _first_id BETWEEN 0 AND _lines - 1"), F.col("_id")).otherwise(changed)
     ingest_seq = F.expr("_first_seq + _id - _first_id").alias("ingest_seq")
-    return rows.join(splits, _SPLIT).select(ingest_seq, "file_name", _line_no(), "line")
+    numbered = rows.join(splits, _SPLIT, "left").withColumn("_id", checked)
+    return numbered.select(ingest_seq, "file_name", _line_no(), "line")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +51,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     together. A record has the number of its first line. One quote left open by mistake pairs up
     all later ones of its file wrongly, so use ``read_lines`` where records never span lines.
     """
-    lines = read_lines(spark, folder, line_end="\n")
+    lines = materialize(read_lines(spark, folder, line_end="\n"))
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     odd = with_position(checkpoint(lines.where(quotes % 2 == 1).select("ingest_seq", "file_name")), ["ingest_seq"])
     firsts = materialize(odd.groupBy("file_name").agg(F.min("position").alias("first")))
-    spans = lookup(odd, {"file_name": firsts}, spread_by="position").groupBy("first", F.expr("(position - first) div 2"))
+    pair = F.expr("(position - first) div 2")
+    spans = lookup(odd, {"file_name": firsts}, spread_by="position").groupBy("first", pair)
     spans = spans.agg(F.min("ingest_seq").alias("record"), F.max("ingest_seq").alias("last"))
     members = materialize(spans.select("record", F.explode(F.sequence("record", "last")).alias("ingest_seq")))
 
@@ -60,7 +65,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
     records = lines.join(members, "ingest_seq", "left_anti").unionByName(joined)
     line = F.col("line")
-    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return materialize(records.withColumn("line", without_cr))
 
 
 def watch_lines(
@@ -95,6 +101,16 @@ def land_lines(lines: DataFrame, folder: str, min_piece_lines: int = MIN_PIECE_L
     )
 
 
+def _scan_in_fixed_splits(spark: SparkSession, folder: str, line_end: str | None) -> DataFrame:
+    """Spark cuts files by the settings and cores that it has at the time, so the scan gets settings of its own."""
+    frozen = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    least_splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    frozen.conf.set(_MIN_SPLITS_SETTING, least_splits)
+    rows = _with_split(frozen.read.schema(_TEXT_SCHEMA).text(folder, lineSep=line_end, recursiveFileLookup=True))
+    # A union belongs to the session of its first part.
+    return literal_rows(spark, [], rows.schema).union(rows)
+
+
 def _with_split(text: DataFrame) -> DataFrame:
     is_escaped = F.col("line").contains(F.expr(_INNER_LF)) & F.col("_metadata.file_path").rlike(_PIECE_PATH)
     line = F.when(is_escaped, F.replace("line", F.expr(_INNER_LF), F.lit("\n"))).otherwise(F.col("line"))

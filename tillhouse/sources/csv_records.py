@@ -141,10 +141,11 @@ def inferred_values(lines: DataFrame) -> DataFrame:
     """One row per field of each record that fits its header, with the value under its column's inferred type."""
     columns = F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type")))
     layouts = materialize(infer_column_types(lines).groupBy("file_name").agg(columns.alias("columns")))
-    records = _body(lines).where(is_record(F.col("line")))
-    records = lookup(records, {"file_name": layouts}, spread_by="line_no").withColumn("field", split_fields(F.col("line")))
+    records = lookup(_body(lines).where(is_record(F.col("line"))), {"file_name": layouts}, spread_by="line_no")
+    records = records.withColumn("field", split_fields(F.col("line")))
     fitting = F.when(F.size("field") == F.size("columns"), F.arrays_zip("columns", "field"))
-    cells = records.select("file_name", "line_no", F.inline(fitting)).select("file_name", "line_no", "columns.*", "field")
+    cells = records.select("file_name", "line_no", F.inline(fitting))
+    cells = cells.select("file_name", "line_no", "columns.*", "field")
     values = {
         f"{name}_value": F.when(F.col("inferred_type") == name, parse(field_value(F.col("field"))))
         for name, parse in _PARSERS.items()
