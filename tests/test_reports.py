@@ -81,7 +81,8 @@ def test_the_headline_covers_the_whole_company(report):
 
 def test_the_cube_tells_a_null_region_from_a_subtotal(report):
     columns = ("level", "orders", "total_sales", "unique_customers")
-    assert report(queries.kpi_cube, *columns, where="level IN (3, 7) AND region IS NULL") == [(3, 1, 600, 1), (7, 7, 800, 4)]
+    rows = report(queries.kpi_cube, *columns, where="level IN (3, 7) AND region IS NULL")
+    assert rows == [(3, 1, 600, 1), (7, 7, 800, 4)]
 
 
 def test_scores_rise_with_the_share_of_worse_customers(report):
@@ -107,7 +108,8 @@ def test_the_daily_trend_fills_idle_days(report):
 
 
 def test_active_customers_drop_out_after_thirty_days(report):
-    assert [row[2:] for row in report(queries.rolling_active_customers, where="region = 'West'")] == [(1, 1), (1, 2), (1, 1)]
+    days = report(queries.rolling_active_customers, where="region = 'West'")
+    assert [row[2:] for row in days] == [(1, 1), (1, 2), (1, 1)]
 
 
 def test_refunds_are_set_against_gross_sales(report):

@@ -13,6 +13,7 @@ from tillhouse.model.inputs import cleaned_orders
 from tillhouse.model.silver import to_silver
 from tillhouse.operators import joins, ordering
 from tillhouse.sources import csv_records, tables
+from tillhouse.storage.batches import BatchLog, KeyedTable
 from tillhouse.storage.workspace import materialize
 
 
@@ -70,6 +71,22 @@ def test_numbering_spreads_rows_that_all_share_their_first_sort_key(spark, sprea
     assert max(sizes) < 15_000
 
 
+def test_the_stored_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    log, rows_read = BatchLog(spark, str(tmp_path)), []
+    table = KeyedTable(log, "orders", spark.range(0).schema, ["id"])
+    for batch in range(15):
+        # Each batch brings 1000 new ids and corrects 300 of the batch before.
+        ids = spark.range(1000 * batch - 300, 1000 * batch + 1000, 1, 1)
+        known = table.matching(ids)
+        assert len(known.collect()) == (300 if batch else 0)
+        leaves = known._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
+        rows_read.append(sum(scan.metrics().apply("numOutputRows").value() for scan in scans))
+        log.apply(lambda number: table.upsert(ids, number))
+    assert 0 < max(rows_read) <= 1300
+
+
 def test_a_filter_on_the_month_prunes_the_stored_fact(spark, awkward_dir, tmp_path, plan):
     fact = MonthlyFact(spark, str(tmp_path))
     fact.load(tables.order_records(spark, awkward_dir))

@@ -12,6 +12,8 @@ Key = str | tuple[str, ...]
 
 # Spark's sketch of frequent values has no more counters than this.
 MAX_COUNTERS = 1_000_000
+# Up to about this many keys are pushed into a scan one by one.
+LISTED_KEYS = 200
 # A key with fewer rows is no burden for one task, whatever its share.
 MIN_HOT_ROWS = 20_000
 
@@ -32,6 +34,25 @@ def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on_keys(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A part of a stored table that holds all keys of ``rows``, under a filter that Parquet can skip by.
+
+    Few keys are listed, and many are enclosed by the lowest and the highest. Files and pages outside
+    them are not read, so on a table sorted by the key, a small or recent batch costs the same
+    however long the history is. Keys that are neither whole numbers nor text prune nothing.
+    """
+    if dict(table.dtypes)[key] not in ("bigint", "int", "string"):
+        return table
+    column = F.col(key)
+    lowest, highest, has_null, count = rows.agg(
+        F.min(key), F.max(key), F.count_if(column.isNull()) > 0, F.approx_count_distinct(key)
+    ).first()
+    wanted = column.between(lowest, highest)
+    if count <= LISTED_KEYS:
+        wanted = column.isin([row[0] for row in rows.select(key).dropna().distinct().collect()])
+    return table.where(wanted | column.isNull() if has_null else wanted)
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a small batch whose keys a large table doesn't have."""
     return join_on_keys(rows, restrict(table.select(*keys), rows, keys), keys, "left_anti")

@@ -138,7 +138,8 @@ def inactive_customer_erasure(spark: SparkSession, data_dir: str, as_of: dt.date
     erase_inactive_customers(lake, as_of)
     stored = lake.read_tables(star_tables())
     after = BuildResult(stored.pop(BRONZE_TABLE), stored.pop(SILVER_TABLE), [], stored).inventory()
-    return before.join(after.selectExpr("table_name", "row_count AS rows_after", "total_sales AS sales_after"), "table_name")
+    after = after.selectExpr("table_name", "row_count AS rows_after", "total_sales AS sales_after")
+    return before.join(after, "table_name")
 
 
 def _landed_orders(lake: Lake, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import join_on_keys, restrict
+from tillhouse.operators.joins import join_on_keys, near_keys, restrict
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import extended
 from tillhouse.storage import files
@@ -80,7 +80,8 @@ class KeyedTable:
     """A table in which a batch's row replaces earlier rows with the same key.
 
     An upsert only writes the changed rows, and reading lays them over the base: the first batch,
-    or the latest snapshot. A new snapshot is taken every ``compact_every`` batches.
+    or the latest snapshot. A new snapshot is taken every ``compact_every`` batches. Files are sorted
+    by the last key column, so that looking up a batch's keys skips the rest.
     """
 
     def __init__(
@@ -92,7 +93,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, which must be unique on the key, and return them."""
-        stored = self._batches.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
+        stamped = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+        stored = self._batches.write(stamped.sortWithinPartitions(self.keys[-1]), batch)
         if len(self._later_batches()) >= self.compact_every:
             self.compact()
         return stored.drop("_batch")
@@ -104,17 +106,18 @@ class KeyedTable:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``rows``."""
         base, later = self._parts()
-        if not later:
-            return restrict(base, rows, self.keys).drop("_batch")
-        versions = restrict(base.unionByName(self._batches.read(later)), rows, self.keys)
-        return keep_last(versions, self.keys, "_batch").drop("_batch")
+        stored = base.unionByName(self._batches.read(later)) if later else base
+        if self.log.committed():
+            stored = near_keys(stored, rows, self.keys[-1])
+        versions = restrict(stored, rows, self.keys)
+        return (keep_last(versions, self.keys, "_batch") if later else versions).drop("_batch")
 
     def compact(self) -> None:
         """Fold the committed batches into a snapshot. Their folders stay, as the table's history."""
         later = self._later_batches()
         if later:
             snapshot = self._snapshots.stage(str(later[-1]))
-            snapshot.write("rows", self._current())
+            snapshot.write("rows", self._current().sortWithinPartitions(self.keys[-1]))
             self._snapshots.commit(snapshot)
 
     def _later_batches(self) -> list[int]:

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from tillhouse.model.dimensions import PRODUCT_ATTRIBUTES
 from tillhouse.model.silver import ORDER_KEY, clean
-from tillhouse.operators.joins import lookup, restrict
+from tillhouse.operators.joins import lookup, near_keys, restrict
 from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, order_schema, struct_of
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.csv_records import records_and_rejects
@@ -83,7 +83,11 @@ class EnrichedOrders(MessageJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         messages = self.stage(rows)
-        needed = {key: restrict(table.dropna(subset=key), messages, [key]) for key, table in self._sources.items()}
+        with_keys = {key: messages.dropna(subset=key) for key in self._sources}
+        needed = {
+            key: restrict(near_keys(table, with_keys[key], key), with_keys[key], [key])
+            for key, table in self._sources.items()
+        }
         self.enriched.write(lookup(messages, needed, spread_by="update_seq").fillna({"known_order": False}), batch)
 
     def read(self) -> DataFrame:
