@@ -10,10 +10,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tillhouse.llm.packing import SumOfSquaresPacker, pack_documents
+from tillhouse.llm.packing import SumOfSquaresPacker, WordTokenizer, pack_documents
 from tillhouse.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tillhouse.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def hard_texts() -> list[str | None]:
     draw = random.Random(4)
@@ -72,6 +74,14 @@ def test_pieces_hold_every_token_once_in_nearly_full_sequences(spark):
     assert max(fill.values()) == 2048 and sum(fill.values()) > 0.99 * 2048 * len(fill)
 
 
+def test_plain_words_are_tokenised_as_the_library_does():
+    library, draw = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), random.Random(12)
+    characters = [*map(chr, range(0xA1, 0x180)), *"etaoinshrETAOIN" * 20, *".,!?'" * 10]
+    words = ["".join(draw.choices(characters, k=draw.randint(1, 9))) for _ in range(20_000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(library.to_str())(words)]
+    assert found == [encoding.ids for encoding in library.encode_batch(words, add_special_tokens=False)]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_refused(spark):
     with pytest.raises(Exception, match="drops white space"):
         pack_documents(documents(spark, ["a b"]), tokenizer_file("byte_bpe_50k.json")).collect()

@@ -6,6 +6,7 @@ later documents close them exactly.
 """
 
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,6 +27,9 @@ from tillhouse.llm.words import WordEncoder, Words
 # A task packs this many tokens at a time, which bounds its memory.
 BLOCK_TOKENS = 8_000_000
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+# A plain word: Latin-1 letters, then any closing marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 
 
 class Piece(NamedTuple):
@@ -145,21 +149,51 @@ def _piece_rows(sequences: list[list[Piece]], first_id: int, ids: list, document
     for sequence_id, sequence in enumerate(sequences, first_id):
         offset = 0
         for document, start, length in sequence:
-            tokens = documents[document]
-            yield ids[document], start, length, len(tokens), sequence_id, offset, tokens[start : start + length].tobytes()
+            content = documents[document][start : start + length].tobytes()
+            yield ids[document], start, length, len(documents[document]), sequence_id, offset, content
             offset += length
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> WordEncoder:
-    # Spark has given this task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
+class WordTokenizer:
+    """Tokenise single words. A plain one skips the library's text pipeline, which costs more than its model."""
+
+    def __init__(self, definition: str):
+        # Spark has given this task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        together, *apart = self._through_pipeline([" one, two\n\tthree ", "one,", "two", "three"])
+        if together != b"".join(apart):
+            raise ValueError("packing needs a tokenizer that drops white space and encodes each word on its own")
+
+        self._tokenize = self._tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        self._ending = lru_cache(maxsize=1024)(lambda marks: self._through_pipeline([marks])[0])
+        # The shortcut is only taken if it gives what the pipeline gives, also for any added tokens.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [*added, _LETTERS, *(f"{letter}x{letter}{mark}" for letter in _LETTERS for mark in ("", ".", "?!"))]
+        self._is_plain = _PLAIN_WORD.fullmatch
+        if self(probes) != self._through_pipeline(probes):
+            self._is_plain = lambda word: None
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        matches = list(map(self._is_plain, words))
+        others = iter(self._through_pipeline([word for word, match in zip(words, matches) if not match]))
+        return [self._plain(*match.groups()) if match else next(others) for match in matches]
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _plain(self, letters: str, marks: str) -> bytes:
+        tokens = self._tokenize(letters.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes() + self._ending(marks)
 
-    together, *apart = encode([" one, two\n\tthree ", "one,", "two", "three"])
-    if together != sum(apart, []):
-        raise ValueError("packing needs a tokenizer that drops white space and encodes each word on its own")
-    return WordEncoder(lambda words: [array("I", ids).tobytes() for ids in encode(words)])
+    def _through_pipeline(self, words: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(definition: str) -> WordEncoder:
+    return WordEncoder(WordTokenizer(definition))

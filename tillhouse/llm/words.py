@@ -1,6 +1,7 @@
 """The words of a batch of texts as integer arrays, so that Python works once per distinct word."""
 
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,8 @@ class Words:
             fits[self.bounds[:-1][self.counts > 0]] = True
         starts = np.flatnonzero(fits)
         left, filler = left[starts], len(self.vocabulary)
-        return starts, [np.where(left > step, self.ids.take(starts + step, mode="clip"), filler) for step in range(size)]
+        columns = [np.where(left > step, self.ids.take(starts + step, mode="clip"), filler) for step in range(size)]
+        return starts, columns
 
 
 def exact_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -95,7 +97,8 @@ class WordEncoder:
             if len(entries[index]) <= self.MAX_WORD_CHARS:
                 self._known[entries[index]] = tokens
         if len(self._known) > self.MAX_ENTRIES:
-            self._known.clear()
+            # Frequent words are met early, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), self.MAX_ENTRIES // 2))
         data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(ids))
         offsets = offsets[bounds] // 4
         return np.insert(data.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
