@@ -6,18 +6,20 @@ multiplies it by the quantity.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import churn_risk, repeat_customers
+from tillhouse.analytics.customers import CHURN_DAYS
 from tillhouse.analytics.products import product_margins
-from tillhouse.analytics.trends import monthly_growth
+from tillhouse.analytics.trends import growth_pct
 from tillhouse.functions.money import in_cents, mean, ratio, rounded_cents, total
-from tillhouse.functions.orders import order_year
+from tillhouse.functions.orders import order_month, order_year
 from tillhouse.storage.workspace import checkpoint
 
 Grouping = Sequence[Column | str]
 
+_HEADLINE = "total_sales repeat_customer_pct avg_basket_size growth_pct top_product_margin churn_risk_pct".split()
+
 
 def kpi_dashboard(orders: DataFrame, keep_missing_region: bool = False) -> DataFrame:
     """Total sales, mean profit per order and distinct customers for each region."""
@@ -101,15 +103,31 @@ def refund_rates(orders: DataFrame, by: Grouping = ()) -> DataFrame:
 
 
 def headline_kpis(orders: DataFrame) -> DataFrame:
-    """The six company-wide figures in one row. ``orders`` is read once for each."""
-    at_risk_pct = 100 * ratio(F.count_if("at_risk"), F.count("at_risk"))
-    figures = {
-        "total_sales": orders.agg(rounded_cents("sales") / 100),
-        "repeat_customer_pct": repeat_customers(orders).select("repeat_pct"),
-        "avg_basket_size": basket_size(orders).select("avg_basket_size"),
-        "growth_pct": monthly_growth(orders, by=()).agg(F.max_by("growth_pct", "month")),
-        "top_product_margin": product_margins(orders).agg(F.max("margin")),
-        "churn_risk_pct": churn_risk(orders).agg(at_risk_pct),
-    }
-    one_row = orders.sparkSession.range(0, 1, 1, 1)
-    return one_row.select([figure.scalar().alias(name) for name, figure in figures.items()])
+    """The six company-wide figures in one row. ``orders`` is summed three times: by month, customer and product."""
+    margin = product_margins(orders).agg(F.max("margin").alias("top_product_margin"))
+    parts = _figures_by_month(orders).unionByName(_figures_by_customer(orders), allowMissingColumns=True)
+    return parts.unionByName(margin, allowMissingColumns=True).agg(*[F.max(name).alias(name) for name in _HEADLINE])
+
+
+def _figures_by_month(orders: DataFrame) -> DataFrame:
+    months = orders.groupBy(order_month()).agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("units"), rounded_cents("sales").alias("sales")
+    )
+    return months.withColumn("growth_pct", growth_pct(Window.orderBy("month"))).agg(
+        (F.zeroifnull(F.sum("sales")) / 100).alias("total_sales"),
+        ratio(F.sum("units"), F.sum("orders")).alias("avg_basket_size"),
+        F.max_by("growth_pct", "month").alias("growth_pct"),
+    )
+
+
+def _figures_by_customer(orders: DataFrame) -> DataFrame:
+    """Customers are counted per day of their last order first, so the calendar bounds the window."""
+    customers = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.max("order_date").alias("last"))
+    days = customers.groupBy("last").agg(
+        F.count("customer_id").alias("customers"), F.expr("count_if(customer_id IS NOT NULL AND orders > 1) AS repeats")
+    )
+    at_risk = F.date_diff(F.max("last").over(Window.partitionBy()), "last") > CHURN_DAYS
+    return days.withColumn("at_risk", at_risk.cast("long")).agg(
+        ratio(100 * F.sum("repeats"), F.sum("customers")).alias("repeat_customer_pct"),
+        F.expr("100 * try_divide(sum(customers * at_risk), sum(if(last IS NULL, 0, customers))) AS churn_risk_pct"),
+    )

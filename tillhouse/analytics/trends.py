@@ -5,7 +5,7 @@ Every window here runs over days or months that were summed up first, so the cal
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import in_cents, ratio, rounded_cents
@@ -37,14 +37,14 @@ def monthly_growth(orders: DataFrame, by: Sequence[str] = ("region",)) -> DataFr
     """Monthly sales and their percent change; null if the previous calendar month is absent or 0."""
     dated = orders.dropna(subset=[*by, "order_date"])
     months = dated.groupBy(*by, order_month()).agg(rounded_cents("sales").alias("sales"))
-    in_order = Window.partitionBy(*by).orderBy("month")
-    previous = F.when(F.lag("month").over(in_order) == F.add_months("month", -1), F.lag("sales").over(in_order))
-    return months.select(
-        *by,
-        "month",
-        (F.col("sales") / 100).alias("total_sales"),
-        (100 * ratio(F.col("sales") - previous, previous)).alias("growth_pct"),
-    )
+    growth = growth_pct(Window.partitionBy(*by).orderBy("month"))
+    return months.select(*by, "month", (F.col("sales") / 100).alias("total_sales"), growth.alias("growth_pct"))
+
+
+def growth_pct(by_month: WindowSpec) -> Column:
+    """The percent change in ``sales`` from the row of the previous calendar ``month``."""
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("sales").over(by_month))
+    return 100 * ratio(F.col("sales") - previous, previous)
 
 
 def growth_bridge(orders: DataFrame) -> DataFrame:
