@@ -30,7 +30,9 @@ def test_a_small_region_is_silent_for_a_whole_closure_and_on_a_day_without_any_o
     closure = [dt.date(2025, 12, 1) + dt.timedelta(days=offset) for offset in range(60)]
     blackout, day = dt.date(2025, 11, 3), F.col("order_date")
     closed = (F.col("region") == "Harbour") & day.isin(*closure, dt.date(2025, 10, 15))
-    mistyped = to_silver(records(spark, {"region": "Harbour", "order_date": "9025-01-01"}))
+    # Neither a mistyped year nor a mistyped region that never comes again raises an alert.
+    typos = [{"region": "Harbour", "order_date": "9025-01-01"}, {"region": "harbor", "order_date": "2025-11-10"}]
+    mistyped = to_silver(records(spark, *typos))
     alerts = outliers.volume_alerts(orders.where(~closed & (day != blackout)).union(mistyped))
     assert tuples(alerts, "region", "day") == [("Harbour", day) for day in [blackout, *closure]] + [
         ("Hillside", blackout),

@@ -35,7 +35,9 @@ def volume_alerts(orders: DataFrame, factor: float = 2, deviations: float = 4, m
     """Days on which a region was ``silent``, ``low`` or ``high`` in orders, as after an outage or a double load.
 
     A run of silent days is reported whole if it should have brought ``missed_orders`` in all, which
-    chance explains a few times in a million. Such a run of the whole company counts for every region.
+    chance explains a few times in a million; it takes more where the usual level rests on few orders.
+    Such a run of the whole company counts for every region.
+
     A trading day must differ from the usual count, a median, by more than ``factor`` and by more than
     ``deviations`` square roots of it. Regions are watched up to the company's latest date that follows
     another within a week, so one that has stopped sending shows up and a mistyped year does not.
@@ -64,11 +66,14 @@ def _silent_days(counts: DataFrame, until: Column, missed_orders: float, closed:
         F.date_add("order_date", 1).alias("first"),
         F.least(F.lead("order_date").over(by_date) - 1, until).alias("last"),
         F.array(*[F.sum(orders).over(recent) / weeks for orders in on_weekday]).alias("usual"),
+        F.sum("orders").over(recent).alias("evidence"),
     ).where(until.isNotNull() & (F.col("first") <= F.col("last")))
 
     days = F.sequence("first", "last")
     missed = F.aggregate(days, F.lit(0.0), lambda total, day: total + F.col("usual")[F.weekday(day)])
-    reported = F.when(missed >= missed_orders - 1e-9, days)
+    # Minus the log of the chance of no order, for a rate that is itself only estimated from so many orders.
+    surprise = F.col("evidence") * F.log1p(missed / F.col("evidence"))
+    reported = F.when(surprise >= missed_orders, days)
     if closed is not None:
         reported = reported.otherwise(F.filter(closed, lambda day: day.between(F.col("first"), F.col("last"))))
     return gaps.withColumn("day", F.explode(reported)).selectExpr(

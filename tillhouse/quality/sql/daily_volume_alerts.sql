@@ -11,17 +11,21 @@ watched AS (
 ),
 gaps AS (
   SELECT region, day AS since, least(lead(day) OVER by_day - 1, last_day) AS until,
-    least(ceil((day - min(day) OVER by_day + 1) / 7), 16) AS weeks
+    least(ceil((day - min(day) OVER by_day + 1) / 7), 16) AS weeks,
+    sum(orders) OVER (by_day RANGE INTERVAL 111 DAYS PRECEDING) AS evidence
   FROM series, watched WHERE last_day IS NOT NULL WINDOW by_day AS (PARTITION BY region ORDER BY day)
 ),
 idle AS (SELECT *, unnest(generate_series(since + 1, until, INTERVAL 1 DAY))::DATE AS day FROM gaps),
 expected AS (
-  SELECT idle.region, since, idle.day, coalesce(sum(series.orders), 0) / weeks AS usual_orders
+  SELECT idle.region, since, idle.day, evidence, coalesce(sum(series.orders), 0) / weeks AS usual_orders
   FROM idle LEFT JOIN series ON idle.region IS NOT DISTINCT FROM series.region
     AND dayofweek(idle.day) = dayofweek(series.day) AND since - series.day BETWEEN 0 AND 111
-  GROUP BY idle.region, since, idle.day, weeks
+  GROUP BY idle.region, since, idle.day, weeks, evidence
+),
+judged AS (
+  SELECT *, evidence * ln(1 + sum(usual_orders) OVER (PARTITION BY region, since) / evidence) >= 12 AS is_outage
+  FROM expected
 ),
-judged AS (SELECT *, sum(usual_orders) OVER (PARTITION BY region, since) >= 12 - 1e-9 AS is_outage FROM expected),
 compared AS (
   SELECT today.*, median(earlier.orders)::DOUBLE AS usual_orders
   FROM trading_days today JOIN trading_days earlier
