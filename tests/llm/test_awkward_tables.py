@@ -66,6 +66,18 @@ def test_native_operators_start_no_python(spark, name, monkeypatch):
     assert not any(re.search("Python|Pandas|Arrow|Cartesian", rows._jdf.queryExecution().toString()) for rows in plans)
 
 
+@pytest.mark.parametrize("name", ["packing", "lines", "documents", "passages", "vectors"])
+def test_a_result_is_rebuilt_alike_after_all_executor_storage_is_lost(spark, spread_out, name):
+    result = OPERATORS[name](frames.stage(table(spark, [(number, prose(number % 7, 90)) for number in range(30)])))
+    before = sorted(map(str, result.collect()))
+
+    context = spark.sparkContext._jsc.sc()
+    context.dagScheduler().workerRemoved("worker", context.env().blockManager().blockManagerId().host(), "lost")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(map(str, result.collect())) == before
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     first, second = prose(1, 200), prose(2, 200)
     # The token is made up for the test.
