@@ -13,7 +13,11 @@ SIEVE_WORDS = 1 << 19
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and free the shuffle files that were needed to compute them."""
+    """Store rows in the shared folder, and free the shuffle files that were needed to compute them.
+
+    Also do this to counts per key before joining them back: Spark splits a join's hot keys only
+    if both sides come straight from a shuffle, and a fresh aggregate does not.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

@@ -98,7 +98,7 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
     )
     probes = distinct.select("first.*", F.posexplode("keys").alias("number", "key"))
     probes = probes.select("key", *_PLACE, (F.col("number") < parts).alias("indexed"))
-    hits = probes.join(index, "key").where("several OR doc != sole_doc OR line_no != sole_line_no")
+    hits = probes.join(stage(index), "key").where("several OR doc != sole_doc OR line_no != sole_line_no")
     prober = F.struct(*_PLACE, "indexed")
     sole = F.expr("struct(sole_doc AS doc, sole_line_no AS line_no, true AS indexed)")
     met = F.when(F.col("several"), F.array(prober)).otherwise(F.array(prober, sole))
@@ -108,7 +108,7 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
     """The places of lines that have a near line before them."""
     slices = shared.groupBy("key").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
-    per_line = shared.join(slices, "key").groupBy(*_PLACE)
+    per_line = shared.join(stage(slices.where("slices > 1")), "key", "left").fillna({"slices": 1}).groupBy(*_PLACE)
     per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "slices")).alias("segments"))
     texts = sieve(lines.select(*_PLACE, "line"), shared, *_PLACE).join(per_line, list(_PLACE))
     entries = stage(texts.withColumn("parity", bigram_parity(F.col("line"))))
