@@ -81,7 +81,7 @@ def _shared_snippets(texts: DataFrame, length: int, gram_size: int) -> DataFrame
     """The snippets whose minimiser occurs more than once: ``owner, key, start, snippet, digest``."""
     schema = f"owner {texts.schema['owner'].dataType.simpleString()}, key long, start int, windows short, uses byte"
     runs = stage(map_batches(texts, partial(_minimiser_runs, length=length, gram_size=gram_size), schema))
-    shared = runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    shared = stage(runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1").select("key"))
     wanted = runs.join(shared, "key", "left_semi").groupBy("owner")
     wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "key"))).alias("runs")))
     snippets = let(
