@@ -115,7 +115,8 @@ def _tiles_of_unsettled(rows: DataFrame, block_weight: int) -> DataFrame:
     groups = rows.groupBy("group").agg(blocks_for(unsettled).alias("first"), blocks_for(~unsettled).alias("rest"))
     block = F.when(unsettled, _block_among("first")).otherwise(F.col("first") + _block_among("rest"))
     others = F.col("first") + F.when(unsettled, F.col("rest")).otherwise(0)
-    return rows.join(groups.where("first > 0"), "group").select("group", tiles_with(block, others).alias("tile"), "id")
+    dealt = rows.join(stage(groups.where("first > 0")), "group")
+    return dealt.select("group", tiles_with(block, others).alias("tile"), "id")
 
 
 def _find_roots_per_tile(tiles: DataFrame, payloads: DataFrame, find_roots: RootFinder, *carried: str) -> DataFrame:
