@@ -5,11 +5,10 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import PLAIN_ORDER, assert_same_rows, records, tuples
 from tillhouse.operators.literals import literal_rows
-from tillhouse.schemas import FILE_LINES, ORDER_FIELDS, ORDER_RECORDS
+from tillhouse.schemas import FILE_LINES, ORDER_FIELDS
 from tillhouse.sources import csv_records, queries, tables
 from tillhouse.sources.csv_files import land_lines, read_lines, read_records
 from tillhouse.storage.lake import Lake
