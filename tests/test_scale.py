@@ -1,20 +1,26 @@
 """What large inputs need: pruned scans, few shuffles, early limits and results that outlive executors."""
 
 import re
+from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import messages, tuples
 from tillhouse.analytics import queries
 from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.incremental.monthly_fact import MonthlyFact
+from tillhouse.incremental.orders import CorrectedFact
 from tillhouse.incremental.queries import fact_change_log
 from tillhouse.model.inputs import cleaned_orders
 from tillhouse.model.silver import to_silver
-from tillhouse.operators import joins, ordering
+from tillhouse.operators import cooccurrence, joins, ordering
+from tillhouse.operators.literals import literal_rows
 from tillhouse.sources import csv_records, tables
-from tillhouse.storage.batches import BatchLog, KeyedTable
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.batches import BatchLog, BucketedKeyedTable, KeyedTable
+from tillhouse.storage.workspace import checkpoint, materialize
+from tillhouse.streaming import aggregates
 
 
 @pytest.fixture
@@ -29,6 +35,22 @@ def plan(capsys, settings):
     return explain
 
 
+def shuffled_scans(rows) -> list[str]:
+    """The scans whose rows pass through an exchange. Adaptive execution must be off."""
+
+    def below(node, shuffled: bool) -> list[str]:
+        children, shuffled = node.children(), shuffled or "Exchange" in node.nodeName()
+        if children.isEmpty():
+            return [node.toString()] if shuffled else []
+        return [scan for at in range(children.size()) for scan in below(children.apply(at), shuffled)]
+
+    return below(rows._jdf.queryExecution().executedPlan(), False)
+
+
+def partition_sizes(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_the_dashboard_reads_only_its_columns_and_shuffles_the_orders_once(spark, shop_dir, plan):
     text = plan(kpi_dashboard(cleaned_orders(spark, shop_dir)))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", text)
@@ -65,8 +87,7 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark, plan, settings):
 
 def test_numbering_spreads_rows_that_all_share_their_first_sort_key(spark, spread_out):
     rows = spark.range(30_000).withColumn("day", F.lit(1))
-    numbered = ordering.with_position(rows, ["day", "id"])
-    sizes = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = partition_sizes(ordering.with_position(rows, ["day", "id"]))
     assert sum(sizes) == 30_000
     assert max(sizes) < 15_000
 
@@ -87,6 +108,68 @@ def test_the_stored_rows_that_a_batch_reads_do_not_grow_with_the_history(spark,
     assert 0 < max(rows_read) <= 1300
 
 
+def test_reading_the_merged_fact_shuffles_only_its_changes(spark, awkward_dir, tmp_path, spread_out, settings):
+    fact = CorrectedFact(spark, str(tmp_path))
+    fact.load(tables.order_records(spark, awkward_dir))
+    fact.update(tables.order_updates(spark, awkward_dir))
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": 1000})
+    (scan,) = shuffled_scans(CorrectedFact(spark, str(tmp_path)).read())
+    assert "batch=1" in scan
+
+
+@pytest.mark.parametrize("changed", [[None, 2, 50], [2, 50]])
+def test_buckets_outlive_their_session_settings_and_a_compaction(spark, tmp_path, spread_out, settings, changed):
+    def rows(keys, value):
+        return literal_rows(spark, [(key, value) for key in keys], "key long, value string")
+
+    log = BatchLog(spark, str(tmp_path / "it's a lake"))
+    table = BucketedKeyedTable(log, "orders", rows([], "").schema, ["key"])
+    log.apply(partial(table.upsert, rows([None, *range(20)], "old")))
+    settings({"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": "false"})
+    wanted = table.matching(rows(changed, ""))
+    assert dict(wanted.collect()) == dict.fromkeys(changed[:-1], "old")
+    assert not [scan for scan in shuffled_scans(wanted) if "parquet" in scan]
+
+    log.apply(partial(table.upsert, rows(changed, "new")))
+    expected = dict.fromkeys([None, *range(20)], "old") | dict.fromkeys(changed, "new")
+    assert tuples(table.read()) == tuples(literal_rows(spark, expected.items(), "key long, value string"))
+    table.compact()
+    assert dict(table.read().collect()) == expected
+    assert not [scan for scan in shuffled_scans(table.matching(rows(changed, ""))) if "parquet" in scan]
+    assert not spark.sql("SHOW TABLES IN default LIKE 'tillhouse_buckets_*'").count()
+
+
+def test_a_best_seller_is_never_paired_with_products_too_rare_for_the_overlap(spark, monkeypatch):
+    candidates = []
+    monkeypatch.setattr(cooccurrence, "checkpoint", lambda pairs: candidates.append(pairs.count()) or checkpoint(pairs))
+    # Each of 50 rare products shares both of its baskets with the best seller.
+    members = spark.range(100).selectExpr("id AS basket", "explode(array(-1L, id div 2)) AS item")
+    for overlap in (Fraction(0), Fraction(15, 100)):
+        cooccurrence.frequent_pairs(members, 2, min_overlap=overlap)
+    assert candidates == [50, 0]
+
+
+def test_more_partitions_make_more_keys_hot(spark):
+    rows = spark.range(40_000).selectExpr("if(id < 30000, id % 300, id) AS key")
+    assert [len(joins._hot_keys(rows, [("key",)], partitions, 1)["key",]) for partitions in (8, 1000)] == [0, 300]
+
+
+def test_recounting_the_walk_in_account_is_spread_over_tasks(spark, tmp_path, spread_out, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": 8})
+    joined, job = [], aggregates.LiveCustomers(spark, str(tmp_path))
+
+    def watched_lookup(*sides, **options):
+        joined.append(joins.lookup(*sides, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(aggregates, "lookup", watched_lookup)
+    copies = messages(spark, {}).withColumn("order_id", F.expr("explode(sequence(1L, 30000L))"))
+    job.log.apply(partial(job.process, copies.withColumn("update_seq", F.col("order_id") + 1)))
+    job.log.apply(partial(job.process, messages(spark, {"customer_id": "C2"})))
+    assert max(partition_sizes(joined[0])) < 15_000
+    assert tuples(job.read(), "customer_id", "orders") == [("C1", 29_999), ("C2", 1)]
+
+
 def test_a_filter_on_the_month_prunes_the_stored_fact(spark, awkward_dir, tmp_path, plan):
     fact = MonthlyFact(spark, str(tmp_path))
     fact.load(tables.order_records(spark, awkward_dir))

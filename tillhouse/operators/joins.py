@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.heavy_hitters import heavy_hitters
@@ -34,6 +34,24 @@ def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on_keys(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def with_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """As ``restrict``, for a table that is bucketed by its key.
+
+    A join in which null matches null hashes something other than the key, and would shuffle the
+    table all the same. So this joins on the plain key and looks up null apart.
+    """
+    # Left partitioned by the key itself, the keys would make Spark shuffle a table with fewer buckets to match.
+    wanted = rows.select(F.struct(key).alias("_keys")).distinct()
+    found = table.join(wanted, F.col(key) == F.col("_keys")[key], "left_semi")
+    return found.union(table.where(F.col(key).isNull() & _has_null(rows, key)))
+
+
+def without_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rest of the table, which ``with_keys`` leaves out."""
+    others = table.where(F.col(key).isNotNull() | ~_has_null(rows, key))
+    return others.join(rows.select(F.col(key).alias("_key")), F.col(key) == F.col("_key"), "left_anti")
+
+
 def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A part of a stored table that holds all keys of ``rows``, under a filter that Parquet can skip by.
 
@@ -95,6 +113,10 @@ def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
 
 
+def _has_null(rows: DataFrame, key: str) -> Column:
+    return rows.where(F.col(key).isNull()).exists()
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """The size check that Spark itself makes; PySpark offers neither figure as a number."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

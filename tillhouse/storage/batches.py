@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import join_on_keys, near_keys, restrict
+from tillhouse.operators.joins import join_on_keys, near_keys, restrict, with_keys, without_keys
 from tillhouse.operators.literals import literal_rows
 from tillhouse.schemas import extended
 from tillhouse.storage import files
+from tillhouse.storage.buckets import BucketedTable
 from tillhouse.storage.releases import Release, Releases
 from tillhouse.storage.tables import Table
 
@@ -59,11 +60,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows and return them. ``read`` includes them once the batch is committed."""
-        return Table(self.log.spark, self._folder(batch)).write(rows.to(self.schema))
+        return Table(self.log.spark, self.folder(batch)).write(rows.to(self.schema))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all committed ones."""
-        folders = [self._folder(batch) for batch in (self.log.committed() if batches is None else batches)]
+        folders = [self.folder(batch) for batch in (self.log.committed() if batches is None else batches)]
         if not folders:
             return literal_rows(self.log.spark, [], self.schema)
         return self.log.spark.read.schema(self.schema).parquet(*folders)
@@ -72,7 +73,8 @@ class AppendTable:
         """The rows of the last committed batch, for a small table that every batch writes in full."""
         return self.read(self.log.committed()[-1:])
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch's rows are stored."""
         return f"{self.log.root}/{self.name}/batch={batch}"
 
 
@@ -93,50 +95,78 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, which must be unique on the key, and return them."""
-        stamped = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        stored = self._batches.write(stamped.sortWithinPartitions(self.keys[-1]), batch)
-        if len(self._later_batches()) >= self.compact_every:
+        stamped = rows.withColumn("_batch", F.lit(batch).cast("bigint")).to(self._batches.schema)
+        committed, folder = self.log.committed(), self._batches.folder(batch)
+        table = Table(self.log.spark, folder) if committed else self._base_table(folder)
+        stored = table.write(stamped.sortWithinPartitions(self.keys[-1]))
+        if len(_after_base(self._snapshots.live(), committed)) >= self.compact_every:
             self.compact()
         return stored.drop("_batch")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().drop("_batch")
+    def read(self, pending: int | None = None) -> DataFrame:
+        """The current row of every key; with ``pending``, as they will be once that stored batch is committed."""
+        return self._current(pending).drop("_batch")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``rows``."""
+        if not self.log.committed():
+            return self.read()
         base, later = self._parts()
         stored = base.unionByName(self._batches.read(later)) if later else base
-        if self.log.committed():
-            stored = near_keys(stored, rows, self.keys[-1])
-        versions = restrict(stored, rows, self.keys)
+        versions = self._with_keys(near_keys(stored, rows, self.keys[-1]), rows)
         return (keep_last(versions, self.keys, "_batch") if later else versions).drop("_batch")
 
     def compact(self) -> None:
         """Fold the committed batches into a snapshot. Their folders stay, as the table's history."""
-        later = self._later_batches()
+        later = _after_base(self._snapshots.live(), self.log.committed())
         if later:
             snapshot = self._snapshots.stage(str(later[-1]))
-            snapshot.write("rows", self._current().sortWithinPartitions(self.keys[-1]))
+            rows = self._current().sortWithinPartitions(self.keys[-1])
+            self._base_table(snapshot.table("rows").path).write_once(rows, snapshot.load_id)
             self._snapshots.commit(snapshot)
 
-    def _later_batches(self) -> list[int]:
-        return _after_base(self._snapshots.live(), self.log.committed())
-
-    def _parts(self) -> tuple[DataFrame, list[int]]:
+    def _parts(self, pending: int | None = None) -> tuple[DataFrame, list[int]]:
         """The base rows and the numbers of the batches after them."""
-        snapshot, committed = self._snapshots.live(), self.log.committed()
-        base = snapshot.read("rows", self._batches.schema) if snapshot else self._batches.read(committed[:1])
-        return base, _after_base(snapshot, committed)
-
-    def _current(self) -> DataFrame:
-        base, later = self._parts()
+        snapshot, batches = self._snapshots.live(), self.log.committed() + ([] if pending is None else [pending])
+        if not batches:
+            return self._batches.read([]), []
+        folder = snapshot.table("rows").path if snapshot else self._batches.folder(batches[0])
+        return self._base_table(folder).read(self._batches.schema), _after_base(snapshot, batches)
+
+    def _current(self, pending: int | None = None) -> DataFrame:
+        base, later = self._parts(pending)
         if not later:
             return base
         changes = self._batches.read(later)
-        unchanged = join_on_keys(base, changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = self._without_keys(base, changes)
         return unchanged.unionByName(keep_last(changes, self.keys, "_batch") if len(later) > 1 else changes)
 
+    def _base_table(self, folder: str) -> Table:
+        return Table(self.log.spark, folder)
+
+    def _with_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return restrict(stored, rows, self.keys)
+
+    def _without_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return join_on_keys(stored, rows.select(*self.keys), self.keys, "left_anti")
+
+
+class BucketedKeyedTable(KeyedTable):
+    """A large table with one key column, by which its base is bucketed.
+
+    Merging and reading shuffle the changed keys alone, also when they are too many to broadcast.
+    """
+
+    def _base_table(self, folder: str) -> Table:
+        (key,) = self.keys
+        return BucketedTable(self.log.spark, folder, key=key)
+
+    def _with_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return with_keys(stored, rows, *self.keys)
+
+    def _without_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return without_keys(stored, rows, *self.keys)
+
 
 def _after_base(snapshot: Release | None, committed: list[int]) -> list[int]:
     # A snapshot is named after the last batch in it.
