@@ -4,6 +4,7 @@ In each pass, every node merges into the neighbour that a fresh hash ranks first
 by a constant factor on average, so even a long chain needs only a logarithmic number of passes.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,23 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.workspace import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``(a, b)``: its ``component`` (lowest member) and ``size``."""
+def _neighbours(edges: DataFrame, attempt: int) -> DataFrame:
+    first = F.when(F.xxhash64("a", F.lit(attempt)) < F.xxhash64("b", F.lit(attempt)), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    return offers.withColumn("rank", F.xxhash64("offer", F.lit(attempt)))
+
+
+def connected_components(edges: DataFrame, offers: Callable[[DataFrame, int], DataFrame] = _neighbours) -> DataFrame:
+    """For each ``node`` of the edges ``(a, b)``: its ``component`` (lowest member) and ``size``.
+
+    Given a pass's stored edges and its number, ``offers`` lists for every ``node`` some nodes that it
+    is connected to, as ``offer`` with a random ``rank``. Looking further than the neighbours saves passes.
+    """
     edges = materialize(edges.select("a", "b"))
     merges = []
     for attempt in count():
-        merges.append(materialize(_choose_targets(edges, attempt)))
+        targets = offers(edges, attempt).groupBy("node").agg(F.min_by("offer", "rank").alias("target"))
+        merges.append(materialize(targets))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -32,12 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, {"target": summary}, spread_by="node").drop("target")
 
 
-def _choose_targets(edges: DataFrame, attempt: int) -> DataFrame:
-    first = F.when(F.xxhash64("a", F.lit(attempt)) < F.xxhash64("b", F.lit(attempt)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(attempt))).alias("target"))
-
-
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     ends = {end: targets.toDF(end, f"to_{end}") for end in "ab"}
     moved = lookup(edges, ends, spread_by=("a", "b")).where("to_a != to_b")
