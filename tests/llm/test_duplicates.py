@@ -122,11 +122,20 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark, spread_out, monke
 
 
 def test_many_links_are_connected_across_the_cluster(spark, monkeypatch):
-    monkeypatch.setattr(linking, "TASK_LINKS", 2)
+    monkeypatch.setattr(linking, "BLOCK_LINKS", 2)
     links = literal_rows(spark, [(5, 3), (3, 9), (9, 1), (7, 8), (4, 4)], "a long, b long")
     assert dict(linking.components(links).collect()) == {1: 1, 3: 1, 5: 1, 9: 1, 7: 7, 8: 7}
 
 
+def test_a_chain_and_a_star_that_span_many_blocks_are_connected(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_LINKS", 100)
+    chain = random.Random(12).sample(range(-150, 150), 300)
+    star = [(2**63 - 1, leaf) for leaf in range(1000, 1300)]
+    links = literal_rows(spark, [*zip(chain, chain[1:]), *star, *star], "a long, b long")
+    expected = dict.fromkeys(chain, -150) | {end: 1000 for link in star for end in link}
+    assert dict(linking.components(links).collect()) == expected
+
+
 def test_cosine_estimates_are_unbiased_and_within_their_bounds():
     units = np.zeros((2, 48))
     units[0, 0], units[1, :2] = 1, (0.9, math.sqrt(1 - 0.81))

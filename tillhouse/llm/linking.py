@@ -8,21 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_batches, map_groups
-from tillhouse.llm.frames import stage
+from tillhouse.llm.frames import freeing_shuffles, stage
 from tillhouse.operators.components import connected_components
 
-# This many links take 16 MB, so one task can connect them. More are contracted across the cluster.
-TASK_LINKS = 1_000_000
+# A task connects about this many links at a time, which take 8 MB.
+BLOCK_LINKS = 500_000
 
 RootFinder = Callable[[pa.Array], np.ndarray]
 
 
 def components(links: DataFrame) -> DataFrame:
-    """For each ``id`` in the links ``(a, b)``, the lowest id that it can reach, as ``component``."""
-    links = stage(links.where("a != b").select("a", "b").distinct())
-    if links.count() > TASK_LINKS:
-        return stage(connected_components(links).select(F.col("node").alias("id"), "component"))
-    return stage(map_batches(links.coalesce(1), _connect, "id long, component long"))
+    """For each ``id`` in the links ``(a, b)``, the lowest id that it can reach, as ``component``.
+
+    Each pass cuts the links into blocks and merges all that is connected within a block. Only the
+    links between blocks go on to the next pass.
+    """
+    distinct = links.where("a != b").select("a", "b").distinct()
+    with freeing_shuffles(links.sparkSession):
+        connected = connected_components(distinct, _block_roots)
+    return stage(connected.select(F.col("node").alias("id"), "component"))
 
 
 def link_within_groups(
@@ -94,11 +98,23 @@ def union_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _block_roots(links: DataFrame, attempt: int) -> DataFrame:
+    """Ranges of both ends keep the links of a small group together, and split those of a huge one."""
+    blocks = links.repartitionByRange(1 + links.count() // BLOCK_LINKS, "a", "b")
+    ranks = {f"rank_{end}": F.xxhash64(end, F.lit(attempt)) for end in "ab"}
+    return map_batches(blocks.withColumns(ranks), _connect, "node long, offer long, rank long")
+
+
 def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, places = np.unique(np.hstack(ends), return_inverse=True)
-        yield [ids, ids[union_roots(len(ids), *places.reshape(2, -1))]]
+    """Offer each id the one of lowest rank that it reaches within the block."""
+    columns = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if columns:
+        ends, end_ranks = np.hstack(columns).reshape(2, -1)
+        ids, firsts, places = np.unique(ends, return_index=True, return_inverse=True)
+        by_rank = np.argsort(end_ranks[firsts])
+        ids, ranks = ids[by_rank], end_ranks[firsts][by_rank]
+        roots = union_roots(len(ids), *np.argsort(by_rank)[places].reshape(2, -1))
+        yield [ids, ids[roots], ranks[roots]]
 
 
 def _block_among(blocks: str) -> Column:
