@@ -147,6 +147,24 @@ def test_cosine_estimates_are_unbiased_and_within_their_bounds():
     assert abs(np.mean(errors)) < 0.007
 
 
+def test_a_tile_derives_the_buckets_that_its_vectors_were_dealt_by():
+    tables = embeddings.Tables.sized_for(10**9, 0.9, 1e-4)
+    queries = np.random.default_rng(13).integers(-127, 128, size=(300, 64), dtype=np.int8)
+    dealt = tables.buckets(queries, tables.count)
+    for rows, first in [(slice(0, 0), 5), (slice(7, 8), 0), (slice(7, 8), 100), (slice(None, None, 3), tables.count)]:
+        assert np.array_equal(tables.buckets(queries[rows], first), dealt[rows, :first])
+
+
+def test_vectors_at_the_threshold_miss_each_other_at_about_the_stated_rate():
+    draw, tables = np.random.default_rng(14), embeddings.Tables.sized_for(10**6, 0.9, 0.01)
+    bases = np.linalg.qr(draw.normal(size=(5000, 48, 2)))[0]
+    buckets = []
+    for units in (bases[:, :, 0], bases @ (0.9, math.sqrt(1 - 0.81))):
+        rotated = embeddings.quantise(units)[0]
+        buckets.append(tables.buckets(np.rint(127 * rotated / np.abs(rotated).max(axis=1)[:, None]), tables.count))
+    assert 0.005 < np.mean((buckets[0] != buckets[1]).all(axis=1)) < 0.02
+
+
 def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch):
     monkeypatch.setattr(embeddings, "BUCKET_VECTORS", 64)
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)

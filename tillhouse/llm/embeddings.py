@@ -7,7 +7,8 @@ threshold are recomputed, and only their vectors are fetched.
 
 Pairs are estimated within the buckets of random-hyperplane tables. Their bits and number follow
 from the count of vectors and the accepted miss rate. A crowded bucket is cut into blocks, which all
-meet each other in tiles of bounded size.
+meet each other in tiles of bounded size. Buckets follow from the codes, so a tile works out for
+itself which of its pairs have met in an earlier table.
 """
 
 import math
@@ -48,6 +49,11 @@ class Tables:
         collision = min((1 - math.acos(threshold) / math.pi) ** bits, 1 - miss_rate)
         return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits)
 
+    def buckets(self, queries: np.ndarray, first: int) -> np.ndarray:
+        """The bucket of each byte-rounded vector (rows) in the ``first`` tables (columns)."""
+        sides = queries @ _hyperplanes(queries.shape[1], self)[: first * self.bits].T > 0
+        return sides.reshape(len(queries), first, self.bits) @ (1 << np.arange(self.bits))
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -79,7 +85,7 @@ def near_duplicate_vectors(
 
     tables = Tables.sized_for(distinct.count(), threshold, miss_rate)
     codes = stage(map_batches(distinct.select("id", "vector"), partial(_encode, tables=tables), _CODES))
-    screen = partial(_screen, threshold=threshold)
+    screen = partial(_screen, threshold=threshold, tables=tables)
     doubtful = map_groups(_tiles(codes), _TILE, screen, "tile string, id long, place int, partners array<int>")
     fetched = doubtful.join(distinct.select("id", "copies", "vector"), "id")
     confirm = partial(_confirm, threshold=threshold)
@@ -123,7 +129,8 @@ def _rotation(dimension: int, seed: int) -> np.ndarray:
 
 @lru_cache(maxsize=8)
 def _hyperplanes(dimension: int, tables: Tables) -> np.ndarray:
-    return np.random.default_rng([1, dimension]).normal(size=(dimension, tables.count * tables.bits))
+    """Whole numbers, so that products with byte-rounded vectors are exact and the same in every task."""
+    return np.rint(1024 * np.random.default_rng([1, dimension]).normal(size=(tables.count * tables.bits, dimension)))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -146,7 +153,6 @@ def _encode(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[Colum
             part = batch.filter(dimensions == dimension)
             vectors = _scaled(_matrix(part["vector"]))
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            sides = (units @ _hyperplanes(dimension, tables) > 0).reshape(len(part), tables.count, tables.bits)
             rotated, signs, factors = quantise(units)
             # As the other side of an estimate, a vector is rounded to one byte per dimension.
             steps = np.abs(rotated).max(axis=1) / 127
@@ -154,7 +160,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[Colum
             yield [
                 part["id"],
                 [dimension] * len(part),
-                list(sides @ (1 << np.arange(tables.bits))),
+                list(tables.buckets(queries, tables.count)),
                 _binaries(signs),
                 factors.astype(np.float32),
                 _binaries(queries),
@@ -163,16 +169,15 @@ def _encode(batches: Iterator[pa.RecordBatch], tables: Tables) -> Iterator[Colum
 
 
 def _tiles(codes: DataFrame) -> DataFrame:
-    entries = codes.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    entries = codes.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
     bucket = ["dimension", "table", "bucket"]
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     dealt = entries.join(stage(sizes.where("blocks > 1")), bucket, "left").fillna({"blocks": 1})
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    dealt = dealt.withColumn("buckets", F.slice("buckets", 1, F.col("table")))
     return dealt.withColumn("tile", tiles_with(F.col("block"), F.col("blocks"))).select("*", "tile.*").drop("tile")
 
 
-def _screen(tile: pa.Table, threshold: float) -> Columns:
+def _screen(tile: pa.Table, threshold: float, tables: Tables) -> Columns:
     """The vectors of a tile that are in a doubtful pair, each with the places of its later partners."""
     tile = tile.sort_by("id")
     size, key = len(tile), {name: tile[name][0].as_py() for name in _TILE}
@@ -188,16 +193,22 @@ def _screen(tile: pa.Table, threshold: float) -> Columns:
     blocks = tile["block"].to_numpy()
     taken = (left < right) & ((blocks[left] != blocks[right]) | (key["low"] == key["high"]))
     left, right = left[taken], right[taken]
-    for earlier in _matrix(tile["buckets"]).T if len(left) and key["table"] else []:
+    paired, buckets = _ends(left, right), np.zeros((key["table"], size), np.int64)
+    buckets[:, paired] = tables.buckets(queries[paired].view(np.int8), key["table"]).T
+    for earlier in buckets:
         taken = earlier[left] != earlier[right]
         left, right = left[taken], right[taken]
 
-    places = np.flatnonzero(np.bincount(np.append(left, right), minlength=size))
+    places = _ends(left, right)
     bounds = np.append(np.searchsorted(left, places), len(left)).astype(np.int32)
     partners = pa.ListArray.from_arrays(bounds, right.astype(np.int32))
     return [[repr(list(key.values()))] * len(places), tile["id"].to_numpy()[places], places.astype(np.int32), partners]
 
 
+def _ends(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.bincount(np.append(left, right)))
+
+
 def _confirm(tile: pa.Table, threshold: float) -> Columns:
     """Recompute the doubtful pairs, and return each vector's links as a count and a connected root."""
     tile = tile.sort_by("place")
