@@ -19,6 +19,7 @@ from tillhouse.quality.gates import Gates
 from tillhouse.quality.totals import UnbalancedLayersError, reconcile_layers
 from tillhouse.schemas import CSV_BRONZE, ORDER_FIELDS
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.tables import Table
 
 
 @pytest.fixture
@@ -206,3 +207,38 @@ def test_an_erased_customer_is_in_no_file_of_the_lake_and_erasing_again_changes_
     assert data_files(lake.root) == files
     with pytest.raises(erasure.IncompleteErasureError, match="raw"):
         erasure.verify_erased({"raw": raw}, records(spark, gone).select("customer_id"))
+
+
+def erase_until_a_crash_in(table: Table, lake: Lake, monkeypatch) -> None:
+    save = Table._save
+
+    def lose_the_rows(self, rows, *arguments):
+        if self != table:
+            return save(self, rows, *arguments)
+        save(self, rows.limit(0), *arguments)
+        raise OSError("the application is gone")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="gone"):
+        patched.setattr(Table, "_save", lose_the_rows)
+        erasure.erase_inactive_customers(lake, dt.date(2026, 4, 1))
+
+
+@pytest.mark.parametrize(("layer", "file_format"), [("bronze", "csv"), ("silver", "parquet")])
+def test_an_erasure_that_dies_within_a_layer_is_run_again(spark, tmp_path, monkeypatch, layer, file_format):
+    lake = Lake(spark, str(tmp_path), file_format)
+    raw = records(spark, {"customer_id": "gone", "order_date": "2024-01-01"}, {"order_date": "2026-01-01"})
+    StarBuild(raw, lake, FACT_AND_KPIS, gates=None).run()
+    erase_until_a_crash_in(getattr(lake, layer), lake, monkeypatch)
+    assert getattr(lake, layer).read().isEmpty()
+
+    erasure.erase_inactive_customers(lake, dt.date(2026, 4, 1), gold_tables=FACT_AND_KPIS)
+    assert [tuples(rows, "customer_id") for rows in lake.read_tables(["fact_sales"]).values()] == [[("C1",)]] * 3
+    assert not any(pq.read_metadata(path).num_rows for path in Path(lake.root, "pending").rglob("part-*"))
+
+
+def test_a_stopped_erasure_does_not_undo_a_later_build(spark, lake, monkeypatch):
+    StarBuild(records(spark, {"order_date": "2024-01-01"}), lake, FACT_AND_KPIS, gates=None).run()
+    erase_until_a_crash_in(lake.bronze, lake, monkeypatch)
+    StarBuild(records(spark, {"customer_id": "C2", "order_date": "2026-01-01"}), lake, FACT_AND_KPIS, gates=None).run()
+    assert erasure.erase_inactive_customers(lake, dt.date(2026, 4, 1), gold_tables=FACT_AND_KPIS) == 0
+    assert tuples(lake.bronze.read(), "customer_id") == [("C2",)]

@@ -1,7 +1,8 @@
 """Erase customers who have long stopped ordering from every layer of a lake.
 
-Silver says who is to be erased, so it is rewritten last: an erasure that stops between two tables
-finds the same customers when it is run again. Quarantined lines have no readable customer and stay.
+Silver says who is to be erased, so it is rewritten last. An erasure that stops at any point is simply
+run again: it restores a half-written layer from ``pending/`` and finds the same customers.
+Quarantined lines have no readable customer and stay.
 """
 
 import datetime as dt
@@ -16,6 +17,8 @@ from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.star_build import GoldTables, star_tables
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.releases import SLOTS
+from tillhouse.storage.rewrites import Rewrite
+from tillhouse.storage.tables import Table
 from tillhouse.storage.workspace import materialize
 
 RETENTION_DAYS = 365
@@ -40,6 +43,10 @@ def erase_inactive_customers(
     releases are replaced, and no gate applies. ``gold_tables`` are those that the lake was built with.
     """
     gold_tables = gold_tables or star_tables()
+    new_bronze = Rewrite(lake.bronze, Table(lake.spark, lake.path("pending", BRONZE_TABLE)))
+    new_silver = Rewrite(lake.silver, Table(lake.spark, lake.path("pending", SILVER_TABLE)))
+    new_bronze.resume()
+    new_silver.resume()
     stored = lake.read_tables(gold_tables)
     customers = materialize(inactive_customers(stored[SILVER_TABLE], as_of, retention_days))
     if customers.isEmpty():
@@ -51,13 +58,13 @@ def erase_inactive_customers(
         # Silver reads a text feed's empty id as null.
         orders = materialize(orders.union(orders.where("order_id IS NULL").select(F.lit(""))))
     bronze = _marked(stored[BRONZE_TABLE], {"customer_id": customers, "order_id": orders})
-    lake.bronze.write(materialize(bronze.where("NOT _erased").drop("_erased")))
+    new_bronze.run(bronze.where("NOT _erased").drop("_erased"))
 
     if lake.gold.live():
         gold = {name: build(silver) for name, build in gold_tables.items()}
         for _ in SLOTS:
             gold = _release(lake, gold)
-    lake.silver.write(silver)
+    new_silver.run(silver)
     verify_erased(lake.read_tables(gold_tables), customers)
     return customers.count()
 

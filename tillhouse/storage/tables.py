@@ -29,6 +29,7 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_MARKER = "_LOAD_"
 # What a table's folder holds: data files, partition folders, markers and checksums.
 _TABLE_CONTENT = ("part-*", "*=*", "_*", ".*.crc", ".spark-staging-*")
 
@@ -106,6 +107,11 @@ class Table:
         """Whether the folder holds the complete output of this load."""
         return files.exists(self.spark, self._marker(load_id))
 
+    def load_id(self) -> str | None:
+        """The load whose complete output the folder holds, if any."""
+        markers = files.list_names(self.spark, self.path, f"{_LOAD_MARKER}*")
+        return markers[0].removeprefix(_LOAD_MARKER) if markers else None
+
     def write_once(self, rows: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows unless this load already did, and return them as stored.
 
@@ -119,7 +125,7 @@ class Table:
         return stored
 
     def _marker(self, load_id: str) -> str:
-        return f"{self.path}/_LOAD_{load_id}"
+        return f"{self.path}/{_LOAD_MARKER}{load_id}"
 
     def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
         if partition_by:
