@@ -117,6 +117,16 @@ def test_reading_the_merged_fact_shuffles_only_its_changes(spark, awkward_dir, t
     assert "batch=1" in scan
 
 
+@pytest.mark.parametrize("kind", [aggregates.LiveKpis, aggregates.HourlySales, aggregates.LiveCustomers])
+def test_a_stream_finds_a_batchs_orders_without_shuffling_the_stored_ones(spark, tmp_path, spread_out, settings, kind):
+    job = kind(spark, str(tmp_path))
+    job.commit(messages(spark, *({"order_id": number} for number in range(20))), 0)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = job._orders.matching(messages(spark, {"order_id": 3}, {"order_id": 50}))
+    assert tuples(found, "order_id") == [(3,)]
+    assert not [scan for scan in shuffled_scans(found) if "parquet" in scan]
+
+
 @pytest.mark.parametrize("changed", [[None, 2, 50], [2, 50]])
 def test_buckets_outlive_their_session_settings_and_a_compaction(spark, tmp_path, spread_out, settings, changed):
     def rows(keys, value):

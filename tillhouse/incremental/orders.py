@@ -11,7 +11,7 @@ from tillhouse.model.silver import ORDER_KEY, clean, one_per_order, to_silver
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import absent_from, join_on_keys
 from tillhouse.schemas import FACT_COLUMNS, SILVER_COLUMNS, extended, order_schema
-from tillhouse.storage.batches import AppendTable, BatchLog, BucketedKeyedTable, KeyedTable
+from tillhouse.storage.batches import AppendTable, BatchLog, BucketedKeyedTable
 
 Winner = Literal["first", "last"]
 
@@ -40,13 +40,11 @@ def movements(changes: DataFrame, *kept: str) -> DataFrame:
 class OrderVersions:
     """One current version per order, in a table of a batch log. Each change keeps what it replaced."""
 
-    def __init__(
-        self, log: BatchLog, name: str, fields: StructType, winner: Winner = "last", kind: type[KeyedTable] = KeyedTable
-    ) -> None:
+    def __init__(self, log: BatchLog, name: str, fields: StructType, winner: Winner = "last") -> None:
         version = extended(fields, update_seq=LongType())
         self.columns, self.winner = version.names, winner
         self._nothing_replaced = F.lit(None).cast(version)
-        self.table = kind(log, name, extended(version, replaced=version), ORDER_KEY)
+        self.table = BucketedKeyedTable(log, name, extended(version, replaced=version), ORDER_KEY)
 
     def load(self, orders: DataFrame, batch: int) -> DataFrame:
         """Store the cleaned order history, and return it as changes that replace nothing."""
@@ -72,7 +70,7 @@ class CorrectedFact:
 
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = FACT_COLUMNS) -> None:
         self._log = BatchLog(spark, root)
-        self._orders = OrderVersions(self._log, "fact_sales", order_schema(*columns), kind=BucketedKeyedTable)
+        self._orders = OrderVersions(self._log, "fact_sales", order_schema(*columns))
 
     def load(self, records: DataFrame) -> None:
         """Store the initial fact from raw records, unless it is there already."""

@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup, near_keys, restrict
 from tillhouse.schemas import ORDER_FIELDS, SILVER_COLUMNS, order_schema, struct_of
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.csv_records import records_and_rejects
-from tillhouse.storage.batches import AppendTable, KeyedTable
+from tillhouse.storage.batches import AppendTable, BucketedKeyedTable
 from tillhouse.streaming.job import MessageJob, StreamJob
 
 
@@ -48,7 +48,8 @@ class SilverDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.silver = KeyedTable(self.log, "cleaned_sales", _with_update_seq(order_schema(*SILVER_COLUMNS)), ORDER_KEY)
+        columns = _with_update_seq(order_schema(*SILVER_COLUMNS))
+        self.silver = BucketedKeyedTable(self.log, "cleaned_sales", columns, ORDER_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = F.min_by(F.struct("update_seq", *ORDER_FIELDS), "update_seq").alias("earliest")
