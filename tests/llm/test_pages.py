@@ -1,10 +1,14 @@
 """Main-text extraction from made-up pages."""
 
+from functools import partial
+
 import pytest
 
 from tests.llm.support import by_id, prose
+from tillhouse.llm import site_style
 from tillhouse.llm.html_tree import Page
 from tillhouse.llm.site_style import extract_main_text, main_text, site_style_trees
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.literals import literal_rows
 
 
@@ -47,6 +51,24 @@ def test_the_site_tree_removes_what_the_markup_does_not_name(spark, spread_out):
     assert alone.startswith("Home Everything") and (hostless, empty) == ("no host", "")
 
 
+@pytest.mark.parametrize("min_hot_rows", [1000, 1], ids=["plain", "salted"])
+def test_a_template_on_a_small_share_of_a_site_is_removed(spark, spread_out, settings, monkeypatch, min_hot_rows):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(site_style, "lookup", partial(lookup, min_hot_rows=min_hot_rows))
+    # Eleven sections with their own wrappers, each on a share of under a tenth of the pages.
+    htmls = [f'<div class="{"abcdefghijk"[seed % 11]}">{unmarked_page(seed)}</div>' for seed in range(44)]
+    seeds = [*range(44), *[0] * 3]
+    rows = pages(spark, [(f"https://shop.example/{seed}", htmls[seed]) for seed in seeds])
+    texts = [row["text"] for row in by_id(extract_main_text(rows), "page_id")]
+    assert texts == [f"Title {seed} {prose(seed, 30)} {prose(seed + 100, 20)}" for seed in seeds]
+
+
+def test_copies_of_a_page_do_not_make_its_rare_blocks_a_template(spark):
+    htmls = [f"<p>{prose(seed, 30)}" for seed in range(9)] + [f"<p>{prose(9, 30)}<blockquote>A quote"] * 3
+    result = by_id(extract_main_text(pages(spark, [("http://a.example", html) for html in htmls])), "page_id")
+    assert [row["text"] for row in result[9:]] == [f"{prose(9, 30)} A quote"] * 3
+
+
 def test_importances_are_entropies_over_the_pages(spark):
     rows = [("http://a.example", f"<div>same</div><div>{'xy'[seed % 2]}</div><div>{seed}</div>") for seed in range(4)]
     ((_, tree),) = site_style_trees(pages(spark, rows)).collect()

@@ -11,6 +11,7 @@ catches rotating adverts and menus, which vary as much as articles do, and serve
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,14 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_batches, python_values, slices
-from tillhouse.llm.frames import quoted, stage
+from tillhouse.llm.frames import digest, quoted, stage
 from tillhouse.llm.html_tree import Block, Page
 from tillhouse.operators.joins import lookup
 
-# A node belongs to its site's tree if it is on this many pages and on this share of them. The share
-# bounds the tree of a host, however many pages it has, at ten times the size of its average page.
+# A node belongs to its site's tree if it is on this many different pages, however many the site has.
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.1
 # The more layouts a node has, the more its own entropy counts against that of its children.
 ATTENUATION = 0.9
 MAX_LINK_SHARE = 0.8
@@ -45,28 +44,11 @@ _UNSEEN = Importance(1, 1.0, 1.0)
 
 
 def site_style_trees(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Per ``host``, its ``tree``: each common node's key, number of layouts and two importances.
+    """Per ``host``, its whole ``tree``: each node's key, number of layouts and two importances.
 
-    The trees are built by aggregation alone, so a host with most of the pages gathers in no task.
+    This is for looking at a site, as the row grows with the host. Extraction never gathers a host's nodes.
     """
-    hosted = pages.select(_host(url_column).alias("host"), quoted(html_column).alias("html")).where("host != ''")
-    seen = map_batches(hosted, _observations, "host string, node long, is_text boolean, value long")
-    counts = seen.groupBy("host", "node", "is_text", "value").agg(F.count("*").alias("pages"))
-    is_text, pages_times_log = F.col("is_text"), F.col("pages") * F.log("pages")
-    nodes = stage(
-        counts.groupBy("host", "node").agg(
-            F.sum(F.when(~is_text, F.col("pages"))).alias("support"),
-            F.count_if(~is_text).alias("layouts"),
-            F.sum(F.when(~is_text, pages_times_log)).alias("layout_mass"),
-            (F.sum(F.when(is_text, pages_times_log)) / F.sum(F.when(is_text, F.col("pages")))).alias("text_spread"),
-        ).where(F.col("support") >= MIN_PAGES)
-    )
-    hosts = nodes.where("node = 0").select("host", F.col("support").alias("host_pages"))
-    common = nodes.join(hosts, "host").where(F.col("support") >= MIN_PAGE_SHARE * F.col("host_pages"))
-    presentation = 1 - F.col("layout_mass") / F.col("support") / F.log("support")
-    content = 1 - F.coalesce("text_spread", F.lit(0.0)) / F.log("support")
-    node = F.struct("node", "layouts", presentation.alias("presentation"), content.alias("content"))
-    return common.groupBy("host").agg(F.collect_list(node).alias("tree"))
+    return _as_trees(_site_nodes(_outlines(pages, url_column, html_column)), "host")
 
 
 def extract_main_text(
@@ -81,15 +63,21 @@ def extract_main_text(
     Null or empty HTML gives an empty text. A page whose URL names no host, or whose host has too few
     pages for a tree, is judged by its markup alone. Ids are only passed on, so they may be null or
     repeated, and a site that holds nothing but copies of one page keeps that page's text.
+
+    Each page is given only its own nodes of the site's tree, so memory is bounded by the page, not the host.
     """
-    trees = stage(site_style_trees(pages, url_column, html_column))
+    outlines = stage(_outlines(pages, url_column, html_column))
+    places = outlines.select("host", "page", F.inline("seen")).where("NOT is_text").select("host", "page", "node")
+    scored = lookup(places, {("host", "node"): stage(_site_nodes(outlines))}, spread_by="page")
+    trees = stage(_as_trees(scored.where("layouts IS NOT NULL"), "host", "page"))
     rows = pages.select(
         quoted(id_column).cast("long").alias("id"),
         quoted(url_column).alias("url"),
         quoted(html_column).alias("html"),
         _host(url_column).alias("host"),
+        digest(quoted(html_column)).alias("page"),
     )
-    with_trees = lookup(rows, {"host": trees}, spread_by="id")
+    with_trees = lookup(rows, {("host", "page"): trees}, spread_by=("id", "url")).drop("host", "page")
     extract = partial(_extract, min_importance=min_importance)
     return map_batches(with_trees, extract, "id long, url string, text string").toDF(id_column, url_column, "text")
 
@@ -175,25 +163,56 @@ def _host(url_column: str) -> Column:
     return F.lower(F.regexp_extract(F.trim(quoted(url_column)), _HOST, 1))
 
 
+def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """Per ``host`` and ``page``, a digest of the HTML: the layouts and texts ``seen`` on it.
+
+    Exact copies count once. Otherwise a page that was fetched a few times would pass for a template.
+    """
+    hosted = pages.select(_host(url_column).alias("host"), quoted(html_column).alias("html")).where("host != ''")
+    schema = "host string, page binary, seen array<struct<node long, is_text boolean, value long>>"
+    return map_batches(hosted.withColumn("page", digest("html")), _observations, schema).distinct()
+
+
+def _site_nodes(outlines: DataFrame) -> DataFrame:
+    """A row per ``host`` and ``node`` of its tree, by aggregation alone, so that a large host gathers in no task."""
+    seen = outlines.select("host", F.inline("seen"))
+    counts = seen.groupBy("host", "node", "is_text", "value").agg(F.count("*").alias("pages"))
+    is_text, pages_times_log = F.col("is_text"), F.col("pages") * F.log("pages")
+    nodes = counts.groupBy("host", "node").agg(
+        F.sum(F.when(~is_text, F.col("pages"))).alias("support"),
+        F.count_if(~is_text).alias("layouts"),
+        F.sum(F.when(~is_text, pages_times_log)).alias("layout_mass"),
+        (F.sum(F.when(is_text, pages_times_log)) / F.sum(F.when(is_text, F.col("pages")))).alias("text_spread"),
+    )
+    presentation = 1 - F.col("layout_mass") / F.col("support") / F.log("support")
+    content = 1 - F.coalesce("text_spread", F.lit(0.0)) / F.log("support")
+    repeated = nodes.where(F.col("support") >= MIN_PAGES)
+    return repeated.select("host", "node", "layouts", presentation.alias("presentation"), content.alias("content"))
+
+
+def _as_trees(nodes: DataFrame, *keys: str) -> DataFrame:
+    return nodes.groupBy(*keys).agg(F.collect_list(F.struct("node", *Importance._fields)).alias("tree"))
+
+
 def _observations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each page, one layout per node and each distinct text of that node."""
     for part in slices(batches, "html"):
-        rows = []
-        for host, html in zip(python_values(part["host"]), python_values(part["html"])):
+        outlines = []
+        for html in python_values(part["html"]):
             page = Page(html or "")
-            if page.blocks:
-                layouts = {node.key: node for node in page.nodes}
-                rows += [(host, key, False, node.style) for key, node in layouts.items()]
-                rows += {(host, page.nodes[block.node].key, True, block.content) for block in page.blocks}
-        if rows:
-            yield [list(column) for column in zip(*rows)]
+            layouts = {node.key: node for node in page.nodes if page.blocks}
+            texts = {(page.nodes[block.node].key, True, block.content) for block in page.blocks}
+            # In a fixed order, so that copies of a page give equal rows.
+            outlines.append([(key, False, node.style) for key, node in layouts.items()] + sorted(texts))
+        yield [part["host"], part["page"], outlines]
 
 
 def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[Columns]:
     for part in slices(batches, "html"):
-        trees, texts = {}, []
-        for row, (host, html) in enumerate(zip(python_values(part["host"]), python_values(part["html"]))):
-            if host not in trees:
-                trees[host] = {node.pop("node"): Importance(**node) for node in part["tree"][row].as_py() or []}
-            texts.append(main_text(Page(html or ""), trees[host], min_importance))
+        keys, *fields = map(python_values, part["tree"].flatten().flatten())
+        nodes, sizes = zip(keys, map(Importance, *fields)), python_values(part["tree"].value_lengths().fill_null(0))
+        texts = [
+            main_text(Page(html or ""), dict(islice(nodes, size)), min_importance)
+            for html, size in zip(python_values(part["html"]), sizes)
+        ]
         yield [part["id"], part["url"], texts]
