@@ -70,6 +70,35 @@ def test_lines_go_exactly_when_an_earlier_one_is_near(spark, spread_out, monkeyp
     assert [row["text"] for row in by_id(line_dedup.remove_repeated_lines(documents(spark, texts), 2, 16))] == expected
 
 
+def test_short_lines_go_within_one_edit(spark):
+    long = "All rights reserved by Acme Inc."
+    firsts = ["Copyright 2023 Acme Inc.", long, "Updated in 2023.", "Chapter 1 of 12"]
+    near = ["Copyright 2024 Acme Inc.", long[:-1], "Updated in 2024."]
+    apart = ["Copyright 2019 Acme Inc.", long[2:], "Chapter 2 of 12"]
+    result = by_id(line_dedup.remove_repeated_lines(documents(spark, ["\n".join(firsts), "\n".join(near + apart)])))
+    assert [row["text"].split("\n") for row in result] == [firsts, apart]
+
+
+@pytest.mark.parametrize(("max_edits", "min_chars", "chars_per_edit"), [(2, 32, 16), (3, 14, 5)])
+def test_the_allowed_edits_grow_with_the_shorter_line(
+    spark, spread_out, monkeypatch, max_edits, min_chars, chars_per_edit
+):
+    monkeypatch.setattr(line_dedup, "SLICE_LINES", 4)
+    draw = random.Random(max_edits)
+    originals = [prose(length, 12)[:length] for length in range(3, 36)] + ["a" * 16, "a" * 32]
+    lines = [edited(draw.choice(originals), draw.randint(0, 3), draw) for _ in range(500)]
+
+    def near(line: str, other: str) -> bool:
+        shorter = min(len(line), len(other))
+        allowed = max_edits if shorter >= min_chars else min(shorter // chars_per_edit, max_edits)
+        return abs(len(line) - len(other)) <= allowed and distance(line, other) <= allowed
+
+    expected = [n for n, line in enumerate(lines) if words_of(line) and any(near(line, other) for other in lines[:n])]
+    docs = documents(spark, ["\n".join(lines)])
+    result = line_dedup.remove_repeated_lines(docs, max_edits, min_chars, chars_per_edit=chars_per_edit)
+    assert result.first().removed_lines == expected
+
+
 def test_interval_expansion_finds_the_repeated_windows():
     draw = random.Random(9)
     for length in (1, 3, 8):

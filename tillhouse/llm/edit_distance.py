@@ -11,12 +11,14 @@ from tillhouse.llm.frames import let, single_bit
 MAX_EDITS = 4
 
 
-def within_edits(left: Column, right: Column, limit: int) -> Column:
+def within_edits(left: Column, right: Column, limit: int, allowed: Column | None = None) -> Column:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one text into the other.
 
     Only the band of diagonals within ``limit`` of the main one can matter. One long holds a whole
     row of it: a field for each number of edits, and in it a bit for each diagonal that can be
     reached with so many. A few shifts advance all of them by one character (after Wu and Manber, 1992).
+
+    ``allowed``, from 0 to ``limit``, lowers the limit row by row.
     """
     if not 0 <= limit <= MAX_EDITS:
         raise ValueError(f"the limit must be from 0 to {MAX_EDITS}")
@@ -43,7 +45,8 @@ def within_edits(left: Column, right: Column, limit: int) -> Column:
     )
     start = bits([(edits, diagonal) for edits in levels for diagonal in range(edits + 1)])
     gap = F.length(right) - F.length(left)
-    reached = F.bit_get(F.aggregate(rows, start, advance), gap + limit * field + limit) == 1
+    level = F.lit(limit) if allowed is None else allowed
+    reached = F.bit_get(F.aggregate(rows, start, advance), gap + level * field + limit) == 1
     return F.when(F.abs(gap) <= limit, reached).otherwise(False)
 
 

@@ -1,11 +1,13 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 This is a segment-partition join (Li, Deng, Wang and Feng, 2011) in DataFrame functions alone. A
-line is indexed by its length under ``max_edits + 1`` segments, of which so many edits must leave one
-intact. Every line probes the indexes of its own and the next shorter lengths with the few
+line is indexed by its length under one segment more than that length allows edits, so that they must
+leave one intact. Every line probes the indexes of its own and the next shorter lengths with the few
 substrings that could be that segment. Only hashes are shuffled until lines are found to share one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +27,34 @@ def remove_repeated_lines(
     min_chars: int = 32,
     id_column: str = "doc_id",
     text_column: str = "text",
+    chars_per_edit: int = 16,
 ) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``removed_lines`` (numbered from 0).
 
     Lines end at LF and are ordered by document id, then by position. A line goes if an earlier one
-    equals it, or if both have ``min_chars`` characters and are at most ``max_edits`` edits apart,
-    whether or not that earlier line stays. Blank lines always stay, and a null text stays null.
+    equals it or is near it, whether or not that earlier line stays. Two lines are near within
+    ``max_edits`` edits if both have ``min_chars`` characters, and otherwise within one edit for each
+    ``chars_per_edit`` characters of the shorter, up to ``max_edits``. By default that is two edits from
+    32 characters and one from 16. Below that, where one edit tends to change the meaning, lines must be equal.
+
+    Blank lines always stay, and a null text stays null.
     Rows that repeat an id are one document and lose the same lines. A row without an id takes no part.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, so that no segment is empty")
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2, so that no segment is empty")
+    # The length from which each number of edits is allowed.
+    floors = {edits: min(edits * chars_per_edit, min_chars) for edits in range(1, max_edits + 1)}
     lines = _lines(docs, id_column, text_column)
     distinct = stage(
-        lines.select(*_FINGERPRINT, F.struct(*_PLACE).alias("place"), _probe_keys(max_edits, min_chars).alias("keys"))
+        lines.select(*_FINGERPRINT, F.struct(*_PLACE).alias("place"), _probe_keys(max_edits, floors).alias("keys"))
         .groupBy(*_FINGERPRINT)
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys"))
     )
     copied = lines.drop("line").join(distinct.where("copies > 1").select(*_FINGERPRINT, "first"), list(_FINGERPRINT))
     exact = copied.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-    near = _near_repeats(lines, _shared_segments(distinct, max_edits), max_edits)
+    near = _near_repeats(lines, _shared_segments(distinct, max_edits), max_edits, floors)
     removed = stage(exact.union(near).groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
 
     # The documents travel as one struct, so that none of their columns can clash with the join's.
@@ -63,11 +74,20 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
 
 
-def _probe_keys(max_edits: int, min_chars: int) -> Column:
+def _by_allowed_edits(length: Column, floors: dict[int, int], value: Callable[[int], Column], least: int = 1) -> Column:
+    """The value for the most edits that a length allows; null if those are fewer than ``least``."""
+    result = F.lit(None)
+    for edits in sorted(floors):
+        if edits >= least:
+            result = F.when(length >= floors[edits], value(edits)).otherwise(result)
+    return result
+
+
+def _probe_keys(max_edits: int, floors: dict[int, int]) -> Column:
     """The hashes of (indexed length, segment number, substring) to look up; the line's own segments come first.
 
     If segment ``i`` is the first to survive, it has moved by at most ``i`` from the start and by at
-    most ``max_edits - i`` from the end.
+    most the allowed edits less ``i`` from the end. Probes that the indexed length rules out are null.
     """
     parts = max_edits + 1
     probes = [
@@ -80,9 +100,13 @@ def _probe_keys(max_edits: int, min_chars: int) -> Column:
 
     def key(length: Column, shorter: int, shift: int, segment: int) -> Column:
         indexed = length - shorter
-        start, stop = (F.floor(indexed.cast("long") * edge / parts).cast("int") for edge in (segment, segment + 1))
-        substring = F.substring("line", start + shift + 1, stop - start)
-        return F.when(indexed >= min_chars, F.xxhash64(indexed, F.lit(segment), substring))
+
+        def hashed(edits: int) -> Column:
+            edges = (segment, segment + 1)
+            start, stop = (F.floor(indexed.cast("long") * edge / (edits + 1)).cast("int") for edge in edges)
+            return F.xxhash64(indexed, F.lit(segment), F.substring("line", start + shift + 1, stop - start))
+
+        return _by_allowed_edits(indexed, floors, hashed, least=segment + abs(shift - shorter)).cast("long")
 
     own_first = sorted(probes, key=lambda probe: probe[:2] != (0, 0))
     return let(F.length("line"), lambda length: F.array(*(key(length, *probe) for probe in own_first)))
@@ -105,14 +129,15 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
     return stage(hits.select("key", F.inline(met)))
 
 
-def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int, floors: dict[int, int]) -> DataFrame:
     """The places of lines that have a near line before them."""
     slices = shared.groupBy("key").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
     per_line = shared.join(stage(slices.where("slices > 1")), "key", "left").fillna({"slices": 1}).groupBy(*_PLACE)
     per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "slices")).alias("segments"))
     texts = sieve(lines.select(*_PLACE, "line"), shared, *_PLACE).join(per_line, list(_PLACE))
-    entries = stage(texts.withColumn("parity", bigram_parity(F.col("line"))))
-    entries = entries.select(*_PLACE, "line", "parity", F.inline("segments"))
+    allowed = _by_allowed_edits(F.length("line"), floors, F.lit).cast("int")
+    entries = stage(texts.withColumns({"parity": bigram_parity(F.col("line")), "allowed": allowed}))
+    entries = entries.select(*_PLACE, "line", "parity", "allowed", F.inline("segments"))
     dealt = entries.withColumn("slice", F.pmod(F.xxhash64(*_PLACE), F.col("slices")))
 
     # In a crowd of near lines, most find a match in their own slice. Only the others search all slices.
@@ -125,12 +150,12 @@ def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFr
 def _with_earlier_match(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:
     """A semi-join, which stops at a line's first match and lists no pairs."""
     meet = F.expr("later.key = earlier.key AND later.slice = earlier.slice")
-    may_match = F.expr(
-        f"""bit_count(later.parity ^ earlier.parity) <= {4 * max_edits}
-        AND (later.indexed OR earlier.indexed)
+    allowed = F.least("later.allowed", "earlier.allowed")
+    may_match = (F.expr("bit_count(later.parity ^ earlier.parity)") <= 4 * allowed) & F.expr(
+        """(later.indexed OR earlier.indexed)
         AND (earlier.doc < later.doc OR earlier.doc = later.doc AND earlier.line_no < later.line_no)"""
     )
-    matches = F.when(may_match, within_edits(F.col("later.line"), F.col("earlier.line"), max_edits))
+    matches = F.when(may_match, within_edits(F.col("later.line"), F.col("earlier.line"), max_edits, allowed))
     return later.alias("later").join(earlier.alias("earlier"), meet & matches, "left_semi").select(*_PLACE)
 
 

@@ -68,7 +68,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one within two edits."""
+    """Each document without the lines that repeat an earlier one.
+
+    Two edits are allowed if both lines have 32 characters, and one if both have 16. Shorter lines must be equal.
+    """
     cleaned = line_dedup.remove_repeated_lines(_texts(spark, data_dir))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
