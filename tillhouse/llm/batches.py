@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,13 +61,13 @@ def annotate(rows: DataFrame, column: str, describe: Callable[[pa.Array], Column
     return result.toDF(*(rows.columns[index] for index in kept), *added.names)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part has about ``SLICE_BYTES`` in the given column."""
+def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part has about ``size`` bytes in the given column."""
     for batch in batches:
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -90,6 +91,25 @@ def python_values(values: pa.Array | pa.ChunkedArray) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def pack_arrays(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays as one zstd frame, with integers in the narrowest type that holds them."""
+    packed = io.BytesIO()
+    for values in arrays:
+        if values.dtype.kind == "i":
+            values = values.astype(np.min_scalar_type(min(values.min(initial=0), ~values.max(initial=0))))
+        np.save(packed, values, allow_pickle=False)
+    return zstandard.compress(packed.getbuffer(), level=1)
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    """The inverse of ``pack_arrays``, with all integers as longs."""
+    data = zstandard.decompress(packed)
+    stream, arrays = io.BytesIO(data), []
+    while stream.tell() < len(data):
+        arrays.append(np.load(stream))
+    return [values.astype(np.int64) if values.dtype.kind == "i" else values for values in arrays]
+
+
 def _schemas(schema: str | StructType) -> tuple[StructType, pa.Schema]:
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     return schema, to_arrow_schema(schema)
