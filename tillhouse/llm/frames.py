@@ -46,6 +46,16 @@ def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def first_under_all_marks(rows: DataFrame, key: str, marks: str) -> DataFrame:
+    """The keys, which must be unique, that share none of an array of marks with a lower key.
+
+    With marks that near copies tend to share, this leaves about one of them, by aggregation alone.
+    """
+    posted = rows.select(key, F.size(marks).alias("_marks"), F.explode(marks).alias("_mark"))
+    firsts = posted.groupBy("_mark").agg(F.min(key).alias(key), F.min_by("_marks", key).alias("_marks"))
+    return firsts.groupBy(key, "_marks").count().where("count = _marks").select(key)
+
+
 def single_bit(number: Column) -> Column:
     """A long in which only the bit at ``number`` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

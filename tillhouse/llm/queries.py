@@ -1,11 +1,13 @@
 """Ready-to-run corpus jobs. Each applies one operator to a whole table of a data folder."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
+    alignment,
     embeddings,
     licenses,
     line_dedup,
@@ -16,11 +18,13 @@ from tillhouse.llm import (
     repeats,
     secret_scan,
     site_style,
+    toxicity,
 )
 from tillhouse.llm.license_rules import BASE_RULES
 from tillhouse.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -135,5 +139,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic. A quarter of the labels is held out, to measure the model on."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual those links are."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    aligned = alignment.align_tokenizers(_texts(spark, data_dir), *files, lambda text: hashlib.sha256(text).hexdigest())
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
