@@ -3,6 +3,9 @@
 Spark's CSV reader repairs what it can: it pads short lines and reads on through a stray quote. A
 damaged order must be set aside instead, so lines are checked against the grammar itself. The
 quantifiers are possessive, which keeps matching linear and stack-free on very long fields.
+
+Many tools write ``27" monitor`` without quoting it. With ``bare_quotes``, a quote opens a value only
+at the start of a field, and is ordinary text anywhere else in an unquoted one.
 """
 
 from pyspark.sql import Column
@@ -12,25 +15,39 @@ from tillhouse.functions.parsing import blank_to_null
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}"|[^",]*+)'
+_BARE_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!")[^,]*+)'
 _FIELD_BODY = rf'\G"?+((?<="){_QUOTED_BODY}|[^",]*+)"?+,'
 
 
-def is_record(line: Column, width: int | None = None) -> Column:
+def is_record(line: Column, width: int | None = None, bare_quotes: bool = False) -> Column:
     """True for a non-empty, well-formed line, of exactly ``width`` fields if given. Never null."""
     repeat = "*+" if width is None else f"{{{width - 1}}}+"
-    follows_grammar = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeat}\z")
+    field = _BARE_FIELD if bare_quotes else _FIELD
+    follows_grammar = line.rlike(rf"\A{field}(?:,{field}){repeat}\z")
     # Most lines have no quotes, and for those it is enough to count the commas.
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     has_width = F.lit(True) if width is None else commas == width - 1
     return F.when(line.contains('"'), follows_grammar).when(line != "", has_width).otherwise(False)
 
 
-def split_fields(line: Column) -> Column:
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is well-formed up to a quoted value that it leaves open. Bare quotes are text."""
+    return line.rlike(rf'\A(?:{_BARE_FIELD},)*+"{_QUOTED_BODY}\z')
+
+
+def split_fields(line: Column, bare_quotes: bool = False) -> Column:
     """The fields of a well-formed line, without outer quotes. Read each through ``field_value``."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_BODY), 1)
+    pattern = rf"\G({_BARE_FIELD})," if bare_quotes else _FIELD_BODY
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern), 1)
+    quoted = F.transform(fields, _as_quoted_body) if bare_quotes else fields
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def field_value(field: Column) -> Column:
     """The text of a split field: doubled quotes become one, and an empty field is null."""
     return blank_to_null(F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def _as_quoted_body(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), inner).otherwise(F.replace(field, F.lit('"'), F.lit('""')))

@@ -1,6 +1,7 @@
 """Feed the star build from a folder of CSV files, and report through the stored star."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,20 @@ DIMENSION_KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", "d
 
 
 def read_csv_orders(
-    folder: str, lake: Lake, by_position: bool = False, line_end: str | None = None, multiline: bool = False
+    folder: str,
+    lake: Lake,
+    by_position: bool = False,
+    line_end: str | None = None,
+    multiline: bool = False,
+    bare_quotes: bool = False,
 ) -> DataFrame:
     """The folder's records as raw text orders, in file and line order. Malformed lines go to quarantine.
 
-    With ``multiline``, quoted values may hold line breaks.
+    With ``bare_quotes``, a quote inside an unquoted value is text. With ``multiline`` it is too, and
+    quoted values may hold line breaks.
     """
     lines = read_records(lake.spark, folder) if multiline else read_lines(lake.spark, folder, line_end)
-    records, rejects = records_and_rejects(lines, by_position)
+    records, rejects = records_and_rejects(lines, by_position, bare_quotes or multiline)
     lake.table("quarantine", "malformed_lines").write(rejects)
     return records
 
@@ -42,3 +49,18 @@ def sales_through_star(gold: Mapping[str, DataFrame]) -> DataFrame:
     return wide.groupBy("region_id", "customer_segment", "category", "region").agg(
         F.count("*").alias("orders"), total("sales").alias("total_sales")
     )
+
+
+def sub_categories_by_layer(bronze: DataFrame, silver: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sub-category: its records in bronze, its orders and sales in silver and its products in the dimension."""
+    marked = [
+        bronze.selectExpr("sub_category", "1 AS records"),
+        silver.selectExpr("sub_category", "1 AS orders", "sales"),
+        products.selectExpr("sub_category", "1 AS products"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked).groupBy("sub_category").agg(
+        F.count("records").alias("records"),
+        F.count("orders").alias("orders"),
+        total("sales").alias("total_sales"),
+        F.count("products").alias("products"),
+    )

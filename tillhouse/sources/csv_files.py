@@ -7,13 +7,12 @@ A folder may hold plain files, or files delivered in pieces under
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.literals import literal_rows
-from tillhouse.operators.ordering import with_position
 from tillhouse.operators.parallel import shuffle_partitions
+from tillhouse.sources.csv_spans import join_quoted_lines
 from tillhouse.sources.landing import landing_reader
 from tillhouse.storage.tables import NULL_PARTITION
-from tillhouse.storage.workspace import checkpoint, materialize
+from tillhouse.storage.workspace import materialize
 
 # Files up to this length are never cut into pieces.
 MIN_PIECE_LINES = 10_000
@@ -46,27 +45,11 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """As ``read_lines``, for files whose quoted values may hold line breaks. Records end at LF or CRLF.
 
-    The files are still read in splits, by many tasks. Within a file, the lines with an odd number
-    of quotes open and close a record in turn, and only the lines of such records are brought
-    together. A record has the number of its first line. One quote left open by mistake pairs up
-    all later ones of its file wrongly, so use ``read_lines`` where records never span lines.
+    The files are still read in splits, by many tasks, and only the lines of one record are brought
+    together. A record has the number of its first line. A quote that stands bare in an unquoted value
+    is text, and one that is left open by mistake costs only its own line.
     """
-    lines = materialize(read_lines(spark, folder, line_end="\n"))
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    odd = with_position(checkpoint(lines.where(quotes % 2 == 1).select("ingest_seq", "file_name")), ["ingest_seq"])
-    firsts = materialize(odd.groupBy("file_name").agg(F.min("position").alias("first")))
-    pair = F.expr("(position - first) div 2")
-    spans = lookup(odd, {"file_name": firsts}, spread_by="position").groupBy("first", pair)
-    spans = spans.agg(F.min("ingest_seq").alias("record"), F.max("ingest_seq").alias("last"))
-    members = materialize(spans.select("record", F.explode(F.sequence("record", "last")).alias("ingest_seq")))
-
-    parts = F.sort_array(F.collect_list(F.struct("ingest_seq", "line")))
-    joined = lines.join(members, "ingest_seq").groupBy(F.col("record").alias("ingest_seq"), "file_name")
-    joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
-    records = lines.join(members, "ingest_seq", "left_anti").unionByName(joined)
-    line = F.col("line")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return materialize(records.withColumn("line", without_cr))
+    return join_quoted_lines(materialize(read_lines(spark, folder, line_end="\n")))
 
 
 def watch_lines(

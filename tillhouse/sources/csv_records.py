@@ -2,6 +2,7 @@
 
 Every function takes rows of ``file_name``, ``line_no`` and ``line``, whether they come from a
 folder (see ``csv_files``) or from an archive table. Line 1 of a file is its header.
+A quote inside an unquoted value makes a line malformed, unless ``bare_quotes`` takes it as text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,16 +21,16 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number, "string": lambda te
 INFERRED_TYPES = tuple(_PARSERS)
 
 
-def text_records(lines: DataFrame, schema: StructType = TEXT_ORDER) -> DataFrame:
+def text_records(lines: DataFrame, schema: StructType = TEXT_ORDER, bare_quotes: bool = False) -> DataFrame:
     """The well-formed lines, with their fields by position as text. Other columns are kept."""
-    well_formed = _body(lines).where(is_record(F.col("line"), len(schema)))
-    fields = well_formed.withColumn("_fields", split_fields(F.col("line")))
+    well_formed = _body(lines).where(is_record(F.col("line"), len(schema), bare_quotes))
+    fields = well_formed.withColumn("_fields", split_fields(F.col("line"), bare_quotes))
     return fields.select(*lines.drop("line").columns, *_by_position(schema))
 
 
-def malformed_lines(lines: DataFrame, schema: StructType = TEXT_ORDER) -> DataFrame:
+def malformed_lines(lines: DataFrame, schema: StructType = TEXT_ORDER, bare_quotes: bool = False) -> DataFrame:
     """The lines after the header that ``text_records`` leaves out, with their raw text."""
-    return _body(lines).where(~is_record(F.col("line"), len(schema)))
+    return _body(lines).where(~is_record(F.col("line"), len(schema), bare_quotes))
 
 
 def typed_records(lines: DataFrame, schema: StructType = TYPED_ORDER) -> DataFrame:
@@ -58,7 +59,7 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") == 1) & is_record(line)).select("file_name", names.alias("names"))
 
 
-def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> DataFrame:
+def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER, bare_quotes: bool = False) -> DataFrame:
     """Every line after the header, with each field taken from the column of that name.
 
     The leftmost column wins if a name repeats, and a field that the header lacks is null. ``fits``
@@ -69,7 +70,7 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
     layouts = materialize(headers(lines).select("file_name", F.size("names").alias("_width"), positions.alias("_at")))
     line = F.col("line")
     split = lookup(_body(lines), {"file_name": layouts}, spread_by="line_no").withColumn(
-        "_fields", F.when(is_record(line), split_fields(line))
+        "_fields", F.when(is_record(line, bare_quotes=bare_quotes), split_fields(line, bare_quotes))
     )
     fits = F.coalesce(F.array_size("_fields") == F.col("_width"), F.lit(False))
     values = [
@@ -80,14 +81,17 @@ def records_by_header(lines: DataFrame, schema: StructType = TEXT_ORDER) -> Data
     return split.withColumn("fits", fits).select(*lines.drop("line").columns, *values, "fits", raw_line)
 
 
-def records_and_rejects(lines: DataFrame, by_position: bool = False) -> tuple[DataFrame, DataFrame]:
+def records_and_rejects(
+    lines: DataFrame, by_position: bool = False, bare_quotes: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The text records, and the lines after the header that give none.
 
     Fields are found by the names in each file's header, or ``by_position`` in their standard order.
     """
     if by_position:
-        return text_records(lines), malformed_lines(lines).select(FILE_LINES.names)
-    parsed = records_by_header(lines)
+        rejects = malformed_lines(lines, bare_quotes=bare_quotes)
+        return text_records(lines, bare_quotes=bare_quotes), rejects.select(FILE_LINES.names)
+    parsed = records_by_header(lines, bare_quotes=bare_quotes)
     rejects = parsed.where("NOT fits").withColumnRenamed("raw_line", "line")
     return parsed.where("fits").drop("fits", "raw_line"), rejects.select(FILE_LINES.names)
 
