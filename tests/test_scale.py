@@ -5,14 +5,17 @@ from fractions import Fraction
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import messages, tuples
+from tests.support import messages, records, tuples
 from tillhouse.analytics import queries
 from tillhouse.analytics.kpis import kpi_dashboard
+from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
-from tillhouse.incremental.orders import CorrectedFact
+from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.queries import fact_change_log
+from tillhouse.incremental.star import DailyStar
 from tillhouse.model.inputs import cleaned_orders
 from tillhouse.model.silver import to_silver
 from tillhouse.operators import cooccurrence, joins, ordering
@@ -47,6 +50,19 @@ def shuffled_scans(rows) -> list[str]:
     return below(rows._jdf.queryExecution().executedPlan(), False)
 
 
+def scans_shuffled_whole(rows) -> list[str]:
+    """As ``shuffled_scans``, without the scans that a semi-join first cuts down to a batch's keys."""
+
+    def below(node, shuffled: bool) -> list[str]:
+        children, shuffled = node.children(), shuffled or "Exchange" in node.nodeName()
+        if children.isEmpty():
+            return [node.toString()] if shuffled else []
+        shuffled &= "LeftSemi" not in node.simpleString(100)
+        return [scan for at in range(children.size()) for scan in below(children.apply(at), shuffled)]
+
+    return below(rows._jdf.queryExecution().executedPlan(), False)
+
+
 def partition_sizes(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -127,6 +143,21 @@ def test_a_stream_finds_a_batchs_orders_without_shuffling_the_stored_ones(spark,
     assert not [scan for scan in shuffled_scans(found) if "parquet" in scan]
 
 
+@pytest.mark.parametrize(
+    ("kind", "table"), [(AppendOnlySilver, "cleaned_sales"), (DailyKpis, "order_versions"), (DailyStar, "orders")]
+)
+def test_no_step_of_an_update_shuffles_the_stored_orders(spark, tmp_path, spread_out, settings, monkeypatch, kind, table):
+    job, scans, prepare = kind(spark, str(tmp_path)), [], DataFrameWriter.__init__
+    job.load(records(spark, *[{}] * 20))
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": 1000})
+    monkeypatch.setattr(
+        DataFrameWriter, "__init__", lambda self, rows: scans.extend(scans_shuffled_whole(rows)) or prepare(self, rows)
+    )
+    job.update(messages(spark, {"order_id": 50, "customer_id": "C2"}))
+    job.update(messages(spark, {"order_id": 20, "update_seq": 2, "customer_id": "C2"}))
+    assert scans and not [scan for scan in scans if f"/{table}/batch=0" in scan]
+
+
 @pytest.mark.parametrize("changed", [[None, 2, 50], [2, 50]])
 def test_buckets_outlive_their_session_settings_and_a_compaction(spark, tmp_path, spread_out, settings, changed):
     def rows(keys, value):

@@ -16,7 +16,7 @@ from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
-from tillhouse.incremental.star import DailyStar
+from tillhouse.incremental.star import DailyStar, withdrawal_report
 from tillhouse.model.dimensions import Policy, RegionOrder
 from tillhouse.model.silver import Keep
 from tillhouse.plans.csv_build import read_csv_orders
@@ -102,7 +102,8 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _raw_orders(lake: Lake, arguments: argparse.Namespace) -> DataFrame:
     if arguments.input_format == "parquet":
         return read_raw(lake.spark, arguments.input)
-    return read_csv_orders(arguments.input, lake, arguments.by_position, multiline=arguments.multiline)
+    quoting = {"multiline": arguments.multiline, "bare_quotes": arguments.bare_quotes}
+    return read_csv_orders(arguments.input, lake, arguments.by_position, **quoting)
 
 
 def _built_lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
@@ -137,6 +138,10 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table.update(read_messages(spark, arguments.messages))
 
 
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show(withdrawal_report(DailyStar(spark, arguments.star), arguments.batch_date))
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, watch = STREAMS[arguments.job]
     stream = watch(spark, arguments.landing, files_per_batch=arguments.files_per_batch)
@@ -173,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     def input_options(subparser: argparse.ArgumentParser) -> None:
         subparser.add_argument("--input-format", choices=FORMATS, default="parquet")
         subparser.add_argument("--by-position", action="store_true", help="ignore the names in the CSV files' headers")
-        subparser.add_argument("--multiline", action="store_true", help="quoted CSV values may hold line breaks")
+        subparser.add_argument("--bare-quotes", action="store_true", help="a quote in an unquoted CSV value is text")
+        subparser.add_argument("--multiline", action="store_true", help="that, and quoted values may hold line breaks")
 
     def format_option(subparser: argparse.ArgumentParser) -> None:
         subparser.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the lake's layers")
@@ -220,6 +226,10 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--messages", required=True, help="a Parquet table of update messages")
     update.add_argument("--output", required=True, help="the table's folder")
 
+    withdraw = command("withdraw", _withdraw, "take one daily batch out of a stored star, keeping the later ones")
+    withdraw.add_argument("--star", required=True, help="the folder that 'update star' writes to")
+    withdraw.add_argument("--batch-date", required=True, type=dt.date.fromisoformat)
+
     stream = command("stream", _stream, "run a streaming job on the files that land in a folder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="CSV files for bronze, else Parquet files of messages")

@@ -9,9 +9,10 @@ from pyspark.sql.types import DateType, LongType, StructType
 
 from tillhouse.model.silver import ORDER_KEY, clean, one_per_order, to_silver
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import absent_from, join_on_keys
+from tillhouse.operators.joins import join_on_keys
 from tillhouse.schemas import FACT_COLUMNS, SILVER_COLUMNS, extended, order_schema
-from tillhouse.storage.batches import AppendTable, BatchLog, BucketedKeyedTable
+from tillhouse.storage.batches import BatchLog, BucketedKeyedTable
+from tillhouse.storage.workspace import materialize
 
 Winner = Literal["first", "last"]
 
@@ -90,18 +91,20 @@ class AppendOnlySilver:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._log = BatchLog(spark, root)
-        self._orders = AppendTable(self._log, "cleaned_sales", order_schema(*SILVER_COLUMNS, loaded_batch=DateType()))
+        schema = order_schema(*SILVER_COLUMNS, loaded_batch=DateType())
+        self._orders = BucketedKeyedTable(self._log, "cleaned_sales", schema, ORDER_KEY)
 
     def load(self, records: DataFrame) -> None:
         """Store the initial table from raw records, unless it is there already."""
         history = to_silver(records).withColumn("loaded_batch", F.lit(None).cast("date"))
-        self._log.apply(lambda batch: self._orders.write(history, batch), batch=0)
+        self._log.apply(lambda batch: self._orders.upsert(history, batch), batch=0)
 
     def update(self, messages: DataFrame) -> None:
         """Add the new orders of one daily batch, or of several at once with one look at the stored ids."""
         earliest = keep_first(messages, ORDER_KEY, "batch_date", "update_seq")
-        new = clean(absent_from(earliest, self.read(), ORDER_KEY)).withColumnRenamed("batch_date", "loaded_batch")
-        self._log.apply(lambda batch: self._orders.write(new, batch))
+        known = materialize(self._orders.matching(messages).select(*ORDER_KEY))
+        new = clean(join_on_keys(earliest, known, ORDER_KEY, "left_anti"))
+        self._log.apply(lambda batch: self._orders.upsert(new.withColumnRenamed("batch_date", "loaded_batch"), batch))
 
     def read(self) -> DataFrame:
         """One row per order, with the ``loaded_batch`` that added it; null for the initial load."""

@@ -11,12 +11,14 @@ from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
 from tillhouse.incremental.products import ProductDimension
-from tillhouse.incremental.star import DailyStar
+from tillhouse.incremental.star import DailyStar, withdrawal_report
 from tillhouse.model.inputs import cleaned_orders, updated_orders
 from tillhouse.sources.tables import order_records, order_updates
 from tillhouse.storage.tables import among_dates
 from tillhouse.storage.workspace import materialize, new_folder
 
+WITHDRAWN_DAY = dt.date(2026, 4, 10)
+
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the daily batches' new orders to the stored silver table; known orders stay as they are."""
@@ -57,6 +59,14 @@ def star_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports) if reports else report(None).limit(0)
 
 
+def star_batch_rollback(spark: SparkSession, data_dir: str, day: dt.date = WITHDRAWN_DAY) -> DataFrame:
+    """Store the star with all daily batches, withdraw one of them, and report what that changed per region."""
+    star = DailyStar(spark, new_folder(spark, "star"))
+    star.load(order_records(spark, data_dir))
+    star.update(order_updates(spark, data_dir))
+    return withdrawal_report(star, day)
+
+
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, rewrite the months that updates touch, and total each month."""
     fact = MonthlyFact(spark, new_folder(spark, "monthly-fact"))
