@@ -16,6 +16,11 @@ def fact_sales(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
+def channel_fact(silver: DataFrame) -> DataFrame:
+    """The fact of a star that several channels share, in which each order keeps its channel."""
+    return silver.select("channel", *FACT_COLUMNS)
+
+
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The fact with the attributes of each dimension, given by the column that it is unique on.
 

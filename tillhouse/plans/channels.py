@@ -6,50 +6,58 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import in_cents
-from tillhouse.plans.star_build import BuildResult, StarBuild, star_tables
-from tillhouse.schemas import FACT_COLUMNS, ORDER_FIELDS
+from tillhouse.analytics.kpis import channel_kpis
+from tillhouse.model.fact import channel_fact, star_join
+from tillhouse.model.silver import blanks_to_null
+from tillhouse.operators.joins import join_on_keys
+from tillhouse.plans.star_build import BuildResult, GoldTables, StarBuild, star_tables
+from tillhouse.quality.gates import Gates
+from tillhouse.schemas import ORDER_FIELDS
 from tillhouse.sources.csv_records import records_by_header
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import BRONZE_TABLE, Lake
 from tillhouse.storage.workspace import materialize
 
+CHANNEL_ORDER_KEY = ("channel", "order_id")
 
-def build_channels(lake: Lake, tables: Mapping[str, DataFrame], archives: Mapping[str, DataFrame]) -> BuildResult:
+
+def build_channels(
+    lake: Lake,
+    tables: Mapping[str, DataFrame],
+    archives: Mapping[str, DataFrame],
+    star: GoldTables | None = None,
+    gates: Gates | None = Gates(),
+) -> BuildResult:
     """Build a Parquet lake from channels of raw orders and channels of archived CSV lines, each given by name.
 
     Fields are found by each file's header, and lines that don't fit go to quarantine with their
-    channel. Where channels disagree on a customer or product, the one last by name decides.
+    channel. Channels arrive in the order given, so where they disagree on a customer or product, the
+    last decides. ``star`` gives the dimensions, by default those of ``star_tables()``.
     """
-    feeds = [_as_feed(rows, name, F.lit(""), F.col("ingest_seq")) for name, rows in tables.items()]
+    channels = [*tables, *archives]
+    feeds = [_as_feed(rows, F.lit(name), channels, F.lit(""), F.col("ingest_seq")) for name, rows in tables.items()]
     if archives:
         parsed = [records_by_header(lines).withColumn("channel", F.lit(name)) for name, lines in archives.items()]
         parsed = materialize(reduce(DataFrame.unionByName, parsed))
         rejects = parsed.where("NOT fits").select("channel", "file_name", "line_no", F.col("raw_line").alias("line"))
         lake.table("quarantine", "malformed_lines").write(rejects)
-        feeds.append(_as_feed(parsed.where("fits"), F.col("channel"), F.col("file_name"), F.col("line_no")))
-    gold_tables = {**star_tables(), "fact_sales": _channel_fact, "kpi_dashboard": channel_kpis}
-    return StarBuild(reduce(DataFrame.union, feeds), lake, gold_tables, order_key=("channel", "order_id")).run()
-
-
-def channel_kpis(orders: DataFrame) -> DataFrame:
-    """The regional KPIs per channel, and over all channels (``channel`` null) with each customer counted once."""
-    per_customer = orders.where("region IS NOT NULL").groupBy("channel", "region", "customer_id").agg(
-        F.count("*").alias("orders"), *[F.sum(in_cents(name)).alias(name) for name in ("sales", "profit")]
-    )
-    return per_customer.groupingSets([["channel", "region"], ["region"]], "channel", "region").agg(
-        F.sum("orders").alias("orders"),
-        (F.sum("sales") / 100).alias("total_sales"),
-        (F.sum("profit") / F.sum("orders") / 100).alias("avg_profit"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        feeds.append(_as_feed(parsed.where("fits"), F.col("channel"), channels, F.col("file_name"), F.col("line_no")))
+    gold_tables = {**(star or star_tables()), "fact_sales": channel_fact, "kpi_dashboard": channel_kpis}
+    return StarBuild(reduce(DataFrame.union, feeds), lake, gold_tables, gates, order_key=CHANNEL_ORDER_KEY).run()
+
+
+def monthly_orders(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders and their rows in bronze per channel, region and month, from a shared lake with padded dates."""
+    copies = blanks_to_null(stored[BRONZE_TABLE]).groupBy(*CHANNEL_ORDER_KEY).agg(F.count("*").alias("copies"))
+    wide = star_join(stored["fact_sales"], {"region": stored["dim_region"], "order_date": stored["dim_date"]})
+    months = [F.col("year_text").alias("year"), F.col("month_text").alias("month")]
+    return join_on_keys(wide, copies, CHANNEL_ORDER_KEY).groupBy("channel", "region_id", *months, "region").agg(
+        F.count("*").alias("orders"), F.sum("copies").alias("bronze_rows")
     )
 
 
-def _as_feed(rows: DataFrame, channel: Column | str, file_name: Column, number: Column) -> DataFrame:
+def _as_feed(rows: DataFrame, channel: Column, channels: list[str], file_name: Column, number: Column) -> DataFrame:
     """The order fields as text, with an arrival order that holds across channels."""
-    channel = F.lit(channel).alias("channel")
-    arrival = F.struct(channel, file_name.alias("file_name"), number.cast("long").alias("number"))
-    return rows.select(channel, arrival.alias("ingest_seq"), *[F.col(name).cast("string") for name in ORDER_FIELDS])
-
-
-def _channel_fact(silver: DataFrame) -> DataFrame:
-    return silver.select("channel", *FACT_COLUMNS)
+    turn = F.array_position(F.lit(channels), channel).alias("turn")
+    arrival = F.struct(turn, file_name.alias("file_name"), number.cast("long").alias("number"))
+    fields = [F.col(name).cast("string") for name in ORDER_FIELDS]
+    return rows.select(channel.alias("channel"), arrival.alias("ingest_seq"), *fields)

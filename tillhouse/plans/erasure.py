@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Key, lookup
 from tillhouse.operators.parallel import in_parallel
-from tillhouse.plans.star_build import GoldTables, star_tables
+from tillhouse.plans.recipes import GoldTables, record_gold_tables, recorded_gold_tables, recorded_order_key
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.releases import SLOTS
 from tillhouse.storage.rewrites import Rewrite
@@ -40,9 +40,12 @@ def erase_inactive_customers(
     """Delete them and their orders, restate gold and verify the result. Returns how many were erased.
 
     Bronze also loses the other copies of their orders, so that a rebuild brings none back. Both gold
-    releases are replaced, and no gate applies. ``gold_tables`` are those that the lake was built with.
+    releases are replaced, tables left from older ones are emptied, and no gate applies. The order key
+    and the gold tables with their options are those that the lake recorded when it was built. Pass
+    ``gold_tables`` only if some were built by functions of your own.
     """
-    gold_tables = gold_tables or star_tables()
+    live, order_key = lake.gold.live(), recorded_order_key(lake)
+    gold_tables = (gold_tables or recorded_gold_tables(live)) if live else {}
     new_bronze = Rewrite(lake.bronze, Table(lake.spark, lake.path("pending", BRONZE_TABLE)))
     new_silver = Rewrite(lake.silver, Table(lake.spark, lake.path("pending", SILVER_TABLE)))
     new_bronze.resume()
@@ -52,18 +55,20 @@ def erase_inactive_customers(
     if customers.isEmpty():
         return 0
     marked = _marked(stored[SILVER_TABLE], {"customer_id": customers})
-    orders = materialize(marked.where("_erased").select("order_id"))
+    orders = materialize(marked.where("_erased").select(*order_key))
     silver = materialize(marked.where("NOT _erased").drop("_erased"))
     if ("order_id", "string") in orders.dtypes:
         # Silver reads a text feed's empty id as null.
-        orders = materialize(orders.union(orders.where("order_id IS NULL").select(F.lit(""))))
-    bronze = _marked(stored[BRONZE_TABLE], {"customer_id": customers, "order_id": orders})
+        orders = materialize(orders.union(orders.where("order_id IS NULL").withColumn("order_id", F.lit(""))))
+    bronze = _marked(stored[BRONZE_TABLE], {"customer_id": customers, order_key: orders})
     new_bronze.run(bronze.where("NOT _erased").drop("_erased"))
 
-    if lake.gold.live():
+    if live:
         gold = {name: build(silver) for name, build in gold_tables.items()}
         for _ in SLOTS:
-            gold = _release(lake, gold)
+            gold = _release(lake, gold, gold_tables)
+    for leftover in lake.gold.leftovers(gold_tables):
+        leftover.write(lake.spark.range(0))
     new_silver.run(silver)
     verify_erased(lake.read_tables(gold_tables), customers)
     return customers.count()
@@ -77,16 +82,17 @@ def verify_erased(tables: Mapping[str, DataFrame], customers: DataFrame) -> None
         raise IncompleteErasureError(f"erased customers remain in {', '.join(holders)}")
 
 
-def _release(lake: Lake, gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _release(lake: Lake, gold: Mapping[str, DataFrame], gold_tables: GoldTables) -> dict[str, DataFrame]:
     release = lake.gold.stage(f"erasure-{uuid.uuid4().hex}")
     written = in_parallel(lake.spark, lambda name: release.write(name, gold[name]), gold)
+    record_gold_tables(release, gold_tables)
     lake.gold.commit(release)
     return dict(zip(gold, written))
 
 
-def _marked(rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows with ``_erased``: whether any of these columns has one of its listed values, null included."""
-    marks = {key: values.withColumn(f"_by_{key}", F.lit(True)) for key, values in erased.items()}
-    names = [f"_by_{key}" for key in erased]
+def _marked(rows: DataFrame, erased: Mapping[Key, DataFrame]) -> DataFrame:
+    """The rows with ``_erased``: whether any of these keys has one of its listed values, null included."""
+    names = [f"_by_key_{number}" for number in range(len(erased))]
+    marks = {key: values.withColumn(name, F.lit(True)) for name, (key, values) in zip(names, erased.items())}
     looked_up = lookup(rows, marks, spread_by="ingest_seq")
     return looked_up.withColumn("_erased", F.coalesce(*names, F.lit(False))).drop(*names)

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.kpis import channel_kpis
 from tillhouse.functions.parsing import blank_to_null
 from tillhouse.model.inputs import stored_orders
 from tillhouse.model.silver import to_silver
 from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import publishing
-from tillhouse.plans.channels import build_channels, channel_kpis
+from tillhouse.plans.channels import build_channels, monthly_orders
 from tillhouse.plans.csv_build import DIMENSION_KEYS, read_csv_orders, sales_through_star
 from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.star_build import FACT_AND_KPIS, BuildResult, StarBuild, star_tables, table_totals
@@ -142,6 +143,15 @@ def inactive_customer_erasure(spark: SparkSession, data_dir: str, as_of: dt.date
     return before.join(after, "table_name")
 
 
+def cross_channel_erasure(spark: SparkSession, data_dir: str, as_of: dt.date = ERASURE_DATE) -> DataFrame:
+    """Erase the customers inactive in both channels of a shared lake, which keeps the options it was built with."""
+    lake, star = Lake.scratch(spark), star_tables(region_order="first_seen", padded_dates=True)
+    channels = {read.__name__: read(spark, data_dir) for read in (tables.order_records, tables.order_feed)}
+    build_channels(lake, channels, {}, star, gates=None)
+    erase_inactive_customers(lake, as_of)
+    return monthly_orders(lake.read_tables(star))
+
+
 def _landed_orders(lake: Lake, data_dir: str) -> DataFrame:
     """Land the archived CSV files in the lake, and read them as raw orders."""
     landing = lake.path("landing", "orders")

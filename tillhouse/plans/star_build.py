@@ -8,7 +8,7 @@ with the same ``load_id`` skips every table that it has already finished.
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 
@@ -23,6 +23,7 @@ from tillhouse.model.bronze import to_bronze
 from tillhouse.model.fact import fact_sales
 from tillhouse.model.silver import ORDER_KEY, Keep, to_silver
 from tillhouse.operators.parallel import in_parallel
+from tillhouse.plans.recipes import GoldTables, record_gold_tables, record_order_key
 from tillhouse.quality.gates import GateResult, Gates
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.releases import Release, check_load_id
@@ -30,8 +31,6 @@ from tillhouse.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-GoldTables = Mapping[str, Callable[[DataFrame], DataFrame]]
-
 FACT_AND_KPIS: GoldTables = {"fact_sales": fact_sales, "kpi_dashboard": kpi_dashboard}
 
 
@@ -95,6 +94,7 @@ class StarBuild:
         """Do whatever is left of the build. A failed gate is logged and leaves live gold as it was."""
         gold = self.stage_gold(self.gold_tables)
         if gold and self._release != self.lake.gold.live():
+            record_gold_tables(self._release, self.gold_tables)
             self.lake.gold.commit(self._release)
             logger.info("load %s is live as release %d", self.load_id, self._release.number)
         return BuildResult(self._bronze, self._silver, self._gate_results, gold)
@@ -114,6 +114,7 @@ class StarBuild:
     @cached_property
     def _silver(self) -> DataFrame:
         cleaned = to_silver(self._bronze, self.keep, self.date_format, self.order_key)
+        record_order_key(self.lake, self.order_key)
         if self.lake.file_format == "parquet":
             return self.lake.silver.write_once(cleaned, self.load_id)
         # The gates and each gold table would parse the CSV again, so they share a copy in Parquet.

@@ -6,6 +6,7 @@ most two copies are kept. One writer at a time is assumed.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,12 @@ class Releases:
         """Make a staged release the live one."""
         files.create_marker(self.spark, f"{self.root}/_releases/{release.number:010d}-{release.load_id}")
 
+    def leftovers(self, kept: Collection[str]) -> list[Table]:
+        """The tables in either folder that have none of these names, and so are left from older or stopped loads."""
+        folders = [f"{self.root}/{slot}" for slot in SLOTS]
+        stored = [(folder, name) for folder in folders for name in files.list_names(self.spark, folder, "[!_.]*")]
+        return [Table(self.spark, f"{folder}/{name}", self.file_format) for folder, name in stored if name not in kept]
+
     def _release(self, number: int, load_id: str) -> Release:
         folder = f"{self.root}/{SLOTS[number % len(SLOTS)]}"
         return Release(self.spark, folder, self.file_format, number, load_id)
