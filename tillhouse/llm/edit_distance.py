@@ -1,11 +1,13 @@
 """Edit distance up to a small limit, and a cheap lower bound for it, as Spark column expressions."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import let, single_bit
+from tillhouse.llm.frames import let
+from tillhouse.operators.sieve import single_bit
 
 # The cells for up to this many edits fit one long.
 MAX_EDITS = 4
@@ -17,11 +19,46 @@ def within_edits(left: Column, right: Column, limit: int, allowed: Column | None
     Only the band of diagonals within ``limit`` of the main one can matter. One long holds a whole
     row of it: a field for each number of edits, and in it a bit for each diagonal that can be
     reached with so many. A few shifts advance all of them by one character (after Wu and Manber, 1992).
+    What both texts start and end with costs no edit and is stripped first.
 
     ``allowed``, from 0 to ``limit``, lowers the limit row by row.
     """
     if not 0 <= limit <= MAX_EDITS:
         raise ValueError(f"the limit must be from 0 to {MAX_EDITS}")
+    level = F.lit(limit) if allowed is None else allowed
+
+    def after_prefix(rests: Column) -> Column:
+        return let(_stripped(rests, F.right, F.left), lambda cores: _within_band(cores[0], cores[1], limit, level))
+
+    return let(_stripped(F.array(left, right), F.left, F.right), after_prefix)
+
+
+def bigram_parity(text: Column) -> Column:
+    """64 bits, each the parity of the count of some character pairs. One edit flips at most four."""
+    return let(
+        _characters(text),
+        lambda characters: F.aggregate(
+            F.transform(characters, lambda character, place: F.hash(character, F.get(characters, place + 1))),
+            F.lit(0).cast("long"),
+            lambda parity, pair: parity.bitwiseXOR(single_bit(pair)),
+        ),
+    )
+
+
+def _stripped(pair: Column, this_end: Callable, other_end: Callable) -> Column:
+    """Two texts without what they have in common at one end, whose length is found bit by bit."""
+    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+
+    def extend(length: Column, bit: Column) -> Column:
+        longer = length + F.call_function("shiftleft", F.lit(1), bit)
+        is_common = (longer <= shorter) & (this_end(pair[0], longer) == this_end(pair[1], longer))
+        return F.when(is_common, longer).otherwise(length)
+
+    common = F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
+    return let(common, lambda length: F.transform(pair, lambda text: other_end(text, F.length(text) - length)))
+
+
+def _within_band(left: Column, right: Column, limit: int, level: Column) -> Column:
     # A spare bit per field takes what is shifted out of the band.
     field = 2 * limit + 2
     levels, diagonals = range(limit + 1), range(-limit, limit + 1)
@@ -45,23 +82,10 @@ def within_edits(left: Column, right: Column, limit: int, allowed: Column | None
     )
     start = bits([(edits, diagonal) for edits in levels for diagonal in range(edits + 1)])
     gap = F.length(right) - F.length(left)
-    level = F.lit(limit) if allowed is None else allowed
     reached = F.bit_get(F.aggregate(rows, start, advance), gap + level * field + limit) == 1
     return F.when(F.abs(gap) <= limit, reached).otherwise(False)
 
 
-def bigram_parity(text: Column) -> Column:
-    """64 bits, each the parity of the count of some character pairs. One edit flips at most four."""
-    return let(
-        _characters(text),
-        lambda characters: F.aggregate(
-            F.transform(characters, lambda character, place: F.hash(character, F.get(characters, place + 1))),
-            F.lit(0).cast("long"),
-            lambda parity, pair: parity.bitwiseXOR(single_bit(pair)),
-        ),
-    )
-
-
 def _characters(text: Column) -> Column:
     return F.when(text != "", F.split(text, "")).otherwise(F.array())
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.storage.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The sieve has this many 64-bit words however large the data is, which bounds its broadcast.
-SIEVE_WORDS = 1 << 19
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,18 +32,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """All rows whose keys occur in ``wanted``, and some others, without a shuffle of the rows.
-
-    This is a Bloom filter to put before a join that needs few of many wide rows.
-    """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)).alias("_word")
-    words = wanted.groupBy(word).agg(F.bit_or(single_bit(hashed)).alias("_bits"))
-    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(single_bit(hashed)) != 0)
-    return rows.join(F.broadcast(words), passes, "left_semi")
-
-
 def first_under_all_marks(rows: DataFrame, key: str, marks: str) -> DataFrame:
     """The keys, which must be unique, that share none of an array of marks with a lower key.
 
@@ -56,11 +42,6 @@ def first_under_all_marks(rows: DataFrame, key: str, marks: str) -> DataFrame:
     return firsts.groupBy(key, "_marks").count().where("count = _marks").select(key)
 
 
-def single_bit(number: Column) -> Column:
-    """A long in which only the bit at ``number`` modulo 64 is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
 def digest(value: Column | str) -> Column:
     """128 bits that stand for a text or binary in joins."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -3,7 +3,8 @@
 This is a segment-partition join (Li, Deng, Wang and Feng, 2011) in DataFrame functions alone. A
 line is indexed by its length under one segment more than that length allows edits, so that they must
 leave one intact. Every line probes the indexes of its own and the next shorter lengths with the few
-substrings that could be that segment. Only hashes are shuffled until lines are found to share one.
+substrings that could be that segment. Only hashes are shuffled until lines are found to share one,
+and where many do, they are partitioned again on the rest of the line.
 """
 
 from collections.abc import Callable
@@ -11,10 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.crowded_segments import thin_out
 from tillhouse.llm.edit_distance import bigram_parity, within_edits
-from tillhouse.llm.frames import let, quoted, sieve, stage
+from tillhouse.llm.frames import let, quoted, stage
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import sieve
 
-# The lines that share a segment are dealt into slices of this size, which different tasks search.
+# Up to this many lines that share a segment are compared as they are.
+CROWD_LINES = 128
+# A crowd that further partitions don't break up is dealt into slices of this size, which different tasks search.
 SLICE_LINES = 2048
 
 _FINGERPRINT = ("hash_1", "hash_2")
@@ -37,7 +43,7 @@ def remove_repeated_lines(
     ``chars_per_edit`` characters of the shorter, up to ``max_edits``. By default that is two edits from
     32 characters and one from 16. Below that, where one edit tends to change the meaning, lines must be equal.
 
-    Blank lines always stay, and a null text stays null.
+    Blank lines always stay, a null text stays null, and lines and texts of any length are compared whole.
     Rows that repeat an id are one document and lose the same lines. A row without an id takes no part.
     """
     if min_chars <= max_edits:
@@ -68,6 +74,17 @@ def remove_repeated_lines(
     return joined.select(*(value.alias(name) for name, value in values.items()))
 
 
+def ids_cut_from(docs: DataFrame, originals: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The ids of the documents that have some text, and no line that the original with their id lacks."""
+
+    def line_hashes(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split(quoted(text_column), "\n"), lambda line: F.hash(line))
+        return rows.where(quoted(text_column).rlike(r"\S")).select(quoted(id_column).alias("doc"), hashes.alias(name))
+
+    both = line_hashes(docs, "left_over").join(line_hashes(originals, "original"), "doc")
+    return both.where("size(array_except(left_over, original)) = 0").select(F.col("doc").alias(id_column))
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = docs.select(quoted(id_column).alias("doc"), F.posexplode(F.split(quoted(text_column), "\n")))
     lines = lines.toDF(*_PLACE, "line").where(F.col("doc").isNotNull() & (F.btrim("line", F.lit(" \t\r\f\v")) != ""))
@@ -131,20 +148,39 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int, floors: dict[int, int]) -> DataFrame:
     """The places of lines that have a near line before them."""
-    slices = shared.groupBy("key").agg(F.ceil(F.count("*") / SLICE_LINES).alias("slices"))
-    per_line = shared.join(stage(slices.where("slices > 1")), "key", "left").fillna({"slices": 1}).groupBy(*_PLACE)
-    per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "slices")).alias("segments"))
+    crowds = shared.groupBy("key").agg((F.count("*") > CROWD_LINES).alias("crowded"))
+    crowds = stage(crowds.where("crowded"))
+    per_line = lookup(shared, {"key": crowds}, spread_by=_PLACE).groupBy(*_PLACE)
+    per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "crowded")).alias("segments"))
     texts = sieve(lines.select(*_PLACE, "line"), shared, *_PLACE).join(per_line, list(_PLACE))
     allowed = _by_allowed_edits(F.length("line"), floors, F.lit).cast("int")
     entries = stage(texts.withColumns({"parity": bigram_parity(F.col("line")), "allowed": allowed}))
     entries = entries.select(*_PLACE, "line", "parity", "allowed", F.inline("segments"))
-    dealt = entries.withColumn("slice", F.pmod(F.xxhash64(*_PLACE), F.col("slices")))
+
+    few = entries.where("crowded IS NULL").withColumn("slice", F.lit(0))
+    found = _with_earlier_match(few, few, max_edits)
+    if crowds.isEmpty():
+        return found
+    return found.union(_matches_in_slices(thin_out(entries.where("crowded"), max_edits, CROWD_LINES), max_edits))
+
+
+def _matches_in_slices(entries: DataFrame, max_edits: int) -> DataFrame:
+    """An indexed line searches all entries of its key, and one that only probes searches the indexed ones."""
+
+    def listed(rows: DataFrame, size: str) -> DataFrame:
+        slices = F.ceil(F.col(size) / SLICE_LINES)
+        dealt = {"key": F.xxhash64("key", F.lit(size)), "slices": slices, "slice": F.pmod(F.xxhash64(*_PLACE), slices)}
+        return rows.withColumns(dealt)
+
+    probed = entries.where("indexed AND entries > indexed_entries")
+    earlier = listed(entries, "entries").union(listed(probed, "indexed_entries"))
+    later = listed(entries.where("indexed"), "entries").union(listed(entries.where("NOT indexed"), "indexed_entries"))
 
     # In a crowd of near lines, most find a match in their own slice. Only the others search all slices.
-    settled = stage(_with_earlier_match(dealt, dealt, max_edits))
-    searching = entries.where("slices > 1").join(settled, list(_PLACE), "left_anti")
+    settled = stage(_with_earlier_match(later, earlier, max_edits))
+    searching = later.where("slices > 1").join(settled, list(_PLACE), "left_anti")
     searching = searching.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return settled.union(_with_earlier_match(searching, dealt.where("slices > 1"), max_edits))
+    return settled.union(_with_earlier_match(searching, earlier.where("slices > 1"), max_edits))
 
 
 def _with_earlier_match(later: DataFrame, earlier: DataFrame, max_edits: int) -> DataFrame:

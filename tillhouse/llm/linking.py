@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Columns, map_batches, map_groups
 from tillhouse.llm.frames import freeing_shuffles, stage
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import lookup
 
 # A task connects about this many links at a time, which take 8 MB.
 BLOCK_LINKS = 500_000
@@ -30,20 +31,27 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, find_roots: RootFinder, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    find_roots: RootFinder,
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect the same rows as comparing all pairs within each group would.
 
-    ``members`` is a stored table of ``group``, ``id`` and ``weight``, and ``payloads`` has each
-    ``id``'s ``payload``. Given some payloads, ``find_roots`` returns for each the position of the
-    first one that it is connected to.
+    ``members`` is a stored table of ``group``, ``id``, ``weight`` and ``slack``. The more slack a row
+    has, the likelier it is to link, and two rows with less than 0 need not be compared. ``payloads``
+    has each ``id``'s ``payload``. Given some payloads, ``find_roots`` returns for each the position of
+    the first one that it is connected to.
 
-    A group is dealt into blocks of about ``block_weight``, and every block gets the group's lowest
-    id as well. The rows that connect to this anchor are settled among themselves, so a group of
+    A group is dealt into blocks of about ``block_weight``, and every block also gets the row with the
+    most slack. The rows that connect to this anchor are settled among themselves, so a group of
     near copies costs one pass whatever its size. Only unsettled rows then meet the other blocks.
+    If they fill several, that is quadratic, so such a group goes to ``link_crowds`` instead, with
+    the ``anchor`` and whether a row is ``unsettled``.
     """
     groups = members.groupBy("group").agg(
-        F.min("id").alias("anchor"),
+        F.min_by("id", F.struct(-F.col("slack"), "id")).alias("anchor"),
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("id")).alias("roster"),
         F.least(F.count("*"), F.ceil(F.sum("weight") / block_weight)).alias("blocks"),
@@ -52,15 +60,28 @@ def link_within_groups(
     groups = groups.where("size > 1").groupBy("anchor", "size", "roster", "blocks").agg(F.min("group").alias("group"))
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
     tile = F.explode(F.when(F.col("id") == F.col("anchor"), every_block).otherwise(own_block))
-    blocks = members.join(groups, "group").select("group", tile.alias("tile"), "id", "weight", "anchor", "blocks")
-    rooted = stage(_find_roots_per_tile(blocks, payloads, find_roots, "weight", "anchor", "blocks"))
-
+    blocks = members.join(groups, "group").withColumn("tile", tile).drop("size", "roster")
+    rooted = stage(_find_roots_per_tile(blocks, payloads, find_roots, "weight", "slack", "anchor", "blocks"))
     links = rooted.select(F.col("root").alias("a"), F.col("id").alias("b"))
+
     split = rooted.where("blocks > 1 AND id != anchor").withColumn("unsettled", F.col("root") != F.col("anchor"))
     if split.where("unsettled").isEmpty():
         return links
-    across = _find_roots_per_tile(_tiles_of_unsettled(split, block_weight), payloads, find_roots)
-    return links.union(across.select("root", "id"))
+    unsettled, has_slack = F.col("unsettled"), F.col("slack") >= 0
+    open_groups = split.groupBy("group").agg(
+        F.when(F.bool_or(unsettled), (_weight(unsettled) > block_weight) & F.lit(bool(link_crowds))).alias("is_crowd"),
+        (_weight(has_slack) < _weight(unsettled)).alias("few_have_slack"),
+    )
+    open_groups = stage(open_groups.dropna())
+    kinds = {row.is_crowd for row in open_groups.select("is_crowd").distinct().collect()}
+    split = lookup(split, {"group": open_groups}, spread_by="id")
+    if True in kinds:
+        links = links.union(link_crowds(split.where("is_crowd")))
+    if False in kinds:
+        leads = F.when(F.col("few_have_slack"), has_slack).otherwise(unsettled)
+        tiles = _tiles_of_leads(split.where("NOT is_crowd"), leads, block_weight)
+        links = links.union(_find_roots_per_tile(tiles, payloads, find_roots).select("root", "id"))
+    return links
 
 
 def tiles_with(block: Column, others: Column) -> Column:
@@ -121,25 +142,28 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(blocks))
 
 
-def _tiles_of_unsettled(rows: DataFrame, block_weight: int) -> DataFrame:
-    """Unsettled rows fill the first blocks of their group, and each of those meets every block."""
+def _weight(chosen: Column) -> Column:
+    return F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+
+
+def _tiles_of_leads(rows: DataFrame, leads: Column, block_weight: int) -> DataFrame:
+    """Every open pair has a lead. Those fill the first blocks of their group, and each of these meets every block."""
 
     def blocks_for(chosen: Column) -> Column:
-        return F.least(F.count_if(chosen), F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight))
+        return F.least(F.count_if(chosen), F.ceil(_weight(chosen) / block_weight))
 
-    unsettled = F.col("unsettled")
-    groups = rows.groupBy("group").agg(blocks_for(unsettled).alias("first"), blocks_for(~unsettled).alias("rest"))
-    block = F.when(unsettled, _block_among("first")).otherwise(F.col("first") + _block_among("rest"))
-    others = F.col("first") + F.when(unsettled, F.col("rest")).otherwise(0)
+    groups = rows.groupBy("group").agg(blocks_for(leads).alias("first"), blocks_for(~leads).alias("rest"))
+    block = F.when(leads, _block_among("first")).otherwise(F.col("first") + _block_among("rest"))
+    others = F.col("first") + F.when(leads, F.col("rest")).otherwise(0)
     dealt = rows.join(stage(groups.where("first > 0")), "group")
-    return dealt.select("group", tiles_with(block, others).alias("tile"), "id")
+    return dealt.select("group", tiles_with(block, others).alias("tile"), "id", "slack")
 
 
 def _find_roots_per_tile(tiles: DataFrame, payloads: DataFrame, find_roots: RootFinder, *carried: str) -> DataFrame:
     passed_on = ["group", "id", *carried]
 
     def transform(tile: pa.Table) -> Columns:
-        tile = tile.sort_by("id").combine_chunks().to_batches()[0]
+        tile = tile.sort_by([("slack", "descending"), ("id", "ascending")]).combine_chunks().to_batches()[0]
         return [*(tile[name] for name in passed_on), tile["id"].take(find_roots(tile["payload"]))]
 
     schema = ", ".join(f"`{name}` long" for name in [*passed_on, "root"])

@@ -5,6 +5,10 @@ collide in at least ``T`` of the ``K`` lists, so they must meet in one of the ``
 lists of each: their prefix. The long lists, which boilerplate makes, are skipped, and the
 collisions of documents that meet are counted on their signatures. Documents with enough collisions
 form candidate clusters, within which links are confirmed on the full shingle sets.
+
+Documents that are written from one template collide almost as often as near copies do, and would all
+have to be compared. Such a crowd is taken as one cluster, and an exact filter on its rarest shingles
+picks the documents that are confirmed against each other.
 """
 
 import math
@@ -20,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, flat_bytes, from_flat_bytes, map_batches, slices
-from tillhouse.llm.frames import quoted, sieve, stage
+from tillhouse.llm.frames import quoted, stage
 from tillhouse.llm.linking import components, link_within_groups, search_roots
+from tillhouse.llm.prefix_filter import rare_element_groups
 from tillhouse.llm.words import Words, exact_keys, hashed_keys
+from tillhouse.operators.sieve import sieve
 
 # What one task compares at a time: this many documents, and this many bytes of their texts.
 BLOCK_DOCUMENTS = 1024
@@ -45,8 +51,11 @@ def near_duplicate_groups(
     shorter text is one shingle. Two documents are linked if their Jaccard similarity is at least
     ``similarity``. No link is false, and one exactly at that limit is missed with a probability
     of at most ``miss_rate``. A text without words, or a row without an id, is linked with nothing
-    and kept. Rows that repeat an id are one document and share its result.
+    and kept. Rows that repeat an id are one document and share its result. Texts of any length are
+    compared whole.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
     texts = docs.select(quoted(id_column).cast("long").alias("id"), quoted(text_column).alias("text"))
     sketch = partial(_sketch, shingle_words=shingle_words, coordinates=coordinates)
     sketches = stage(map_batches(texts, sketch, "id long, n_shingles long, keys array<long>, code binary"))
@@ -56,7 +65,7 @@ def near_duplicate_groups(
     prefixes = stage(_prefix_postings(posted, needed))
     codes = sieve(posted.select("id", F.col("code").alias("payload")), prefixes, "id")
     colliding = partial(_colliding_roots, needed=needed)
-    clusters = components(link_within_groups(prefixes, codes, colliding, BLOCK_DOCUMENTS))
+    clusters = components(link_within_groups(prefixes, codes, colliding, BLOCK_DOCUMENTS, _link_all))
 
     candidates = stage(
         sieve(texts, clusters, "id").join(clusters.hint("shuffle_hash"), "id").select(
@@ -66,9 +75,7 @@ def near_duplicate_groups(
             F.col("text").alias("payload"),
         )
     )
-    similar = partial(_similar_roots, shingle_words=shingle_words, similarity=Fraction(str(similarity)))
-    members, payloads = candidates.drop("payload").distinct(), candidates.select("id", "payload")
-    groups = components(link_within_groups(members, payloads, similar, BLOCK_BYTES))
+    groups = components(_confirmed_links(candidates, shingle_words, Fraction(similarity).limit_denominator()))
 
     component = F.coalesce("component", "id")
     return sketches.join(groups, "id", "left").select(
@@ -131,10 +138,42 @@ def _prefix_postings(sketches: DataFrame, needed: int) -> DataFrame:
     shared = postings.join(lengths, "group").groupBy("id").agg(lists)
     prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - needed + 1)
     return shared.where(F.size("lists") >= needed).select(
-        F.explode(prefix["group"]).alias("group"), "id", F.lit(1).cast("long").alias("weight")
+        F.explode(prefix["group"]).alias("group"), "id", F.lit(1).cast("long").alias("weight"), F.lit(0).alias("slack")
     )
 
 
+def _link_all(crowds: DataFrame) -> DataFrame:
+    return crowds.select("anchor", "id")
+
+
+def _confirmed_links(candidates: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """True links that connect all that is similar within each cluster."""
+    payloads = candidates.select("id", "payload")
+    similar = partial(_similar_roots, shingle_words=shingle_words, similarity=similarity)
+
+    def link_by_rare_shingles(crowds: DataFrame) -> DataFrame:
+        texts = sieve(payloads, crowds, "id")
+        rows = crowds.select("id", "weight", "unsettled", "group").join(texts, "id")
+        schema = "id long, weight long, unsettled boolean, elements array<long>"
+        sets = stage(map_batches(rows, partial(_shingle_sets, shingle_words=shingle_words), schema))
+        return link_within_groups(rare_element_groups(sets, similarity), texts, similar, BLOCK_BYTES)
+
+    members = candidates.drop("payload").distinct().withColumn("slack", F.lit(0))
+    return link_within_groups(members, payloads, similar, BLOCK_BYTES, link_by_rare_shingles)
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[Columns]:
+    """Each document's distinct shingles, hashed together with its cluster."""
+    for part in slices(batches, "payload"):
+        words = Words(pc.ascii_lower(part["payload"].fill_null("")))
+        starts, columns = words.windows(shingle_words, pad_short=True)
+        owner, entry_hashes = words.owner[starts], words.entry_hashes()
+        cluster = part["group"].to_numpy().view(np.uint64)[owner]
+        shingles = hashed_keys([cluster, *(entry_hashes[ids] for ids in columns)]).view(np.int64)
+        sets = [np.unique(own) for own in np.split(shingles, owner.searchsorted(np.arange(1, len(part))))]
+        yield [part["id"], part["weight"], part["unsettled"], sets]
+
+
 def _colliding_roots(codes: pa.Array, needed: int) -> np.ndarray:
     signatures = flat_bytes(codes)[0].view(np.uint16).reshape(len(codes), -1)
     return search_roots(len(codes), lambda row, others: (signatures[others] == signatures[row]).sum(axis=1) >= needed)

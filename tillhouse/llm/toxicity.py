@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import first_under_all_marks, quoted, sieve, stage
+from tillhouse.llm.frames import first_under_all_marks, quoted, stage
 from tillhouse.llm.kneser_ney import CLASSES, EDGE, ClassModels, Vocabulary, word_pairs
 from tillhouse.llm.logistic import calibrate
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.sieve import sieve
 
 # Labelled texts that agree in all hashes of one of these MinHash bands count as copies of one.
 COPY_BANDS, BAND_HASHES = 6, 4
