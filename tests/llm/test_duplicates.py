@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,7 @@ def test_banded_distance_and_its_bound_agree_with_the_full_table(spark, limit):
 
 
 def test_lines_go_exactly_when_an_earlier_one_is_near(spark, spread_out, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 8)
     monkeypatch.setattr(line_dedup, "SLICE_LINES", 8)
     draw = random.Random(8)
     originals = [prose(seed, 9)[:length] for seed, length in enumerate([5, 15, 16, 17, 24, 31, 32])] + ["a" * 20, " "]
@@ -83,6 +85,7 @@ def test_short_lines_go_within_one_edit(spark):
 def test_the_allowed_edits_grow_with_the_shorter_line(
     spark, spread_out, monkeypatch, max_edits, min_chars, chars_per_edit
 ):
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 4)
     monkeypatch.setattr(line_dedup, "SLICE_LINES", 4)
     draw = random.Random(max_edits)
     originals = [prose(length, 12)[:length] for length in range(3, 36)] + ["a" * 16, "a" * 32]
@@ -99,6 +102,49 @@ def test_the_allowed_edits_grow_with_the_shorter_line(
     assert result.first().removed_lines == expected
 
 
+def test_lines_from_templates_go_exactly_as_without_further_partitions(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 6)
+    draw = random.Random(15)
+    templates = ["Posted in the forum by our member {}{}", "Posted in the {} forum {} by a member", "Seat {} in row {}."]
+    fields = [["".join(draw.choices("abé", k=length)) for length in (n % 3 + 2, 6 - n % 3)] for n in range(240)]
+    lines = [draw.choice(templates).format(*values) for values in fields]
+    lines += [edited(line, draw.randint(1, 3), draw) for line in lines[:90]]
+    draw.shuffle(lines)
+
+    def near(line: str, other: str) -> bool:
+        allowed = min(len(line) // 16, len(other) // 16, 2)
+        return (Counter(line) - Counter(other)).total() <= allowed and distance(line, other) <= allowed
+
+    expected = [n for n, line in enumerate(lines) if any(near(line, other) for other in lines[:n])]
+    assert line_dedup.remove_repeated_lines(documents(spark, ["\n".join(lines)])).first().removed_lines == expected
+    assert 50 < len(expected) < 280
+
+
+def test_the_pairs_compared_among_templated_lines_are_fewer_than_the_lines(spark, monkeypatch):
+    pairs, search = [], line_dedup._with_earlier_match
+
+    def counted(later, earlier, max_edits):
+        sizes = [side.groupBy("key", "slice").agg(F.count("*").alias(name)) for side, name in [(later, "a"), (earlier, "b")]]
+        pairs.append(sizes[0].join(sizes[1], ["key", "slice"]).agg(F.expr("sum(a * b)")).first()[0] or 0)
+        return search(later, earlier, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_with_earlier_match", counted)
+    draw = random.Random(16)
+    names = ["".join(draw.choices(string.ascii_lowercase, k=18)) for _ in range(8000)]
+    lines = [f"Posted in the general discussion forum by {name}" for name in names]
+    lines += [edited(line[:42], 1, draw) + line[42:] + "s" for line in lines[:5]]
+    removed = line_dedup.remove_repeated_lines(documents(spark, lines)).where("text = ''")
+    assert sorted(row.doc_id for row in removed.collect()) == list(range(8000, 8005))
+    assert sum(pairs) < 8000
+
+
+def test_a_very_long_line_is_compared_to_its_end(spark):
+    line = prose(1, 40_000)
+    texts = [line, f"{line[:100_000]}x{line[100_001:-1]}", f"{line}xyz", "\n".join([*map(str, range(50_000)), line])]
+    rows = by_id(line_dedup.remove_repeated_lines(documents(spark, texts)).drop("text"))
+    assert [row["removed_lines"] for row in rows] == [[], [0], [], [50_000]]
+
+
 def test_interval_expansion_finds_the_repeated_windows():
     draw = random.Random(9)
     for length in (1, 3, 8):
@@ -150,6 +196,48 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark, spread_out, monke
     assert [tuple(row.values()) for row in rows] == [(n, len(sets[n]), low, low == n) for n, low in enumerate(lowest)]
 
 
+def from_template(own_words: int, seed: int) -> str:
+    return f"{prose(3, 160)} {prose(seed + 1000, own_words)}"
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", minhash.BLOCK_BYTES * 20 // minhash.BLOCK_DOCUMENTS)
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 20)
+
+
+def test_groups_within_a_templated_crowd_equal_those_of_all_pairs(spark, small_blocks):
+    # Those with few words of their own link through the template alone, and others through what they add to it.
+    texts = [from_template(own_words, seed) for seed, own_words in enumerate([45, *range(14, 50), *range(14, 50)])]
+    texts += [with_words_replaced(texts[30 + seed % 3], seed % 4, seed) for seed in range(50)]
+    texts += [with_words_replaced(from_template(seed % 12, seed), 1 + seed % 3, seed) for seed in range(100, 160)]
+    sets = [set(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
+    lowest = lowest_reachable(len(sets), lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    assert [row["component_id"] for row in by_id(minhash.near_duplicate_groups(documents(spark, texts)))] == lowest
+    assert 30 < len(set(lowest)) < 150
+
+
+def test_the_rows_compared_in_a_templated_crowd_grow_as_the_crowd_does(spark, small_blocks, monkeypatch):
+    texts_sent, find_roots = [], linking._find_roots_per_tile
+
+    def counted(tiles, payloads, *arguments):
+        texts_sent.append(tiles.count() if ("payload", "string") in payloads.dtypes else 0)
+        return find_roots(tiles, payloads, *arguments)
+
+    monkeypatch.setattr(linking, "_find_roots_per_tile", counted)
+    texts = [from_template(30, seed) for seed in range(600)] + [f"{from_template(30, 7)} more"]
+    dropped = minhash.near_duplicate_groups(documents(spark, texts)).where("NOT kept")
+    assert [(row.doc_id, row.component_id) for row in dropped.collect()] == [(600, 7)]
+    # All blocks against all would send each text 30 times.
+    assert sum(texts_sent) < 3 * len(texts)
+
+
+def test_very_long_documents_are_compared_to_their_ends(spark):
+    start, end = prose(1, 200_000), prose(2, 150_000)
+    texts = [f"{start} {end}", f"{start} {prose(3, 150_000)}", with_words_replaced(f"{start} {end}", 3000, 4)]
+    assert [row["component_id"] for row in by_id(minhash.near_duplicate_groups(documents(spark, texts)))] == [0, 1, 0]
+
+
 def test_many_links_are_connected_across_the_cluster(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_LINKS", 2)
     links = literal_rows(spark, [(5, 3), (3, 9), (9, 1), (7, 8), (4, 4)], "a long, b long")
@@ -194,7 +282,8 @@ def test_vectors_at_the_threshold_miss_each_other_at_about_the_stated_rate():
     assert 0.005 < np.mean((buckets[0] != buckets[1]).all(axis=1)) < 0.02
 
 
-def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch):
+@pytest.mark.parametrize("miss_rate", [1e-6, 0])
+def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch, miss_rate):
     monkeypatch.setattr(embeddings, "BUCKET_VECTORS", 64)
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
     draw = np.random.default_rng(11)
@@ -209,6 +298,6 @@ def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch):
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
     close = np.pad(units @ units.T >= 0.9, (0, 13)) & ~np.eye(len(units) + 13, dtype=bool)
     lowest = lowest_reachable(len(close), lambda a, b: close[a, b])
-    found = by_id(embeddings.near_duplicate_vectors(rows, miss_rate=1e-6), "vec_id")
+    found = by_id(embeddings.near_duplicate_vectors(rows, miss_rate=miss_rate), "vec_id")
     expected = [(number, close[number].sum(), low, low == number) for number, low in enumerate(lowest)]
     assert [tuple(row.values()) for row in found] == expected

@@ -45,6 +45,8 @@ class Tables:
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> "Tables":
+        if not miss_rate:
+            return cls(count=1, bits=0)
         bits = max(1, math.ceil(math.log2(max(vectors, 1) / BUCKET_VECTORS)))
         collision = min((1 - math.acos(threshold) / math.pi) ** bits, 1 - miss_rate)
         return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits)
@@ -68,9 +70,12 @@ def near_duplicate_vectors(
     false, and one exactly at the threshold is missed with a probability of about ``miss_rate``. A
     vector that is null, empty or zero, holds a null or non-finite number or has no id links with
     nothing, and vectors of different lengths never link. A repeated row is a copy like any other.
+
+    A ``miss_rate`` of 0 loses no link: all blocks meet, under the worst-case error of an estimate.
+    That is quadratic, and meant for small tables or for measuring the recall on a part of a large one.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
+        raise ValueError("the threshold must be above 0 and at most 1, and the miss rate from 0 to below 1")
     vector = quoted(vector_column).cast("array<double>")
     rows = vectors.select(quoted(id_column).cast("long").alias("row_id"), vector.alias("vector"))
     finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
@@ -85,7 +90,7 @@ def near_duplicate_vectors(
 
     tables = Tables.sized_for(distinct.count(), threshold, miss_rate)
     codes = stage(map_batches(distinct.select("id", "vector"), partial(_encode, tables=tables), _CODES))
-    screen = partial(_screen, threshold=threshold, tables=tables)
+    screen = partial(_screen, threshold=threshold, tables=tables, confidence=CONFIDENCE if miss_rate else math.inf)
     doubtful = map_groups(_tiles(codes), _TILE, screen, "tile string, id long, place int, partners array<int>")
     fetched = doubtful.join(distinct.select("id", "copies", "vector"), "id")
     confirm = partial(_confirm, threshold=threshold)
@@ -115,9 +120,10 @@ def estimate_cosines(signs: np.ndarray, factors: np.ndarray, rotated: np.ndarray
     return ((2 * np.unpackbits(signs, axis=1).astype(np.float32) - 1) * scale[:, None].astype(np.float32)) @ rotated.T
 
 
-def error_bounds(factors: np.ndarray, bits: int, cosine: float) -> np.ndarray:
+def error_bounds(factors: np.ndarray, bits: int, cosine: float, confidence: float = CONFIDENCE) -> np.ndarray:
     """How far below a true cosine the estimates from these codes can fall."""
-    return CONFIDENCE * np.sqrt((1 - cosine**2) * np.maximum(1 - factors**2, 0) / (bits - 1)) / factors
+    worst = np.sqrt((1 - cosine**2) * np.maximum(1 - factors**2, 0)) / factors
+    return worst * min(1, confidence / math.sqrt(bits - 1))
 
 
 @lru_cache(maxsize=8)
@@ -177,7 +183,7 @@ def _tiles(codes: DataFrame) -> DataFrame:
     return dealt.withColumn("tile", tiles_with(F.col("block"), F.col("blocks"))).select("*", "tile.*").drop("tile")
 
 
-def _screen(tile: pa.Table, threshold: float, tables: Tables) -> Columns:
+def _screen(tile: pa.Table, threshold: float, tables: Tables, confidence: float) -> Columns:
     """The vectors of a tile that are in a doubtful pair, each with the places of its later partners."""
     tile = tile.sort_by("id")
     size, key = len(tile), {name: tile[name][0].as_py() for name in _TILE}
@@ -185,7 +191,7 @@ def _screen(tile: pa.Table, threshold: float, tables: Tables) -> Columns:
     factors, steps = tile["factor"].to_numpy(), tile["step"].to_numpy()
     bits = queries.shape[1]
     rounding = steps.max() / 2 * math.sqrt(bits) / factors
-    floors = threshold - error_bounds(factors, bits, threshold) - rounding
+    floors = threshold - error_bounds(factors, bits, threshold, confidence) - rounding
     estimates = estimate_cosines(signs, factors, queries.view(np.int8) * steps[:, None])
     left, right = np.nonzero(estimates >= floors[:, None])
 
