@@ -1,16 +1,23 @@
 """Main-text extraction from made-up pages."""
 
+import math
+import random
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
 
 from tests.llm.support import by_id, prose
-from tillhouse.llm import site_style
+from tillhouse.llm import queries, site_style
 from tillhouse.llm.html_tree import Page
-from tillhouse.llm.site_style import extract_main_text, main_text, site_style_trees
+from tillhouse.llm.pruning import Importance, main_text
+from tillhouse.llm.site_style import extract_main_text, site_style_trees
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.literals import literal_rows
 
+STORY, OTHER_STORY = prose(900, 300), prose(901, 300)
+SMALL_PRINT = prose(902, 120)
+
 
 def pages(spark, rows):
     numbered = [(number, *row) for number, row in enumerate(rows)]
@@ -26,6 +33,32 @@ def unmarked_page(seed: int) -> str:
     )
 
 
+def site_texts(spark, htmls: list[str]) -> list[str]:
+    rows = pages(spark, [(f"https://site.example/{number}", html) for number, html in enumerate(htmls)])
+    return [row["text"] for row in by_id(extract_main_text(rows), "page_id")]
+
+
+def plain_tree(htmls: list[str]) -> dict[int, Importance]:
+    """A site's tree from different pages, with the entropies as they are defined."""
+    layouts, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in map(Page, htmls):
+        for key, style in {node.key: node.style for node in page.nodes}.items():
+            layouts[key][style] += 1
+        for key, text in {(page.nodes[block.node].key, block.text) for block in page.blocks}:
+            texts[key][text] += 1
+
+    def entropy(counts: list[int], base: int) -> float:
+        return -sum(count / sum(counts) * math.log(count / sum(counts), base) for count in counts)
+
+    tree = {}
+    for key, styles in layouts.items():
+        if (support := styles.total()) >= site_style.MIN_PAGES:
+            spreads = [entropy([1] * holders, support) for holders in texts[key].values() for _ in range(holders)]
+            content = 1 - sum(spreads) / max(len(spreads), 1)
+            tree[key] = Importance(len(styles), entropy(list(styles.values()), support), content)
+    return tree
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -43,6 +76,93 @@ def test_a_page_on_its_own_is_judged_by_its_markup(html, text):
     assert main_text(Page(html), {}, 0.3) == text
 
 
+ARTICLES = {
+    "card": (f"<main><h1>Title</h1><p>{STORY}<article><p>{SMALL_PRINT}</article></main>", f"Title {STORY} {SMALL_PRINT}"),
+    "card beside": (f"<div><p>{STORY}</div><article>A card</article>", f"{STORY} A card"),
+    "siblings": (f"<article>{STORY}</article><article>Short</article>", f"{STORY} Short"),
+    "tie": (f"<article>{STORY}</article><article>{STORY[::-1]}</article>", f"{STORY} {STORY[::-1]}"),
+    "state class": ('<div class="page has-sidebar"><p>Short<div class="sidebar">Side</div></div>', "Short"),
+    "layout class": (f'<div class="page sidebar-left"><p>{STORY}<div class="sidebar">{SMALL_PRINT}</div></div>', STORY),
+    "form": (f"<form><nav>Menu</nav><p>{STORY}</p><label>Name</label><form>Search</form></form>", STORY),
+    "posts": (f'<div class="widget blog">{STORY}</div><div class="widget blog">Short</div>', f"{STORY} Short"),
+    "comments open": ('<article class="comments-open post"><p>Short</article>', "Short"),
+    "long comments": (f'<p>Short<div id="comments"><article class="comment-body">{STORY}</article></div>', "Short"),
+    "long sidebar": (f'<article>Short</article><aside>{STORY}</aside><div class="ad">{SMALL_PRINT}</div>', "Short"),
+    "teaser": (f'<div><p>{STORY}</div><div class="sidebar"><article>{SMALL_PRINT}</article></div>', STORY),
+    "inline class": ('<article><p>The <span class="share-price">price</span> rose.</article>', "The price rose."),
+    "inline advert": ('<article><p>An <b class="ad">ad</b> ran.<p><span class="ad"><b>Buy</b></span>', "An ad ran."),
+    "anchors": ('<article><section id="related-work">A</section><h2 id="social">B</h2><div id="share">x', "A B"),
+    "button": ("<button><div>Accept all cookies</div></button><p>Short", "Short"),
+    "template": ("<template><p>Later<template></template><p>More</template><p>Short", "Short"),
+    "hidden": ("<div><span hidden><p>Secret</p></span>Short <span hidden><p>Secret</div>end", "Short end"),
+    "open label": ("<p><label>Name<p>Short", "Short"),
+    "open link": ('<a name="top"><p>Short', "Short"),
+    "linked title": (f"<div><h1><a href=x>Title</a></h1><p>{STORY}<ul><li><a href=y>Next</a></ul>", f"Title {STORY}"),
+    "no article": ('<nav>Home and about</nav><div class="ad">Buy it now</div><footer>All rights reserved</footer>', ""),
+}
+
+
+@pytest.mark.parametrize(("html", "text"), ARTICLES.values(), ids=ARTICLES)
+def test_hints_weigh_against_a_branch_but_never_cost_the_article(html, text):
+    assert main_text(Page(html), {}, 0.3) == text
+
+
+def test_the_tree_equals_a_plain_one_and_decides_the_text(spark, spread_out):
+    draw, htmls = random.Random(1), []
+    for seed in range(90):
+        offer = f"<div class=box><p>{prose(seed % 2, 15)}</div>" * draw.randint(0, 2)
+        htmls.append(f"<div>{SMALL_PRINT}</div><div><p>{prose(seed + 10, 80)}{'<ul><li>x</ul>' * (seed % 3)}</div>{offer}")
+    ((_, tree),) = site_style_trees(pages(spark, [("//a.example", html) for html in htmls + htmls[:5]])).collect()
+    expected = plain_tree(htmls)
+    assert {node.node: pytest.approx(node[1:], abs=1e-9) for node in tree} == expected
+
+    stories = [prose(seed + 10, 80) + " x" * (seed % 3) for seed in range(90)]
+    assert site_texts(spark, htmls) == [main_text(Page(html), expected, 0.3) for html in htmls] == stories
+    assert all(SMALL_PRINT in main_text(Page(html), {}, 0.3) for html in htmls)
+
+
+def test_the_tree_overrules_a_wrong_hint():
+    stories = [prose(seed, 60) for seed in range(5)]
+    htmls = [f'<div>{SMALL_PRINT}</div><div class="promo">{story}</div><div class="ad">{story[:50]}' for story in stories]
+    assert [main_text(Page(html), plain_tree(htmls), 0.3) for html in htmls] == stories
+    assert main_text(Page(htmls[0]), {}, 0.3) == SMALL_PRINT
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("heading", ["<h2>{}</h2>", "<div><h2>{}</h2></div>"])
+def test_headings_that_all_articles_share_stay(frame, heading):
+    recipes = [(f"Dish {seed}", "Ingredients", prose(seed, 9), "Method", prose(seed + 9, 40)) for seed in range(5)]
+    layout = frame.format(f"<h1>{{}}</h1>{heading}<ul><li>{{}}</ul>{heading}<p>{{}}</p>") + f"<div>{SMALL_PRINT}</div>"
+    htmls = [layout.format(*recipe) for recipe in recipes]
+    assert [main_text(Page(html), plain_tree(htmls), 0.3) for html in htmls] == list(map(" ".join, recipes))
+
+
+def test_a_template_box_within_an_article_goes_and_deep_text_stays():
+    deep = "<div><hr>" * 30
+    htmls = [f"<div><p>{prose(seed, 50)}<div>{SMALL_PRINT}</div>{deep}{prose(seed + 9, 20)}" for seed in range(4)]
+    assert main_text(Page(htmls[0]), plain_tree(htmls), 0.3) == f"{prose(0, 50)} {prose(9, 20)}"
+
+
+def test_near_copies_count_as_one_page(spark):
+    counters = [f"Viewed {100 + fetch} times since it was published, most recently at 10:0{fetch}" for fetch in range(6)]
+    htmls = [f"<div><p>{STORY}</div><div>{counter}</div>" for counter in counters]
+    assert site_texts(spark, htmls) == [f"{STORY} {counter}" for counter in counters]
+
+
+def test_a_page_with_next_to_nothing_of_its_own_is_no_template():
+    htmls = [f'<div>{STORY}</div><div>Viewed {n} times</div><div class="ad">{prose(n, 12)}</div>' for n in range(3)]
+    assert main_text(Page(htmls[0]), plain_tree(htmls), 0.3) == f"{STORY} Viewed 0 times"
+
+
+def test_the_job_reads_a_very_long_page_whole_and_counts_code_points(spark, tmp_path):
+    paragraphs = [f"\U0001f9ec {number} {OTHER_STORY[:200]}." for number in range(20_000)]
+    rows = [("https://a.example", f"<nav>Menu</nav><article><p>{'<p>'.join(paragraphs)}"), (None, None)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    long, empty = (tuple(row.values()) for row in by_id(queries.page_main_texts(spark, str(tmp_path)), "page_id"))
+    assert long == (0, "https://a.example", " ".join(paragraphs), len(" ".join(paragraphs)))
+    assert empty == (1, None, "", 0)
+
+
 def test_the_site_tree_removes_what_the_markup_does_not_name(spark, spread_out):
     rows = [(f"https://Shop.example:80/{seed}", unmarked_page(seed)) for seed in range(12)]
     rows += [("https://other.example/", unmarked_page(50)), (None, "<p>no host"), ("https://shop.example/x", None)]

@@ -3,32 +3,20 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from html import unescape
 
 import xxhash
 
+from tillhouse.llm.markup_hints import Hint, describe, names
 
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
+HEADINGS = names("h1 h2 h3 h4 h5 h6")
 # Blocks that hold running text. Siblings of this kind are one node of a site's tree, however many there are.
-TEXT_BLOCKS = _names("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote figure figcaption caption address summary")
-BLOCKS = TEXT_BLOCKS | _names(
-    "article main section div center details fieldset hgroup ul ol dl table thead tbody tfoot td th "
-    "nav header footer aside form menu dialog"
-)
-EMPTY_ELEMENTS = _names("area base br col embed hr img input link meta param source track wbr")
-# Elements, roles and words in class names or ids that mark a page's furniture.
-FURNITURE_TAGS = _names("nav footer aside form menu dialog button select label svg canvas object audio video template")
-FURNITURE_ROLES = _names("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar")
-FURNITURE_WORDS = _names(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination pager footer masthead sidebar widget related share sharing social cookie "
-    "cookies consent notice popup modal newsletter subscribe signup login"
-)
-COMMENT_WORDS = _names("comment comments commentlist replies reply respond disqus")
+TEXT_BLOCKS = HEADINGS | names("p li dt dd tr pre blockquote figure figcaption caption address summary")
+# What running text is made of, as against the boxes that a page is laid out in.
+FLOW_BLOCKS = TEXT_BLOCKS | names("hgroup ul ol dl table thead tbody tfoot td th")
+BLOCKS = FLOW_BLOCKS | names("article main section div center details fieldset nav header footer aside form menu dialog")
+EMPTY_ELEMENTS = names("area base br col embed hr img input link meta param source track wbr")
 # A start tag ends these open elements.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"tr", "td", "th"}
@@ -41,20 +29,19 @@ _MARKUP = re.compile(
     |<[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_END_TAG = re.compile(r"</([a-z][^\s/>]*+)", re.IGNORECASE | re.ASCII)
 
 
 @dataclass(slots=True)
 class Node:
-    """An element. ``key`` is the same for the elements at this place in all pages of a site.
-
-    ``mark`` is what the markup says of it: "content", "header", "furniture", "hidden" or nothing.
-    """
+    """An element. ``key`` is the same for the elements at this place in all pages of a site."""
 
     tag: str
     parent: int
     key: int
-    mark: str
+    look: str
+    hint: Hint
+    in_article: bool
     child_looks: Counter = field(default_factory=Counter)
 
     @property
@@ -76,17 +63,30 @@ class Block:
         return _hash(self.text)
 
 
+@dataclass(slots=True)
+class _Inline:
+    """An open inline element whose text is set apart, with the tags that are open within it."""
+
+    tag: str
+    spans_blocks: bool
+    open_tags: Counter
+
+
 class Page:
-    """``nodes`` has parents before children, from the root at 0. ``blocks`` are in page order."""
+    """``nodes`` has parents before children, from the root at 0. ``blocks`` are in page order.
+
+    The text of controls and hidden inline elements is left out. Other inline elements never cut a
+    sentence, whatever their class says, but a block that has nothing but such furniture is left out too.
+    """
 
     def __init__(self, html: str):
-        self.nodes = [Node("", -1, 0, "")]
+        self.nodes = [Node("", -1, 0, "", Hint.NONE, False)]
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [0], Counter()
+        self._html, self._open, self._open_tags = html, [0], Counter()
         self._text: list[str] = []
-        self._in_link, self._link_chars = False, 0
-        # The inline furniture that is being skipped, and how deep its tag is nested.
-        self._skipped, self._skip_depth = "", 0
+        self._in_link, self._link_chars, self._has_own_text = False, 0, False
+        self._skipped: _Inline | None = None
+        self._furniture: _Inline | None = None
 
         done = 0
         for markup in _MARKUP.finditer(html):
@@ -96,48 +96,68 @@ class Page:
             if markup[3] and markup[2]:
                 self._end(markup[3].lower())
             elif markup[3]:
-                self._start(markup[3].lower(), markup[4])
+                self._start(markup[3].lower(), markup[4], done)
         self._add_text(html[done:])
         self._end_block()
 
-    def _add_text(self, text: str) -> None:
-        if not self._skip_depth:
-            self._text.append(unescape(text))
-            self._link_chars += len(text.strip()) if self._in_link else 0
+    @cached_property
+    def _last_end_tags(self) -> dict[str, int]:
+        return {match[1].lower(): match.start() for match in _END_TAG.finditer(self._html)}
 
-    def _start(self, tag: str, attributes: str) -> None:
-        look, mark = _describe(tag, attributes) if attributes else _describe_plain(tag)
-        if tag in ("br", "hr"):
+    def _add_text(self, text: str) -> None:
+        if not self._skipped:
+            self._text.append(text := unescape(text))
+            self._link_chars += len(" ".join(text.split())) if self._in_link else 0
+            self._has_own_text |= not self._furniture and bool(text.strip())
+
+    def _start(self, tag: str, attributes: str, position: int) -> None:
+        is_empty = tag in EMPTY_ELEMENTS or attributes.endswith("/") and tag != "a" and tag not in BLOCKS
+        if self._skipped and (self._skipped.spans_blocks or tag not in BLOCKS):
+            self._skipped.open_tags[tag] += not is_empty
+        elif tag in ("br", "hr"):
             self._text.append(" ")
         elif tag in BLOCKS:
-            self._end_block()
-            while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _CLOSES.get(tag, ()):
-                self._close()
-            parent = self.nodes[self._open[-1]]
-            parent.child_looks[look] += 1
-            ordinal = 0 if tag in TEXT_BLOCKS else parent.child_looks[look]
-            self.nodes.append(Node(tag, self._open[-1], _hash(f"{parent.key} {look} {ordinal}"), mark))
-            self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
-        elif tag in EMPTY_ELEMENTS or tag in ("html", "head", "body") or attributes.endswith("/") and tag != "a":
+            self._start_block(tag, attributes)
+        elif not is_empty and tag not in ("html", "head", "body"):
+            self._start_inline(tag, attributes, position)
+
+    def _start_block(self, tag: str, attributes: str) -> None:
+        self._end_block()
+        while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _CLOSES.get(tag, ()):
+            self._close()
+        parent = self.nodes[self._open[-1]]
+        look, hint = describe(tag, attributes, parent.in_article)
+        parent.child_looks[look] += 1
+        key = _hash(f"{parent.key} {look} {0 if tag in TEXT_BLOCKS else parent.child_looks[look]}")
+        self.nodes.append(Node(tag, self._open[-1], key, look, hint, parent.in_article or hint is Hint.CONTENT))
+        self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
+
+    def _start_inline(self, tag: str, attributes: str, position: int) -> None:
+        block = self.nodes[self._open[-1]]
+        hint = describe(tag, attributes, block.in_article)[1]
+        if hint in (Hint.LANDMARK, Hint.HIDDEN):
+            # A control that is never closed must not swallow the page.
+            is_closed = self._last_end_tags.get(tag, 0) >= position
+            self._skipped = _Inline(tag, is_closed or hint is Hint.HIDDEN and block.tag != "p", Counter([tag]))
             return
-        elif self._skip_depth:
-            self._skip_depth += tag == self._skipped
-        elif mark in ("furniture", "hidden"):
-            self._skipped, self._skip_depth = tag, 1
-        elif tag == "a":
-            self._in_link = True
+        if self._furniture:
+            self._furniture.open_tags[tag] += 1
+        elif hint in (Hint.NAMED, Hint.COMMENTS) and block.tag != "pre":
+            self._furniture = _Inline(tag, False, Counter([tag]))
+        self._in_link |= tag == "a" and self._last_end_tags.get(tag, 0) >= position
 
     def _end(self, tag: str) -> None:
-        if tag in BLOCKS or tag == "br":
+        if self._skipped and (self._skipped.open_tags[tag] or not self._open_tags[tag]):
+            self._skipped = _after_end_tag(self._skipped, tag)
+        elif tag in BLOCKS or tag == "br":
             self._end_block()
             if self._open_tags[tag]:
                 while self._close() != tag:
                     pass
-        elif self._skip_depth:
-            self._skip_depth -= tag == self._skipped
-        elif tag == "a":
-            self._in_link = False
+        else:
+            self._furniture = self._furniture and _after_end_tag(self._furniture, tag)
+            self._in_link &= tag != "a"
 
     def _close(self) -> str:
         tag = self.nodes[self._open.pop()].tag
@@ -145,34 +165,16 @@ class Page:
         return tag
 
     def _end_block(self) -> None:
-        if self._text and (text := " ".join("".join(self._text).split())):
-            self.blocks.append(Block(self._open[-1], text, self._link_chars))
-        self._text, self._link_chars, self._skip_depth = [], 0, 0
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's look (tag, class and id without digits) and its mark."""
-    values = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
-    style, role = values.get("style", "").replace(" ", ""), values.get("role")
-    if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
-        mark = "hidden"
-    elif tag in BLOCKS and words and words[0] in COMMENT_WORDS:
-        mark = "hidden"
-    elif tag in ("article", "main") or role in ("main", "article") or values.get("itemprop") == "articlebody":
-        mark = "content"
-    elif tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words):
-        mark = "furniture"
-    elif tag in BLOCKS and not COMMENT_WORDS.isdisjoint(words):
-        mark = "furniture"
-    else:
-        mark = "header" if tag == "header" or "header" in words else ""
-    return ".".join([tag, *words]), mark
-
-
-@lru_cache(maxsize=1024)
-def _describe_plain(tag: str) -> tuple[str, str]:
-    return _describe(tag, "")
+        if self._has_own_text:
+            self.blocks.append(Block(self._open[-1], " ".join("".join(self._text).split()), self._link_chars))
+        self._text, self._link_chars, self._has_own_text = [], 0, False
+        self._skipped = self._furniture = None
+
+
+def _after_end_tag(inline: _Inline, tag: str) -> _Inline | None:
+    """The element, unless this tag ends it."""
+    inline.open_tags[tag] -= inline.open_tags[tag] > 0
+    return inline if inline.open_tags[inline.tag] else None
 
 
 def _hash(text: str) -> int:

@@ -3,44 +3,37 @@
 The pages of a host are merged into one tree, as counts per node. A node's presentation importance
 is the entropy of its layouts over the pages, and its content importance is one less the mean entropy
 of its text blocks over the pages. What looks and reads the same everywhere scores near 0. Each page
-then combines the two from its leaves upwards and loses the branches that score low.
+then combines the two with the priors from its markup and loses the branches that score low (see ``pruning``).
 
-Markup that names a branch as furniture, and blocks that are all links, count as importance 0. This
-catches rotating adverts and menus, which vary as much as articles do, and serves hosts with few pages.
+Copies and near copies count as one page. Otherwise a story that was fetched a few times would pass
+for a template.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_batches, python_values, slices
-from tillhouse.llm.frames import digest, quoted, stage
-from tillhouse.llm.html_tree import Block, Page
+from tillhouse.llm.frames import digest, first_under_all_marks, quoted, stage
+from tillhouse.llm.html_tree import Page
+from tillhouse.llm.pruning import Importance, main_text
+from tillhouse.llm.words import Words
 from tillhouse.operators.joins import lookup
 
 # A node belongs to its site's tree if it is on this many different pages, however many the site has.
 MIN_PAGES = 3
-# The more layouts a node has, the more its own entropy counts against that of its children.
-ATTENUATION = 0.9
-MAX_LINK_SHARE = 0.8
-# A marked article is taken as the main text if it holds this share of the page's information.
-MIN_ARTICLE_SHARE = 0.2
+# A page's words are dealt into parts by their hash, and pages with an equal part are near copies. So pages
+# that differ in fewer words than there are parts count as one, however large or small their template is.
+COPY_PARTS = 8
+MIN_PART_WORDS = 3
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-
-
-class Importance(NamedTuple):
-    layouts: int
-    presentation: float
-    content: float
-
-
-_UNSEEN = Importance(1, 1.0, 1.0)
+_OUTLINE = "host string, page binary, parts array<long>, seen array<struct<node long, is_text boolean, value long>>"
 
 
 def site_style_trees(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -60,9 +53,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Per row: its id, its URL and ``text``, the blocks of the main text joined by one space.
 
-    Null or empty HTML gives an empty text. A page whose URL names no host, or whose host has too few
-    pages for a tree, is judged by its markup alone. Ids are only passed on, so they may be null or
-    repeated, and a site that holds nothing but copies of one page keeps that page's text.
+    Null or empty HTML gives an empty text, and a page of any length is read whole. Of several articles,
+    all stay. A page whose URL names no host, or whose host has too few different pages for a tree, is
+    judged by its markup and the sizes of its branches. Ids are only passed on, so they may be null or
+    repeated, and a site that holds nothing but copies or near copies of one page keeps that page's text.
 
     Each page is given only its own nodes of the site's tree, so memory is bounded by the page, not the host.
     """
@@ -82,100 +76,22 @@ def extract_main_text(
     return map_batches(with_trees, extract, "id long, url string, text string").toDF(id_column, url_column, "text")
 
 
-def main_text(page: Page, tree: Mapping[int, Importance], min_importance: float) -> str:
-    """The text that is left of a page when its unimportant branches are gone."""
-    nodes = page.nodes
-    furniture, in_article = _marked_branches(page)
-    blocks = [
-        block
-        for block in page.blocks
-        if not furniture[block.node]
-        and (in_article[block.node] or block.link_chars <= MAX_LINK_SHARE * len(block.text))
-    ]
-    if not blocks:
-        return ""
-    scores = [tree.get(node.key, _UNSEEN) for node in nodes]
-    composite, information = _composite_importance(page, blocks, scores)
-
-    articles = [number for number, node in enumerate(nodes) if node.mark == "content" and information[number]]
-    articles = [number for number in articles if information[number] >= MIN_ARTICLE_SHARE * information[0]]
-    # An article within a main element leaves out more furniture than that element does.
-    root = max(articles, key=lambda number: (nodes[number].tag == "article", information[number]), default=0)
-    inside = [number == root for number in range(len(nodes))]
-    for number in range(root + 1, len(nodes)):
-        inside[number] = inside[nodes[number].parent]
-    blocks = [block for block in blocks if inside[block.node]]
-
-    # If even the best block is common to the site, its pages are copies and the tree tells nothing.
-    best = max(blocks, key=lambda block: len(block.text) * scores[block.node].content).node
-    if scores[best].content >= min_importance:
-        noise = [score < min_importance for score in composite]
-        while best >= 0:
-            noise[best], best = False, nodes[best].parent
-        for number in range(1, len(nodes)):
-            noise[number] |= noise[nodes[number].parent]
-        blocks = [block for block in blocks if not noise[block.node] and scores[block.node].content >= min_importance]
-    return " ".join(block.text for block in blocks)
-
-
-def _marked_branches(page: Page) -> tuple[list[bool], list[bool]]:
-    """Per node: whether the markup puts it among the furniture, and whether it puts it in an article."""
-    nodes = page.nodes
-    # A wrapper around the article is no furniture, whatever its class says; teasers in a sidebar are.
-    wraps_content = [node.mark == "content" for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        if wraps_content[number] and nodes[number].tag not in ("aside", "nav", "footer"):
-            wraps_content[nodes[number].parent] = True
-        else:
-            wraps_content[number] = False
-    furniture, in_article = [False] * len(nodes), [False] * len(nodes)
-    for number, node in enumerate(nodes[1:], 1):
-        in_article[number] = in_article[node.parent] or node.mark == "content"
-        marked = node.mark == "furniture" or node.mark == "header" and not in_article[number]
-        furniture[number] = furniture[node.parent] or node.mark == "hidden" or marked and not wraps_content[number]
-    return furniture, in_article
-
-
-def _composite_importance(
-    page: Page, blocks: list[Block], scores: list[Importance]
-) -> tuple[list[float], list[float]]:
-    """Per node: the importance of its branch, and the branch's characters weighted by content importance."""
-    size = len(page.nodes)
-    characters, weighted, information, composite = [0] * size, [0.0] * size, [0.0] * size, [0.0] * size
-    for block in blocks:
-        characters[block.node] += len(block.text)
-        weighted[block.node] += len(block.text) * scores[block.node].content
-        information[block.node] += len(block.text) * max(scores[block.node].content, 0.01)
-    for number in range(size - 1, -1, -1):
-        node, score = page.nodes[number], scores[number]
-        if characters[number]:
-            of_children = ATTENUATION**score.layouts if node.child_looks else 1.0
-            below = weighted[number] / characters[number]
-            composite[number] = (1 - of_children) * score.presentation + of_children * below
-            if number:
-                characters[node.parent] += characters[number]
-                weighted[node.parent] += characters[number] * composite[number]
-                information[node.parent] += information[number]
-    return composite, information
-
-
 def _host(url_column: str) -> Column:
     return F.lower(F.regexp_extract(F.trim(quoted(url_column)), _HOST, 1))
 
 
 def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
-    """Per ``host`` and ``page``, a digest of the HTML: the layouts and texts ``seen`` on it.
-
-    Exact copies count once. Otherwise a page that was fetched a few times would pass for a template.
-    """
+    """Per ``host`` and ``page``, a digest of the HTML: the layouts and texts ``seen`` on it, and its ``parts``."""
     hosted = pages.select(_host(url_column).alias("host"), quoted(html_column).alias("html")).where("host != ''")
-    schema = "host string, page binary, seen array<struct<node long, is_text boolean, value long>>"
-    return map_batches(hosted.withColumn("page", digest("html")), _observations, schema).distinct()
+    return map_batches(hosted.withColumn("page", digest("html")), _observations, _OUTLINE).distinct()
 
 
 def _site_nodes(outlines: DataFrame) -> DataFrame:
     """A row per ``host`` and ``node`` of its tree, by aggregation alone, so that a large host gathers in no task."""
-    seen = outlines.select("host", F.inline("seen"))
+    keyed = outlines.withColumn("key", F.xxhash64("host", "page"))
+    marks = F.array_append(F.transform("parts", lambda part: F.xxhash64("host", part)), F.col("key"))
+    different = first_under_all_marks(keyed.withColumn("marks", marks), "key", "marks")
+    seen = keyed.join(different, "key", "left_semi").select("host", F.inline("seen"))
     counts = seen.groupBy("host", "node", "is_text", "value").agg(F.count("*").alias("pages"))
     is_text, pages_times_log = F.col("is_text"), F.col("pages") * F.log("pages")
     nodes = counts.groupBy("host", "node").agg(
@@ -197,14 +113,24 @@ def _as_trees(nodes: DataFrame, *keys: str) -> DataFrame:
 def _observations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each page, one layout per node and each distinct text of that node."""
     for part in slices(batches, "html"):
-        outlines = []
+        outlines, whole_texts = [], []
         for html in python_values(part["html"]):
             page = Page(html or "")
             layouts = {node.key: node for node in page.nodes if page.blocks}
             texts = {(page.nodes[block.node].key, True, block.content) for block in page.blocks}
             # In a fixed order, so that copies of a page give equal rows.
             outlines.append([(key, False, node.style) for key, node in layouts.items()] + sorted(texts))
-        yield [part["host"], part["page"], outlines]
+            whole_texts.append(" ".join(block.text for block in page.blocks))
+        yield [part["host"], part["page"], _part_sums(Words(pa.array(whole_texts, pa.string()))), outlines]
+
+
+def _part_sums(words: Words) -> list[np.ndarray]:
+    """Per text, the sum of the word hashes in each part that has enough words to stand for it."""
+    hashes, size = words.entry_hashes()[words.ids].view(np.int64), len(words.counts) * COPY_PARTS
+    cells, sums = words.owner * COPY_PARTS + hashes % COPY_PARTS, np.zeros(size, np.int64)
+    np.add.at(sums, cells, hashes)
+    is_telling = np.bincount(cells, minlength=size) >= MIN_PART_WORDS
+    return [own[kept] for own, kept in zip(sums.reshape(-1, COPY_PARTS), is_telling.reshape(-1, COPY_PARTS))]
 
 
 def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[Columns]:
