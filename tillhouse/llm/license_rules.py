@@ -7,12 +7,12 @@ is its keyword. Labels follow SPDX identifiers where there is one.
 import re
 from typing import NamedTuple
 
-MAX_RULE_WORDS = 24
-
 # Priorities: a family's bare name, a full name or short form, one with its version, a licence's own wording.
 FAMILY, NAME, VERSIONED, WORDING = 5, 7, 9, 10
 MAX_PRIORITY = WORDING
 
+_CHARACTER = r"\\(?:x..|.)|\[(?:\\.|[^]])+\]|[. ]"
+
 
 class Rule(NamedTuple):
     label: str
@@ -23,6 +23,22 @@ class Rule(NamedTuple):
     def keyword(self) -> str:
         return self.pattern.partition(" ")[0]
 
+    @property
+    def max_words(self) -> int:
+        """The most words that the pattern can match. It may repeat a space only a bounded number of times."""
+
+        def longest(group: re.Match) -> str:
+            spaces, repeat = max(branch.count(" ") for branch in group[1].split("|")), group[2] or "1"
+            if spaces and not repeat.rstrip("}")[-1].isdigit():
+                raise ValueError(f"the rule {self.pattern!r} can match any number of words")
+            return " " * (spaces and spaces * int(re.findall(r"\d+", repeat)[-1]))
+
+        # What may match a space becomes a group that holds one. Groups are then folded from the inside out.
+        shape = re.sub(_CHARACTER, lambda atom: "( )" if re.match(atom[0], " ") else "()", f"({self.pattern})")
+        while (folded := re.sub(r"\(([^()]*)\)([*+]|\{[\d,]+\})?", longest, shape)) != shape:
+            shape = folded
+        return shape.count(" ") + 1
+
 
 # The three families that every scan reports, whatever more exact rule also matches.
 BASE_RULES = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import let, quoted
-from tillhouse.llm.license_rules import MAX_PRIORITY, MAX_RULE_WORDS, RULES, Rule
+from tillhouse.llm.license_rules import MAX_PRIORITY, RULES, Rule
 
 # Every ASCII character that is neither a digit nor a lower-case letter separates words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,7 +51,7 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
             fields = (rule[name].alias(name) for name in ("rule", "label", "priority"))
             return F.struct(start.alias("start"), end.alias("end"), *fields)
 
-        context = F.array_join(F.slice(words, start + 1, MAX_RULE_WORDS), " ")
+        context = F.array_join(F.slice(words, start + 1, _max_words(rules)), " ")
         attempts = let(context, lambda bound: F.transform(by_keyword[words[start]], lambda rule: attempt(rule, bound)))
         return F.filter(attempts, lambda match: match["end"].isNotNull())
 
@@ -71,13 +71,17 @@ def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
     return F.expr(f"map({', '.join(pairs)})")
 
 
+def _max_words(rules: Sequence[Rule]) -> int:
+    return max(rule.max_words for rule in rules)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _standing(matches: Column, rules: Sequence[Rule]) -> Column:
     # Matches are in order of their start, so any that overlap lie within this distance in the list.
-    reach = MAX_RULE_WORDS * max(Counter(rule.keyword for rule in rules).values())
+    reach = _max_words(rules) * max(Counter(rule.keyword for rule in rules).values())
 
     def beats(rival: Column, match: Column) -> Column:
         overlaps = (rival["start"] < match["end"]) & (match["start"] < rival["end"])

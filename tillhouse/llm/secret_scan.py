@@ -48,13 +48,15 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base32", "A-Z2-7", 24, 3.7, r"(?=.*\d)(?=.*[G-Z])"),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0, r"(?=.*\d)(?=.*[a-z])(?=.*[A-Z])"),
 )
-# Random-looking strings that are no secrets: placeholders, alphabets, UUIDs, checksums, inline images.
+# Random-looking strings that are no secrets: placeholders, documented sample keys, alphabets, UUIDs,
+# checksums and inline images. Each pattern is searched in a candidate, and covers just what it matches.
 ALLOWED = (
-    r"(?i)example|sample|dummy|placeholder|changeme|x{6}",
-    r"(?i)abcdefgh|01234567|qwertyui",
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^sha(1|256|384|512)-",
-    r"^(iVBORw0KGgo|/9j/|R0lGOD)",
+    r"(?i)example|sample|dummy|placeholder|changeme|x{6,}",
+    r"^.*EXAMPLE(KEY)?$",
+    r"(?i)abcdefgh(ijklmnopqrstuvwxyz)?|01234567(89)?|qwertyui(opasdfghjklzxcvbnm)?",
+    r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    r"^sha(1|256|384|512)-.*",
+    r"^(iVBORw0KGgo|/9j/|R0lGOD).*",
 )
 
 
@@ -66,7 +68,7 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. ``allowed`` patterns suppress entropy findings, never known forms."""
+    """What counts as a secret. ``allowed`` patterns suppress entropy windows, never known forms."""
 
     forms: Sequence[Form] = FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
@@ -93,15 +95,23 @@ class Scanner:
             covered[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
         found = []
         for match in re.finditer(candidate, text):
-            if any(re.search(pattern, match[0]) for pattern in self.allowed):
-                continue
+            searched, offset = self._without_allowed(match[0]), match.start()
             for each in self.classes:
-                for run in re.compile(f"[{each.alphabet}]{{{each.window},}}").finditer(text, *match.span()):
-                    if 0 in covered[run.start() : run.end()] and _looks_random(run[0], each):
-                        covered[run.start() : run.end()] = b"\1" * len(run[0])
-                        found.append(Secret(each.kind, *run.span()))
+                for run in re.finditer(f"[{each.alphabet}]{{{each.window},}}", searched):
+                    start, end = offset + run.start(), offset + run.end()
+                    if 0 in covered[start:end] and _looks_random(run[0], each):
+                        covered[start:end] = b"\1" * (end - start)
+                        found.append(Secret(each.kind, start, end))
         return found
 
+    def _without_allowed(self, candidate: str) -> str:
+        """Blank out the allowed intervals, so that only the windows that touch one are lost."""
+        characters = list(candidate)
+        for pattern in self.allowed:
+            for allowed in re.finditer(pattern, candidate):
+                characters[allowed.start() : allowed.end()] = "\0" * len(allowed[0])
+        return "".join(characters)
+
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text_column: str = "text") -> DataFrame:
     """Add ``secrets``: each finding's kind, start and exclusive end in code points.
