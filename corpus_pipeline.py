@@ -15,6 +15,7 @@ from tillhouse.llm.frames import stage
 from tillhouse.llm.queries import WORD_TOKENIZER, read_table, tokenizer_file
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NEAR_COPIES = {"shingle_words": 5, "similarity": 0.8}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,15 +25,25 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep only the first of equal or nearly equal lines, and drop documents that this leaves blank."""
+    """Keep only the first of equal or nearly equal lines, and drop documents that this leaves too short to keep."""
     cleaned = line_dedup.remove_repeated_lines(_documents(docs))
-    left_blank = (F.size("removed_lines") > 0) & ~F.coalesce("text", F.lit("")).rlike(r"\S")
-    return _with_text(cleaned.where(~left_blank), F.col("text"))
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{quality.Thresholds().min_words}}}")
+    is_remnant = (F.size("removed_lines") > 0) & ~F.coalesce(long_enough, F.lit(False))
+    return _with_text(cleaned.where(~is_remnant), F.col("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80% of its five-word shingles."""
-    return minhash.drop_near_duplicates(_documents(docs), shingle_words=5, similarity=0.8)
+    """Keep the lowest id of each group that shares 80% of its five-word shingles, now or before lines were removed.
+
+    A near copy has lost the lines that it shared with its original, and what is left no longer
+    resembles that. So documents that are cut from the folder's own also inherit the groups of those.
+    """
+    originals = read_table(spark, data_dir, "documents")
+    groups = minhash.near_duplicate_groups(originals, **NEAR_COPIES).select("doc_id", "component_id")
+    groups = stage(groups.join(line_dedup.ids_cut_from(docs, originals), "doc_id", "left_semi"))
+    firsts = groups.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    remnants = stage(groups.join(firsts, "doc_id", "left_anti").select("doc_id"))
+    return minhash.drop_near_duplicates(_documents(docs), **NEAR_COPIES).join(remnants, "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
