@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import by_id, prose, with_words_replaced
 from tillhouse.llm import (
+    alignment,
     embeddings,
     frames,
     licenses,
@@ -19,12 +20,10 @@ from tillhouse.llm import (
     repeats,
     secret_scan,
 )
-from tillhouse.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
+from tillhouse.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from tillhouse.llm.site_style import extract_main_text
 from tillhouse.operators.literals import literal_rows
 
-pytestmark = pytest.mark.usefixtures("vocabularies")
-
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["id", "doc", "row", "key", "group", "KEPT", "secrets", "matches", "ids", "n_lines", "_word", "a.b"]
 
@@ -41,15 +40,24 @@ OPERATORS = {
         docs.withColumn("embedding", F.array(F.length("text"), F.lit(1))), id_column="doc_id"
     ),
     "pieces": lambda docs: pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), with_decoded=True),
+    "alignment": lambda docs: alignment.align_tokenizers(docs, *map(tokenizer_file, (BYTE_TOKENIZER, PIECE_MODEL))),
 }
 
 
+@pytest.fixture
+def name(request):
+    """An operator or stage. Only those that tokenise need the vocabulary files."""
+    if request.param in ("packing", "pieces", "alignment"):
+        request.getfixturevalue("vocabularies")
+    return request.param
+
+
 def table(spark, rows):
     rows = literal_rows(spark, [(number, text, None, None, len(text or "")) for number, text in rows], DOCUMENTS)
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-@pytest.mark.parametrize("name", OPERATORS)
+@pytest.mark.parametrize("name", OPERATORS, indirect=True)
 def test_every_row_gets_a_result_and_an_empty_table_none(spark, name):
     rows = [(0, prose(1, 60)), (0, prose(1, 60)), (1, None), (2, ""), (None, prose(1, 60)), (None, None)]
     result = OPERATORS[name](table(spark, rows))
@@ -62,11 +70,11 @@ def test_every_row_gets_a_result_and_an_empty_table_none(spark, name):
 def test_native_operators_start_no_python(spark, name, monkeypatch):
     plans, store = [], frames.materialize
     monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(rows) or store(rows))
-    plans.append(OPERATORS[name](table(spark, [(0, prose(1, 60))])))
+    plans.append(OPERATORS[name](table(spark, [(n, f"{prose(1, 60)} {prose(n, 5):.18}") for n in range(200)])))
     assert not any(re.search("Python|Pandas|Arrow|Cartesian", rows._jdf.queryExecution().toString()) for rows in plans)
 
 
-@pytest.mark.parametrize("name", ["packing", "lines", "documents", "passages", "vectors"])
+@pytest.mark.parametrize("name", ["packing", "lines", "documents", "passages", "vectors", "alignment"], indirect=True)
 def test_a_result_is_rebuilt_alike_after_all_executor_storage_is_lost(spark, spread_out, name):
     result = OPERATORS[name](frames.stage(table(spark, [(number, prose(number % 7, 90)) for number in range(30)])))
     before = sorted(map(str, result.collect()))
@@ -78,7 +86,7 @@ def test_a_result_is_rebuilt_alike_after_all_executor_storage_is_lost(spark, spr
     assert sorted(map(str, result.collect())) == before
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, vocabularies):
     first, second = prose(1, 200), prose(2, 200)
     # The token is made up for the test.
     texts = [first, first, with_words_replaced(first, 2, 0), f"{second}\n{first}", f"{prose(3, 80)} token=k3y-0f-t3st"]
@@ -98,7 +106,46 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 3, 4, 8, 9}
 
 
-def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
+def test_what_line_removal_leaves_of_a_near_copy_never_reaches_packing(spark, tmp_path):
+    lines = [prose(seed, 40) for seed in range(1, 6)]
+    changed = [with_words_replaced(line, 1, seed) for seed, line in enumerate(lines)]
+    texts = [lines, changed[:2] + lines[2:], [prose(7, 30), lines[0]], [prose(8, 50), lines[0]]]
+    table(spark, enumerate(map("\n".join, texts))).write.parquet(f"{tmp_path}/documents.parquet")
+
+    docs = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    docs = frames.stage(docs)
+    assert {row["doc_id"]: row["text"].split("\n") for row in by_id(docs)} == {0: lines, 1: changed[:2], 3: texts[3][:1]}
+    assert [row["doc_id"] for row in by_id(corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)))] == [0, 3]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [0, 0, 3, 4, None]),
+        ("line_dedup", [0, 0, 1, 2, 3, None, None]),
+        ("minhash_near_dedup", [0, 0, 1, 2, 3, None, None]),
+        ("secret_scans", [0, 0, 1, 2, 3, 4, None, None]),
+        ("packing", [0, 0, 1, 2, 3, 4, None, None]),
+    ],
+    indirect=["name"],
+)
+def test_each_stage_alone_takes_null_empty_long_repeated_and_clashing_input(spark, tmp_path, name, kept):
+    # The folder's documents are copies of each other, and have nothing to do with those that the stage gets.
+    table(spark, [(number, prose(9, 60)) for number in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
+    literal_rows(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    text = prose(1, 60)
+    rows = [(0, text), (0, text), (1, None), (2, ""), (3, prose(2, 50_000)), (4, text), (None, text), (None, None)]
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows), str(tmp_path))
+    if name == "packing":
+        assert [row["doc_id"] for row in by_id(result.where("start = 0"))] == kept
+    else:
+        assert result.columns == list(corpus_pipeline.DOCUMENT_COLUMNS)
+        found = [(row["doc_id"], row["text"]) for row in by_id(result)]
+        assert [number for number, _ in found] == kept and set(found) <= set(rows)
+
+
+def test_the_pipeline_takes_an_empty_table(spark, tmp_path, vocabularies):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     literal_rows(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
