@@ -195,6 +195,14 @@ def test_more_partitions_make_more_keys_hot(spark):
     assert [len(joins._hot_keys(rows, [("key",)], partitions, 1)["key",]) for partitions in (8, 1000)] == [0, 300]
 
 
+def test_a_key_that_is_counted_as_hot_is_spread_over_tasks(spark, spread_out, settings):
+    settings({"spark.sql.shuffle.partitions": 8})
+    rows = spark.range(40_000).selectExpr("id", "if(id < 30000, 0, id) AS key")
+    joined = joins.join_counted(rows, materialize(rows.groupBy("key").count()), "key", "count", spread_by="id")
+    assert max(partition_sizes(joined)) < 15_000
+    assert tuples(joined.groupBy(F.col("count").alias("size")).count()) == [(1, 10_000), (30_000, 30_000)]
+
+
 def test_recounting_the_walk_in_account_is_spread_over_tasks(spark, tmp_path, spread_out, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": 8})
     joined, job = [], aggregates.LiveCustomers(spark, str(tmp_path))

@@ -99,16 +99,44 @@ def lookup(
     hot_keys = _hot_keys(rows if census is None else census, large, salts, min_hot_rows) if large else {}
     for key, table in by_columns.items():
         if hot_keys.get(key):
-            is_hot = F.xxhash64(*key).isin(hot_keys[key])
-            salt = F.when(is_hot, F.pmod(F.hash(*_columns(spread_by)), F.lit(salts))).otherwise(0)
-            every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-            salted, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+            salted, repeated = _salted(rows, table, key, hot_keys[key], spread_by)
             rows = join_on_keys(salted, repeated, [*key, "_salt"], "left").drop("_salt")
         else:
             rows = join_on_keys(rows, table if key in large else F.broadcast(table), key, "left")
     return rows
 
 
+def join_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Key,
+    count: str,
+    spread_by: Key,
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A plain join with its hot keys salted as in ``lookup``, for rows that have been counted already.
+
+    ``count`` is the column of ``census``, by default of the table, that has each key's number of rows.
+    """
+    key, salts = _columns(key), shuffle_partitions(rows.sparkSession)
+    heaviest = (table if census is None else census).where(F.col(count) > MIN_HOT_ROWS).orderBy(F.desc(count))
+    hot_keys = [row[0] for row in heaviest.limit(2 * salts).select(F.xxhash64(*key)).collect()]
+    if not hot_keys:
+        return rows.join(table, list(key), how)
+    salted, repeated = _salted(rows, table, key, hot_keys, spread_by)
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: tuple[str, ...], hot_keys: list[int], spread_by: Key
+) -> tuple[DataFrame, DataFrame]:
+    salts, is_hot = shuffle_partitions(rows.sparkSession), F.xxhash64(*key).isin(hot_keys)
+    salt = F.when(is_hot, F.pmod(F.hash(*_columns(spread_by)), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+
+
 def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
 
