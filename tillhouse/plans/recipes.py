@@ -19,10 +19,8 @@ from tillhouse.storage.releases import Release
 GoldTables = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 # A stored record can name only these, so reading one never runs other code.
-_BUILDERS = {
-    build.__name__: build
-    for build in (dim_customer, dim_product, dim_region, dim_date, fact_sales, kpi_dashboard, channel_fact, channel_kpis)
-}
+_DIMENSIONS = (dim_customer, dim_product, dim_region, dim_date)
+_BUILDERS = {build.__name__: build for build in (*_DIMENSIONS, fact_sales, channel_fact, kpi_dashboard, channel_kpis)}
 
 
 class UnknownRecipeError(LookupError):

@@ -16,14 +16,18 @@ from tillhouse.functions.csv_fields import ends_inside_quotes, is_record
 from tillhouse.operators.ordering import with_previous
 from tillhouse.storage.workspace import materialize
 
+# One task composes the transitions of at most this many lines.
 BLOCK_LINES = 250_000
 
+# The columns that say whether a step ends inside a value, each with whether it starts there.
+_ENDS = {"from_outside": False, "from_inside": True}
+
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """From a stored table of ``read_lines`` that end at LF: one row per record, without its final CR."""
     turns = materialize(_turns(lines))
     if not turns.where("opens").isEmpty():
-        members = materialize(_spans(turns).select("record", F.explode(F.sequence("record", "last")).alias("ingest_seq")))
+        members = materialize(_spans(turns).selectExpr("record", "explode(sequence(record, last)) AS ingest_seq"))
         parts = F.sort_array(F.collect_list(F.struct("ingest_seq", "line")))
         joined = lines.join(members, "ingest_seq").groupBy(F.col("record").alias("ingest_seq"), "file_name")
         joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
@@ -54,14 +58,15 @@ def _spans(turns: DataFrame) -> DataFrame:
         }
     )
     block = ["file_name", "block"]
-    in_block, in_file = Window.partitionBy(*block).orderBy("ingest_seq"), Window.partitionBy("file_name").orderBy("block")
+    in_block = Window.partitionBy(*block).orderBy("ingest_seq")
+    in_file = Window.partitionBy("file_name").orderBy("block")
     steps = _composed(steps, in_block)
-    blocks = steps.groupBy(*block).agg(*(F.max_by(end, "ingest_seq").alias(end) for end in ("from_outside", "from_inside")))
+    blocks = steps.groupBy(*block).agg(*(F.max_by(end, "ingest_seq").alias(end) for end in _ENDS))
     entered = _composed(blocks, in_file).select(*block, F.lag("from_outside", 1, False).over(in_file).alias("entered"))
 
-    before = [F.lag(end, 1, start).over(in_block) for end, start in [("from_outside", False), ("from_inside", True)]]
-    steps = steps.withColumns({"if_outside": before[0], "if_inside": before[1]}).join(entered, block)
-    steps = steps.withColumn("continues", F.expr("if(entered, if_inside, if_outside) AND (stays OR closes)"))
+    before = steps.withColumns({end: F.lag(end, 1, start).over(in_block) for end, start in _ENDS.items()})
+    continues = F.expr("if(entered, from_inside, from_outside) AND (stays OR closes)")
+    steps = before.join(entered, block).withColumn("continues", continues)
     edges = materialize(steps.where("if(continues, closes, opens)").select("ingest_seq", "continues"))
     closed = with_previous(edges, ["ingest_seq"], ["ingest_seq"]).where("continues")
     return closed.selectExpr("previous.ingest_seq AS record", "ingest_seq AS last")
@@ -75,7 +80,7 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """
     swaps = F.count_if(F.expr("from_outside AND NOT from_inside")).over(order)
     fixed = F.last(F.expr("if(from_outside = from_inside, from_outside != swapped, NULL)"), True).over(order)
-    ends = {"from_outside": F.expr("ifnull(fixed, false) != swapped"), "from_inside": F.expr("ifnull(fixed, true) != swapped")}
+    ends = {end: F.coalesce("fixed", F.lit(start)) != F.col("swapped") for end, start in _ENDS.items()}
     return steps.withColumn("swapped", swaps % 2 == 1).withColumn("fixed", fixed).withColumns(ends)
 
 
