@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stage
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_counted, lookup
 from tillhouse.operators.sieve import sieve
 
 # A crowd's cuts come from about this many of its lines. They decide the work, and never the matches.
@@ -46,7 +46,7 @@ def thin_out(entries: DataFrame, max_edits: int, crowd_lines: int) -> DataFrame:
 def _where_lines_meet(entries: DataFrame) -> DataFrame:
     sizes = entries.groupBy("key").agg(F.count("*").alias("entries"), F.count_if("indexed").alias("indexed_entries"))
     sizes = stage(sizes.where("entries > 1 AND indexed_entries > 0"))
-    return stage(lookup(sieve(entries, sizes, "key"), {"key": sizes}, spread_by=_PLACE).where("entries > 1"))
+    return stage(join_counted(sieve(entries, sizes, "key"), sizes, "key", "entries", _PLACE))
 
 
 def _balanced_cuts(indexed: DataFrame, max_edits: int) -> DataFrame:

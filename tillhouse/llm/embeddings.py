@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Columns, flat_bytes, from_flat_bytes, map_batches, map_groups, slices
 from tillhouse.llm.frames import quoted, stage
 from tillhouse.llm.linking import components, tiles_with, union_roots
+from tillhouse.operators.joins import join_counted
 
 # The size that buckets are aimed at, and the size above which one is cut into blocks.
 BUCKET_VECTORS = 512
@@ -100,7 +101,7 @@ def near_duplicate_vectors(
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = distinct.select("fingerprint", "id", "copies").join(links.join(groups, "id"), "id", "left")
     component = F.coalesce("component", "id", "row_id")
-    return rows.join(classes, "fingerprint", "left").select(
+    return join_counted(rows, classes, "fingerprint", "copies", "row_id", "left", census=distinct).select(
         F.col("row_id").alias(id_column),
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.storage.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: dict[SparkSession, tuple[str, int]] = {}
+_cleanup_lock = Lock()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -23,13 +26,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each action as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Let Spark free the shuffle files of each action as soon as it ends.
+
+    The setting belongs to the session, so of several threads only the last one out puts it back.
+    """
+    with _cleanup_lock:
+        before, users = _cleanup_users.get(spark, (spark.conf.get(_SHUFFLE_CLEANUP), 0))
+        _cleanup_users[spark] = before, users + 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            if others := _cleanup_users.pop(spark)[1] - 1:
+                _cleanup_users[spark] = before, others
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def first_under_all_marks(rows: DataFrame, key: str, marks: str) -> DataFrame:

@@ -15,7 +15,9 @@ HEADINGS = names("h1 h2 h3 h4 h5 h6")
 TEXT_BLOCKS = HEADINGS | names("p li dt dd tr pre blockquote figure figcaption caption address summary")
 # What running text is made of, as against the boxes that a page is laid out in.
 FLOW_BLOCKS = TEXT_BLOCKS | names("hgroup ul ol dl table thead tbody tfoot td th")
-BLOCKS = FLOW_BLOCKS | names("article main section div center details fieldset nav header footer aside form menu dialog")
+BLOCKS = FLOW_BLOCKS | names(
+    "article main section div center details fieldset nav header footer aside form menu dialog"
+)
 EMPTY_ELEMENTS = names("area base br col embed hr img input link meta param source track wbr")
 # A start tag ends these open elements.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.crowded_segments import thin_out
 from tillhouse.llm.edit_distance import bigram_parity, within_edits
 from tillhouse.llm.frames import let, quoted, stage
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_counted
 from tillhouse.operators.sieve import sieve
 
 # Up to this many lines that share a segment are compared as they are.
@@ -58,7 +58,7 @@ def remove_repeated_lines(
         .groupBy(*_FINGERPRINT)
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys"))
     )
-    copied = lines.drop("line").join(distinct.where("copies > 1").select(*_FINGERPRINT, "first"), list(_FINGERPRINT))
+    copied = join_counted(lines.drop("line"), distinct.where("copies > 1"), _FINGERPRINT, "copies", _PLACE)
     exact = copied.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
     near = _near_repeats(lines, _shared_segments(distinct, max_edits), max_edits, floors)
     removed = stage(exact.union(near).groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
@@ -74,7 +74,9 @@ def remove_repeated_lines(
     return joined.select(*(value.alias(name) for name, value in values.items()))
 
 
-def ids_cut_from(docs: DataFrame, originals: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def ids_cut_from(
+    docs: DataFrame, originals: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The ids of the documents that have some text, and no line that the original with their id lacks."""
 
     def line_hashes(rows: DataFrame, name: str) -> DataFrame:
@@ -135,29 +137,29 @@ def _shared_segments(distinct: DataFrame, max_edits: int) -> DataFrame:
     index = distinct.select("first.*", F.explode(F.slice("keys", 1, parts)).alias("key")).where("key IS NOT NULL")
     # The place is only used where a single line has the segment.
     index = index.groupBy("key").agg(
-        (F.count("*") > 1).alias("several"), F.min("doc").alias("sole_doc"), F.min("line_no").alias("sole_line_no")
+        F.count("*").alias("holders"), F.min("doc").alias("sole_doc"), F.min("line_no").alias("sole_line_no")
     )
     probes = distinct.select("first.*", F.posexplode("keys").alias("number", "key"))
     probes = probes.select("key", *_PLACE, (F.col("number") < parts).alias("indexed"))
-    hits = probes.join(stage(index), "key").where("several OR doc != sole_doc OR line_no != sole_line_no")
+    hits = join_counted(probes, stage(index), "key", "holders", _PLACE)
+    hits = hits.where("holders > 1 OR doc != sole_doc OR line_no != sole_line_no")
     prober = F.struct(*_PLACE, "indexed")
     sole = F.expr("struct(sole_doc AS doc, sole_line_no AS line_no, true AS indexed)")
-    met = F.when(F.col("several"), F.array(prober)).otherwise(F.array(prober, sole))
+    met = F.when(F.col("holders") > 1, F.array(prober)).otherwise(F.array(prober, sole))
     return stage(hits.select("key", F.inline(met)))
 
 
 def _near_repeats(lines: DataFrame, shared: DataFrame, max_edits: int, floors: dict[int, int]) -> DataFrame:
     """The places of lines that have a near line before them."""
-    crowds = shared.groupBy("key").agg((F.count("*") > CROWD_LINES).alias("crowded"))
-    crowds = stage(crowds.where("crowded"))
-    per_line = lookup(shared, {"key": crowds}, spread_by=_PLACE).groupBy(*_PLACE)
-    per_line = per_line.agg(F.collect_set(F.struct("key", "indexed", "crowded")).alias("segments"))
+    crowds = stage(shared.groupBy("key").count().where(F.col("count") > CROWD_LINES))
+    segments = F.collect_set(F.struct("key", "indexed", F.col("count").isNotNull().alias("crowded"))).alias("segments")
+    per_line = join_counted(shared, crowds, "key", "count", _PLACE, "left").groupBy(*_PLACE).agg(segments)
     texts = sieve(lines.select(*_PLACE, "line"), shared, *_PLACE).join(per_line, list(_PLACE))
     allowed = _by_allowed_edits(F.length("line"), floors, F.lit).cast("int")
     entries = stage(texts.withColumns({"parity": bigram_parity(F.col("line")), "allowed": allowed}))
     entries = entries.select(*_PLACE, "line", "parity", "allowed", F.inline("segments"))
 
-    few = entries.where("crowded IS NULL").withColumn("slice", F.lit(0))
+    few = entries.where("NOT crowded").withColumn("slice", F.lit(0))
     found = _with_earlier_match(few, few, max_edits)
     if crowds.isEmpty():
         return found

@@ -57,7 +57,8 @@ def describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
     values = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
-    *classes, identifier = (re.findall("[a-z]+", name) for name in [*values.get("class", "").split(), values.get("id", "")])
+    classes = [re.findall("[a-z]+", name) for name in values.get("class", "").split()]
+    identifier = re.findall("[a-z]+", values.get("id", ""))
     look = ".".join([tag, *(word for name in classes for word in name), *identifier])
 
     labels = [set(name) for name in classes if name]

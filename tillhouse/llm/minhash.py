@@ -28,6 +28,7 @@ from tillhouse.llm.frames import quoted, stage
 from tillhouse.llm.linking import components, link_within_groups, search_roots
 from tillhouse.llm.prefix_filter import rare_element_groups
 from tillhouse.llm.words import Words, exact_keys, hashed_keys
+from tillhouse.operators.joins import join_counted
 from tillhouse.operators.sieve import sieve
 
 # What one task compares at a time: this many documents, and this many bytes of their texts.
@@ -135,7 +136,7 @@ def _prefix_postings(sketches: DataFrame, needed: int) -> DataFrame:
     postings = sketches.select("id", F.explode("keys").alias("group"))
     lengths = stage(postings.groupBy("group").agg(F.count("*").alias("length")).where("length > 1"))
     lists = F.collect_set(F.struct("length", "group")).alias("lists")
-    shared = postings.join(lengths, "group").groupBy("id").agg(lists)
+    shared = join_counted(postings, lengths, "group", "length", "id").groupBy("id").agg(lists)
     prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - needed + 1)
     return shared.where(F.size("lists") >= needed).select(
         F.explode(prefix["group"]).alias("group"), "id", F.lit(1).cast("long").alias("weight"), F.lit(0).alias("slack")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stage
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_counted
 
 
 def rare_element_groups(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -25,22 +25,24 @@ def rare_element_groups(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """
     numerator, denominator = similarity.as_integer_ratio()
     owner = ["id", "weight", "unsettled", "size"]
-    held = sets.withColumn("size", F.size("elements").cast("long")).select(*owner, F.explode("elements").alias("element"))
+    sized = sets.withColumn("size", F.size("elements").cast("long"))
+    held = sized.select(*owner, F.explode("elements").alias("element"))
     shared = stage(held.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1"))
     by_rarity = F.sort_array(F.collect_set(F.struct("holders", "element")))["element"].alias("shared")
-    ordered = lookup(held, {"element": shared}, spread_by="id").where("holders > 1").groupBy(*owner).agg(by_rarity)
+    ordered = join_counted(held, shared, "element", "holders", "id").groupBy(*owner).agg(by_rarity)
 
-    posted = ordered.select(*owner, F.size("shared").cast("long").alias("n"), F.posexplode("shared").alias("at", "element"))
+    posted = ordered.selectExpr(*owner, "bigint(size(shared)) AS n", "posexplode(shared) AS (at, element)")
     posted = posted.where(F.expr(f"(n - at) * {denominator} >= size * {numerator}"))
     room = F.expr(f"(n - at) * {numerator + denominator} div {numerator} - size")
     posted = stage(posted.select(*owner, "element", room.alias("room"), (room - F.col("size")).alias("slack")))
 
     lists = posted.groupBy("element").agg(
         F.min_by("id", F.struct(-F.col("slack"), "id")).alias("group"),
+        F.count("*").alias("length"),
         F.min("size").alias("smallest"),
         F.max("room").alias("most_room"),
         ((F.count("*") > 1) & F.bool_or("unsettled") & (F.max("slack") >= 0)).alias("has_pairs"),
     )
-    listed = lookup(posted, {"element": stage(lists.where("has_pairs"))}, spread_by="id")
+    listed = join_counted(posted, stage(lists.where("has_pairs")), "element", "length", "id")
     fitting = listed.where("room >= smallest AND size <= most_room")
     return stage(fitting.groupBy("group", "id").agg(F.max("weight").alias("weight"), F.max("slack").alias("slack")))

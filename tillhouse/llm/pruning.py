@@ -15,7 +15,14 @@ from tillhouse.llm.html_tree import FLOW_BLOCKS, HEADINGS, TEXT_BLOCKS, Block, N
 from tillhouse.llm.markup_hints import Hint
 
 # The prior odds that a branch with such a hint holds the main text, against one without.
-PRIORS = {Hint.MENTIONED: 0.3, Hint.NAMED: 0.1, Hint.HEADER: 0.03, Hint.LANDMARK: 0.01, Hint.COMMENTS: 0, Hint.HIDDEN: 0}
+PRIORS = {
+    Hint.MENTIONED: 0.3,
+    Hint.NAMED: 0.1,
+    Hint.HEADER: 0.03,
+    Hint.LANDMARK: 0.01,
+    Hint.COMMENTS: 0.0,
+    Hint.HIDDEN: 0.0,
+}
 # Where a page marks its article, these are the odds for plain and for hinted text outside it.
 PLAIN_OUTSIDE, HINTED_OUTSIDE = 0.5, 0.1
 # A page is expected to have at least this many characters of its own.
@@ -67,7 +74,8 @@ class _Weighed:
 
         def is_menu(block: Block) -> bool:
             node = nodes[block.node]
-            return _is_link(block) and not node.in_article and not (running[block.node] and node.tag in {"p", *HEADINGS})
+            is_prose = running[block.node] and (node.tag == "p" or node.tag in HEADINGS)
+            return _is_link(block) and not node.in_article and not is_prose
 
         return [block for block in self.blocks if not noise[block.node] and not is_menu(block)]
 
