@@ -77,7 +77,7 @@ def test_a_page_on_its_own_is_judged_by_its_markup(html, text):
 
 
 ARTICLES = {
-    "card": (f"<main><h1>Title</h1><p>{STORY}<article><p>{SMALL_PRINT}</article></main>", f"Title {STORY} {SMALL_PRINT}"),
+    "card": (f"<main><h1>T</h1><p>{STORY}<article><p>{SMALL_PRINT}</article></main>", f"T {STORY} {SMALL_PRINT}"),
     "card beside": (f"<div><p>{STORY}</div><article>A card</article>", f"{STORY} A card"),
     "siblings": (f"<article>{STORY}</article><article>Short</article>", f"{STORY} Short"),
     "tie": (f"<article>{STORY}</article><article>{STORY[::-1]}</article>", f"{STORY} {STORY[::-1]}"),
@@ -91,6 +91,9 @@ ARTICLES = {
     "teaser": (f'<div><p>{STORY}</div><div class="sidebar"><article>{SMALL_PRINT}</article></div>', STORY),
     "inline class": ('<article><p>The <span class="share-price">price</span> rose.</article>', "The price rose."),
     "inline advert": ('<article><p>An <b class="ad">ad</b> ran.<p><span class="ad"><b>Buy</b></span>', "An ad ran."),
+    "block class": ('<article><div class="share-price">A</div><div class="video-ad-slot">x</div>', "A"),
+    "text class": ('<h2 class="header">A</h2><p class="social-impact">B<div id="cookie-law-info">x', "A B"),
+    "own header": ('<div class="site-header">x</div><header class="post-header">A</header><p>B', "A B"),
     "anchors": ('<article><section id="related-work">A</section><h2 id="social">B</h2><div id="share">x', "A B"),
     "button": ("<button><div>Accept all cookies</div></button><p>Short", "Short"),
     "template": ("<template><p>Later<template></template><p>More</template><p>Short", "Short"),
@@ -111,7 +114,8 @@ def test_the_tree_equals_a_plain_one_and_decides_the_text(spark, spread_out):
     draw, htmls = random.Random(1), []
     for seed in range(90):
         offer = f"<div class=box><p>{prose(seed % 2, 15)}</div>" * draw.randint(0, 2)
-        htmls.append(f"<div>{SMALL_PRINT}</div><div><p>{prose(seed + 10, 80)}{'<ul><li>x</ul>' * (seed % 3)}</div>{offer}")
+        story = f"<p>{prose(seed + 10, 80)}" + "<ul><li>x</ul>" * (seed % 3)
+        htmls.append(f"<div>{SMALL_PRINT}</div><div>{story}</div>{offer}")
     ((_, tree),) = site_style_trees(pages(spark, [("//a.example", html) for html in htmls + htmls[:5]])).collect()
     expected = plain_tree(htmls)
     assert {node.node: pytest.approx(node[1:], abs=1e-9) for node in tree} == expected
@@ -123,11 +127,16 @@ def test_the_tree_equals_a_plain_one_and_decides_the_text(spark, spread_out):
 
 def test_the_tree_overrules_a_wrong_hint():
     stories = [prose(seed, 60) for seed in range(5)]
-    htmls = [f'<div>{SMALL_PRINT}</div><div class="promo">{story}</div><div class="ad">{story[:50]}' for story in stories]
+    htmls = [f"<div>{SMALL_PRINT}</div><div class=promo>{story}</div><div class=ad>{story[:50]}" for story in stories]
     assert [main_text(Page(html), plain_tree(htmls), 0.3) for html in htmls] == stories
     assert main_text(Page(htmls[0]), {}, 0.3) == SMALL_PRINT
 
 
+def test_the_tree_tells_the_articles_header_from_the_sites():
+    htmls = [f"<header><h1>Site</h1></header><div><header><h1>T{n}</h1></header><p>{prose(n, 30)}" for n in range(3)]
+    assert main_text(Page(htmls[0]), plain_tree(htmls), 0.3) == f"T0 {prose(0, 30)}"
+
+
 @pytest.mark.parametrize("frame", ["<article>{}</article>", "<div>{}</div>", "{}"])
 @pytest.mark.parametrize("heading", ["<h2>{}</h2>", "<div><h2>{}</h2></div>"])
 def test_headings_that_all_articles_share_stay(frame, heading):
@@ -144,7 +153,7 @@ def test_a_template_box_within_an_article_goes_and_deep_text_stays():
 
 
 def test_near_copies_count_as_one_page(spark):
-    counters = [f"Viewed {100 + fetch} times since it was published, most recently at 10:0{fetch}" for fetch in range(6)]
+    counters = [f"Viewed {100 + fetch} times since it was published, last at 10:0{fetch}" for fetch in range(6)]
     htmls = [f"<div><p>{STORY}</div><div>{counter}</div>" for counter in counters]
     assert site_texts(spark, htmls) == [f"{STORY} {counter}" for counter in counters]
 

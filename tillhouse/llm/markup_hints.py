@@ -13,7 +13,7 @@ class Hint(Enum):
     NONE = auto()
     # An article or main element, or a role that says so.
     CONTENT = auto()
-    # Furniture outside an article, and the article's own title within one.
+    # A header outside any article.
     HEADER = auto()
     # A form, or a word for furniture among other words. Wrappers of whole pages look like this too.
     MENTIONED = auto()
@@ -36,15 +36,19 @@ FURNITURE_WORDS = names(
 COMMENT_WORDS = names("comment comments commentlist replies reply respond disqus")
 # Words that only say where or what shape a thing is.
 LAYOUT_WORDS = names(
-    "area bar block body bottom box buttons container form global item left links list main page panel posts "
-    "primary right secondary section site slot thread top wrap wrapper"
+    "area articles bar block body bottom box button buttons container content form global icons inner item left link "
+    "links list main module outer page panel posts primary right secondary section site slot stories thread top unit "
+    "wrap wrapper"
 )
 # With one of these, a class name tells what a page has or is about, and not what the element is.
 STATE_WORDS = names("has with without no allowed closed disabled enabled category tag topic")
-# An id on these is the target of a link to a part of the text.
-ANCHOR_TAGS = names("h1 h2 h3 h4 h5 h6 a span")
+# With one of these, a header is that of the text and not of the site.
+ARTICLE_WORDS = names("article entry post section story")
+# Elements of running text. Their ids are link targets, and their classes tend to name their subject.
+TEXT_TAGS = names("h1 h2 h3 h4 h5 h6 p a span blockquote pre figure th")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ANY_FURNITURE = FURNITURE_WORDS | COMMENT_WORDS
 _LONGEST_REMEMBERED = 200
 
 
@@ -61,15 +65,18 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
     identifier = re.findall("[a-z]+", values.get("id", ""))
     look = ".".join([tag, *(word for name in classes for word in name), *identifier])
 
-    labels = [set(name) for name in classes if name]
-    # An id is often made from a heading, so it only counts if it can be nothing else.
-    plain_id = COMMENT_WORDS if in_article and tag == "section" else COMMENT_WORDS | FURNITURE_WORDS | {"header"}
-    if tag not in ANCHOR_TAGS and _says_only(set(identifier), plain_id):
-        labels = [set(identifier)]
-    return look, _hint(tag, values, labels)
+    labels = [name for name in classes if name]
+    if identifier and tag not in TEXT_TAGS:
+        # An id is often made from a heading, so it only counts where it can be nothing else.
+        in_heading_place = in_article and tag == "section"
+        if _says_only(identifier, COMMENT_WORDS if in_heading_place else _ANY_FURNITURE | {"header"}):
+            labels = [identifier]
+        elif tag == "div" and not in_article and not labels:
+            labels = [identifier]
+    return look, _hint(tag, values, labels, in_text=in_article or tag in TEXT_TAGS)
 
 
-def _hint(tag: str, values: dict[str, str], labels: list[set[str]]) -> Hint:
+def _hint(tag: str, values: dict[str, str], labels: list[list[str]], in_text: bool) -> Hint:
     style, role = values.get("style", "").replace(" ", ""), values.get("role")
     if tag == "template" or "hidden" in values or "display:none" in style or "visibility:hidden" in style:
         return Hint.HIDDEN
@@ -81,11 +88,16 @@ def _hint(tag: str, values: dict[str, str], labels: list[set[str]]) -> Hint:
         return Hint.NAMED
     if tag in ("article", "main") or role in ("main", "article") or values.get("itemprop") == "articlebody":
         return Hint.CONTENT
-    words = {word for label in labels if STATE_WORDS.isdisjoint(label) for word in label}
-    if tag == "form" or words & (FURNITURE_WORDS | COMMENT_WORDS):
+
+    own_labels = filter(STATE_WORDS.isdisjoint, labels)
+    subjects = [[word for word in label if word not in LAYOUT_WORDS] for label in own_labels]
+    # Within the text, only the last word says what a thing is: a "share price" is a price.
+    words = {word for subject in subjects for word in (subject[-1:] if in_text else subject)}
+    if tag == "form" or words & _ANY_FURNITURE:
         return Hint.MENTIONED
-    return Hint.HEADER if tag == "header" or "header" in words else Hint.NONE
+    is_of_the_site = not in_text and all(map(ARTICLE_WORDS.isdisjoint, labels))
+    return Hint.HEADER if is_of_the_site and (tag == "header" or "header" in words) else Hint.NONE
 
 
-def _says_only(label: set[str], words: frozenset[str]) -> bool:
-    return bool(label & words) and label <= words | LAYOUT_WORDS
+def _says_only(label: list[str], words: frozenset[str]) -> bool:
+    return not words.isdisjoint(label) and all(word in words or word in LAYOUT_WORDS for word in label)

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from tillhouse.llm.html_tree import FLOW_BLOCKS, HEADINGS, TEXT_BLOCKS, Block, Node, Page
+from tillhouse.llm.html_tree import FLOW_BLOCKS, HEADINGS, TEXT_BLOCKS, Block, Page
 from tillhouse.llm.markup_hints import Hint
 
 # The prior odds that a branch with such a hint holds the main text, against one without.
@@ -82,6 +82,9 @@ class _Weighed:
     def _is_own(self, block: Block) -> bool:
         return self._scores[block.node].content >= self._threshold and not _is_link(block)
 
+    def _is_known_own(self, block: Block) -> bool:
+        return self._scores[block.node] is not _UNSEEN and self._is_own(block)
+
     def _is_likely(self, weight: float, rival: float) -> bool:
         return weight / (weight + rival) >= self._threshold
 
@@ -90,8 +93,8 @@ class _Weighed:
         # Each hinted node heads a region, which has the product of the priors above it.
         heads, priors = [0] * len(nodes), [1.0] * len(nodes)
         for number, node in enumerate(nodes[1:], 1):
-            priors[number] = priors[node.parent] * _prior(node)
-            heads[number] = number if _prior(node) < 1 else heads[node.parent]
+            priors[number] = priors[node.parent] * PRIORS.get(node.hint, 1.0)
+            heads[number] = number if node.hint in PRIORS else heads[node.parent]
         articles = [number for number, node in enumerate(nodes) if node.hint is Hint.CONTENT]
         marking = {heads[number] for number in articles if priors[number] >= PRIORS[Hint.MENTIONED]}
 
@@ -103,8 +106,11 @@ class _Weighed:
             weights[head] += odds * self.information([block])
         unhinted = weights.pop(0, 0.0)
         likeliest = [head for head, weight in weights.most_common(1) if self._is_likely(weight, unhinted)]
+        # A header whose title the tree has seen change from page to page is not the site's.
+        titled = [heads[block.node] for block in blocks if nodes[block.node].tag == "h1" and self._is_known_own(block)]
+        overruled = self._with_ancestors(likeliest) | {head for head in titled if nodes[head].hint is Hint.HEADER}
         # Siblings that look alike, such as the posts of a thread, share their fate.
-        void = {(nodes[number].parent, nodes[number].look) for number in self._with_ancestors(likeliest)}
+        void = {(nodes[number].parent, nodes[number].look) for number in overruled}
 
         stands = [False] * len(nodes)
         for number, node in enumerate(nodes[1:], 1):
@@ -177,9 +183,5 @@ class _Weighed:
         return found
 
 
-def _prior(node: Node) -> float:
-    return 1.0 if node.hint is Hint.HEADER and node.in_article else PRIORS.get(node.hint, 1.0)
-
-
 def _is_link(block: Block) -> bool:
     return block.link_chars > MAX_LINK_SHARE * len(block.text)
