@@ -112,9 +112,9 @@ def test_what_line_removal_leaves_of_a_near_copy_never_reaches_packing(spark, tm
     texts = [lines, changed[:2] + lines[2:], [prose(7, 30), lines[0]], [prose(8, 50), lines[0]]]
     table(spark, enumerate(map("\n".join, texts))).write.parquet(f"{tmp_path}/documents.parquet")
 
-    docs = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
-    docs = frames.stage(docs)
-    assert {row["doc_id"]: row["text"].split("\n") for row in by_id(docs)} == {0: lines, 1: changed[:2], 3: texts[3][:1]}
+    originals = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    docs = frames.stage(corpus_pipeline.drop_repeated_lines(spark, originals, str(tmp_path)))
+    assert {row.doc_id: row.text.split("\n") for row in docs.collect()} == {0: lines, 1: changed[:2], 3: texts[3][:1]}
     assert [row["doc_id"] for row in by_id(corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)))] == [0, 3]
 
 

@@ -105,7 +105,8 @@ def test_the_allowed_edits_grow_with_the_shorter_line(
 def test_lines_from_templates_go_exactly_as_without_further_partitions(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWD_LINES", 6)
     draw = random.Random(15)
-    templates = ["Posted in the forum by our member {}{}", "Posted in the {} forum {} by a member", "Seat {} in row {}."]
+    templates = ["Posted in the forum by our member {}{}", "Posted in the {} forum {} by a member"]
+    templates += ["Seat {} in row {}."]
     fields = [["".join(draw.choices("abé", k=length)) for length in (n % 3 + 2, 6 - n % 3)] for n in range(240)]
     lines = [draw.choice(templates).format(*values) for values in fields]
     lines += [edited(line, draw.randint(1, 3), draw) for line in lines[:90]]
@@ -124,8 +125,8 @@ def test_the_pairs_compared_among_templated_lines_are_fewer_than_the_lines(spark
     pairs, search = [], line_dedup._with_earlier_match
 
     def counted(later, earlier, max_edits):
-        sizes = [side.groupBy("key", "slice").agg(F.count("*").alias(name)) for side, name in [(later, "a"), (earlier, "b")]]
-        pairs.append(sizes[0].join(sizes[1], ["key", "slice"]).agg(F.expr("sum(a * b)")).first()[0] or 0)
+        seekers, targets = (Counter(side.select("key", "slice").collect()) for side in (later, earlier))
+        pairs.append(sum(count * targets[key] for key, count in seekers.items()))
         return search(later, earlier, max_edits)
 
     monkeypatch.setattr(line_dedup, "_with_earlier_match", counted)

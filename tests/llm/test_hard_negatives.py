@@ -18,7 +18,8 @@ EMBEDDINGS = "vec_id long, label int, embedding array<double>"
 def clustered(count: int, width: int, seed: int, size: float = 100) -> np.ndarray:
     draw = np.random.default_rng(seed)
     centres = draw.normal(size=(25, width)) * draw.uniform(0.3, 1, size=(25, 1))
-    return np.floor(size * (centres[draw.integers(25, size=count)] + 0.05 * draw.normal(size=(count, width)))).astype(int)
+    points = centres[draw.integers(25, size=count)] + 0.05 * draw.normal(size=(count, width))
+    return np.floor(size * points).astype(int)
 
 
 def all_triples(rows: list[tuple], anchors: list[int]) -> list[tuple]:
@@ -61,7 +62,7 @@ def test_caps_cover_their_vectors_and_siblings_keep_apart():
 
 
 @pytest.mark.parametrize("same_label", [True, False])
-@pytest.mark.parametrize(("width", "size"), [(2, 3), (6, 100), (64, 100), (4, 2e8)], ids=["ties", "few", "many", "huge"])
+@pytest.mark.parametrize(("width", "size"), [(2, 3), (6, 100), (64, 100), (4, 2e8)])
 def test_the_descent_finds_what_a_scan_finds(monkeypatch, width, size, same_label):
     monkeypatch.setattr(cover_tree, "MIN_BRANCH", 3)
     draw, vectors = np.random.default_rng(2), clustered(900, width, 2, size)

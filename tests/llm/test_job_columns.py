@@ -1,14 +1,19 @@
 """The counts, checksums and digests that the ready-made jobs derive from their operators' results."""
 
 import hashlib
+import re
 import zlib
 from array import array
+from html import unescape
+from importlib import resources
 
+import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.support import assert_same_rows
 from tillhouse.llm import queries
 from tillhouse.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from tillhouse.operators.literals import literal_rows
@@ -62,8 +67,18 @@ def test_removed_lines_are_listed_and_counted(spark, data_dir):
     assert values(queries.deduplicated_lines(spark, data_dir))[:2] == [(TEXTS[0], 3, [], 0), ("c\nd", 3, [1], 1)]
 
 
-def test_documents_are_grouped_by_three_word_shingles(spark, data_dir):
-    assert values(queries.near_duplicate_documents(spark, data_dir))[:2] == [(100, 0, True), (100, 0, False)]
+def test_the_groups_of_a_data_folders_documents_equal_their_sql(spark, shop_dir):
+    statement = (resources.files("tillhouse.llm") / "near_duplicate_documents.sql").read_text("utf-8")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{shop_dir}/documents.parquet").create_view("documents")
+        assert_same_rows(queries.near_duplicate_documents(spark, shop_dir), connection.sql(statement).to_arrow_table())
+
+
+def test_the_texts_of_a_data_folders_pages_are_their_article_elements(spark, shop_dir):
+    pages = by_id(queries.read_table(spark, shop_dir, "pages"), "page_id")
+    articles = (re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1] for page in pages)
+    expected = [" ".join(unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+    assert [row["text"] for row in by_id(queries.page_main_texts(spark, shop_dir), "page_id")] == expected
 
 
 def test_vectors_are_grouped_through_their_links(spark, data_dir):
