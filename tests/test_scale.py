@@ -14,6 +14,7 @@ from tillhouse.analytics.kpis import kpi_dashboard
 from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.incremental.monthly_fact import MonthlyFact
 from tillhouse.incremental.orders import AppendOnlySilver, CorrectedFact
+from tillhouse.incremental.products import ProductDimension
 from tillhouse.incremental.queries import fact_change_log
 from tillhouse.incremental.star import DailyStar
 from tillhouse.model.inputs import cleaned_orders
@@ -144,9 +145,15 @@ def test_a_stream_finds_a_batchs_orders_without_shuffling_the_stored_ones(spark,
 
 
 @pytest.mark.parametrize(
-    ("kind", "table"), [(AppendOnlySilver, "cleaned_sales"), (DailyKpis, "order_versions"), (DailyStar, "orders")]
+    ("kind", "table"),
+    [
+        (AppendOnlySilver, "cleaned_sales"),
+        (DailyKpis, "order_versions"),
+        (DailyStar, "orders"),
+        (ProductDimension, "orders"),
+    ],
 )
-def test_no_step_of_an_update_shuffles_the_stored_orders(spark, tmp_path, spread_out, settings, monkeypatch, kind, table):
+def test_an_update_never_shuffles_the_stored_orders(spark, tmp_path, spread_out, settings, monkeypatch, kind, table):
     job, scans, prepare = kind(spark, str(tmp_path)), [], DataFrameWriter.__init__
     job.load(records(spark, *[{}] * 20))
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": 1000})

@@ -30,6 +30,11 @@ def winning_changes(
     return join_on_keys(incoming, versions, ORDER_KEY, "left").where(F.col("replaced").isNull() | beats)
 
 
+def unknown_orders(incoming: DataFrame, stored: BucketedKeyedTable) -> DataFrame:
+    """The incoming orders whose ids a table lacks. Of the stored ids, only those that match are shuffled."""
+    return join_on_keys(incoming, materialize(stored.matching(incoming).select(*ORDER_KEY)), ORDER_KEY, "left_anti")
+
+
 def movements(changes: DataFrame, *kept: str) -> DataFrame:
     """Each change as signed rows: ``sign`` 1 with the new values, and -1 with any replaced ones."""
     fields = changes.schema["replaced"].dataType.names
@@ -102,9 +107,8 @@ class AppendOnlySilver:
     def update(self, messages: DataFrame) -> None:
         """Add the new orders of one daily batch, or of several at once with one look at the stored ids."""
         earliest = keep_first(messages, ORDER_KEY, "batch_date", "update_seq")
-        known = materialize(self._orders.matching(messages).select(*ORDER_KEY))
-        new = clean(join_on_keys(earliest, known, ORDER_KEY, "left_anti"))
-        self._log.apply(lambda batch: self._orders.upsert(new.withColumnRenamed("batch_date", "loaded_batch"), batch))
+        new = clean(unknown_orders(earliest, self._orders)).withColumnRenamed("batch_date", "loaded_batch")
+        self._log.apply(lambda batch: self._orders.upsert(new, batch))
 
     def read(self) -> DataFrame:
         """One row per order, with the ``loaded_batch`` that added it; null for the initial load."""

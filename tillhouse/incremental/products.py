@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
+from tillhouse.incremental.orders import unknown_orders
 from tillhouse.model.dimensions import PRODUCT_ATTRIBUTES, dim_product
 from tillhouse.model.silver import ORDER_KEY, one_per_order
-from tillhouse.operators.joins import absent_from
 from tillhouse.operators.ordering import with_position
 from tillhouse.schemas import order_schema
-from tillhouse.storage.batches import AppendTable, BatchLog, KeyedTable
+from tillhouse.storage.batches import BatchLog, BucketedKeyedTable, KeyedTable
 from tillhouse.storage.workspace import checkpoint
 
 _ORDER_COLUMNS = ("order_id", "product_id", *PRODUCT_ATTRIBUTES)
@@ -20,7 +20,8 @@ class ProductDimension:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._log = BatchLog(spark, root)
-        self._orders = AppendTable(self._log, "orders", order_schema(*_ORDER_COLUMNS, ingest_seq=LongType()))
+        orders = order_schema(*_ORDER_COLUMNS, ingest_seq=LongType())
+        self._orders = BucketedKeyedTable(self._log, "orders", orders, ORDER_KEY)
         products = order_schema(*_ORDER_COLUMNS[1:], product_key=LongType(), is_new=BooleanType())
         self._products = KeyedTable(self._log, "dim_product", products, ["product_id"])
 
@@ -28,7 +29,7 @@ class ProductDimension:
         """Number the products of the raw order history by their ids, unless that was done before."""
 
         def write_tables(batch: int) -> None:
-            orders = self._orders.write(one_per_order(records), batch).where("product_id IS NOT NULL")
+            orders = self._orders.upsert(one_per_order(records), batch).where("product_id IS NOT NULL")
             numbered = with_position(checkpoint(dim_product(orders)), ["product_id"], "product_key")
             self._products.upsert(numbered.withColumn("is_new", F.lit(False)), batch)
 
@@ -39,7 +40,7 @@ class ProductDimension:
 
         def write_tables(batch: int) -> None:
             first = one_per_order(messages, "first", "update_seq").withColumnRenamed("update_seq", "ingest_seq")
-            orders = self._orders.write(absent_from(first, self._orders.read(), ORDER_KEY), batch)
+            orders = self._orders.upsert(unknown_orders(first, self._orders), batch)
             self._products.upsert(self._keyed(orders.where("product_id IS NOT NULL")), batch)
 
         self._log.apply(write_tables)
