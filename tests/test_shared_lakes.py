@@ -35,8 +35,8 @@ def archive(spark, **files: list[str]):
 
 
 def customers_in_files(lake: Lake) -> set[str]:
-    tables = [pq.read_table(path) for path in Path(lake.root).rglob("part-*")]
-    return {name for table in tables if "customer_id" in table.column_names for name in table["customer_id"].to_pylist()}
+    rows = [row for path in Path(lake.root).rglob("part-*") for row in pq.read_table(path).to_pylist()]
+    return {row["customer_id"] for row in rows if "customer_id" in row}
 
 
 def test_channels_share_dimensions_but_no_orders_and_a_rerun_replaces_them(spark, lake):
@@ -61,7 +61,8 @@ def test_channels_share_dimensions_but_no_orders_and_a_rerun_replaces_them(spark
 def test_erasure_spares_another_channels_orders_with_the_same_id(spark, lake):
     # "moved" has long left the web, but still buys in the shop.
     web = records(spark, {**GONE, "region": "North"}, {**GONE, "order_id": None}, {**GONE, "customer_id": "moved"})
-    shop = records(spark, {"region": "North"}, {"order_id": None, "customer_id": "moved"}, {"order_id": 1}, {"order_id": 1, **GONE})
+    resends = [{"order_id": 1}, {"order_id": 1, **GONE}]
+    shop = records(spark, {"region": "North"}, {"order_id": None, "customer_id": "moved"}, *resends)
     star = star_tables(region_order="first_seen", padded_dates=True)
     build_channels(lake, {"web": web, "shop": shop}, {}, star, gates=None)
 
@@ -87,7 +88,7 @@ def test_repeated_erasures_keep_the_numbering_rule_the_columns_and_the_policy(sp
     assert tuples(stored["dim_customer"]) == [("C1", "Low Value"), ("C1", "Medium Value")]
 
 
-def test_erasure_adds_no_dimensions_and_empties_those_of_an_older_build(spark, lake):
+def test_erasure_adds_no_dimensions_and_reaches_those_of_an_older_build(spark, lake):
     for gold_tables in (star_tables(), FACT_AND_KPIS):
         StarBuild(records(spark, GONE, {}), lake, gold_tables, gates=None).run()
     erase_inactive_customers(lake, AS_OF)

@@ -40,7 +40,7 @@ def erase_inactive_customers(
     """Delete them and their orders, restate gold and verify the result. Returns how many were erased.
 
     Bronze also loses the other copies of their orders, so that a rebuild brings none back. Both gold
-    releases are replaced, tables left from older ones are emptied, and no gate applies. The order key
+    releases are replaced, tables left from older ones lose them too, and no gate applies. The order key
     and the gold tables with their options are those that the lake recorded when it was built. Pass
     ``gold_tables`` only if some were built by functions of your own.
     """
@@ -68,7 +68,7 @@ def erase_inactive_customers(
         for _ in SLOTS:
             gold = _release(lake, gold, gold_tables)
     for leftover in lake.gold.leftovers(gold_tables):
-        leftover.write(lake.spark.range(0))
+        _erase_from(leftover, customers)
     new_silver.run(silver)
     verify_erased(lake.read_tables(gold_tables), customers)
     return customers.count()
@@ -76,12 +76,24 @@ def erase_inactive_customers(
 
 def verify_erased(tables: Mapping[str, DataFrame], customers: DataFrame) -> None:
     """Fail, naming the tables, if any still holds one of the customers."""
-    named = {name: rows.select("customer_id") for name, rows in tables.items() if "customer_id" in rows.columns}
-    holders = [name for name, ids in named.items() if not ids.distinct().join(customers, "customer_id").isEmpty()]
+    holders = [name for name, rows in tables.items() if _holds_any(rows, customers)]
     if holders:
         raise IncompleteErasureError(f"erased customers remain in {', '.join(holders)}")
 
 
+def _holds_any(rows: DataFrame, customers: DataFrame) -> bool:
+    if "customer_id" not in rows.columns:
+        return False
+    return not rows.select("customer_id").distinct().join(customers, "customer_id").isEmpty()
+
+
+def _erase_from(table: Table, customers: DataFrame) -> None:
+    rows = table.read()
+    if _holds_any(rows, customers):
+        remaining = materialize(rows.join(customers, "customer_id", "left_anti").select(rows.columns))
+        table.write_once(remaining, f"erasure-{uuid.uuid4().hex}")
+
+
 def _release(lake: Lake, gold: Mapping[str, DataFrame], gold_tables: GoldTables) -> dict[str, DataFrame]:
     release = lake.gold.stage(f"erasure-{uuid.uuid4().hex}")
     written = in_parallel(lake.spark, lambda name: release.write(name, gold[name]), gold)

@@ -73,10 +73,11 @@ class Releases:
         files.create_marker(self.spark, f"{self.root}/_releases/{release.number:010d}-{release.load_id}")
 
     def leftovers(self, kept: Collection[str]) -> list[Table]:
-        """The tables in either folder that have none of these names, and so are left from older or stopped loads."""
+        """The tables that older or stopped loads have finished in either folder, other than those with these names."""
         folders = [f"{self.root}/{slot}" for slot in SLOTS]
         stored = [(folder, name) for folder in folders for name in files.list_names(self.spark, folder, "[!_.]*")]
-        return [Table(self.spark, f"{folder}/{name}", self.file_format) for folder, name in stored if name not in kept]
+        rest = [Table(self.spark, f"{folder}/{name}", self.file_format) for folder, name in stored if name not in kept]
+        return [table for table in rest if table.load_id()]
 
     def _release(self, number: int, load_id: str) -> Release:
         folder = f"{self.root}/{SLOTS[number % len(SLOTS)]}"
