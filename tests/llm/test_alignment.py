@@ -22,8 +22,8 @@ from tillhouse.llm.spill_counts import RUN_COLUMNS, SpillBuffer, contributions,
 from tillhouse.llm.token_links import Aligner, Vocabulary
 from tillhouse.operators.literals import literal_rows
 
-FRAGMENTS = [*"ab1.'é漢\U0001f9ec", " ", " ", " ", "\n", "\r", "\t", "\x00", "\x1f", "\x85", "\xa0", " ", "　"]
-FRAGMENTS += ["the", "'s", "<s>", "<0x41>", "<|endoftext|>", "ing", " ", "é", "﻿"]
+FRAGMENTS = [*"ab1.'é漢\U0001f9ec\u0301\ufeff", *"   \n\r\t\x00\x1f\x85\xa0\u1680\u2003\u3000"]
+FRAGMENTS += ["the", "'s", "<s>", "<0x41>", "<|endoftext|>", "ing"]
 
 
 @cache

@@ -7,8 +7,8 @@ texts AS (
 ),
 sets AS (
   SELECT doc_id, list_distinct(list_transform(
-    range(greatest(len(words) - 2, least(len(words), 1))),
-    lambda skipped: array_to_string(words[skipped + 1:skipped + 3], ' '))) AS shingles
+    list_zip(words, words[2:], words[3:])[:greatest(len(words) - 2, 1)],
+    lambda run: concat_ws(' ', run[1], run[2], run[3]))) AS shingles
   FROM texts
 ),
 postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
