@@ -30,7 +30,7 @@ def land(tmp_path, settings, monkeypatch):
     def write(*files: list[str]) -> str:
         (tmp_path / "landing").mkdir()
         for number, records in enumerate(files):
-            start, end = [("﻿", "\r\n"), ("", "\n")][number % 2]
+            start, end = [("\ufeff", "\r\n"), ("", "\n")][number % 2]
             (tmp_path / "landing" / f"{number}.csv").write_bytes((start + end.join([HEADER, *records, ""])).encode())
         return str(tmp_path / "landing")
 
