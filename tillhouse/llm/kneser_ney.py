@@ -129,7 +129,9 @@ class ClassModels:
         words = F.sum("uses") - ends
 
         def mean(label: int) -> Column:
-            probability = F.zeroifnull(f"own_{label}") + F.col(f"weight_{label}") * F.col(f"lower_{label}")
+            # An entry that nothing has followed yet leaves everything to the backoff.
+            weight = F.coalesce(f"weight_{label}", F.lit(1.0))
+            probability = F.zeroifnull(f"own_{label}") + weight * F.col(f"lower_{label}")
             return F.zeroifnull(F.try_divide(F.sum(F.col("uses") * F.log(probability)), words))
 
         return steps.groupBy(*keys).agg(ends.alias("texts"), words.alias("words"), *_per_class("mean", mean))
