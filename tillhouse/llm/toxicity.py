@@ -21,6 +21,8 @@ from tillhouse.operators.sieve import sieve
 # Labelled texts that agree in all hashes of one of these MinHash bands count as copies of one.
 COPY_BANDS, BAND_HASHES = 6, 4
 
+_COUNTS = [f"in_{label}" for label in CLASSES]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -53,9 +55,9 @@ def train_toxicity_model(
         raise ValueError("the discount must be between 0 and 1")
     known = labels.select(quoted(id_column).cast("long").alias("id"), quoted(label_column).cast("int").alias("label"))
     known = stage(known.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
-    texts = keep_first(sieve(_texts(docs, id_column, text_column), known, "id"), ["id"], "fingerprint")
-    labelled = stage(texts.join(known, "id"))
-    distinct = stage(labelled.join(stage(_first_copies(labelled)), "id", "left_semi"))
+    texts = _texts(docs, id_column, text_column)
+    chosen = stage(_first_copies(sieve(texts, known, "id"), known))
+    distinct = stage(keep_first(sieve(texts, chosen, "id"), ["id"], "fingerprint").join(chosen, "id"))
 
     classes = ClassModels.fit(distinct, Vocabulary.store(_telling_words(distinct, min_evidence)), discount)
     scored = classes.log_likelihoods(distinct, "id", "label").orderBy(F.xxhash64("id"), "id").limit(calibration_rows)
@@ -89,43 +91,46 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.withColumn("fingerprint", F.xxhash64("text"))
 
 
-def _first_copies(labelled: DataFrame) -> DataFrame:
-    """The ids of about one text in each group of near copies, whose chance words would otherwise look telling."""
-    pairs = labelled.select("id", "label", F.inline_outer(word_pairs(F.col("text")))).where(F.col("word") != EDGE)
+def _first_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The labels of about one text in each group of near copies, whose chance words would otherwise look telling."""
+    pairs = texts.select("id", F.inline_outer(word_pairs(F.col("text")))).where(F.col("word") != EDGE)
     minima = [F.min(F.xxhash64("pair", F.lit(seed))) for seed in range(COPY_BANDS * BAND_HASHES)]
-    bands = F.array(*(F.xxhash64("label", *minima[band::COPY_BANDS]) for band in range(COPY_BANDS)))
-    hashed = pairs.withColumn("pair", F.xxhash64("previous", "word"))
-    return first_under_all_marks(hashed.groupBy("id", "label").agg(bands.alias("bands")), "id", "bands")
+    bands = F.array(*(F.xxhash64(*minima[band::COPY_BANDS]) for band in range(COPY_BANDS)))
+    banded = pairs.withColumn("pair", F.xxhash64("previous", "word")).groupBy("id").agg(bands.alias("bands"))
+    marked = banded.join(known, "id").withColumn("marks", F.transform("bands", lambda band: F.xxhash64("label", band)))
+    return known.join(first_under_all_marks(marked, "id", "marks"), "id", "left_semi")
 
 
 def _telling_words(labelled: DataFrame, min_evidence: float) -> DataFrame:
     """The words that the classes use differently, and those of such pairs in which neither word does on its own."""
     pairs = word_pairs(F.col("text"))
-    words = stage(_uneven(labelled, F.array_remove(pairs["word"], EDGE), min_evidence).toDF("word"))
-    phrases = _uneven(labelled, F.transform(pairs, lambda pair: F.concat_ws(" ", *_sides(pair))), 2 * min_evidence)
+    word_counts = stage(_documents_per_class(labelled, F.array_remove(pairs["word"], EDGE)))
+    totals = word_counts.agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS)).first()
+    evidence = _g_statistic([total / max(sum(totals), 1) for total in totals])
+    words = stage(word_counts.where(evidence >= min_evidence).selectExpr("expression AS word"))
+
+    joined = F.transform(pairs, lambda pair: F.concat_ws(" ", pair["previous"], pair["word"]))
+    phrases = _documents_per_class(labelled, joined).where(evidence >= 2 * min_evidence)
     phrases = phrases.select(F.split("expression", " ").alias("sides"))
     for side in (0, 1):
         phrases = phrases.join(words, F.col("sides")[side] == F.col("word"), "left_anti")
     return words.union(phrases.select(F.explode("sides")))
 
 
-def _sides(pair: Column) -> tuple[Column, Column]:
-    return pair["previous"], pair["word"]
+def _documents_per_class(labelled: DataFrame, expressions: Column) -> DataFrame:
+    held = labelled.select("label", F.explode_outer(F.array_distinct(expressions)).alias("expression"))
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in zip(CLASSES, _COUNTS)]
+    return held.groupBy("expression").agg(*counts)
 
 
-def _uneven(labelled: DataFrame, expressions: Column, min_evidence: float) -> DataFrame:
-    """The expressions whose documents fall into the classes unlike those of all expressions together."""
-    held = labelled.select("label", F.explode_outer(F.array_distinct(expressions)).alias("expression"))
-    names = [f"in_{label}" for label in CLASSES]
-    counters = [F.count_if(F.col("label") == label).alias(name) for label, name in zip(CLASSES, names)]
-    counts = stage(held.groupBy("expression").agg(*counters))
-    totals = counts.agg(*(F.zeroifnull(F.sum(name)) for name in names)).first()
+def _g_statistic(shares: list[float]) -> Column:
+    """How unlikely an expression's counts are if the classes hold it in their usual shares."""
 
-    def surprise(name: str, total: int) -> Column:
-        expected = sum(map(F.col, names)) * (total / max(sum(totals), 1))
+    def surprise(name: str, share: float) -> Column:
+        expected = sum(map(F.col, _COUNTS)) * share
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
 
-    return counts.where(F.abs(2 * sum(map(surprise, names, totals))) >= min_evidence).select("expression")
+    return F.abs(2 * sum(map(surprise, _COUNTS, shares)))
 
 
 def _calibration(log_ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
