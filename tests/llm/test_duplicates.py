@@ -21,6 +21,7 @@ from tests.llm.support import (
 )
 from tillhouse.llm import bwt, embeddings, line_dedup, linking, minhash, repeats
 from tillhouse.llm.edit_distance import bigram_parity, within_edits
+from tillhouse.operators import joins
 from tillhouse.operators.literals import literal_rows
 
 
@@ -160,6 +161,7 @@ def test_interval_expansion_finds_the_repeated_windows():
 @pytest.mark.parametrize("crowded_bytes", [repeats.CROWDED_BYTES, 900])
 def test_exactly_the_bytes_in_repeated_windows_go(spark, spread_out, monkeypatch, crowded_bytes):
     monkeypatch.setattr(repeats, "CROWDED_BYTES", crowded_bytes)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     passage, long = prose(0, 80), prose(1, 30_000)
     texts = [f"{prose(seed, seed)}{passage[seed : 190 + 6 * seed]}{prose(-seed - 99, 40)}" for seed in range(2, 40)]
     texts += [with_words_replaced(passage, 1, seed) for seed in range(10)]
@@ -287,6 +289,7 @@ def test_vectors_at_the_threshold_miss_each_other_at_about_the_stated_rate():
 def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch, miss_rate):
     monkeypatch.setattr(embeddings, "BUCKET_VECTORS", 64)
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     draw = np.random.default_rng(11)
     centres = draw.normal(size=(120, 32))
     matrix = centres[np.append(draw.integers(120, size=300), [0] * 80)] + 0.32 * draw.normal(size=(380, 32))

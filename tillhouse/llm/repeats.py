@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Columns, flat_bytes, map_batches, map_groups, python_values, slices
 from tillhouse.llm.bwt import repeated_starts
 from tillhouse.llm.frames import digest, let, quoted, stage
+from tillhouse.operators.joins import join_counted
+from tillhouse.operators.parallel import shuffle_partitions
 
 # The usual size of an indexed block, and the most bytes of snippets that one minimiser may add to it.
 BLOCK_BYTES = 256 << 10
@@ -64,16 +66,21 @@ def _repeated_windows(texts: DataFrame, length: int, gram_sizes: Sequence[int])
     loads = dict(keys.groupBy("crowded").sum("load").collect())
     if False in loads:
         indexed = snippets.join(keys.where("NOT crowded").hint("shuffle_hash"), "key", "left_semi")
-        block = F.pmod(F.xxhash64("key"), F.lit(math.ceil(loads[False] / BLOCK_BYTES))).alias("block")
+        blocks = math.ceil(loads[False] / BLOCK_BYTES)
+        block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block")
+        # A block costs far more time than its bytes suggest, so tasks get equal numbers of them and aren't merged.
+        tasks = min(blocks, shuffle_partitions(texts.sparkSession))
+        dealt = indexed.select(block, "digest", "snippet", "copies").repartitionById(tasks, "block")
         search = partial(_search_block, length=length)
         schema = "digest binary, first int, last int"
-        found = found.union(map_groups(indexed.select(block, "digest", "snippet", "copies"), ["block"], search, schema))
+        found = found.union(map_groups(dealt, ["block"], search, schema))
     if True in loads:
         again = snippets.join(keys.where("crowded"), "key", "left_semi")
         again = stage(again.select(F.col("digest").alias("owner"), F.col("snippet").alias("bytes")))
         found = found.union(_repeated_windows(again, length, gram_sizes[1:]))
 
-    located = places.select("digest", "owner", "start").join(stage(found.toDF("digest", "first", "last")), "digest")
+    found = stage(found.toDF("digest", "first", "last"))
+    located = join_counted(places, found, "digest", "copies", ("owner", "start"), census=snippets)
     return located.selectExpr("owner", "start + first AS start", "start + last AS stop")
 
 
@@ -81,8 +88,8 @@ def _shared_snippets(texts: DataFrame, length: int, gram_size: int) -> DataFrame
     """The snippets whose minimiser occurs more than once: ``owner, key, start, snippet, digest``."""
     schema = f"owner {texts.schema['owner'].dataType.simpleString()}, key long, start int, windows short, uses byte"
     runs = stage(map_batches(texts, partial(_minimiser_runs, length=length, gram_size=gram_size), schema))
-    shared = stage(runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1").select("key"))
-    wanted = runs.join(shared, "key", "left_semi").groupBy("owner")
+    shared = stage(runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    wanted = join_counted(runs, shared, "key", "uses", ("owner", "start"), "left_semi").groupBy("owner")
     wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "key"))).alias("runs")))
     snippets = let(
         F.col("bytes"),
