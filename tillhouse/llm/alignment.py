@@ -55,7 +55,8 @@ def align_tokenizers(
     spilled = stage(map_batches(texts, spill, _SPILLED))
 
     weights = contributions(spilled.where("radix IS NOT NULL"))
-    weighed = spilled.where("radix IS NULL").join(weights, ["spill", "place"], "left").fillna(0, ["n_best", "count_sum"])
+    weighed = spilled.where("radix IS NULL").join(weights, ["spill", "place"], "left")
+    weighed = weighed.fillna(0, ["n_best", "count_sum"])
     return weighed.select(weighed["id"].alias(id_column), *_COUNTS, "n_best", "count_sum", "groups")
 
 
