@@ -6,6 +6,8 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,3 +307,34 @@ def test_vector_links_equal_those_of_all_pairs(spark, spread_out, monkeypatch, m
     found = by_id(embeddings.near_duplicate_vectors(rows, miss_rate=miss_rate), "vec_id")
     expected = [(number, close[number].sum(), low, low == number) for number, low in enumerate(lowest)]
     assert [tuple(row.values()) for row in found] == expected
+
+
+@pytest.mark.parametrize("vectors, share", [(50_000, 0.8), (10**9, 0.55)])
+def test_vectors_are_copied_into_fewer_tables_than_hyperplanes_would_need(vectors, share):
+    tables, buckets = embeddings.Tables.sized_for(vectors, 0.9, 1e-4), vectors / embeddings.BUCKET_VECTORS
+    same_side = (1 - math.acos(0.9) / math.pi) ** math.ceil(math.log2(buckets))
+    assert (2 * tables.axes) ** tables.frames >= buckets
+    assert tables.count <= share * math.log(1e-4) / math.log1p(-same_side)
+
+
+@pytest.mark.parametrize("dimension, cosine", [(16, 0.9), (64, 0.7), (64, 0.98), (300, 0.9)])
+def test_the_miss_rate_holds_for_other_dimensions_and_thresholds(dimension, cosine):
+    tables = embeddings.Tables.sized_for(10**6, cosine, 0.01)
+    bases = np.linalg.qr(np.random.default_rng(15).normal(size=(4000, dimension, 2)))[0]
+    buckets = []
+    for units in (bases[:, :, 0], bases @ (cosine, math.sqrt(1 - cosine**2))):
+        rotated = embeddings.quantise(units)[0]
+        buckets.append(tables.buckets(np.rint(127 * rotated / np.abs(rotated).max(axis=1)[:, None]), tables.count))
+    assert np.mean((buckets[0] != buckets[1]).all(axis=1)) < 0.02
+
+
+def test_planted_float_pairs_just_above_the_threshold_link_and_those_just_below_do_not(spark, tmp_path):
+    cosines = np.tile([0.90001, 0.89999], 5000)
+    bases = np.linalg.qr(np.random.default_rng(16).normal(size=(len(cosines), 64, 2)))[0]
+    partners = bases[:, :, 0] * cosines[:, None] + bases[:, :, 1] * np.sqrt(1 - cosines**2)[:, None]
+    matrix = np.vstack([bases[:, :, 0], partners]).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), tmp_path / "vectors.parquet")
+    found = by_id(embeddings.near_duplicate_vectors(spark.read.parquet(str(tmp_path))), "vec_id")
+    links = np.array([row["n_links"] for row in found])
+    assert links[::2].mean() >= 0.999 and links.max() == 1
+    assert not links[1::2].any()

@@ -5,10 +5,11 @@ product of the vector and its code. A code times another vector, over that facto
 estimate of their cosine with a known error. Only pairs whose confidence bound reaches the
 threshold are recomputed, and only their vectors are fetched.
 
-Pairs are estimated within the buckets of random-hyperplane tables. Their bits and number follow
-from the count of vectors and the accepted miss rate. A crowded bucket is cut into blocks, which all
-meet each other in tiles of bounded size. Buckets follow from the codes, so a tile works out for
-itself which of its pairs have met in an earlier table.
+Pairs are estimated within the buckets of cross-polytope tables (Andoni et al., 2015), whose shape and
+number follow from the count of vectors and the accepted miss rate. Every table shuffles the codes
+once more, and these need fewer tables than random hyperplanes do. A crowded bucket is cut into
+blocks, which all meet each other in tiles of bounded size. Buckets follow from the codes, so a tile
+works out for itself which of its pairs have met in an earlier table.
 """
 
 import math
@@ -32,6 +33,10 @@ BUCKET_VECTORS = 512
 BLOCK_VECTORS = 1024
 # The bound in standard deviations: a true pair falls below it about once in a million.
 CONFIDENCE = 4.75
+# Codes have a multiple of this many bits, so this many axes can always stand at right angles.
+WORD_BITS = 64
+# The random pairs on which the chance of sharing a corner is measured.
+TRIAL_PAIRS = 1 << 15
 
 _CODES = "id long, dimension int, buckets array<long>, signs binary, factor float, query binary, step float"
 _TILE = ("dimension", "table", "bucket", "low", "high")
@@ -39,23 +44,35 @@ _TILE = ("dimension", "table", "bucket", "low", "high")
 
 @dataclass(frozen=True)
 class Tables:
-    """So many hash tables with so many hyperplanes each."""
+    """So many hash tables, each with some random frames of so many axes at right angles.
+
+    In a frame, a vector's corner is the axis that lies nearest, with its side. Its corners make its bucket.
+    """
 
     count: int
-    bits: int
+    frames: int
+    axes: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> "Tables":
         if not miss_rate:
-            return cls(count=1, bits=0)
-        bits = max(1, math.ceil(math.log2(max(vectors, 1) / BUCKET_VECTORS)))
-        collision = min((1 - math.acos(threshold) / math.pi) ** bits, 1 - miss_rate)
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits)
+            return cls(count=1, frames=0, axes=1)
+        buckets = max(2, vectors / BUCKET_VECTORS)
+        frames = math.ceil(math.log(buckets, 2 * WORD_BITS))
+        axes = min(WORD_BITS, math.ceil(buckets ** (1 / frames) / 2))
+        collision = min(_same_corner_chance(axes, threshold) ** frames, 1 - miss_rate)
+        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), frames, axes)
+
+    def bucket(self, queries: np.ndarray, table: int) -> np.ndarray:
+        """The bucket of each byte-rounded vector in one table."""
+        along = queries @ _frames(queries.shape[1], self)[table].astype(np.float64)
+        corners = _corners(along.reshape(len(queries), self.frames, self.axes))
+        return corners @ (2 * self.axes) ** np.arange(self.frames)
 
     def buckets(self, queries: np.ndarray, first: int) -> np.ndarray:
         """The bucket of each byte-rounded vector (rows) in the ``first`` tables (columns)."""
-        sides = queries @ _hyperplanes(queries.shape[1], self)[: first * self.bits].T > 0
-        return sides.reshape(len(queries), first, self.bits) @ (1 << np.arange(self.bits))
+        found = [self.bucket(queries, table) for table in range(min(first, self.count))]
+        return np.array(found, np.int64).reshape(len(found), len(queries)).T.copy()
 
 
 def near_duplicate_vectors(
@@ -77,7 +94,10 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
         raise ValueError("the threshold must be above 0 and at most 1, and the miss rate from 0 to below 1")
-    vector = quoted(vector_column).cast("array<double>")
+    vector = quoted(vector_column)
+    # Floats are widened in the tasks, which is exact and halves what they take in a shuffle.
+    if vectors.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     rows = vectors.select(quoted(id_column).cast("long").alias("row_id"), vector.alias("vector"))
     finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     usable = F.col("row_id").isNotNull() & finite & F.exists("vector", lambda number: number != 0)
@@ -130,18 +150,42 @@ def error_bounds(factors: np.ndarray, bits: int, cosine: float, confidence: floa
 @lru_cache(maxsize=8)
 def _rotation(dimension: int, seed: int) -> np.ndarray:
     """A random isometry into the next multiple of 64 dimensions."""
-    basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(64 * math.ceil(dimension / 64), dimension)))
-    return (basis * np.sign(np.diag(triangle))).T
+    return _random_axes(np.random.default_rng(seed), WORD_BITS * math.ceil(dimension / WORD_BITS), dimension).T
 
 
 @lru_cache(maxsize=8)
-def _hyperplanes(dimension: int, tables: Tables) -> np.ndarray:
-    """Whole numbers, so that products with byte-rounded vectors are exact and the same in every task."""
-    return np.rint(1024 * np.random.default_rng([1, dimension]).normal(size=(tables.count * tables.bits, dimension)))
+def _frames(dimension: int, tables: Tables) -> np.ndarray:
+    """Each table's axes as columns of whole numbers, so that products with byte-rounded vectors are exact."""
+    draw = np.random.default_rng([1, dimension])
+    axes = np.zeros((tables.count, dimension, tables.frames, tables.axes), np.int16)
+    for table, frame in np.ndindex(tables.count, tables.frames):
+        axes[table, :, frame] = np.rint(np.iinfo(np.int16).max * _random_axes(draw, dimension, tables.axes))
+    return axes.reshape(tables.count, dimension, tables.frames * tables.axes)
+
+
+def _random_axes(draw: np.random.Generator, dimension: int, count: int) -> np.ndarray:
+    """Unit columns at right angles to each other, drawn uniformly."""
+    basis, triangle = np.linalg.qr(draw.normal(size=(dimension, count)))
+    return basis * np.sign(np.diag(triangle))
+
+
+def _corners(along: np.ndarray) -> np.ndarray:
+    """The nearest axis and its side as one number, from the products with a frame's axes."""
+    return np.concatenate([along, -along], axis=-1).argmax(axis=-1)
+
+
+def _same_corner_chance(axes: int, cosine: float) -> float:
+    """How often two vectors at this cosine share a corner, less two standard errors. It has no closed form."""
+    first, other = np.random.default_rng(2).standard_normal((2, TRIAL_PAIRS, WORD_BITS), np.float32)
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= first * np.sum(first * other, axis=1, keepdims=True)
+    second = cosine * first + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    share = float(np.mean(_corners(first[:, :axes]) == _corners(second[:, :axes])))
+    return share - 2 * math.sqrt(share * (1 - share) / TRIAL_PAIRS)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().astype(np.float64, copy=False).reshape(len(lists), -1)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -200,9 +244,11 @@ def _screen(tile: pa.Table, threshold: float, tables: Tables, confidence: float)
     blocks = tile["block"].to_numpy()
     taken = (left < right) & ((blocks[left] != blocks[right]) | (key["low"] == key["high"]))
     left, right = left[taken], right[taken]
-    paired, buckets = _ends(left, right), np.zeros((key["table"], size), np.int64)
-    buckets[:, paired] = tables.buckets(queries[paired].view(np.int8), key["table"]).T
-    for earlier in buckets:
+    earlier = np.zeros(size, np.int64)
+    for table in range(key["table"]):
+        if not len(paired := _ends(left, right)):
+            break
+        earlier[paired] = tables.bucket(queries[paired].view(np.int8), table)
         taken = earlier[left] != earlier[right]
         left, right = left[taken], right[taken]
 
