@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import let, stage
+from tillhouse.llm.frames import stage
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.literals import literal_rows
 
@@ -32,12 +32,23 @@ _ENTRY_BYTES = 48
 _SIDES = ("previous", "word")
 
 
-def word_pairs(text: Column) -> Column:
-    """An array of ``previous`` and ``word`` for the lower-cased words of a text, from its start to its end."""
+def split_words(texts: DataFrame, *keys: str) -> DataFrame:
+    """The keys of each row, with the lower-cased ``words`` of its ``text`` as an array."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+    return texts.select(*keys, words.alias("words"))
+
+
+def pair_sides(words: Column) -> tuple[Column, Column]:
+    """Two arrays that hold ``previous`` and ``word`` of each pair, from a text's start to its end."""
     edge = F.array(F.lit(EDGE))
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-    pairs = let(words, lambda bound: F.arrays_zip(F.concat(edge, bound), F.concat(bound, edge)))
-    return pairs.cast("array<struct<previous: string, word: string>>")
+    return F.concat(edge, words).alias("previous"), F.concat(words, edge).alias("word")
+
+
+def word_pairs(texts: DataFrame, *keys: str) -> DataFrame:
+    """One row for each pair in each ``text``: the keys, its position ``pos``, ``previous`` and ``word``."""
+    # Without a lambda, the pairs go from the text to the next aggregate within generated code.
+    pairs = F.posexplode_outer(F.arrays_zip(*pair_sides(F.col("words"))))
+    return split_words(texts, *keys).select(*keys, pairs).select(*keys, "pos", "col.*")
 
 
 @dataclass(frozen=True)
@@ -54,8 +65,7 @@ class Vocabulary:
 
     def count_pairs(self, texts: DataFrame, *keys: str) -> DataFrame:
         """How many ``uses`` each pair of entries has in the ``text`` of the rows with the same keys."""
-        pairs = texts.select(*keys, F.hash("text").alias("spread"), "text")
-        pairs = pairs.select(*keys, "spread", F.posexplode_outer(word_pairs(F.col("text")))).select("*", "col.*")
+        pairs = word_pairs(texts.select(*keys, F.hash("text").alias("spread"), "text"), *keys, "spread")
         entries = {side: self.words.selectExpr(f"word AS {side}", f"word AS {side}_entry") for side in _SIDES}
         if self.size_bytes <= BROADCAST_BYTES:
             for side, table in entries.items():

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import first_under_all_marks, quoted, stage
-from tillhouse.llm.kneser_ney import CLASSES, EDGE, ClassModels, Vocabulary, word_pairs
+from tillhouse.llm.kneser_ney import CLASSES, EDGE, ClassModels, Vocabulary, pair_sides, split_words, word_pairs
 from tillhouse.llm.logistic import calibrate
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.sieve import sieve
@@ -93,7 +93,7 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _first_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
     """The labels of about one text in each group of near copies, whose chance words would otherwise look telling."""
-    pairs = texts.select("id", F.inline_outer(word_pairs(F.col("text")))).where(F.col("word") != EDGE)
+    pairs = word_pairs(texts, "id").where(F.col("word") != EDGE)
     minima = [F.min(F.xxhash64("pair", F.lit(seed))) for seed in range(COPY_BANDS * BAND_HASHES)]
     bands = F.array(*(F.xxhash64(*minima[band::COPY_BANDS]) for band in range(COPY_BANDS)))
     banded = pairs.withColumn("pair", F.xxhash64("previous", "word")).groupBy("id").agg(bands.alias("bands"))
@@ -103,14 +103,14 @@ def _first_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 def _telling_words(labelled: DataFrame, min_evidence: float) -> DataFrame:
     """The words that the classes use differently, and those of such pairs in which neither word does on its own."""
-    pairs = word_pairs(F.col("text"))
-    word_counts = stage(_documents_per_class(labelled, F.array_remove(pairs["word"], EDGE)))
+    worded = split_words(labelled, "label")
+    word_counts = stage(_documents_per_class(worded, F.col("words")))
     totals = word_counts.agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS)).first()
     evidence = _g_statistic([total / max(sum(totals), 1) for total in totals])
     words = stage(word_counts.where(evidence >= min_evidence).selectExpr("expression AS word"))
 
-    joined = F.transform(pairs, lambda pair: F.concat_ws(" ", pair["previous"], pair["word"]))
-    phrases = _documents_per_class(labelled, joined).where(evidence >= 2 * min_evidence)
+    joined = F.zip_with(*pair_sides(F.col("words")), lambda previous, word: F.concat_ws(" ", previous, word))
+    phrases = _documents_per_class(worded, joined).where(evidence >= 2 * min_evidence)
     phrases = phrases.select(F.split("expression", " ").alias("sides"))
     for side in (0, 1):
         phrases = phrases.join(words, F.col("sides")[side] == F.col("word"), "left_anti")
