@@ -110,6 +110,73 @@ def test_hints_weigh_against_a_branch_but_never_cost_the_article(html, text):
     assert main_text(Page(html), {}, 0.3) == text
 
 
+BROKEN_MARKUP = {
+    "empty script": ('<script src="a.js"/><p>Short<script>x</script>', "Short"),
+    "empty frame": ("<iframe src='a' /><p>Short", "Short"),
+    "frame address": ("<iframe src=//a.example/>No frames</iframe><p>Short", "Short"),
+    "empty icon title": ("<svg><title/></svg><p>Short", "Short"),
+    "open title": ("<title>Site<body><p>Short", "Short"),
+    "many open titles": ("<title>Site" * 50_000 + "<p>Short", "Short"),
+    "cut-off script": ('<p>Short<script>write("<p>code', "Short"),
+    "open menu": ("<header><nav><a href=x>Home</a><article>Short</article><footer>Terms</footer>", "Short"),
+    "teaser in a menu": ("<nav><article>Teaser</article></nav><p>Short", "Short"),
+    "open custom element": ("<cookie-banner><p>Short", "Short"),
+}
+
+
+@pytest.mark.parametrize(("html", "text"), BROKEN_MARKUP.values(), ids=BROKEN_MARKUP)
+def test_an_element_without_its_end_tag_does_not_swallow_the_article(html, text):
+    assert main_text(Page(html), {}, 0.3) == text
+
+
+ARTICLE_PARTS = {
+    "opinion": ('<article class="post comment"><h1>T</h1><p>A<div class="comment">x</div></article>', "T A"),
+    "opinion section": ('<div id="comment"><article><h1>T</h1><p>A</article></div><div id="replies">x', "T A"),
+    "only comments": (f'<div id="comments"><article>{STORY}</article></div>', ""),
+    "titled comments": (f'<p>{STORY}<div id="comments"><h1>Comments</h1><p>{OTHER_STORY}', STORY),
+    "hidden page": ("<div>Loading</div><div hidden><article><p>A<p hidden>x</article><nav>x</nav></div>", "A"),
+    "hidden dialog": ('<h1>T</h1><p>A<div style="display: none"><h1>Sign in</h1></div>', "T A"),
+    "folded": ('<p>A<div hidden="until-found">B</div>', "A B"),
+    "title outside": (f'<div><h1>T</h1><p>Lead<div>x</div><div itemprop="articleBody">{STORY}', f"T Lead {STORY}"),
+    "site title": (f"<h1>Site</h1><article><h2>T</h2><p>{STORY}", f"T {STORY}"),
+    "attribution": ("<article><blockquote><p>A<footer>B</footer></blockquote><footer>x</footer>", "A B"),
+    "custom inline": ("<div>The <share-price>price</share-price>s rose <x-y>today</x-y>.", "The prices rose today."),
+    "generated class": (f'<div class="kAdQz">A</div><p>{STORY}', f"A {STORY}"),
+}
+
+
+@pytest.mark.parametrize(("html", "text"), ARTICLE_PARTS.values(), ids=ARTICLE_PARTS)
+def test_the_article_is_whole_wherever_its_parts_stand(html, text):
+    assert main_text(Page(html), {}, 0.3) == text
+
+
+def test_the_tree_tells_a_title_outside_the_article_from_the_sites():
+    for title, kept in (("Site", ""), ("Title {}", "Title 0 ")):
+        htmls = [f"<h1>{title.format(seed)}</h1><article>{prose(seed, 60)}</article>" for seed in range(3)]
+        assert main_text(Page(htmls[0]), plain_tree(htmls), 0.3) == kept + prose(0, 60)
+
+
+@pytest.mark.parametrize("mark", ["class=user-comments", "class=postComments", "id=commentsArea", "itemprop=comment"])
+def test_reader_comments_go_however_long_they_are(mark):
+    assert main_text(Page(f"<div><p>Short</div><div {mark}><p>{STORY}</div>"), {}, 0.3) == "Short"
+
+
+@pytest.mark.parametrize("tag", ["div class=cookieBanner", "div class=SideBar", "cookie-banner", "app-header"])
+def test_furniture_is_known_by_camel_case_and_custom_names(tag):
+    assert main_text(Page(f"<{tag}><p>Not the story</{tag.split()[0]}><p>{STORY}"), {}, 0.3) == STORY
+
+
+def test_random_tag_soup_gives_only_words_of_the_page_in_their_order():
+    tags = "article main nav header footer h1 p div span a button title script iframe ad-slot blockquote li td".split()
+    marks = ["", "", "", " hidden", " class=comment", " class=sideBar", "/"]
+    draw = random.Random(2)
+    for _ in range(2000):
+        pieces = [draw.choice([f"<{tag}{draw.choice(marks)}>", f"</{tag}>"]) for tag in draw.choices(tags, k=25)]
+        html = "".join(f"{piece} {number} " for number, piece in enumerate(pieces))
+        numbers = [int(word) for word in main_text(Page(html), {}, 0.3).split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_the_tree_equals_a_plain_one_and_decides_the_text(spark, spread_out):
     draw, htmls = random.Random(1), []
     for seed in range(90):

@@ -19,6 +19,9 @@ BLOCKS = FLOW_BLOCKS | names(
     "article main section div center details fieldset nav header footer aside form menu dialog"
 )
 EMPTY_ELEMENTS = names("area base br col embed hr img input link meta param source track wbr")
+# Elements whose content is neither markup nor text of the page.
+CODE_ELEMENTS = names("script style")
+RAW_ELEMENTS = CODE_ELEMENTS | names("title textarea noscript iframe noframes")
 # A start tag ends these open elements.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"tr", "td", "th"}
@@ -26,12 +29,12 @@ _CLOSES["tr"] = {"tr", "td", "th"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    |<(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
     |<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
     |<[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _END_TAG = re.compile(r"</([a-z][^\s/>]*+)", re.IGNORECASE | re.ASCII)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE | re.ASCII) for tag in RAW_ELEMENTS}
 
 
 @dataclass(slots=True)
@@ -79,6 +82,7 @@ class Page:
 
     The text of controls and hidden inline elements is left out. Other inline elements never cut a
     sentence, whatever their class says, but a block that has nothing but such furniture is left out too.
+    A missing end tag costs the rest of the page only after a script or style, which was then cut off.
     """
 
     def __init__(self, html: str):
@@ -89,16 +93,21 @@ class Page:
         self._in_link, self._link_chars, self._has_own_text = False, 0, False
         self._skipped: _Inline | None = None
         self._furniture: _Inline | None = None
+        self._unclosed: set[str] = set()
 
         done = 0
-        for markup in _MARKUP.finditer(html):
+        while markup := _MARKUP.search(html, done):
             if markup.start() > done:
                 self._add_text(html[done : markup.start()])
             done = markup.end()
-            if markup[3] and markup[2]:
-                self._end(markup[3].lower())
-            elif markup[3]:
-                self._start(markup[3].lower(), markup[4], done)
+            is_end, tag, attributes = markup.groups("")
+            tag = tag.lower()
+            if is_end:
+                self._end(tag)
+            elif tag in RAW_ELEMENTS:
+                done = self._after_raw_element(tag, attributes, done)
+            elif tag:
+                self._start(tag, attributes, done)
         self._add_text(html[done:])
         self._end_block()
 
@@ -106,6 +115,19 @@ class Page:
     def _last_end_tags(self) -> dict[str, int]:
         return {match[1].lower(): match.start() for match in _END_TAG.finditer(self._html)}
 
+    def _is_closed_after(self, tag: str, position: int) -> bool:
+        return self._last_end_tags.get(tag, 0) >= position
+
+    def _after_raw_element(self, tag: str, attributes: str, position: int) -> int:
+        # Any other final slash ends an unquoted address.
+        if attributes[-2:] in ("/", " /", '"/', "'/"):
+            return position
+        if tag not in self._unclosed and (end := _RAW_ENDS[tag].search(self._html, position)):
+            return end.end()
+        self._unclosed.add(tag)
+        following = tag not in CODE_ELEMENTS and _MARKUP.search(self._html, position)
+        return following.start() if following else len(self._html)
+
     def _add_text(self, text: str) -> None:
         if not self._skipped:
             self._text.append(text := unescape(text))
@@ -118,17 +140,29 @@ class Page:
             self._skipped.open_tags[tag] += not is_empty
         elif tag in ("br", "hr"):
             self._text.append(" ")
-        elif tag in BLOCKS:
-            self._start_block(tag, attributes)
+        elif tag in BLOCKS or "-" in tag and not is_empty and self._is_custom_box(tag, attributes, position):
+            self._start_block(tag, attributes, position)
         elif not is_empty and tag not in ("html", "head", "body"):
             self._start_inline(tag, attributes, position)
 
-    def _start_block(self, tag: str, attributes: str) -> None:
+    def _is_custom_box(self, tag: str, attributes: str, position: int) -> bool:
+        """A custom element is inline, unless it has a hint and stands outside running text."""
+        block = self.nodes[self._open[-1]]
+        if self._has_own_text or block.tag in TEXT_BLOCKS or not self._is_closed_after(tag, position):
+            return False
+        return describe(tag, attributes, block.in_article)[1] is not Hint.NONE
+
+    def _start_block(self, tag: str, attributes: str, position: int) -> None:
         self._end_block()
         while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _CLOSES.get(tag, ()):
             self._close()
+        if tag in ("article", "main"):
+            self._close_abandoned(position)
         parent = self.nodes[self._open[-1]]
         look, hint = describe(tag, attributes, parent.in_article)
+        if tag == "footer" and parent.tag in ("blockquote", "figure"):
+            # Here it names the source of a quotation or picture.
+            hint = Hint.NONE
         parent.child_looks[look] += 1
         key = _hash(f"{parent.key} {look} {0 if tag in TEXT_BLOCKS else parent.child_looks[look]}")
         self.nodes.append(Node(tag, self._open[-1], key, look, hint, parent.in_article or hint is Hint.CONTENT))
@@ -140,19 +174,19 @@ class Page:
         hint = describe(tag, attributes, block.in_article)[1]
         if hint in (Hint.LANDMARK, Hint.HIDDEN):
             # A control that is never closed must not swallow the page.
-            is_closed = self._last_end_tags.get(tag, 0) >= position
+            is_closed = self._is_closed_after(tag, position)
             self._skipped = _Inline(tag, is_closed or hint is Hint.HIDDEN and block.tag != "p", Counter([tag]))
             return
         if self._furniture:
             self._furniture.open_tags[tag] += 1
         elif hint in (Hint.NAMED, Hint.COMMENTS) and block.tag != "pre":
             self._furniture = _Inline(tag, False, Counter([tag]))
-        self._in_link |= tag == "a" and self._last_end_tags.get(tag, 0) >= position
+        self._in_link |= tag == "a" and self._is_closed_after(tag, position)
 
     def _end(self, tag: str) -> None:
         if self._skipped and (self._skipped.open_tags[tag] or not self._open_tags[tag]):
             self._skipped = _after_end_tag(self._skipped, tag)
-        elif tag in BLOCKS or tag == "br":
+        elif tag in BLOCKS or tag == "br" or self._open_tags.get(tag):
             self._end_block()
             if self._open_tags[tag]:
                 while self._close() != tag:
@@ -161,6 +195,12 @@ class Page:
             self._furniture = self._furniture and _after_end_tag(self._furniture, tag)
             self._in_link &= tag != "a"
 
+    def _close_abandoned(self, position: int) -> None:
+        """End a menu or header whose end tag never comes, so that the article doesn't become part of it."""
+        for tag in ("nav", "menu", "header"):
+            while self._open_tags.get(tag) and not self._is_closed_after(tag, position):
+                self._close()
+
     def _close(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1

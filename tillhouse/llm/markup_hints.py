@@ -26,7 +26,7 @@ class Hint(Enum):
 
 
 # Elements, roles and words in class names or ids that mark a page's furniture.
-FURNITURE_TAGS = names("nav footer aside menu dialog button select label svg canvas object audio video")
+FURNITURE_TAGS = names("nav footer aside menu dialog button select datalist label svg canvas object audio video")
 FURNITURE_ROLES = names("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar")
 FURNITURE_WORDS = names(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
@@ -44,11 +44,14 @@ LAYOUT_WORDS = names(
 STATE_WORDS = names("has with without no allowed closed disabled enabled category tag topic")
 # With one of these, a header is that of the text and not of the site.
 ARTICLE_WORDS = names("article entry post section story")
+# Words that only say whose comments they are.
+OWNER_WORDS = ARTICLE_WORDS | names("blog reader readers user users visitor")
 # Elements of running text. Their ids are link targets, and their classes tend to name their subject.
 TEXT_TAGS = names("h1 h2 h3 h4 h5 h6 p a span blockquote pre figure th")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ANY_FURNITURE = FURNITURE_WORDS | COMMENT_WORDS
+_KNOWN_WORDS = _ANY_FURNITURE | LAYOUT_WORDS | STATE_WORDS | OWNER_WORDS | {"header"}
 _LONGEST_REMEMBERED = 200
 
 
@@ -60,9 +63,9 @@ def describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
-    values = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = [re.findall("[a-z]+", name) for name in values.get("class", "").split()]
-    identifier = re.findall("[a-z]+", values.get("id", ""))
+    written = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = [_words(name) for name in written.get("class", "").split()]
+    identifier = _words(written.get("id", ""))
     look = ".".join([tag, *(word for name in classes for word in name), *identifier])
 
     labels = [name for name in classes if name]
@@ -73,14 +76,29 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Hint]:
             labels = [identifier]
         elif tag == "div" and not in_article and not labels:
             labels = [identifier]
+    if "-" in tag:
+        labels.append(_words(tag))
+    values = {name: value.lower() for name, value in written.items()}
     return look, _hint(tag, values, labels, in_text=in_article or tag in TEXT_TAGS)
 
 
+def _words(name: str) -> list[str]:
+    """Camel case is only split into known words, as generated names are random letters in both cases."""
+    words = []
+    for letters in re.findall("[A-Za-z]+", name):
+        parts = [part.lower() for part in re.findall(".[a-z]*", letters)]
+        words += parts if _KNOWN_WORDS.issuperset(parts) else [letters.lower()]
+    return words
+
+
 def _hint(tag: str, values: dict[str, str], labels: list[list[str]], in_text: bool) -> Hint:
     style, role = values.get("style", "").replace(" ", ""), values.get("role")
-    if tag == "template" or "hidden" in values or "display:none" in style or "visibility:hidden" in style:
+    # What is hidden "until-found" is only folded away.
+    is_hidden = values.get("hidden") not in (None, "until-found")
+    if tag == "template" or is_hidden or "display:none" in style or "visibility:hidden" in style:
         return Hint.HIDDEN
-    if any(_says_only(label, COMMENT_WORDS) for label in labels):
+    unowned = ([word for word in label if word not in OWNER_WORDS] for label in labels)
+    if "comment" in (role, values.get("itemprop")) or any(_says_only(label, COMMENT_WORDS) for label in unowned):
         return Hint.COMMENTS
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return Hint.LANDMARK

@@ -5,10 +5,14 @@ only gives priors. The branch that they speak against most weakly for its inform
 the rest of the page, and if its posterior reaches the threshold, its hints were wrong and are void.
 So a story in an oddly named wrapper stays, and the more surely the more the tree knows the rest to
 be a template. Rotating adverts, which vary as much as articles do, go by their prior.
+
+Reader comments and hidden branches never win by their size. They stay only where they wrap the
+title or the marked article of a page that has no other text.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 from tillhouse.llm.html_tree import FLOW_BLOCKS, HEADINGS, TEXT_BLOCKS, Block, Page
@@ -57,7 +61,10 @@ class _Weighed:
 
     def __init__(self, page: Page, scores: list[Importance], threshold: float):
         self._nodes, self._scores, self._threshold = page.nodes, scores, threshold
-        self.blocks = self._within_article_odds(self._within_hint_odds(page.blocks))
+        blocks = self._within_hint_odds(page.blocks)
+        if self._is_bare(blocks) and (wrappers := self._ruled_out_wrappers(page.blocks)):
+            blocks = self._within_hint_odds(page.blocks, ignored=wrappers)
+        self.blocks = self._within_article_odds(blocks)
         self.own_blocks = [block for block in self.blocks if self._is_own(block)]
 
     def information(self, blocks: Iterable[Block]) -> float:
@@ -88,13 +95,28 @@ class _Weighed:
     def _is_likely(self, weight: float, rival: float) -> bool:
         return weight / (weight + rival) >= self._threshold
 
-    def _within_hint_odds(self, blocks: list[Block]) -> list[Block]:
+    def _is_bare(self, blocks: list[Block]) -> bool:
+        """Whether these blocks hold no title, no marked article and next to no text."""
+        nodes = (self._nodes[block.node] for block in blocks)
+        has_article = any(node.tag == "h1" or node.in_article for node in nodes)
+        return not has_article and self.information(blocks) < LEAST_INFORMATION
+
+    def _ruled_out_wrappers(self, blocks: list[Block]) -> set[int]:
+        """A page that stays hidden until its script has run, or an opinion piece that is filed under "comment"."""
+        nodes = self._nodes
+        titled = self._with_ancestors([block.node for block in blocks if nodes[block.node].tag == "h1"][:1])
+        marked = self._with_ancestors([block.node for block in blocks if nodes[block.node].in_article][:1])
+        opinions = {number for number in titled if nodes[number].hint is Hint.COMMENTS}
+        return opinions | {number for number in titled | marked if nodes[number].hint is Hint.HIDDEN}
+
+    def _within_hint_odds(self, blocks: list[Block], ignored: Collection[int] = ()) -> list[Block]:
         nodes = self._nodes
         # Each hinted node heads a region, which has the product of the priors above it.
         heads, priors = [0] * len(nodes), [1.0] * len(nodes)
         for number, node in enumerate(nodes[1:], 1):
-            priors[number] = priors[node.parent] * PRIORS.get(node.hint, 1.0)
-            heads[number] = number if node.hint in PRIORS else heads[node.parent]
+            prior = 1.0 if number in ignored else PRIORS.get(node.hint, 1.0)
+            priors[number] = priors[node.parent] * prior
+            heads[number] = number if prior < 1 else heads[node.parent]
         articles = [number for number, node in enumerate(nodes) if node.hint is Hint.CONTENT]
         marking = {heads[number] for number in articles if priors[number] >= PRIORS[Hint.MENTIONED]}
 
@@ -118,7 +140,7 @@ class _Weighed:
         return [block for block in blocks if not stands[block.node]]
 
     def _within_article_odds(self, blocks: list[Block]) -> list[Block]:
-        """All marked articles, and the text outside them if it can compare with the largest."""
+        """All marked articles with their title, and the text outside them if it can compare with the largest."""
         nodes, articles, information = self._nodes, [0] * len(self._nodes), Counter()
         for number, node in enumerate(nodes[1:], 1):
             articles[number] = articles[node.parent] or number * node.in_article
@@ -127,7 +149,21 @@ class _Weighed:
         outside = PLAIN_OUTSIDE * information.pop(0, 0.0)
         if not information or self._is_likely(outside, max(information.values()) + LEAST_INFORMATION):
             return blocks
-        return [block for block in blocks if articles[block.node]]
+        marked = [block for block in blocks if articles[block.node]]
+        if any(nodes[block.node].tag == "h1" for block in marked) or nodes[marked[0].node].tag in HEADINGS:
+            return marked
+        return self._title_and_lead(list(takewhile(lambda block: not articles[block.node], blocks))) + marked
+
+    def _title_and_lead(self, blocks: list[Block]) -> list[Block]:
+        """The last title that is the page's own, and the running text after it in the same box."""
+        nodes, found = self._nodes, []
+        for block in filter(self._is_own, blocks):
+            node = nodes[block.node]
+            if node.tag == "h1":
+                found = [block]
+            elif found and node.tag in TEXT_BLOCKS and node.parent == nodes[found[0].node].parent:
+                found.append(block)
+        return found
 
     def _composite_importance(self) -> list[float]:
         """Per node, the mean importance of the characters below it, which a varied layout can only raise."""
