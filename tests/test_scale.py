@@ -64,6 +64,13 @@ def scans_shuffled_whole(rows) -> list[str]:
     return below(rows._jdf.queryExecution().executedPlan(), False)
 
 
+def stored_rows_read(rows) -> int:
+    """How many rows came out of Parquet when these were collected. Adaptive execution must be off."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def partition_sizes(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -118,13 +125,36 @@ def test_the_stored_rows_that_a_batch_reads_do_not_grow_with_the_history(spark,
         ids = spark.range(1000 * batch - 300, 1000 * batch + 1000, 1, 1)
         known = table.matching(ids)
         assert len(known.collect()) == (300 if batch else 0)
-        leaves = known._jdf.queryExecution().executedPlan().collectLeaves()
-        scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
-        rows_read.append(sum(scan.metrics().apply("numOutputRows").value() for scan in scans))
+        rows_read.append(stored_rows_read(known))
         log.apply(lambda number: table.upsert(ids, number))
     assert 0 < max(rows_read) <= 1300
 
 
+@pytest.mark.parametrize("key", ["id", "format_string('C%08d', id)"])
+def test_a_few_old_keys_in_a_batch_cost_only_their_own_files(spark, settings, key):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = materialize(spark.range(0, 50_000, 1, 50).selectExpr(f"{key} AS key"))
+    batch = spark.range(52_000).where("id >= 48000 OR id IN (0, 20500)").selectExpr(f"{key} AS key")
+    found = joins.restrict(joins.near_keys(table, batch, "key"), batch, ["key"])
+    assert len(found.collect()) == 2002
+    assert stored_rows_read(found) == 4000
+
+
+@pytest.mark.parametrize("null", [[], [None]])
+@pytest.mark.parametrize("count", [0, 1, 5, 6, 7, 12])
+def test_the_key_ranges_lose_no_key(spark, monkeypatch, count, null):
+    monkeypatch.setattr(joins, "END_KEYS", 3)
+    monkeypatch.setattr(joins, "KEY_RANGES", 4)
+    numbers = [0, 2**63 - 1, -(2**63), 7, 8, 10**12, 500, -3, 9, 10**6, 501, 10**12 + 1]
+    texts = ["", "b", "\U0001f9ec", "\uffee", "a", "a ", "m", "B", "é", "ab", "z" * 300, "0"]
+    for data_type, keys in (("long", numbers), ("string", texts)):
+        table = literal_rows(spark, [(key,) for key in [*keys, None]], f"key {data_type}")
+        wanted = keys[:count] + null
+        near = joins.near_keys(table, literal_rows(spark, [(key,) for key in wanted * 2], table.schema), "key")
+        found = {row.key for row in near.collect()}
+        assert found >= set(wanted) and (None in found) == bool(null)
+
+
 def test_reading_the_merged_fact_shuffles_only_its_changes(spark, awkward_dir, tmp_path, spread_out, settings):
     fact = CorrectedFact(spark, str(tmp_path))
     fact.load(tables.order_records(spark, awkward_dir))

@@ -1,6 +1,10 @@
 """Joins in which null matches null, and in which a hot key is spread over many tasks."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +16,8 @@ Key = str | tuple[str, ...]
 
 # Spark's sketch of frequent values has no more counters than this.
 MAX_COUNTERS = 1_000_000
-# Up to about this many keys are pushed into a scan one by one.
-LISTED_KEYS = 200
+# A scan is limited to this many ranges of keys, which are cut among this many of the lowest and of the highest keys.
+KEY_RANGES, END_KEYS = 32, 500
 # A key with fewer rows is no burden for one task, whatever its share.
 MIN_HOT_ROWS = 20_000
 
@@ -55,20 +59,19 @@ def without_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A part of a stored table that holds all keys of ``rows``, under a filter that Parquet can skip by.
 
-    Few keys are listed, and many are enclosed by the lowest and the highest. Files and pages outside
-    them are not read, so on a table sorted by the key, a small or recent batch costs the same
-    however long the history is. Keys that are neither whole numbers nor text prune nothing.
+    The keys are enclosed in a few ranges, and files and pages outside them are not read. So on a table
+    sorted by the key, a recent batch costs the same however long the history is, even if it also
+    corrects some old rows. Keys that are neither whole numbers nor text prune nothing.
     """
     if dict(table.dtypes)[key] not in ("bigint", "int", "string"):
         return table
-    column = F.col(key)
-    lowest, highest, has_null, count = rows.agg(
-        F.min(key), F.max(key), F.count_if(column.isNull()) > 0, F.approx_count_distinct(key)
-    ).first()
-    wanted = column.between(lowest, highest)
-    if count <= LISTED_KEYS:
-        wanted = column.isin([row[0] for row in rows.select(key).dropna().distinct().collect()])
-    return table.where(wanted | column.isNull() if has_null else wanted)
+    column, keys = F.col(key), rows.select(key).distinct()
+    lowest, highest = (keys.orderBy(order).limit(END_KEYS) for order in (column.asc(), column.desc()))
+    ends = {row[0] for row in lowest.union(highest).collect()}
+    ranges = _enclosing_ranges(sorted(ends - {None}), are_all=len(ends) < 2 * END_KEYS)
+    # Parquet would skip by no more than the lowest and highest value of a long IN list.
+    wanted = reduce(or_, (column.between(low, high) for low, high in ranges), F.lit(False))
+    return table.where(wanted | column.isNull() if None in ends else wanted)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,6 +140,21 @@ def _salted(
     return rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
 
 
+def _enclosing_ranges(keys: list, are_all: bool) -> list[tuple]:
+    """Cut sorted keys at their widest gaps. Unless they are all, others may lie below the highest ``END_KEYS``."""
+    if not keys:
+        return []
+    places = keys
+    if isinstance(keys[0], str):
+        width = max(len(key.encode()) for key in keys)
+        places = [int.from_bytes(key.encode().ljust(width, b"\0")) for key in keys]
+    gaps = [at for at in range(1, len(keys)) if are_all or at != len(keys) - END_KEYS]
+    cuts = sorted(nlargest(KEY_RANGES - 1, gaps, key=lambda at: places[at] - places[at - 1]))
+    # With the widest range first, most rows pass after two comparisons.
+    spans = sorted(pairwise([0, *cuts, len(keys)]), key=lambda span: places[span[0]] - places[span[1] - 1])
+    return [(keys[start], keys[stop - 1]) for start, stop in spans]
+
+
 def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else key
 
