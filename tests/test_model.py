@@ -163,8 +163,10 @@ def test_ledger_files_hold_the_rows_in_order_when_read_by_name(spark, awkward_di
     assert positions == list(range(1, ledger.count() + 1))
 
 
-def test_many_regions_are_numbered_as_few_are(spark, monkeypatch):
+def test_many_regions_are_numbered_as_few_are(spark, spread_out):
     silver = to_silver(records(spark, *({"region": region} for region in ["b", None, "a", "B"])))
-    for few in (1000, 2):
-        monkeypatch.setattr(dimensions, "FEW_REGIONS", few)
-        assert tuples(dimensions.dim_region(silver)) == [("B", 1), ("a", 2), ("b", 3), (None, 4)]
+    assert tuples(dimensions.dim_region(silver)) == [("B", 1), ("a", 2), ("b", 3), (None, 4)]
+
+    many = spark.range(6000).selectExpr("format_string('R%04d', 3000 - id % 3000) AS region", "id AS ingest_seq")
+    numbered = dimensions.numbered_regions(many, by_name="alphabetical", by_arrival="first_seen")
+    assert tuples(numbered) == [(f"R{number:04d}", number, 3001 - number) for number in range(1, 3001)]

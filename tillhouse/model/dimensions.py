@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import value_segment
 from tillhouse.operators.dedup import keep_any, keep_last
-from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.ordering import nulls_last, with_position
 from tillhouse.storage.workspace import checkpoint
 
@@ -21,8 +20,6 @@ Policy = Literal["last", "any", "distinct"]
 RegionOrder = Literal["alphabetical", "first_seen"]
 
 PRODUCT_ATTRIBUTES = ("category", "sub_category")
-# Up to this many regions are numbered in one task; more are sorted across the cluster.
-FEW_REGIONS = 1000
 _REGION_ORDERS = {"alphabetical": "region", "first_seen": "first_seq"}
 
 
@@ -46,15 +43,9 @@ def dim_region(silver: DataFrame, order: RegionOrder = "alphabetical") -> DataFr
 
 def numbered_regions(silver: DataFrame, **orders: RegionOrder) -> DataFrame:
     """Regions with one consecutive id column for each named order."""
-    regions = silver.groupBy("region").agg(F.min("ingest_seq").alias("first_seq"))
-    few = regions.limit(FEW_REGIONS + 1).collect()
-    if len(few) <= FEW_REGIONS:
-        windows = {name: Window.orderBy(*nulls_last(_REGION_ORDERS[order])) for name, order in orders.items()}
-        regions = literal_rows(silver.sparkSession, few, regions.schema)
-        regions = regions.withColumns({name: F.row_number().over(window) for name, window in windows.items()})
-    else:
-        for name, order in orders.items():
-            regions = with_position(regions, nulls_last(_REGION_ORDERS[order]), name)
+    regions = checkpoint(silver.groupBy("region").agg(F.min("ingest_seq").alias("first_seq")))
+    for name, order in orders.items():
+        regions = with_position(regions, nulls_last(_REGION_ORDERS[order]), name)
     return regions.select("region", *[F.col(name).cast("int") for name in orders])
 
 
