@@ -39,8 +39,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of secrets of each known form, a digest of those and all findings."""
-    found = secret_scan.find_secrets(_texts(spark, data_dir))
+    """Per document, the number of secrets of each known form, a digest of their whole matches and all findings."""
+    found = secret_scan.find_secrets(_texts(spark, data_dir), secret_scan.Scanner(whole_matches=True))
     forms = [form.kind for form in secret_scan.FORMS]
 
     def of_kind(*kinds: str) -> Column:

@@ -68,20 +68,25 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. ``allowed`` patterns suppress entropy windows, never known forms."""
+    """What counts as a secret. ``allowed`` patterns suppress entropy windows, never known forms.
+
+    With ``whole_matches``, a form's span is its whole match, such as ``token=...``, and not the secret alone.
+    """
 
     forms: Sequence[Form] = FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allowed: Sequence[str] = ALLOWED
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[Secret]]:
         """The secrets of each text, by start and then in the order of the forms and classes."""
         strings = python_values(texts)
         found: list[list[Secret]] = [[] for _ in strings]
+        group = 0 if self.whole_matches else 1
         for form in self.forms:
             for row in _rows_matching(texts, form.pattern):
-                spans = (match.span(1) for match in re.finditer(form.pattern, strings[row], re.ASCII))
-                found[row] += [Secret(form.kind, start, end) for start, end in spans if end - start >= form.min_chars]
+                matches = re.finditer(form.pattern, strings[row], re.ASCII)
+                found[row] += [Secret(form.kind, *hit.span(group)) for hit in matches if len(hit[1]) >= form.min_chars]
         if self.classes:
             alphabets = "|".join(f"[{each.alphabet}]" for each in self.classes)
             candidate = f"(?:{alphabets}){{{min(each.window for each in self.classes)},}}"
