@@ -23,6 +23,7 @@ from tillhouse.model.bronze import to_bronze
 from tillhouse.model.fact import fact_sales
 from tillhouse.model.silver import ORDER_KEY, Keep, to_silver
 from tillhouse.operators.parallel import in_parallel
+from tillhouse.operators.task_size import bounded_tasks
 from tillhouse.plans.recipes import GoldTables, record_gold_tables, record_order_key
 from tillhouse.quality.gates import GateResult, Gates
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
@@ -101,10 +102,11 @@ class StarBuild:
 
     def stage_gold(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Write bronze, silver and, if the gates pass, these gold tables, which readers don't see yet."""
-        if not all(gate.passed for gate in self._gate_results):
-            return {}
-        names, silver, release = list(names), self._silver, self._release
-        stored = in_parallel(self.lake.spark, lambda name: release.write(name, self.gold_tables[name](silver)), names)
+        with bounded_tasks(self._bronze):
+            if not all(gate.passed for gate in self._gate_results):
+                return {}
+            names, silver, release, builds = list(names), self._silver, self._release, self.gold_tables
+            stored = in_parallel(self.lake.spark, lambda name: release.write(name, builds[name](silver)), names)
         return dict(zip(names, stored))
 
     @cached_property

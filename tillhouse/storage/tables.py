@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from tillhouse.operators.task_size import ROW_GROUP_BYTES
 from tillhouse.schemas import struct_of
 from tillhouse.storage import files
 
@@ -27,7 +28,8 @@ CSV_OPTIONS = {
     # A file whose values may hold line breaks is read by one task, so files are kept small.
     "maxRecordsPerFile": 2_000_000,
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+PARQUET_OPTIONS = {"parquet.block.size": ROW_GROUP_BYTES}
+FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOAD_MARKER = "_LOAD_"
 # What a table's folder holds: data files, partition folders, markers and checksums.
