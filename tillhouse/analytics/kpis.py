@@ -33,15 +33,26 @@ def kpi_dashboard(orders: DataFrame, keep_missing_region: bool = False) -> DataF
 
 def channel_kpis(orders: DataFrame) -> DataFrame:
     """The regional KPIs per channel, and over all channels (``channel`` null) with each customer counted once."""
-    per_customer = orders.where("region IS NOT NULL").groupBy("channel", "region", "customer_id").agg(
+    placed, levels = orders.where("region IS NOT NULL"), [["channel", "region"], ["region"]]
+    # Amounts are summed apart from the customers, so that the large shuffles carry keys alone.
+    sums = placed.groupBy("channel", "region").agg(
         F.count("*").alias("orders"), *[F.sum(in_cents(name)).alias(name) for name in ("sales", "profit")]
     )
-    return per_customer.groupingSets([["channel", "region"], ["region"]], "channel", "region").agg(
+    sums = sums.groupingSets(levels, "channel", "region").agg(
+        F.grouping("channel").alias("level"), *[F.sum(name).alias(name) for name in ("orders", "sales", "profit")]
+    )
+    buyers = placed.groupBy("region", "customer_id").agg(F.collect_set(F.struct("channel")).alias("channels"))
+    counted = buyers.where("customer_id IS NOT NULL").select(
+        "region", F.posexplode(F.array_prepend("channels", F.struct(F.lit(None).alias("channel"))))
+    )
+    counted = counted.select("region", "col.channel", (F.col("pos") == 0).cast("byte").alias("level"))
+    both = sums.unionByName(counted.withColumn("is_customer", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy("channel", "region", "level").agg(
         F.sum("orders").alias("orders"),
         (F.sum("sales") / 100).alias("total_sales"),
         (F.sum("profit") / F.sum("orders") / 100).alias("avg_profit"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
+        F.count("is_customer").alias("unique_customers"),
+    ).drop("level")
 
 
 def kpi_cube(orders: DataFrame) -> DataFrame:

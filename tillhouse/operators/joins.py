@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.parallel import shuffle_partitions
+from tillhouse.operators.sieve import sift
 
 Key = str | tuple[str, ...]
 
@@ -109,6 +110,19 @@ def lookup(
     return rows
 
 
+def split_by_keys(rows: DataFrame, listed: DataFrame, key: Key, spread_by: Key) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct ``listed`` ones, null included, and all other rows.
+
+    If the keys are too many to broadcast, only the rows that pass a sieve of them go through ``lookup``.
+    """
+    columns = _columns(key)
+    is_sifted = not _fits_broadcast(listed)
+    doubtful, clear = sift(rows, listed, *columns) if is_sifted else (rows, None)
+    marked = lookup(doubtful, {columns: listed.select(*columns, F.lit(True).alias("_listed"))}, spread_by)
+    found, others = (marked.where(f"_listed IS {test}").drop("_listed") for test in ("NOT NULL", "NULL"))
+    return found, others.unionByName(clear) if is_sifted else others
+
+
 def join_counted(
     rows: DataFrame,
     table: DataFrame,

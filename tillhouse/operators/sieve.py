@@ -9,11 +9,19 @@ SIEVE_WORDS = 1 << 19
 
 def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """All rows whose keys occur in ``wanted``, null included, and some others, without a shuffle of the rows."""
+    return sift(rows, wanted, *keys)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the ``sieve``, and the rest, whose keys are certainly not in ``wanted``."""
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        # Equal values of different types hash differently.
+        return rows, rows.limit(0)
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)).alias("_word")
     words = wanted.groupBy(word).agg(F.bit_or(single_bit(hashed)).alias("_bits"))
     passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(single_bit(hashed)) != 0)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
 
 
 def single_bit(number: Column) -> Column:

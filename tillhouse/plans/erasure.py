@@ -12,8 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Key, lookup
+from tillhouse.operators.joins import restrict, split_by_keys
 from tillhouse.operators.parallel import in_parallel
+from tillhouse.operators.sieve import sieve
+from tillhouse.operators.task_size import bounded_tasks
 from tillhouse.plans.recipes import GoldTables, record_gold_tables, recorded_gold_tables, recorded_order_key
 from tillhouse.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake
 from tillhouse.storage.releases import SLOTS
@@ -51,26 +53,22 @@ def erase_inactive_customers(
     new_bronze.resume()
     new_silver.resume()
     stored = lake.read_tables(gold_tables)
-    customers = materialize(inactive_customers(stored[SILVER_TABLE], as_of, retention_days))
-    if customers.isEmpty():
-        return 0
-    marked = _marked(stored[SILVER_TABLE], {"customer_id": customers})
-    orders = materialize(marked.where("_erased").select(*order_key))
-    silver = materialize(marked.where("NOT _erased").drop("_erased"))
-    if ("order_id", "string") in orders.dtypes:
-        # Silver reads a text feed's empty id as null.
-        orders = materialize(orders.union(orders.where("order_id IS NULL").withColumn("order_id", F.lit(""))))
-    bronze = _marked(stored[BRONZE_TABLE], {"customer_id": customers, order_key: orders})
-    new_bronze.run(bronze.where("NOT _erased").drop("_erased"))
-
-    if live:
-        gold = {name: build(silver) for name, build in gold_tables.items()}
-        for _ in SLOTS:
-            gold = _release(lake, gold, gold_tables)
-    for leftover in lake.gold.leftovers(gold_tables):
-        _erase_from(leftover, customers)
-    new_silver.run(silver)
-    verify_erased(lake.read_tables(gold_tables), customers)
+    with bounded_tasks(stored[BRONZE_TABLE]):
+        customers = materialize(inactive_customers(stored[SILVER_TABLE], as_of, retention_days))
+        if customers.isEmpty():
+            return 0
+        erased, remaining = split_by_keys(stored[SILVER_TABLE], customers, "customer_id", spread_by="ingest_seq")
+        new_bronze.run(_remaining_bronze(stored[BRONZE_TABLE], customers, materialize(erased.select(*order_key))))
+        silver = new_silver.stage(remaining)
+
+        if live:
+            gold = {name: build(silver) for name, build in gold_tables.items()}
+            for _ in SLOTS:
+                gold = _release(lake, gold, gold_tables)
+        for leftover in lake.gold.leftovers(gold_tables):
+            _erase_from(leftover, customers)
+        new_silver.commit()
+        verify_erased(lake.read_tables(gold_tables), customers)
     return customers.count()
 
 
@@ -102,9 +100,13 @@ def _release(lake: Lake, gold: Mapping[str, DataFrame], gold_tables: GoldTables)
     return dict(zip(gold, written))
 
 
-def _marked(rows: DataFrame, erased: Mapping[Key, DataFrame]) -> DataFrame:
-    """The rows with ``_erased``: whether any of these keys has one of its listed values, null included."""
-    names = [f"_by_key_{number}" for number in range(len(erased))]
-    marks = {key: values.withColumn(name, F.lit(True)) for name, (key, values) in zip(names, erased.items())}
-    looked_up = lookup(rows, marks, spread_by="ingest_seq")
-    return looked_up.withColumn("_erased", F.coalesce(*names, F.lit(False))).drop(*names)
+def _remaining_bronze(bronze: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Bronze without the rows of these customers and without any copy of these orders."""
+    key = tuple(orders.columns)
+    if ("order_id", "string") in orders.dtypes:
+        # Silver reads a text feed's empty id as null.
+        orders = orders.union(orders.where("order_id IS NULL").withColumn("order_id", F.lit("")))
+    _, others = split_by_keys(bronze, customers, "customer_id", spread_by="ingest_seq")
+    # Few orders have a copy under another customer. They are found by their keys alone, and then cost no shuffle.
+    copied = materialize(restrict(orders, sieve(others.select(*key), orders, *key), key))
+    return split_by_keys(others, copied, key, spread_by="ingest_seq")[1]

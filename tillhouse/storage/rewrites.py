@@ -23,7 +23,16 @@ class Rewrite:
 
     def run(self, rows: DataFrame) -> None:
         """Replace the table's rows. Call ``resume`` before reading the rows that these come from."""
-        self.spare.write_once(rows, self.table.load_id() or _UNMARKED)
+        self.stage(rows)
+        self.commit()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store the new rows and return them, readable until ``commit``. Before that, ``resume`` ignores them."""
+        return self.spare.write(rows)
+
+    def commit(self) -> None:
+        """Replace the table's rows by the staged ones."""
+        self.spare.mark(self.table.load_id() or _UNMARKED)
         self.resume()
 
     def resume(self) -> None:

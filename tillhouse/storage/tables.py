@@ -28,7 +28,7 @@ CSV_OPTIONS = {
     # A file whose values may hold line breaks is read by one task, so files are kept small.
     "maxRecordsPerFile": 2_000_000,
 }
-PARQUET_OPTIONS = {"parquet.block.size": ROW_GROUP_BYTES}
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": ROW_GROUP_BYTES}
 FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOAD_MARKER = "_LOAD_"
@@ -123,9 +123,13 @@ class Table:
         if self.holds(load_id):
             return self.read(rows.schema)
         stored = self.write(rows, partition_by)
-        files.create_marker(self.spark, self._marker(load_id))
+        self.mark(load_id)
         return stored
 
+    def mark(self, load_id: str) -> None:
+        """Record that the folder holds the complete output of this load."""
+        files.create_marker(self.spark, self._marker(load_id))
+
     def _marker(self, load_id: str) -> str:
         return f"{self.path}/{_LOAD_MARKER}{load_id}"
 
